@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.models.blocks import as_matrix
+from tallycast.models.arrays import as_matrix
 from tallycast.models.trees import LEAF, Tree
 
 # Values are first rounded to this many binary digits, about 0.2% apart.

@@ -7,7 +7,7 @@ the rows to Arrow again.
 
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from typing import Generic, TypeVar
 
 import numpy as np
@@ -27,11 +27,6 @@ MAX_ROWS_PER_TASK = 4_000_000
 MAX_FAN_IN = 32
 
 
-def as_matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
-    """The columns as a float matrix with one row per column, so each feature is contiguous."""
-    return np.array([table[name].to_numpy(zero_copy_only=False) for name in columns], np.float64)
-
-
 class Blocks(Generic[Block]):
     """The rows of a DataFrame, converted block by block. Use it in a ``with`` statement.
 

@@ -11,7 +11,6 @@ little at small learning rates. Its leaf values are always exact given all trees
 """
 
 import logging
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial

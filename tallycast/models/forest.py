@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.models.arrays import as_matrix, of_features
 from tallycast.models.binning import Binning
-from tallycast.models.blocks import Blocks, as_matrix
+from tallycast.models.blocks import Blocks
 from tallycast.models.crowns import NODE, CrownGrower, depths, descend, graft
 from tallycast.models.growth import GrowingTree, TreeLimits, gain_shares, split_gains
 from tallycast.models.histograms import HistogramPass, LeafQuery, binned_blocks, exact_quantum
@@ -68,16 +69,14 @@ class Forest:
 
     def predict(self, frame: DataFrame, output: str) -> DataFrame:
         """Add each row's forecast as ``output``. Features are matched by name."""
-        features, trees = self.features, frame.sparkSession.sparkContext.broadcast(self.trees)
+        trees = frame.sparkSession.sparkContext.broadcast(self.trees)
 
-        @F.arrow_udf("double")
-        def score(rows: pa.Array) -> pa.Array:
-            matrix = as_matrix(pa.RecordBatch.from_struct_array(rows), features)
+        def forecast(matrix: np.ndarray) -> np.ndarray:
             votes = np.array([tree["number"][descend(tree, matrix)] for tree in trees.value])
             # Rounding must not carry the mean of equal votes beyond them.
-            return pa.array(votes.mean(axis=0).clip(votes.min(axis=0), votes.max(axis=0)))
+            return votes.mean(axis=0).clip(votes.min(axis=0), votes.max(axis=0))
 
-        return frame.withColumn(output, score(F.struct(*features)))
+        return frame.withColumn(output, of_features(forecast, self.features))
 
     def write(self, spark: SparkSession, folder: str) -> dict:
         """Save the trees as a table below ``folder`` and return what else ``read`` needs."""
@@ -107,12 +106,10 @@ def fit_forest(
     n_tried = max(1, round(math.sqrt(len(features))))
     trunks, gets_crown = zip(*_grow_trunks(train, features, label, settings, limits, n_tried))
 
-    @F.arrow_udf("array<int>")
-    def trunk_leaves(rows: pa.Array) -> pa.Array:
-        matrix = as_matrix(pa.RecordBatch.from_struct_array(rows), features)
+    def trunk_leaves(matrix: np.ndarray) -> pa.Array:
         leaves = [descend(trunk, matrix) for trunk in trunks]
         marked = [np.where(wanted[leaf], leaf, -1) for leaf, wanted in zip(leaves, gets_crown)]
-        offsets = np.arange(len(rows) + 1, dtype=np.int32) * len(trunks)
+        offsets = np.arange(matrix.shape[1] + 1, dtype=np.int32) * len(trunks)
         return pa.ListArray.from_arrays(offsets, np.array(marked, np.int32).T.ravel())
 
     def grow_crowns(key: tuple, rows: pa.Table) -> pa.Table:
@@ -130,8 +127,11 @@ def fit_forest(
         tree = graft(trunks[number % len(trunks)], crowns)
         return pa.table({"tree_id": pa.array([number], pa.int32()), "nodes": [tree.tobytes()]})
 
-    routes = F.posexplode(trunk_leaves(F.struct(*features))).alias("_trunk", "_leaf")
-    routed = train.select(*row_keys, *features, label, routes).where(F.col("_leaf") >= 0)
+    routed = (
+        train.withColumn("_leaves", of_features(trunk_leaves, features, "array<int>"))
+        .select(*row_keys, *features, label, F.posexplode("_leaves").alias("_trunk", "_leaf"))
+        .where(F.col("_leaf") >= 0)
+    )
     crowns = (
         fixed_partitions(routed, "_trunk", "_leaf")
         .groupBy("_trunk", "_leaf")

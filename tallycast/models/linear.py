@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallycast.models.blocks import Blocks, as_matrix
+from tallycast.models.arrays import as_matrix
+from tallycast.models.blocks import Blocks
 from tallycast.models.moments import Moments, linear_combination
 
 # Quantile regression stops after this many passes, or once no loss falls by this share in one.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.stats import NOISE
-from tallycast.models.blocks import as_matrix
+from tallycast.models.arrays import as_matrix
 
 # The tasks' moments are merged in this many groups before they are collected.
 _MERGE_GROUPS = 64

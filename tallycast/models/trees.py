@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.models.blocks import as_matrix
+from tallycast.models.arrays import as_matrix, of_features
 from tallycast.models.losses import LOSSES
 from tallycast.session import small_frame
 
@@ -101,13 +101,7 @@ class BoostedTrees:
 
     def predict(self, frame: DataFrame, output: str) -> DataFrame:
         """Add each row's forecast as ``output``. Features are matched by name."""
-
-        @F.arrow_udf("double")
-        def score(rows: pa.Array) -> pa.Array:
-            batch = pa.RecordBatch.from_struct_array(rows)
-            return pa.array(self.forecast(as_matrix(batch, self.features)))
-
-        return frame.withColumn(output, score(F.struct(*self.features)))
+        return frame.withColumn(output, of_features(self.forecast, self.features))
 
     def predict_lists(self, values: Column) -> Column:
         """Forecasts for rows that hold one equally long list per feature; null stays null."""
