@@ -38,8 +38,7 @@ def is_blank(text: Column) -> Column:
 
 def clean_id(raw: Column, blank: str = BLANK_ID) -> Column:
     """An id as trimmed text, keeping case and leading zeros; blank ids become ``blank``."""
-    text = strip(raw.cast("string"))
-    return F.when(text != "", text).otherwise(blank)
+    return F.coalesce(F.nullif(strip(raw.cast("string")), F.lit("")), F.lit(blank))
 
 
 def nan_to_null(value: Column) -> Column:

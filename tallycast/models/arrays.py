@@ -13,6 +13,13 @@ def as_matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.nd
     return np.array([table[name].to_numpy(zero_copy_only=False) for name in columns], np.float64)
 
 
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """One list for each column of a matrix."""
+    length, n_lists = matrix.shape
+    offsets = np.arange(n_lists + 1, dtype=np.int32) * length
+    return pa.ListArray.from_arrays(offsets, matrix.T.ravel())
+
+
 def of_features(
     compute: Callable[[np.ndarray], np.ndarray | pa.Array],
     features: Sequence[str],

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.models.arrays import as_matrix, of_features
+from tallycast.models.arrays import as_lists, as_matrix, of_features
 from tallycast.models.binning import Binning
 from tallycast.models.blocks import Blocks
 from tallycast.models.crowns import NODE, CrownGrower, depths, descend, graft
@@ -109,8 +109,7 @@ def fit_forest(
     def trunk_leaves(matrix: np.ndarray) -> pa.Array:
         leaves = [descend(trunk, matrix) for trunk in trunks]
         marked = [np.where(wanted[leaf], leaf, -1) for leaf, wanted in zip(leaves, gets_crown)]
-        offsets = np.arange(matrix.shape[1] + 1, dtype=np.int32) * len(trunks)
-        return pa.ListArray.from_arrays(offsets, np.array(marked, np.int32).T.ravel())
+        return as_lists(np.array(marked, np.int32))
 
     def grow_crowns(key: tuple, rows: pa.Table) -> pa.Table:
         trunk, leaf = (part.as_py() for part in key)

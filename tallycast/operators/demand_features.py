@@ -1,15 +1,18 @@
 """Features of the demand model. Each is computed from months before the row's own."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
+from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.functions.months import months_apart, seasonal_encoding, shift_month
-from tallycast.functions.stats import is_beyond, snap_to_zero, z_score
-from tallycast.operators.panel import PRODUCT, month_span
+from tallycast.functions.stats import NOISE, is_beyond, snap_to_zero, z_score
+from tallycast.operators.panel import MEASURES, PRODUCT, MonthSpan, complete_panel, month_span
+from tallycast.session import fixed_partitions
 
 WINDOWS = (3, 6, 12)
 LABEL = "ordered_qty"
@@ -39,6 +42,8 @@ _MEASURES = (
     _Measure("n_lines", "lines", ()),
 )
 _SEASON = ("sin_moy", "cos_moy")
+_WINDOW_STATISTICS = {"mean": F.avg, "std": F.stddev_pop}
+_ARRAY_STATISTICS = {"mean": np.mean, "std": np.std}
 
 
 def feature_names(windows: Sequence[int] = WINDOWS) -> list[str]:
@@ -98,67 +103,66 @@ def demand_outliers(
     )
 
 
-@dataclass(frozen=True)
-class RecentHistory:
-    """One row per series with an array of its latest months for each measure, oldest first.
+def next_month_features(
+    totals: DataFrame, windows: Sequence[int] = WINDOWS, keys: Sequence[str] = PRODUCT
+) -> DataFrame:
+    """Each series' features for the month after the last one of the monthly totals."""
+    span = month_span(totals)
+    month = shift_month(span.last, 1)
+    panel = complete_panel(totals, keys, MonthSpan(span.first, month))
+    needed = panel.where(F.col("month") >= shift_month(month, -max(windows, default=1)))
+    features = add_model_features(needed, windows, keys).where(F.col("month") == month)
+    return features.select(*keys, "month", *feature_names(windows))
+
+
+def recent_history(
+    totals: DataFrame,
+    span: MonthSpan,
+    windows: Sequence[int] = WINDOWS,
+    keys: Sequence[str] = PRODUCT,
+) -> DataFrame:
+    """One row per series with an array per measure: the months that ``features_after`` needs."""
+    # A short panel's history begins with one extra 0, which is the lag of its first month.
+    oldest = min(max(windows, default=1) - 1, span.n_months)
+    age = months_apart(F.col("month"), F.lit(span.last))
+    entries = F.collect_list(F.when(age <= oldest, F.struct(age, F.struct(*MEASURES))))
+
+    def recent(measure: str) -> Column:
+        def value(at: Column) -> Column:
+            return F.coalesce(F.try_element_at("by_age", at)[measure], F.lit(0.0))
+
+        return F.transform(F.sequence(F.lit(oldest), F.lit(0), F.lit(-1)), value).alias(measure)
+
+    return (
+        fixed_partitions(totals, *keys)
+        .groupBy(*keys)
+        .agg(F.map_from_entries(entries).alias("by_age"))
+        .select(*keys, *[recent(measure) for measure in MEASURES])
+    )
 
-    That is all the features of the coming ``month`` depend on. Forecasting beyond the data can
-    therefore go on month after month without building the panel and without another shuffle.
-    """
 
-    frame: DataFrame
-    month: date
-    windows: tuple[int, ...] = WINDOWS
-
-    @classmethod
-    def from_totals(
-        cls, totals: DataFrame, windows: Sequence[int] = WINDOWS, keys: Sequence[str] = PRODUCT
-    ) -> "RecentHistory":
-        """The history at the end of the observed monthly totals."""
-        _check_windows(windows)
-        span = month_span(totals)
-        # A short panel's history begins with one extra 0: the lag of its first month.
-        ages = F.sequence(F.lit(min(max(windows) - 1, span.n_months)), F.lit(0), F.lit(-1))
-        age = months_apart(F.col("month"), F.lit(span.last))
-        columns = [measure.column for measure in _MEASURES]
-        entry = F.when(age < max(windows), F.struct(age, F.struct(*columns)))
-        by_age = totals.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("by_age"))
-
-        def recent(column: str) -> Column:
-            def value(at: Column) -> Column:
-                return F.coalesce(F.try_element_at("by_age", at)[column], F.lit(0.0))
-
-            return F.transform(ages, value).alias(column)
-
-        frame = by_age.select(*keys, *[recent(column) for column in columns])
-        return cls(frame, shift_month(span.last, 1), tuple(windows))
-
-    def with_features(self) -> DataFrame:
-        """The frame plus ``month`` and the features that the panel would give that month."""
-        features = {"month": F.lit(self.month)}
-        for measure in _MEASURES:
-            features[measure.lag] = F.element_at(measure.column, -1)
-            for kind in measure.statistics:
-                for size in self.windows:
-                    value = _ARRAY_STATISTICS[kind](_tail(F.col(measure.column), size))
-                    features[measure.rolling(kind, size)] = snap_to_zero(value)
-        features.update(zip(_SEASON, seasonal_encoding(F.lit(self.month))))
-        return self.frame.withColumns(features)
-
-    def advance(self, frame: DataFrame, values: Mapping[str, Column]) -> "RecentHistory":
-        """Close the month with ``values`` of ``frame``; other measures repeat their last value."""
-        extended = {}
-        for measure in _MEASURES:
-            newest = values.get(measure.column, F.element_at(measure.column, -1))
-            longer = F.array_append(measure.column, newest)
-            extended[measure.column] = _tail(longer, max(self.windows))
-        return replace(self, frame=frame.withColumns(extended), month=shift_month(self.month, 1))
+def features_after(
+    history: Mapping[str, np.ndarray], month: date, windows: Sequence[int] = WINDOWS
+) -> dict[str, np.ndarray]:
+    """The features of ``month`` inside a task, for forecasts that become their own history.
+
+    ``history`` holds a matrix per measure, with a row per earlier month and a column per series.
+    """
+    angle = np.full(history[LABEL].shape[1], month.month * 2 * np.pi / 12)
+    features = dict(zip(_SEASON, (np.sin(angle), np.cos(angle))))
+    for measure in _MEASURES:
+        months = history[measure.column]
+        features[measure.lag] = months[-1]
+        for kind, size in product(measure.statistics, windows):
+            features[measure.rolling(kind, size)] = _ARRAY_STATISTICS[kind](months[-size:], axis=0)
+    return {name: np.where(abs(values) <= NOISE, 0.0, values) for name, values in features.items()}
 
 
 def _add_history(
     panel: DataFrame, measures: Sequence[_Measure], windows: Sequence[int], keys: Sequence[str]
 ) -> DataFrame:
-    _check_windows(windows)
+    if any(size < 1 for size in windows) or len(set(windows)) < len(windows):
+        raise ValueError(f"Windows must be distinct numbers of months from 1 up, not {windows}.")
     series = Window.partitionBy(*keys).orderBy("month")
     lags = {m.lag: F.lag(F.col(m.column).cast("double"), 1, 0.0).over(series) for m in measures}
     rolling = {
@@ -169,28 +173,3 @@ def _add_history(
     }
     snapped = {name: snap_to_zero(F.col(name)) for name in rolling}
     return panel.withColumns(lags).withColumns(rolling).withColumns(snapped)
-
-
-def _check_windows(windows: Sequence[int]) -> None:
-    if any(size < 1 for size in windows) or len(set(windows)) < len(windows):
-        raise ValueError(f"Windows must be distinct numbers of months from 1 up, not {windows}.")
-
-
-def _tail(values: Column, size: int) -> Column:
-    return F.reverse(F.slice(F.reverse(values), 1, size))
-
-
-def _array_mean(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
-
-
-def _array_deviation(values: Column) -> Column:
-    def around(total: Column) -> Column:
-        mean = total / F.size(values)
-        return F.sqrt(_array_mean(F.transform(values, lambda value: F.pow(value - mean, 2))))
-
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value, around)
-
-
-_WINDOW_STATISTICS: dict[str, Callable] = {"mean": F.avg, "std": F.stddev_pop}
-_ARRAY_STATISTICS: dict[str, Callable] = {"mean": _array_mean, "std": _array_deviation}

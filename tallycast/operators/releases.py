@@ -3,13 +3,21 @@
 Of an observation's releases the one published last counts; ties go to the greater ``release_id``.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.functions.months import month_range, month_start, months_apart, shift_month
-from tallycast.operators.indicators import SERIES, distinct_observations, has_value
+from tallycast.operators.indicators import (
+    INDICATORS,
+    SERIES,
+    Indicator,
+    distinct_observations,
+    has_value,
+    is_one_of,
+)
 
 OBSERVATION = (*SERIES, "observation_date")
 STORED_HISTORY_SCHEMA = (
@@ -58,6 +66,34 @@ def known_at_forecast_times(
     )
 
 
+def review_reporting_lags(
+    known: DataFrame, indicators: Sequence[Indicator] = INDICATORS, required_share: float = 0.95
+) -> DataFrame:
+    """Per indicator, the assumed reporting lag beside what ``known_at_forecast_times`` found.
+
+    ``share_in_time`` is the share of forecasts whose newest figure was no older than assumed.
+    ``observed_lag`` is the least age that covers ``required_share`` of them; if it is below the
+    assumed lag, shorter lag features would be safe, and if above, some are often unavailable.
+    """
+    assumed = F.coalesce(*[F.when(is_one_of([item]), item.reporting_lag) for item in indicators])
+    every_age = Window.partitionBy("indicator")
+    covered = F.sum("count").over(every_age.orderBy("age_months")) / F.sum("count").over(every_age)
+    in_time = F.when(F.col("age_months") <= F.col("assumed_lag"), F.col("covered")).otherwise(0.0)
+    sufficient = F.when(F.col("covered") >= required_share, F.col("age_months"))
+    return (
+        known.where(is_one_of(indicators))
+        .groupBy("indicator", "age_months")
+        .count()
+        .withColumns({"assumed_lag": assumed, "covered": covered})
+        .groupBy("indicator", "assumed_lag")
+        .agg(
+            F.sum("count").alias("n_forecasts"),
+            F.max(in_time).alias("share_in_time"),
+            F.min(sufficient).alias("observed_lag"),
+        )
+    )
+
+
 def revisions(releases: DataFrame) -> DataFrame:
     """Each observation's first and current value. ``releases`` may be a table or a stream."""
     first, latest = F.min(_release()), F.max(_release())

@@ -15,6 +15,7 @@ from tallycast.sources.indicator_files import (
     load_observations,
     rejected_files,
 )
+from tallycast.sources.tables import replace_table
 from tallycast.storage.filesystem import write_json
 from tallycast.storage.workspace import materialize
 
@@ -32,8 +33,9 @@ def prepare_indicators(
 ) -> DataFrame:
     """Write ``merged_indicators`` and the ``reports``, replacing earlier ones; return the former.
 
-    A market with an absent file, a malformed file or no common month is halted while the others
-    go on. With ``strict`` such a market stops the run once the reports are written.
+    The loaded ``observations`` are written too, as the history that the retail jobs take. A market
+    with an absent file, a malformed file or no common month is halted while the others go on.
+    With ``strict`` such a market stops the run once the reports are written.
     """
     spark = files.sparkSession
     lines = materialize(load_observations(files), "indicator-lines")
@@ -41,6 +43,7 @@ def prepare_indicators(
     observations = lines.groupBy(*SERIES, "observation_date").agg(
         F.max_by("value", last_valued_line).alias("value")
     )
+    observations = replace_table(observations, f"{output_dir}/observations")
     problems = materialize(date_problems(files), "date-problems")
     losses = materialize(merge_losses(observations, indicators), "merge-losses")
     is_unparseable, has_no_overlap = F.col("problem") == "unparseable", F.col("merged_months") == 0

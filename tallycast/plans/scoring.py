@@ -1,11 +1,13 @@
-"""Answering prediction requests with a saved demand model."""
+"""On-demand scoring: answering prediction requests, and keeping the features for them ready."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.models.demand import load_demand_model
 from tallycast.models.trees import BoostedTrees
+from tallycast.operators.demand_features import next_month_features
 from tallycast.sources.requests import parse_payloads
+from tallycast.sources.tables import replace_table
 
 
 def respond(requests: DataFrame, model: BoostedTrees) -> DataFrame:
@@ -25,7 +27,14 @@ def respond(requests: DataFrame, model: BoostedTrees) -> DataFrame:
 
 def answer_requests(requests: DataFrame, model_path: str, output_dir: str) -> DataFrame:
     """Write all responses to the audit table ``responses``, replacing it, and return that table."""
-    spark, path = requests.sparkSession, f"{output_dir}/responses"
-    responses = respond(requests, load_demand_model(spark, model_path))
-    responses.write.mode("overwrite").parquet(path)
-    return spark.read.schema(responses.schema).parquet(path)
+    model = load_demand_model(requests.sparkSession, model_path)
+    return replace_table(respond(requests, model), f"{output_dir}/responses")
+
+
+def refresh_feature_lookup(totals: DataFrame, output_dir: str) -> DataFrame:
+    """Replace the table ``next_month_features``, which has one row per product, and return it.
+
+    Its files are sorted by product, so a lookup skips all row groups but one in each.
+    """
+    rows = next_month_features(totals).sortWithinPartitions("product_id")
+    return replace_table(rows, f"{output_dir}/next_month_features")

@@ -19,12 +19,16 @@ class StoredHistory:
         """The current history; it can be used wherever observations are expected."""
         return self._table.read()
 
+    def is_initialized(self) -> bool:
+        """Whether the folder holds a stored history."""
+        return self._table.has_load(_INITIAL_LOAD)
+
     def initialize(self, history: DataFrame) -> None:
         """Store the history that releases are applied to. Only the first call has an effect."""
         self._table.append(as_stored_history(history), _INITIAL_LOAD)
 
     def apply(self, releases: DataFrame) -> None:
         """Merge a load of releases. Loads may come in any order and more than once."""
-        if not self._table.has_load(_INITIAL_LOAD):
+        if not self.is_initialized():
             raise ValueError("Store the history before applying releases to it.")
         self._table.merge(releases, apply_releases)

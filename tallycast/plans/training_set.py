@@ -13,6 +13,7 @@ from tallycast.operators.indicators import TARGET, merged_indicators
 from tallycast.operators.lags import ROW_KEYS, Lag, add_lags, audit_lags, available_lags, is_complete
 from tallycast.session import small_frame
 from tallycast.sources.csv_files import write_csv
+from tallycast.sources.tables import replace_table
 from tallycast.storage.filesystem import write_json
 from tallycast.storage.workspace import materialize
 
@@ -55,7 +56,7 @@ def build_training_set(
     write_csv(small_frame(spark, advice, schema).coalesce(1), f"{output_dir}/correlations")
 
     rows = complete.select(*ROW_KEYS, TARGET, *features)
-    rows.write.mode("overwrite").parquet(f"{output_dir}/training_set")
+    rows = replace_table(rows, f"{output_dir}/training_set")
     n_dropped = lagged.count() - moments.n_rows
     summary = {"rows": moments.n_rows, "dropped_incomplete_rows": n_dropped, "features": features}
     write_json(spark, f"{output_dir}/summary.json", summary)

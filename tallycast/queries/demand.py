@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.functions.months import month_label
-from tallycast.operators.demand_features import (
-    FEATURES,
-    RecentHistory,
-    add_rolling_features,
-    demand_outliers,
-)
+from tallycast.operators.demand_features import add_rolling_features, demand_outliers
 from tallycast.operators.panel import complete_panel, estimated_customers, fulfilment
 from tallycast.operators.segments import market_demand_beside_indicators
 from tallycast.operators.splits import DEMAND_SPLIT, describe_splits, distinct_months, time_slices
@@ -23,6 +18,7 @@ from tallycast.plans.prepare_demand import (
     write_ordered_tables,
 )
 from tallycast.plans.running_totals import RunningTotals
+from tallycast.plans.scoring import refresh_feature_lookup
 from tallycast.queries import inputs
 from tallycast.sources.csv_files import read_csv
 from tallycast.sources.tables import read_table
@@ -68,10 +64,7 @@ def demand_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_next_month_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's features for the coming month, as a table sorted for lookups by product."""
-    features = RecentHistory.from_totals(inputs.totals(spark, data_dir)).with_features()
-    rows, path = features.select("product_id", "month", *FEATURES), work_folder(spark, "next-month")
-    rows.sortWithinPartitions("product_id").write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return refresh_feature_lookup(inputs.totals(spark, data_dir), work_folder(spark, "lookup"))
 
 
 def split_demand_by_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.operators import indicator_quality
 from tallycast.operators.indicators import resample_to_months
-from tallycast.operators.releases import known_at_forecast_times
+from tallycast.operators.releases import known_at_forecast_times, review_reporting_lags
 from tallycast.operators.splits import time_slices
 from tallycast.plans.prepare_indicators import prepare_indicators
 from tallycast.plans.quality_gate import run_quality_gate
@@ -103,6 +103,11 @@ def indicators_known_at_forecast_time(spark: SparkSession, data_dir: str) -> Dat
     return known_at_forecast_times(_releases(spark, data_dir), *PAST_FORECASTS)
 
 
+def reporting_lag_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each indicator was really published as early as its lag features assume."""
+    return review_reporting_lags(indicators_known_at_forecast_time(spark, data_dir))
+
+
 def stream_indicator_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation's current value and revision as a streaming job builds them."""
     folder = work_folder(spark, "release-stream")

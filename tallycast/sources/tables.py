@@ -41,6 +41,12 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def replace_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write a job's result as Parquet in the place of its earlier one, and read it from there."""
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan with fewer splits than cores out to all of them.
 

@@ -45,14 +45,12 @@ REJECTION_SCHEMA = (
 
 
 def scan_workbook_files(
-    reader: DataFrameReader | DataStreamReader,
-    paths: str | list[str],
-    preferred_sheets: Mapping[str, str] | None = None,
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str]
 ) -> DataFrame:
     """The ``.xlsx`` files below ``paths`` in the layout of the workbooks table.
 
     ``reader`` is ``spark.read``, or ``spark.readStream`` to follow a folder. A workbook's id is a
-    hash of its path. ``preferred_sheets`` is as in ``prefer_sheets``.
+    hash of its path.
     """
     files = (
         reader.format("binaryFile")
@@ -60,13 +58,12 @@ def scan_workbook_files(
         .options(pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
         .load(paths)
     )
-    workbooks = files.select(
+    return files.select(
         F.xxhash64("path").alias("workbook_id"),
         F.col("path").alias("file_name"),
         F.lit(None).cast("string").alias("preferred_sheet"),
         "content",
     )
-    return prefer_sheets(workbooks, preferred_sheets or {})
 
 
 def prefer_sheets(workbooks: DataFrame, preferred_sheets: Mapping[str, str]) -> DataFrame:
