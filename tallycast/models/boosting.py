@@ -36,8 +36,8 @@ from tallycast.models.trees import BoostedTrees, Tree
 
 logger = logging.getLogger(__name__)
 
-# A smaller table is not worth thinning for a holdout; its progress is judged on all its rows.
-MIN_ROWS_FOR_HOLDOUT = 10_000
+# The holdout of a smaller table is too noisy to stop by, so progress is judged on all its rows.
+MIN_ROWS_FOR_HOLDOUT = 500
 # Tasks apply the newest trees on the fly; after this many the cached margins are brought up to date.
 TREES_PER_CHECKPOINT = 32
 

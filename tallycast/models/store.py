@@ -28,13 +28,13 @@ def save_model(spark: SparkSession, model: Model, folder: str, **details) -> Non
     filesystem.write_json(spark, card_path(folder), card | model.write(spark, folder) | details)
 
 
-def load_model(spark: SparkSession, folder: str, known_features: Sequence[str]) -> Model:
-    """Load a saved model that needs no features but ``known_features``."""
+def load_model(spark: SparkSession, folder: str, known_features: Sequence[str] | None) -> Model:
+    """Load a saved model, making sure that it needs no features but ``known_features``, if given."""
     path = card_path(folder)
     card = filesystem.read_json(spark, path) if filesystem.exists(spark, path) else {}
     if not card:
         raise FileNotFoundError(f"There is no saved model at {folder}; train one first.")
-    unknown = [name for name in card["features"] if name not in known_features]
+    unknown = [name for name in card["features"] if known_features and name not in known_features]
     if unknown:
         raise ValueError(f"The model at {folder} uses the unknown features {unknown}.")
     return _KINDS[card["kind"]].read(spark, folder, card)
