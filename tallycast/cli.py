@@ -108,7 +108,8 @@ def _command(name: str, options: str) -> Callable[[Command], Command]:
 def _prepare_demand(spark: SparkSession, args: Arguments) -> None:
     """Turn sales workbooks into transactions, totals and the feature panel."""
     workbooks = scan_workbook_files(spark.read, args.workbooks)
-    prepare_demand(workbooks, args.output, dict(args.sheets), _split(args), args.windows, args.strict)
+    settings = _split(args), args.windows, args.strict
+    prepare_demand(workbooks, args.output, dict(args.sheets), *settings)
 
 
 @_command("prepare-exports", "exports output train-end test-start windows")
@@ -182,7 +183,8 @@ def _select_model(spark: SparkSession, args: Arguments) -> None:
 @_command("quality-gate", "history month output")
 def _quality_gate(spark: SparkSession, args: Arguments) -> None:
     """Check every market's indicators before a forecast."""
-    run_quality_gate(_history(spark, args), args.month, args.output).groupBy("status").count().show()
+    markets = run_quality_gate(_history(spark, args), args.month, args.output)
+    markets.groupBy("status").count().show()
 
 
 @_command("monthly-forecast", "history cutoff model output")
@@ -263,7 +265,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tallycast").setLevel(args.log_level)
     try:
         args.run(build_session(args.master), args)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"tallycast: {error}", file=sys.stderr)
         return 1
     return 0

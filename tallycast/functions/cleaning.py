@@ -58,7 +58,7 @@ def finite_or_null(value: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """A finite number in ASCII digits with optional sign, point and exponent, else null."""
-    return finite_or_null(F.when(text.rlike(_DECIMAL), text.try_cast("double")))
+    return F.when(text.rlike(_DECIMAL), finite_or_null(text.try_cast("double")))
 
 
 def parse_iso_date(text: Column) -> Column:

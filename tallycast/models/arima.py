@@ -66,7 +66,7 @@ def fit_and_forecast(series: np.ndarray, n_train: int) -> tuple[tuple[int, int,
 
 
 def _estimate(series: np.ndarray, p: int, d: int, q: int) -> np.ndarray:
-    """Constant, shock weight and weights of past levels, by Hannan and Rissanen's two regressions."""
+    """The constant and the weights of the last shock and levels (Hannan and Rissanen 1982)."""
     changes = np.diff(series, d)
     regressors = _lagged(changes, p)
     if q:

@@ -16,7 +16,7 @@ _SIGNIFICANT_BITS = 9
 
 @dataclass(frozen=True)
 class Binning:
-    """Rising thresholds per feature. A value is at most threshold ``b`` if its bin is at most ``b``."""
+    """Rising thresholds per feature. Bins up to ``b`` hold the values up to threshold ``b``."""
 
     features: tuple[str, ...]
     thresholds: tuple[np.ndarray, ...]

@@ -38,7 +38,7 @@ logger = logging.getLogger(__name__)
 
 # The holdout of a smaller table is too noisy to stop by, so progress is judged on all its rows.
 MIN_ROWS_FOR_HOLDOUT = 500
-# Tasks apply the newest trees on the fly; after this many the cached margins are brought up to date.
+# Tasks apply the newest trees on the fly; after this many the cached margins are updated.
 TREES_PER_CHECKPOINT = 32
 
 
@@ -84,7 +84,7 @@ class BoostingSettings:
 
 @dataclass(frozen=True)
 class BoostingFit:
-    """A model, the watched mean loss after 0, 1, ... trees, and each feature's share of the gain."""
+    """A model, the watched mean loss after 0, 1, ... trees, and each feature's share of gain."""
 
     model: BoostedTrees
     losses: list[float]

@@ -12,10 +12,12 @@ from tallycast.models.growth import TreeLimits
 
 # A leaf has a jump of 0, and its forecast as the number that an inner node uses as threshold.
 NODE = np.dtype([("feature", "<i2"), ("jump", "<i4"), ("gain", "<f4"), ("number", "<f8")])
+# A sort key packs a node, a rank and a position into this many bits each.
+_BITS = 21
 
 
 class CrownGrower:
-    """Grows crowns on one set of rows. ``matrix`` has one row per feature."""
+    """Grows crowns on one set of fewer than 2**21 rows. ``matrix`` has one row per feature."""
 
     def __init__(self, matrix: np.ndarray, label: np.ndarray, limits: TreeLimits, n_tried: int):
         self._matrix = matrix
@@ -41,24 +43,29 @@ class CrownGrower:
     def _split(
         self, rows: np.ndarray, weight: np.ndarray, node: np.ndarray, tried: np.ndarray, depth: int
     ) -> np.ndarray:
-        """A level's nodes, each with the exact best split among its column of ``tried`` features."""
+        """A level's nodes, each with the exact best split among its ``tried`` features."""
         label, sizes, totals = self._label[rows], np.bincount(node), np.bincount(node, weight)
         level = np.zeros(len(sizes), NODE)
         level["number"] = np.bincount(node, weight * label) / totals
+        residual = weight * (label - level["number"][node])
 
-        # One sort per tried feature lines the rows up by node, and within a node by value.
-        keys = node * len(self._label) + self._ranks[tried[:, node], rows]
-        order = keys.argsort(axis=1)
+        # Sorting lines the rows up by node, and within a node by value. A cut may follow any row.
         owner, starts = np.repeat(np.arange(len(sizes)), sizes), sizes.cumsum() - sizes
-        # Residuals add up to 0 in every node, so one running sum serves them all.
-        left_sum = (weight * (label - level["number"][node]))[order].cumsum(axis=1)
-        left_weight = weight[order].cumsum(axis=1) - (totals.cumsum() - totals)[owner]
-        gain = left_sum**2 / np.maximum(left_weight * (totals[owner] - left_weight), 1)
-
         n_left = np.arange(1, len(rows) + 1) - starts[owner]
-        fits = np.minimum(n_left, sizes[owner] - n_left) >= self._limits.min_leaf_rows
-        gain *= fits * (totals * self._limits.allow_split(depth, sizes))[owner]
-        gain[:, :-1] *= np.diff(np.take_along_axis(keys, order, axis=1)) > 0
+        may_cut = np.minimum(n_left, sizes[owner] - n_left) >= self._limits.min_leaf_rows
+        may_cut &= self._limits.allow_split(depth, sizes)[owner]
+        total, earlier_total = totals[owner], (totals.cumsum() - totals)[owner]
+        order, gain = np.empty((len(tried), len(rows)), np.intp), np.zeros((len(tried), len(rows)))
+        for index, features in enumerate(tried):
+            ranks = self._ranks.take((features * len(self._label))[node] + rows)
+            # The position rides along in the low bits, which is much faster than an argsort.
+            keys = np.sort((node << _BITS | ranks) << _BITS | np.arange(len(rows)))
+            order[index] = keys & (2**_BITS - 1)
+            # Residuals add up to 0 in every node, so one running sum serves them all.
+            left_sum = residual[order[index]].cumsum()
+            left_weight = weight[order[index]].cumsum() - earlier_total
+            reduction = left_sum**2 * total / np.maximum(left_weight * (total - left_weight), 1)
+            gain[index, :-1] = reduction[:-1] * (may_cut[:-1] & (np.diff(keys >> _BITS) > 0))
 
         best_here = gain.max(axis=0)
         is_best = (best_here == np.maximum.reduceat(best_here, starts)[owner]) & (best_here > 0)

@@ -26,6 +26,7 @@ from tallycast.models.histograms import HistogramPass, LeafQuery, binned_blocks,
 from tallycast.models.losses import SquaredLoss
 from tallycast.models.trees import Tree
 from tallycast.session import fixed_partitions, small_frame
+from tallycast.sources.tables import replace_table
 
 MAX_ROWS_PER_CROWN = 100_000
 # A forest is broadcast for scoring, at 18 bytes per node. Settings that allow more are refused.
@@ -81,7 +82,7 @@ class Forest:
     def write(self, spark: SparkSession, folder: str) -> dict:
         """Save the trees as a table below ``folder`` and return what else ``read`` needs."""
         rows = [(number, tree.tobytes()) for number, tree in enumerate(self.trees)]
-        small_frame(spark, rows, _TREE_SCHEMA).write.mode("overwrite").parquet(f"{folder}/trees")
+        replace_table(small_frame(spark, rows, _TREE_SCHEMA), f"{folder}/trees")
         return {}
 
     @classmethod

@@ -19,7 +19,7 @@ from tallycast.models.trees import Tree
 
 
 class BinnedRows(TypedDict):
-    """Rows with one line of ``bins`` per feature. The first ``n_train`` train, the rest validate."""
+    """Rows with a line of ``bins`` per feature. The first ``n_train`` train; others validate."""
 
     bins: np.ndarray
     label: np.ndarray

@@ -16,7 +16,7 @@ from tallycast.models.moments import Moments, linear_combination
 # Quantile regression stops after this many passes, or once no loss falls by this share in one.
 _MAX_PASSES = 100
 _MIN_PROGRESS = 1e-4
-# Added to a residual's size, in label deviations, so that a perfectly fitted row's weight is finite.
+# Added to a residual's size, in label deviations, to keep a perfectly fitted row's weight finite.
 _RESIDUAL_FLOOR = 1e-4
 
 
@@ -89,7 +89,9 @@ def fit_quantiles(
         coefficients = slopes / scale[:-1]
         intercept = float(mean[-1] + offset - coefficients @ mean[:-1])
         settings = {"quantile": level}
-        models.append(LinearModel(tuple(features), intercept, tuple(coefficients.tolist()), settings))
+        models.append(
+            LinearModel(tuple(features), intercept, tuple(coefficients.tolist()), settings)
+        )
     return models
 
 

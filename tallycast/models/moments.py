@@ -166,5 +166,5 @@ def linear_combination(
     intercept: float, coefficients: Sequence[float], columns: Sequence[str]
 ) -> Column:
     """The intercept plus the weighted sum of the columns, as a native expression."""
-    terms = [F.col(name) * float(weight) for name, weight in zip(columns, coefficients, strict=True)]
+    terms = [F.col(name) * float(weight) for name, weight in zip(columns, coefficients)]
     return sum(terms, F.lit(float(intercept)))

@@ -29,7 +29,7 @@ def save_model(spark: SparkSession, model: Model, folder: str, **details) -> Non
 
 
 def load_model(spark: SparkSession, folder: str, known_features: Sequence[str] | None) -> Model:
-    """Load a saved model, making sure that it needs no features but ``known_features``, if given."""
+    """Load a saved model. If ``known_features`` are given, it may not need any others."""
     path = card_path(folder)
     card = filesystem.read_json(spark, path) if filesystem.exists(spark, path) else {}
     if not card:

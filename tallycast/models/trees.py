@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallycast.models.arrays import as_matrix, of_features
 from tallycast.models.losses import LOSSES
 from tallycast.session import small_frame
+from tallycast.sources.tables import replace_table
 
 TREE_SCHEMA = (
     "tree_id bigint, nodes array<struct<"
@@ -142,8 +143,7 @@ class BoostedTrees:
     def write(self, spark: SparkSession, folder: str) -> dict:
         """Save the trees as a table below ``folder`` and return what else ``read`` needs."""
         rows = [(number, self._nodes(tree)) for number, tree in enumerate(self.trees)]
-        table = small_frame(spark, rows, TREE_SCHEMA).coalesce(1)
-        table.write.mode("overwrite").parquet(f"{folder}/trees")
+        replace_table(small_frame(spark, rows, TREE_SCHEMA).coalesce(1), f"{folder}/trees")
         return {"loss": self.loss}
 
     @classmethod
@@ -170,7 +170,7 @@ def read_trees(spark: SparkSession, path: str, features: Sequence[str]) -> tuple
     if not n_nodes:
         raise FileNotFoundError(f"The model at {path} has no trees; train one first.")
     if n_nodes > MAX_MODEL_NODES:
-        raise ValueError(f"The model at {path} has {n_nodes} nodes; the limit is {MAX_MODEL_NODES}.")
+        raise ValueError(f"The model at {path} has {n_nodes} nodes, over {MAX_MODEL_NODES}.")
     stored = table.toArrow().sort_by("tree_id")["nodes"].to_pylist()
     indexes = {None: LEAF, **{name: index for index, name in enumerate(features)}}
     unknown = {node["feature"] for nodes in stored for node in nodes} - set(indexes)

@@ -34,5 +34,5 @@ def lookup_join(
 
 
 def _row_hash(frame: DataFrame) -> Column:
-    """Depends on the row alone, so a retried task deals its rows out the same way."""
-    return F.hash(*frame.columns)
+    """Differs for copies in different input partitions, but not when a task is retried."""
+    return F.hash(F.spark_partition_id(), *frame.columns)

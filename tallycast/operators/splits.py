@@ -88,13 +88,9 @@ def describe_splits(datasets: Mapping[str, DataFrame], split: TimeSplit) -> Data
     A dataset has one row per product and month. Its ``n_rows`` column says how many rows that
     stands for, so transactions can be described from their monthly totals.
     """
-    rows = reduce(
-        DataFrame.unionByName,
-        [
-            frame.select(F.lit(name).alias("dataset"), "product_id", "month", "ordered_qty", "n_rows")
-            for name, frame in datasets.items()
-        ],
-    )
+    columns = "product_id", "month", "ordered_qty", "n_rows"
+    named = [datasets[name].select(F.lit(name).alias("dataset"), *columns) for name in datasets]
+    rows = reduce(DataFrame.unionByName, named)
     parts = F.array(F.lit("all"), F.when(split.is_train, "train"), F.when(split.is_test, "test"))
     found = (
         rows.withColumn("split", F.explode(F.array_compact(parts)))
@@ -109,6 +105,8 @@ def describe_splits(datasets: Mapping[str, DataFrame], split: TimeSplit) -> Data
         )
     )
     expected = small_frame(
-        rows.sparkSession, product(datasets, ["all", "train", "test"]), "dataset string, split string"
+        rows.sparkSession,
+        product(datasets, ["all", "train", "test"]),
+        "dataset string, split string",
     )
     return expected.join(found, ["dataset", "split"], "left").fillna(0)

@@ -22,13 +22,9 @@ TRANSACTION_SCHEMA = (
 
 def parse_text_lines(lines: DataFrame) -> DataFrame:
     """Type the text columns ``shipped``, ``ordered_qty`` and ``ship_qty``; bad cells turn null."""
-    return lines.withColumns(
-        {
-            "shipped": parse_moment(strip(F.col("shipped"))),
-            "ordered_qty": parse_decimal(strip(F.col("ordered_qty"))),
-            "ship_qty": parse_decimal(strip(F.col("ship_qty"))),
-        }
-    )
+    parsers = {"shipped": parse_moment, "ordered_qty": parse_decimal, "ship_qty": parse_decimal}
+    trimmed = lines.withColumns({name: strip(F.col(name)) for name in parsers})
+    return trimmed.withColumns({name: parse(F.col(name)) for name, parse in parsers.items()})
 
 
 def clean_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -18,6 +18,8 @@ from tallycast.storage import filesystem
 
 logger = logging.getLogger(__name__)
 
+STAGES = ("prepared", "trained", "report")
+
 
 def run_demand_forecast(
     workbooks: DataFrame,
@@ -35,7 +37,7 @@ def run_demand_forecast(
     """
     spark = workbooks.sparkSession
     workbooks = prefer_sheets(workbooks, preferred_sheets or {})
-    prepared, trained, report = (f"{output_dir}/{name}" for name in ("prepared", "trained", "report"))
+    prepared, trained, report = (f"{output_dir}/{stage}" for stage in STAGES)
     tables = DemandTables.below(prepared, split)
 
     preparation = _run_stage(

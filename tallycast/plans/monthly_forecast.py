@@ -70,6 +70,6 @@ def run_monthly_forecast(
 
 
 def _latest_cutoff_wins(stored: DataFrame, new: DataFrame) -> DataFrame:
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    both = new.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
     latest = F.max(F.struct("run_cutoff", "is_new", "last_sales", PREDICTED)).alias("latest")
     return both.groupBy(*ROW_KEYS).agg(latest).select(*ROW_KEYS, "latest.*")

@@ -16,7 +16,7 @@ def run_quality_gate(history: DataFrame, forecast_month: date, output_dir: str)
     require_observations(history)
     issues = materialize(quality_issues(history, forecast_month), "quality-issues")
     markets = materialize(market_status(history, issues), "market-status")
-    alert = F.format_string(f"only %d merged months; a forecast needs {MIN_MONTHS}", "merged_months")
+    alert = F.format_string(f"only %d merged months; {MIN_MONTHS} are needed", "merged_months")
     alerts = markets.where(F.col("status") == "blocked").select("market_id", alert.alias("alert"))
     write_reports({"issues": issues, "alerts": alerts}, output_dir)
     return markets

@@ -1,4 +1,4 @@
-"""Choosing a retail sales model by time-series cross-validation and confirming it on test months."""
+"""Choosing a retail model by time-series cross-validation and confirming it on the test months."""
 
 import logging
 from collections.abc import Mapping

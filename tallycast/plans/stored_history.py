@@ -13,7 +13,8 @@ class StoredHistory:
     """One row per observation, partitioned by year so that revisions leave old years alone."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = CommittedTable(spark, folder, STORED_HISTORY_SCHEMA, F.year("observation_date"))
+        year = F.year("observation_date")
+        self._table = CommittedTable(spark, folder, STORED_HISTORY_SCHEMA, year)
 
     def read(self) -> DataFrame:
         """The current history; it can be used wherever observations are expected."""

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from tallycast.models.moments import Moments
 from tallycast.operators.correlations import STRONG
 from tallycast.operators.indicators import TARGET, merged_indicators
-from tallycast.operators.lags import ROW_KEYS, Lag, add_lags, audit_lags, available_lags, is_complete
+from tallycast.operators.lags import (
+    ROW_KEYS,
+    Lag,
+    add_lags,
+    audit_lags,
+    available_lags,
+    is_complete,
+)
 from tallycast.session import small_frame
 from tallycast.sources.csv_files import write_csv
 from tallycast.sources.tables import replace_table

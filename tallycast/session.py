@@ -14,6 +14,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SESSION_DEFAULTS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -62,4 +63,6 @@ def fixed_partitions(frame: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution merges partitions by the bytes that go into a stage. That leaves cores idle
     when the stage turns few bytes into many rows or into much computation.
     """
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    conf = frame.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return frame.repartition(int(initial or conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -18,7 +18,12 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_WRITE_OPTIONS = {
+    **_DIALECT,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    # A part that is compressed or may hold quoted line breaks is read by a single task.
+    "maxRecordsPerFile": 1_000_000,
+}
 _READ_OPTIONS = {
     **_DIALECT,
     "multiLine": True,
@@ -36,6 +41,7 @@ def write_csv(
     With ``order_by`` the parts, taken in name order, hold the rows in that order. Arrays are
     written as JSON text.
     """
+    filesystem.check_replaceable(frame.sparkSession, path)
     arrays = {name: F.to_json(name) for name, kind in frame.dtypes if kind.startswith("array")}
     ordered = frame.orderBy(*order_by) if order_by else frame
     written = Observation()

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.cleaning import is_blank
 from tallycast.operators.transactions import clean_lines, parse_text_lines
+from tallycast.session import fixed_partitions
 from tallycast.sources.headers import REQUIRED_COLUMNS, column_position, normalized_headers
 
 # Rows meet their sheet's layout in blocks of this many, so a huge sheet is shared by many tasks.
-ROWS_PER_BLOCK = 50_000
+ROWS_PER_BLOCK = 10_000
 
 
 def sheet_layouts(sheet_rows: DataFrame) -> DataFrame:
@@ -55,7 +56,8 @@ def _block() -> Column:
 
 
 def _layouts(sheet_rows: DataFrame) -> DataFrame:
-    positions = {f"{name}_pos": column_position(F.col("headers"), name) for name in REQUIRED_COLUMNS}
+    headers = F.col("headers")
+    positions = {f"{name}_pos": column_position(headers, name) for name in REQUIRED_COLUMNS}
     missing = [F.when(F.col(f"{name}_pos").isNull(), name) for name in REQUIRED_COLUMNS]
     return (
         sheet_rows.groupBy("sheet_id")
@@ -72,7 +74,8 @@ def _layouts(sheet_rows: DataFrame) -> DataFrame:
 def _parsed_rows(sheet_rows: DataFrame) -> DataFrame:
     """Every row with the five required cells typed; unparseable ones are null."""
     layouts = _layouts(sheet_rows).withColumn("block", F.explode("blocks"))
-    rows = sheet_rows.withColumn("block", _block()).join(layouts, ["sheet_id", "block"])
+    rows = fixed_partitions(sheet_rows.withColumn("block", _block()), "sheet_id", "block")
+    rows = rows.join(layouts.hint("shuffle_hash"), ["sheet_id", "block"])
     return parse_text_lines(
         rows.select(
             "sheet_id",

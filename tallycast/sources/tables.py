@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallycast.storage.filesystem import check_replaceable
+
 SCHEMAS = {
     "order_lines": (
         "product_id string, customer string, shipped timestamp_ntz, ordered_qty double, "
@@ -43,6 +45,7 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def replace_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a job's result as Parquet in the place of its earlier one, and read it from there."""
+    check_replaceable(frame.sparkSession, path)
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

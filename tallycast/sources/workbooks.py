@@ -4,7 +4,8 @@ A workbook is a zip archive and cannot be split, so the unit of work is the file
 extracts the five required cells as text; typing and cleaning them is left to Spark.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader
@@ -113,32 +114,31 @@ def workbook_audit(decoded: DataFrame) -> DataFrame:
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending: list[dict] = []
     for batch in batches:
         for index in range(batch.num_rows):
-            pending += _decode_file(**batch.slice(index, 1).to_pylist()[0])
-            if len(pending) >= _ROWS_PER_BATCH:
-                yield from pa.Table.from_pylist(pending, _DECODED).to_batches(_ROWS_PER_BATCH)
-                pending = []
-    yield from pa.Table.from_pylist(pending, _DECODED).to_batches()
+            yield from _decode_file(**batch.slice(index, 1).to_pylist()[0])
 
 
 def _decode_file(
     workbook_id: int, file_name: str, preferred_sheet: str | None, content: bytes
-) -> list[dict]:
+) -> list[pa.RecordBatch]:
+    def pack(rows: Iterable[dict]) -> pa.RecordBatch:
+        records = [{"workbook_id": workbook_id, **row} for row in rows]
+        return pa.RecordBatch.from_pylist(records, _DECODED)
+
     # Damage can show in a sheet's last bytes, so its lines are held back until all are read. The
     # format limits a sheet to about a million rows.
+    held = []
     try:
         outcome, lines = _read_sales_sheet(Workbook(content), preferred_sheet)
+        while portion := list(islice(lines, _ROWS_PER_BATCH)):
+            held.append(pack(portion))
     except DAMAGE as error:
-        outcome, lines = {"status": "unreadable", "reason": f"not a workbook: {error}"}, []
-    rows = [{"outcome": {"file_name": file_name, **outcome}}, *lines]
-    for row in rows:
-        row["workbook_id"] = workbook_id
-    return rows
+        outcome, held = {"status": "unreadable", "reason": f"not a workbook: {error}"}, []
+    return [pack([{"outcome": {"file_name": file_name, **outcome}}]), *held]
 
 
-def _read_sales_sheet(book: Workbook, preferred_sheet: str | None) -> tuple[dict, list[dict]]:
+def _read_sales_sheet(book: Workbook, preferred_sheet: str | None) -> tuple[dict, Iterator[dict]]:
     used_preferred = preferred_sheet in book.sheet_names
     sheet_name = preferred_sheet if used_preferred else book.sheet_names[0]
     rows = book.rows(sheet_name)
@@ -157,16 +157,16 @@ def _read_sales_sheet(book: Workbook, preferred_sheet: str | None) -> tuple[dict
         "available_columns": headers,
     }
     if missing:
-        return outcome, []
+        return outcome, iter(())
     date_position = positions.pop("shipped")
-    return outcome, [
+    return outcome, (
         {
             "row_no": row_no,
             "shipped": _as_date_text(book, cells.get(date_position)),
             **{name: _as_text(cells.get(position)) for name, position in positions.items()},
         }
         for row_no, cells in rows
-    ]
+    )
 
 
 def _as_text(cell: Cell) -> str | None:

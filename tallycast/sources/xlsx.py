@@ -7,6 +7,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import cache
 from typing import NamedTuple
 from xml.etree import ElementTree
 
@@ -27,7 +28,6 @@ _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *r
 # Quoted text, escaped characters and [colour] or [locale] sections of a custom number format.
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
-_COLUMN_LETTERS = re.compile(r"[A-Z]{1,3}")
 
 
 class Number(NamedTuple):
@@ -67,7 +67,7 @@ class Workbook:
 
     def rows(self, sheet_name: str) -> Iterator[tuple[int, dict[int, Cell]]]:
         """Each stored row's 1-based number and its cells by 0-based column."""
-        row_no = 0
+        row_no, column_index = 0, cache(_column_index)
         for row in self._stream(self._sheet_parts[sheet_name], "row"):
             row_no = int(row.get("r", row_no + 1))
             if not 0 < row_no < 2**31:
@@ -75,7 +75,8 @@ class Workbook:
             namespace = row.tag.removesuffix("row")
             cells, column = {}, -1
             for cell in row.findall(namespace + "c"):
-                column = _column_index(cell.get("r", ""), default=column + 1)
+                letters = cell.get("r", "").rstrip("0123456789")
+                column = column_index(letters) if letters else column + 1
                 cells[column] = self._value(cell, namespace)
             yield row_no, cells
 
@@ -144,12 +145,11 @@ def _text(item: ElementTree.Element) -> str:
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 
-def _column_index(address: str, default: int) -> int:
-    letters = _COLUMN_LETTERS.match(address)
-    if not letters:
-        return default
+def _column_index(letters: str) -> int:
+    if not re.fullmatch("[A-Z]{1,3}", letters):
+        raise ValueError(f"{letters!r} is no column")
     index = 0
-    for letter in letters[0]:
+    for letter in letters:
         index = index * 26 + ord(letter) - ord("A") + 1
     return index - 1
 

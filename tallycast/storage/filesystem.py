@@ -21,6 +21,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to overwrite anything but part files, so that a wrong path cannot cost other data."""
+    system, location = _resolve(spark, folder)
+    if not system.exists(location):
+        return
+    is_output = _hadoop(spark).GlobFilter("{part-*,_SUCCESS,_temporary}")
+    n_foreign = len(system.listStatus(location)) - len(system.listStatus(location, is_output))
+    if n_foreign:
+        raise FileExistsError(f"{folder} holds more than an earlier result and is not replaced.")
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """Read one JSON object."""
     system, location = _resolve(spark, path)
@@ -49,8 +60,7 @@ def write_json(spark: SparkSession, path: str, record: dict, replace: bool = Tru
 
 def publish(spark: SparkSession, draft: str, path: str, replace: bool = False) -> None:
     """Give a finished file or folder its final name in one step."""
-    context = spark.sparkContext
-    hadoop = context._jvm.org.apache.hadoop.fs
+    context, hadoop = spark.sparkContext, _hadoop(spark)
     system, source = _resolve(spark, draft)
     _, target = _resolve(spark, path)
     system.mkdirs(target.getParent())
@@ -60,8 +70,11 @@ def publish(spark: SparkSession, draft: str, path: str, replace: bool = False) -
     files.rename(source, target, options)
 
 
+def _hadoop(spark: SparkSession):
+    return getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs")
+
+
 def _resolve(spark: SparkSession, path: str):
-    context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
-    system = location.getFileSystem(context._jsc.hadoopConfiguration())
+    location = _hadoop(spark).Path(path)
+    system = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return system, system.makeQualified(location)

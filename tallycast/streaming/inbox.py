@@ -26,7 +26,7 @@ def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
 def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
     """Start a query whose checkpoint lies in ``output_dir``."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.trigger(**trigger).option("checkpointLocation", f"{output_dir}/checkpoint").start()
+    return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint")
 
 
 def upserting(aggregate: DataFrame, table: CommittedTable, keys: Sequence[str]) -> DataStreamWriter:

@@ -8,7 +8,7 @@ import pytest
 
 @contextmanager
 def stopped_at(owner: object, function: str, when: str = "") -> Iterator[None]:
-    """Expect the block to fail at the first call of ``function`` with ``when`` in a text argument."""
+    """Make the block fail at the first call of ``function`` with ``when`` in a text argument."""
     original = getattr(owner, function)
 
     def stop(*args, **kwargs):

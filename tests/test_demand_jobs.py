@@ -10,6 +10,7 @@ from tallycast.cli import main
 from tallycast.functions.months import shift_month
 from tallycast.operators.demand_features import feature_names
 from tallycast.plans import product_report
+from tallycast.plans.demand_run import STAGES
 from tallycast.plans.prepare_demand import panel_schema
 from tallycast.plans.train_demand import train_demand
 from tallycast.sources.csv_files import write_csv
@@ -18,7 +19,6 @@ from tests.faults import stopped_at
 from tests.outputs import csv_rows, json_record, tuples
 from tests.xlsx_builder import workbook
 
-STAGES = "prepared", "trained", "report"
 SETTINGS = "--train-end 2019-12-01 --test-start 2020-01-01 --windows 2 4 --sheets sales.xlsx=Final"
 
 
@@ -88,7 +88,7 @@ def test_the_report_keeps_ids_as_text_and_names_columns_after_months(finished):
     ranked = [row["product_id"] for row in csv_rows(finished / "report/metrics_by_product_last3m")]
     assert ranked == ['a,"b"\nc', "nan", "7", "007", "returned"]
     months = ["2020-02", "2020-03", "2020-04"]
-    header = ["product_id", *[f"{kind}_{month}" for kind in ("y_true", "y_pred") for month in months]]
+    header = ["product_id"] + [f"{y}_{month}" for y in ("y_true", "y_pred") for month in months]
     assert list(csv_rows(finished / "report/results_by_product_month_last3m")[0]) == header
     assert json_record(finished / "report/months_last3m.json") == {"months_included": months}
 
@@ -103,7 +103,8 @@ def test_a_run_resumes_at_the_first_unfinished_stage(finished, uploads, tmp_path
         run(f"{command} 2")
     assert [marker["finished"] for marker in markers(folder)] == [True, True, False]
     assert run(f"{command} 3") == 0
-    assert [old == new for old, new in zip(markers(finished), markers(folder))] == [True, True, False]
+    untouched = [old == new for old, new in zip(markers(finished), markers(folder))]
+    assert untouched == [True, True, False]
     summary = "report/metrics_by_product_last3m"
     assert csv_rows(folder / summary) == csv_rows(finished / summary)
 
@@ -115,7 +116,8 @@ def test_the_trained_model_answers_requests(spark, frame, finished, tmp_path):
     options = f"--requests {tmp_path}/requests --output {tmp_path}"
     assert run(f"score-requests {options} --model {tmp_path}/absent") == 1
     assert run(f"score-requests {options} --model {finished}/trained/model") == 0
-    ((status, (low, high)),) = tuples(spark.read.parquet(f"{tmp_path}/responses"), "status", "prediction")
+    responses = spark.read.parquet(f"{tmp_path}/responses")
+    ((status, (low, high)),) = tuples(responses, "status", "prediction")
     assert status == "success" and low < high
 
 

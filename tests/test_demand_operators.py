@@ -97,7 +97,8 @@ def test_features_never_look_ahead(frame, sales, cut):
 
 def test_windows_decide_the_feature_names_and_are_checked(transactions):
     panel = complete_panel(monthly_totals(transactions))
-    assert set(feature_names([2])) == set(add_model_features(panel, [2]).columns) - set(panel.columns)
+    added = set(add_model_features(panel, [2]).columns) - set(panel.columns)
+    assert added == set(feature_names([2]))
     with pytest.raises(ValueError, match="Windows"):
         add_rolling_features(panel, [0])
 
@@ -174,13 +175,15 @@ def test_a_report_needs_its_months(predictions, n_months):
 
 
 def test_residual_bands_are_close_in_rank(spark):
-    rows = spark.range(100_000).selectExpr("date'2019-01-01' month", "double(id) y_true", "0d y_pred")
+    columns = "date'2019-01-01' AS month", "double(id) AS y_true", "0d AS y_pred"
+    rows = spark.range(100_000).selectExpr(*columns)
     bands = accuracy.residual_bands(rows.repartition(8)).first()
     assert bands[1:] == pytest.approx((100_000, 2_500, 50_000, 97_500), abs=200)
 
 
 def test_calendars_join_without_adding_rows_or_looking_ahead(frame):
-    panel = frame([("A", JANUARY), ("A", FEBRUARY), ("B", JANUARY)], "product_id string, month date")
+    keys = [("A", JANUARY), ("A", FEBRUARY), ("B", JANUARY)]
+    panel = frame(keys, "product_id string, month date")
     readings = [(date(2019, 1, 1), 2, 1), (date(2019, 1, 2), 4, float("nan")), (FEBRUARY, 9, 9)]
     holidays = [(JANUARY,), (JANUARY,), (date(2019, 1, 6),), (None,)]
     campaigns = [
@@ -190,7 +193,8 @@ def test_calendars_join_without_adding_rows_or_looking_ahead(frame):
         ("B", None, MARCH),
     ]
     weather = frame(readings, "day date, temperature double, precipitation double")
-    panel = calendars.add_holidays(calendars.add_weather(panel, weather), frame(holidays, "day date"))
+    panel = calendars.add_weather(panel, weather)
+    panel = calendars.add_holidays(panel, frame(holidays, "day date"))
     campaigns = frame(campaigns, "product_id string, first_day date, last_day date")
     assert tuples(calendars.add_campaigns(panel, campaigns, MonthSpan(JANUARY, FEBRUARY))) == [
         ("A", JANUARY, None, None, 2, 1, 31),

@@ -59,7 +59,8 @@ def test_indicator_files_are_merged_and_every_finding_is_reported(spark, tmp_pat
     assert report("absent_files", "market_id", "indicator") == [("4", "gdp")]
     assert report("rejected_files", "market_id", "status") == [("2", "bad_date")]
     assert report("unparseable_dates", "line_no", "date_text") == [("4", "2019-13-01")]
-    assert report("unordered_dates", "line_no", "problem") == [("3", "out_of_order"), ("4", "repeated")]
+    unordered = report("unordered_dates", "line_no", "problem")
+    assert unordered == [("3", "out_of_order"), ("4", "repeated")]
     assert report("missing_values", "market_id", "line_no") == [("1", "2")]
     assert report("lost_months", "market_id") == [("1",)] * 4
     assert ("3", "2015-01-01") in report("no_overlap", "market_id", "first_month")
@@ -123,7 +124,7 @@ def test_monthly_runs_upsert_and_can_be_repeated(spark, history, tmp_path):
     assert json_record(run / "summary.json")["quality"] == {"ok": 1, "warning": 1, "blocked": 1}
 
 
-def test_retraining_promotes_keeps_three_versions_and_rolls_back(spark, history, tmp_path, monkeypatch):
+def test_retraining_keeps_three_promoted_versions(spark, history, tmp_path, monkeypatch):
     def retrain(quarter, *errors):
         monkeypatch.setattr(retraining, "sales_rmse", lambda *_: [9.0, *errors])
         run = retraining.retrain_quarter(history, shift_month(OCTOBER, 3 * quarter - 15), folder)

@@ -51,9 +51,10 @@ def test_positions_run_across_partitions(spark, as_if_large):
 def test_exact_quantiles_match_numpy(frame, as_if_large):
     random = np.random.default_rng(0)
     groups = {"big": random.normal(size=3_001), "tied": random.integers(3, size=900), "one": [4]}
-    rows = [(name, key, float(x)) for name, values in groups.items() for key, x in enumerate(values)]
+    rows = [(name, key, float(x)) for name in groups for key, x in enumerate(groups[name])]
     levels = {"low": 0.025, "mid": 0.5, "top": 1.0}
-    found = exact_quantiles(frame(rows, "name string, key int, x double"), "name", "x", levels, ["key"])
+    table = frame(rows, "name string, key int, x double")
+    found = exact_quantiles(table, "name", "x", levels, ["key"])
     assert {name: quantiles for name, *quantiles in found.collect()} == {
         name: pytest.approx(np.quantile(values, list(levels.values())).tolist())
         for name, values in groups.items()

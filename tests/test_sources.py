@@ -23,12 +23,21 @@ from tests.outputs import csv_rows, tuples
 def test_csv_reads_back_unchanged_and_replaces_earlier_output(spark, frame, tmp_path, gzip):
     schema = "id string, moment timestamp_ntz, value double"
     moment = datetime(2018, 11, 4, 0, 30, 0, 1)
-    table = frame([(text, moment, 0.1 + 0.2) for text in [*IDS, '"', '""', "\0", "x" * 9000]], schema)
+    texts = [*IDS, '"', '""', "\0", "x" * 9000]
+    table = frame([(text, moment, 0.1 + 0.2) for text in texts], schema)
     write_csv(table.union(table), str(tmp_path))
     assert write_csv(table, str(tmp_path), gzip=gzip) == table.count()
     assert tuples(read_csv(spark, str(tmp_path), schema)) == tuples(table)
 
 
+def test_only_an_earlier_result_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_ordered_csv_is_in_order_across_its_parts(spark, tmp_path):
     assert write_csv(spark.range(500).repartition(7), str(tmp_path), [F.desc("id")]) == 500
     assert [int(row["id"]) for row in csv_rows(tmp_path)] == list(range(499, -1, -1))
@@ -68,7 +77,7 @@ def test_exports_with_different_headers_are_united(spark, tmp_path):
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.none() | st.text("aZÄ_. \t\n 　", max_size=8), min_size=40))
+@given(st.lists(st.none() | st.text("aZ\u00c4_. \t\n \u3000", max_size=8), min_size=40))
 def test_headers_are_normalized_alike_in_python_and_in_spark(frame, headers):
     table = frame([(headers,)], "cells array<string>")
     found = table.select(normalized_headers(F.col("cells"))).first()[0]
@@ -88,7 +97,7 @@ def test_rejected_sheets_name_missing_and_available_columns(frame):
 
 def test_an_indicator_folder_is_loaded_and_its_bad_files_explained(spark, tmp_path):
     files = {
-        "m7/gdp.csv": "﻿observation_date,GDP\r\n2019-01-01,1.5\r\n\r\n2019-04-01,.\r\n",
+        "m7/gdp.csv": "\ufeffobservation_date,GDP\r\n2019-01-01,1.5\r\n\r\n2019-04-01,.\r\n",
         "m7/retail_sales.csv": "observation_date,x\n2019-01-01,1\n2019-02-30,2\n",
         "m8/gdp.csv": "observation_date,x\n\n\n2019-01-01,1,2\n",
         "m8/retail_sales.csv": "DATE,x\n",
@@ -117,7 +126,8 @@ def test_both_request_shapes_give_the_same_values(frame):
     records = [{"b": 2, "note": {"x": []}, "a": 1}, {"a": -0.5, "b": 2.5e16}]
     lists = {"note": "ignored", "a": [1, -0.5], "b": [2, 2.5e16]}
     parsed = _parse(frame, [json.dumps(records), f"\n {json.dumps(lists, indent=2)}\n"])
-    assert [(row["values"], row.problem) for row in parsed] == [([[1, -0.5], [2, 2.5e16]], None)] * 2
+    for row in parsed:
+        assert row["values"] == [[1, -0.5], [2, 2.5e16]] and row.problem is None
 
 
 def test_each_kind_of_bad_request_is_explained(frame):

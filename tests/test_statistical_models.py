@@ -123,7 +123,8 @@ def test_regimes_follow_planted_recessions_and_beat_persistence(frame):
 def test_the_outlook_feeds_sales_back_and_holds_the_other_indicators(frame):
     rows = [(1, shift_month(START, at), at, 0, 0, 0, 100 * at) for at in range(13)]
     rows += [(2, *row[1:]) for row in rows if row[2] != 5]
-    model = LinearModel(("retail_sales_lag_1", "retail_sales_lag_2", "gdp_lag_3"), 1, (1, 0.5, 0.01))
+    features = "retail_sales_lag_1", "retail_sales_lag_2", "gdp_lag_3"
+    model = LinearModel(features, 1, (1, 0.5, 0.01))
     sales, gdp = list(range(13)), [100 * at for at in range(13)]
     for _ in range(5):
         sales.append(1 + sales[-1] + 0.5 * sales[-2] + 0.01 * gdp[-3])
@@ -135,7 +136,8 @@ def test_the_outlook_feeds_sales_back_and_holds_the_other_indicators(frame):
 
 
 @pytest.mark.parametrize(
-    "periods", [{"personal_consumption": [1]}, {"gdp": [2, 3]}, {"retail_sales": [0]}, {"rain": [1]}]
+    "periods",
+    [{"personal_consumption": [1]}, {"gdp": [2, 3]}, {"retail_sales": [0]}, {"rain": [1]}],
 )
 def test_lags_that_are_not_published_in_time_are_refused(periods):
     with pytest.raises(ValueError, match=next(iter(periods))):

@@ -60,7 +60,8 @@ def test_an_upsert_rewrites_only_its_periods_and_is_all_or_nothing(spark, frame,
 @pytest.mark.parametrize("part", ["/ledger/", "/totals/"])
 def test_a_stopped_or_repeated_load_counts_its_lines_once(spark, frame, tmp_path, part):
     def load(customers, month):
-        rows = [("A", c, datetime(2019, 1, 5), 1, 2, None, datetime(2019, month, 1)) for c in customers]
+        shipped, loaded_at = datetime(2019, 1, 5), datetime(2019, month, 1)
+        rows = [("A", customer, shipped, 1, 2, None, loaded_at) for customer in customers]
         return frame(rows, SCHEMAS["order_lines"])
 
     totals = RunningTotals(spark, str(tmp_path))

@@ -64,7 +64,8 @@ def test_uploaded_files_are_taken_in_exactly_once(spark, inbox, output):
 def test_a_running_stream_answers_each_request_once(spark, frame, inbox, output, odd_dir):
     def deliver(payloads):
         rows = [(name, datetime(2020, 1, 1), payload) for name, payload in payloads.items()]
-        frame(rows, SCHEMAS["predict_requests"]).coalesce(1).write.mode("append").parquet(str(inbox))
+        delivery = frame(rows, SCHEMAS["predict_requests"]).coalesce(1)
+        delivery.write.mode("append").parquet(str(inbox))
 
     valid = json.dumps([dict.fromkeys(FEATURES, 1)])
     with pytest.raises(FileNotFoundError, match="no saved model"):

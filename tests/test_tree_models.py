@@ -24,7 +24,8 @@ def _sample(n_rows: int, seed: int) -> pd.DataFrame:
     step, slope = random.integers(0, 10, n_rows) * 1.0, random.uniform(-1, 1, n_rows)
     mean = np.exp(np.where(step > 6, 3.0, 1.0) + slope)
     columns = {"step": step, "slope": slope, "noise": random.normal(size=n_rows), "constant": 0.0}
-    return pd.DataFrame({"id": range(n_rows), **columns, "mean": mean, "y": random.poisson(mean) * 1.0})
+    counts = random.poisson(mean) * 1.0
+    return pd.DataFrame({"id": range(n_rows), **columns, "mean": mean, "y": counts})
 
 
 TRAIN, TEST = _sample(3_000, 1), _sample(1_000, 2)
@@ -92,7 +93,8 @@ def test_growing_by_levels_gives_the_best_first_tree(limits):
 def test_row_samples_have_the_asked_share_and_differ_by_draw():
     hashes = np.random.default_rng(0).integers(2**64, size=20_000, dtype=np.uint64)
     ones = np.ones(20_000)
-    block = {"bins": ones[None], "label": ones, "margin": ones, "row_hash": hashes, "n_train": 20_000}
+    block = {"bins": ones[None], "label": ones, "margin": ones, "row_hash": hashes}
+    block["n_train"] = len(ones)
     template = HistogramPass(LOSSES["squared"], 1.0, n_bins=2, row_share=0.8)
     queries = [LeafQuery(Tree.constant(0.0), [0], [0], draw) for draw in range(4)]
     sizes = [replace(template, closing=[query])(block)[1][0, 0] for query in queries]
@@ -120,7 +122,7 @@ def test_leaf_values_are_exact_given_all_earlier_trees(train, loss, rate):
     assert [row.loss for row in curve] == pytest.approx(losses)
 
 
-def test_early_stopping_keeps_the_best_trees_and_finds_the_planted_signal(train, held_out, tmp_path):
+def test_early_stopping_keeps_the_trees_that_found_the_signal(train, held_out, tmp_path):
     settings = {"loss": "poisson", "max_trees": 80, "learning_rate": 0.3, "max_leaves": 6}
     fit = _boost(train, held_out, patience=3, keep_best=True, **settings)
     assert fit.model.n_trees == np.argmin(fit.losses) == len(fit.losses) - 4
@@ -164,7 +166,8 @@ def test_poisson_loss_refuses_labels_that_are_no_counts(train, label):
 
 
 def test_every_crown_split_is_the_best_for_its_bootstrap_sample():
-    matrix, label, limits = MATRIX[:, :200], TRAIN["mean"].to_numpy()[:200], TreeLimits(6, None, 2, 5)
+    matrix, label = MATRIX[:, :200], TRAIN["mean"].to_numpy()[:200]
+    limits = TreeLimits(max_depth=6, min_leaf_rows=2, min_split_rows=5)
     crown = CrownGrower(matrix, label, limits, n_tried=4).grow(2, np.random.default_rng(5))
     weight = np.bincount(np.random.default_rng(5).integers(200, size=200), minlength=200)
 

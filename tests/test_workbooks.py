@@ -145,7 +145,8 @@ def test_the_workbooks_table_matches_a_reading_by_patterns(spark, frame, small_d
     assert found.count() > 1000
     assert_same_rows(found, expected.withColumnRenamed("sheet_id", "workbook_id"))
     audited = sales.audit_workbooks(spark, small_dir).where("kept_rows > 0")
-    assert tuples(audited, "workbook_id", "kept_rows") == tuples(found.groupBy("workbook_id").count())
+    counted = found.groupBy("workbook_id").count()
+    assert tuples(audited, "workbook_id", "kept_rows") == tuples(counted)
 
 
 def _rows_by_patterns(file: dict) -> list[tuple[int, list]]:
@@ -156,7 +157,8 @@ def _rows_by_patterns(file: dict) -> list[tuple[int, list]]:
     parts = {name.removeprefix("xl/"): archive.read(name).decode() for name in archive.namelist()}
     targets = dict(re.findall(r'Id="(\w+)".*?Target="(.*?)"', parts["_rels/workbook.xml.rels"]))
     tabs = re.findall(r'<sheet name="(.*?)".*?r:id="(\w+)"', parts["workbook.xml"])
-    link = {html.unescape(name): link for name, link in tabs}.get(file["preferred_sheet"], tabs[0][1])
+    links = {html.unescape(name): link for name, link in tabs}
+    link = links.get(file["preferred_sheet"], tabs[0][1])
     strings = re.findall(r"(?s)<si>(.*?)</si>", parts.get("sharedStrings.xml", ""))
     formats = re.findall(r'numFmtId="(\d+)"', parts["styles.xml"].partition("<cellXfs")[2])
     is_1904 = 'date1904="1"' in parts["workbook.xml"]

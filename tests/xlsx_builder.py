@@ -53,7 +53,8 @@ def workbook(sheets: Mapping[str, Sequence[Sequence] | str], from_1904: bool = F
     for index, (name, rows) in enumerate(sheets.items()):
         body = rows if isinstance(rows, str) else "".join(row(*item) for item in enumerate(rows, 1))
         target = f"worksheets/sheet{len(sheets) - index}.xml"
-        parts[f"xl/{target}"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{body}</sheetData></worksheet>'
+        sheet = f'<worksheet xmlns="{_MAIN}"><sheetData>{body}</sheetData></worksheet>'
+        parts[f"xl/{target}"] = sheet
         tabs += f'<sheet name={quoteattr(name)} r:id="link{len(links)}"/>'
         links.append(("worksheet", target))
     parts["xl/sharedStrings.xml"] = f'<sst xmlns="{_MAIN}">{"".join(strings)}</sst>'
