@@ -17,6 +17,7 @@ from tallycast.operators.lags import (
     Lag,
     add_lags,
     months_back,
+    newest_lags,
     with_month_index,
 )
 
@@ -140,7 +141,7 @@ def growth_rates(merged: DataFrame, indicators: Sequence[Indicator] = INDICATORS
 
 def interactions(merged: DataFrame, indicators: Sequence[Indicator] = INDICATORS) -> DataFrame:
     """Per row and pair of indicators, the product of their newest published figures."""
-    known = sorted(Lag(indicator.name, indicator.reporting_lag) for indicator in indicators)
+    known = sorted(newest_lags(indicators))
     products = one_row_each(
         {
             "indicator_a": first.column,

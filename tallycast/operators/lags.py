@@ -20,11 +20,6 @@ ROW_KEYS = ("market_id", "date")
 MONTH_INDEX = "_month_index"
 
 
-def lag_name(column: str, months: int) -> str:
-    """The name of a lag feature."""
-    return f"{column}_lag_{months}"
-
-
 class Lag(NamedTuple):
     """The value that ``column`` had ``months`` calendar months earlier."""
 
@@ -34,7 +29,7 @@ class Lag(NamedTuple):
     @property
     def name(self) -> str:
         """The feature's column name."""
-        return lag_name(self.column, self.months)
+        return f"{self.column}_lag_{self.months}"
 
 
 def available_lags(
@@ -61,6 +56,11 @@ def available_lags(
     return lags
 
 
+def newest_lags(indicators: Sequence[Indicator] = INDICATORS) -> list[Lag]:
+    """Each indicator's newest figure that is published at forecast time."""
+    return [Lag(indicator.name, indicator.reporting_lag) for indicator in indicators]
+
+
 LAGS = available_lags()
 LAG_FEATURES = tuple(lag.name for lag in LAGS)
 LAST_SALES = Lag(TARGET, 1)

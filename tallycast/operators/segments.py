@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.reshape import one_row_each
 from tallycast.operators.indicators import INDICATORS, Indicator
-from tallycast.operators.lags import lag_name
+from tallycast.operators.lags import newest_lags
 from tallycast.operators.lookups import lookup_join
 from tallycast.operators.panel import complete_panel, month_span, monthly_totals
 
@@ -57,10 +57,11 @@ def market_demand_beside_indicators(
     totals = market_totals(transactions, accounts).dropna(subset="market_id")
     demand = totals.select("market_id", "month", "ordered_qty", "n_customers")
     panel = complete_panel(demand, ["market_id"], month_span(transactions))
-    names = [lag_name(indicator.name, indicator.reporting_lag) for indicator in indicators]
+    lags = newest_lags(indicators)
+    names = [lag.name for lag in lags]
     figures = one_row_each(
-        {"month": F.add_months("date", item.reporting_lag), "name": name, "value": F.col(item.name)}
-        for item, name in zip(indicators, names)
+        {"month": F.add_months("date", lag.months), "name": lag.name, "value": F.col(lag.column)}
+        for lag in lags
     )
     published = (
         merged.select("market_id", figures)

@@ -19,7 +19,8 @@ from tallycast.sources.headers import ALIASES
 from tallycast.sources.tables import SCHEMAS
 
 IDS = [
-    *["A", "a", " A\t", "\u00a0A\u3000", "007", "7", "nan", "", "  ", None, "\u00e9", "e\u0301", "\U0001f600"],
+    *["A", "a", " A\t", "\u00a0A\u3000", "007", "7", "nan", "", "  ", None],
+    *["\u00e9", "e\u0301", "\U0001f600"],
     *['say "hi", ok', "two\nlines", "cr\rinside", "crlf\r\ninside", "back\\slash", "#1", "\uff21"],
 ]
 NAMES = [indicator.name for indicator in INDICATORS]
@@ -31,7 +32,7 @@ def write_all(folder: Path, seed: int = 1) -> None:
         "order_lines": order_lines(random),
         "sheet_rows": sheet_rows(random),
         "product_catalog": [("A", "tools", None), ("007", None, "x"), ("nan", "unknown", None)],
-        "customer_accounts": [("A", 1), ("a", 2), ("7", None), ("nan", 3), (" A\t", 4), ("\u00e9", 99)],
+        "customer_accounts": [("A", 1), ("a", 2), ("7", None), ("nan", 3), (" A\t", 4), ("#1", 99)],
         "indicator_history": indicator_history(random),
         "indicator_releases": indicator_releases(random),
         "indicator_files": indicator_files(random),
@@ -63,8 +64,8 @@ def order_lines(random: Random) -> list[tuple]:
 
 def sheet_rows(random: Random) -> list[tuple]:
     dates = [
-        *["2018-11-04", "2017-10-15 00:30:00", "1/2/2019", "12/31/2019T23:59:59", " 2020-02-29\u00a0"],
-        *["2019-02-30", "43466", "2019-1-5", "13/1/2019"],
+        *["2018-11-04", "2017-10-15 00:30:00", "1/2/2019", "12/31/2019T23:59:59"],
+        *[" 2020-02-29\u00a0", "2019-02-30", "43466", "2019-1-5", "13/1/2019"],
         *["2019-01-05 24:00:00", "2019-01-05 10:00"],
         *["2019-01-05 10:00:60", "2019-01-05Z", "", None],
     ]
@@ -137,7 +138,8 @@ def indicator_files(random: Random) -> list[tuple]:
 
 
 def product_predictions(random: Random) -> list[tuple]:
-    rows = [(date(2019, 12, 1), name, 0.0, 2.0) for name in ("idle", "Idle", "\U0001f4a4", "\uff5a")]
+    tied = "idle", "Idle", "\U0001f4a4", "\uff5a"
+    rows = [(date(2019, 12, 1), name, 0.0, 2.0) for name in tied]
     for _ in range(150):
         month = date(2019, random.choice([2, 3, 5, 6, 7, 9, 11, 12]), 1)
         actual = random.choice([0.0, 0.0, -2.0, 3.0, 16.0])
