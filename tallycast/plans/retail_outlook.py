@@ -1,47 +1,51 @@
 """Forecasting retail sales several months ahead with a saved model, with prediction intervals."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.functions.months import months_apart
 from tallycast.models.retail import PREDICTED, sales_outlook
-from tallycast.models.store import Model, load_model
+from tallycast.models.store import load_model
 from tallycast.operators.indicators import TARGET, merged_indicators, require_observations
 from tallycast.operators.lags import LAG_FEATURES, ROW_KEYS
 from tallycast.operators.ordering import exact_quantiles
 from tallycast.storage.workspace import materialize
 
+BACKTEST_MONTHS = 12
+
 
 def forecast_retail_sales(
     history: DataFrame, model_path: str, horizon: int = 1, level: float | None = 0.95
 ) -> DataFrame:
     """Each market's sales for the ``horizon`` months after its data; bounds unless level is None.
 
-    Errors grow with every step of a recursive forecast. The bounds therefore come from making the
-    same forecast ``horizon`` months earlier and pooling all markets' relative errors by step. They
-    are too narrow if the model was trained on those months.
+    Errors grow with every step of a recursive forecast. The bounds therefore come from forecasting
+    each market's last year in the same way and pooling the relative errors by step. They are too
+    narrow if the model was trained on that year.
     """
     require_observations(history)
     model = load_model(history.sparkSession, model_path, LAG_FEATURES)
     merged = materialize(merged_indicators(history), "merged")
-    outlook = sales_outlook(model, merged, horizon)
     if level is None:
-        return outlook
-    # One row per step.
-    factors = F.broadcast(_error_factors(model, merged, horizon, level))
+        return sales_outlook(model, merged, horizon)
+
+    forecasts = sales_outlook(model, merged, horizon, n_origins=horizon + BACKTEST_MONTHS)
+    last_months = merged.groupBy("market_id").agg(F.max("date").alias("last_month"))
+    dated = materialize(forecasts.join(last_months, "market_id"), "outlooks")
+    months_ahead = months_apart(F.col("last_month"), F.col("date"))
+    factors = _error_factors(dated.where(months_ahead > -BACKTEST_MONTHS), merged, level)
     ends = F.col(PREDICTED) * F.col("low"), F.col(PREDICTED) * F.col("high")
     bounds = F.least(*ends).alias("lower_bound"), F.greatest(*ends).alias("upper_bound")
-    return outlook.join(factors, "step", "left").select(*outlook.columns, *bounds)
+    outlook = dated.where(months_ahead == F.col("step"))
+    return outlook.join(F.broadcast(factors), "step", "left").select(*forecasts.columns, *bounds)
 
 
-def _error_factors(model: Model, merged: DataFrame, horizon: int, level: float) -> DataFrame:
-    cutoff = F.add_months(F.max("date").over(Window.partitionBy("market_id")), -horizon)
-    earlier = merged.withColumn("_cutoff", cutoff).where(F.col("date") <= F.col("_cutoff"))
+def _error_factors(forecasts: DataFrame, actuals: DataFrame, level: float) -> DataFrame:
+    """One row per step, with a ``low`` and a ``high`` quantile of actual over forecast."""
     ratios = (
-        sales_outlook(model, earlier, horizon)
-        .where(F.col(PREDICTED) > 0)
-        .join(merged, list(ROW_KEYS))
+        forecasts.where(F.col(PREDICTED) > 0)
+        .join(actuals, list(ROW_KEYS))
         .withColumn("ratio", F.try_divide(TARGET, PREDICTED))
     )
     tails = {"low": (1 - level) / 2, "high": (1 + level) / 2}
-    ratios = materialize(ratios.select("step", "ratio", "market_id"), "backtest")
-    return exact_quantiles(ratios, "step", "ratio", tails, ["market_id"])
+    return exact_quantiles(ratios, "step", "ratio", tails, ROW_KEYS)

@@ -76,8 +76,8 @@ def test_a_negative_label_switches_training_to_squared_error(finished):
     expected |= {"train_rows": 60, "test_rows": 20, "train_months": 12, "test_months": 4}
     assert expected.items() <= record.items()
     for row in csv_rows(finished / "trained/predictions_test"):
-        # Without recent sales, a January looks just like every product's first month.
-        is_predictable = (row["product_id"], row["month"]) != ("returned", "2020-01-01")
+        # The only January in training is the first month, in which no product has a history.
+        is_predictable = row["month"] != "2020-01-01"
         error = abs(float(row["y_pred"]) - float(row["y_true"]))
         assert float(row["y_pred"]) >= 0 and (error < 3 or not is_predictable)
     months = [row["month"] for row in csv_rows(finished / "trained/metrics_by_month")]

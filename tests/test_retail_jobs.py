@@ -124,6 +124,29 @@ def test_monthly_runs_upsert_and_can_be_repeated(spark, history, tmp_path):
     assert json_record(run / "summary.json")["quality"] == {"ok": 1, "warning": 1, "blocked": 1}
 
 
+def test_outlook_intervals_of_a_random_walk_widen_with_the_horizon(spark, frame, tmp_path):
+    sales = 100 * np.exp(np.random.default_rng(1).normal(0, 0.02, (30, 20)).cumsum(axis=1))
+    rows = [
+        (market, name, shift_month(OCTOBER, month), value)
+        for (market, month), value in np.ndenumerate(sales)
+        for name in NAMES
+    ]
+    frame(rows, SCHEMAS["indicator_history"]).write.parquet(f"{tmp_path}/history")
+    save_model(spark, persistence_model("retail_sales_lag_1"), f"{tmp_path}/model")
+    options = f"--history {tmp_path}/history --model {tmp_path}/model --output {tmp_path}"
+    assert main(f"retail-outlook {options} --horizon 3".split()) == 0
+
+    outlook, widths = csv_rows(tmp_path / "retail_outlook"), {}
+    assert len(outlook) == 90
+    for row in outlook:
+        step, last = int(row["step"]), sales[int(row["market_id"]), -1]
+        tails = np.quantile(sales[:, -12:] / sales[:, -12 - step : -step], [0.025, 0.975])
+        found = [float(row[name]) for name in ("predicted_sales", "lower_bound", "upper_bound")]
+        assert found == pytest.approx([last, *last * tails])
+        widths[step] = tails[1] - tails[0]
+    assert widths[1] < widths[2] < widths[3]
+
+
 def test_retraining_keeps_three_promoted_versions(spark, history, tmp_path, monkeypatch):
     def retrain(quarter, *errors):
         monkeypatch.setattr(retraining, "sales_rmse", lambda *_: [9.0, *errors])
