@@ -72,8 +72,11 @@ def _estimate(series: np.ndarray, p: int, d: int, q: int) -> np.ndarray:
     if q:
         regressors += _lagged(_regress(changes, _lagged(changes, _LONG_ORDER))[1], q)
     weights = _regress(changes, regressors)[0]
-    polynomial = np.convolve([1.0, *-weights[1 : p + 1]], [1.0, -d])
-    levels = np.pad(-polynomial[1:], (0, _MAX_P - p))
+    polynomial = [1.0, *-weights[1 : p + 1]]
+    if np.abs(np.roots(polynomial)).max(initial=0) >= 1:
+        # It would explode across a gap. As a random walk with a higher penalty it cannot win.
+        return _estimate(series, 0, 1, 0)
+    levels = np.pad(-np.convolve(polynomial, [1.0, -d])[1:], (0, _MAX_P - p))
     # A shock weight beyond 1 would let the errors grow without bound.
     return np.array([weights[0], np.clip(weights[-1], -0.98, 0.98) if q else 0.0, *levels])
 

@@ -8,7 +8,7 @@ their crowns, so a row is shuffled once per trunk rather than once per tree.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import ClassVar
 
@@ -33,7 +33,7 @@ MAX_ROWS_PER_CROWN = 100_000
 MAX_FOREST_NODES = 25_000_000
 # Bounds the histograms of one pass to some tens of megabytes.
 _MAX_LEAVES_PER_PASS = 4096
-_TREE_SCHEMA = "tree_id int, nodes binary"
+_TREE_SCHEMA = "tree_id bigint, nodes binary"
 
 
 @dataclass(frozen=True)
@@ -52,6 +52,22 @@ class ForestSettings:
         if self.n_trees * 2 ** (self.max_depth + 1) > MAX_FOREST_NODES:
             raise ValueError(f"These trees could have more than {MAX_FOREST_NODES} nodes in all.")
 
+    @property
+    def limits(self) -> TreeLimits:
+        """The limits of each tree."""
+        return TreeLimits(self.max_depth, None, self.min_leaf_rows, self.min_split_rows)
+
+
+@dataclass(frozen=True)
+class _Trunk:
+    """A trunk's nodes, and those of its leaves that are small enough to get crowns.
+
+    A larger leaf has reached the depth limit or could not be split, so it is final.
+    """
+
+    nodes: np.ndarray
+    open_leaves: list[int]
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -103,47 +119,65 @@ def fit_forest(
 
     ``train`` is scanned four times, so materialize it if it is costly.
     """
-    limits = TreeLimits(settings.max_depth, None, settings.min_leaf_rows, settings.min_split_rows)
-    n_tried = max(1, round(math.sqrt(len(features))))
-    trunks, gets_crown = zip(*_grow_trunks(train, features, label, settings, limits, n_tried))
-
-    def trunk_leaves(matrix: np.ndarray) -> pa.Array:
-        leaves = [descend(trunk, matrix) for trunk in trunks]
-        marked = [np.where(wanted[leaf], leaf, -1) for leaf, wanted in zip(leaves, gets_crown)]
-        return as_lists(np.array(marked, np.int32))
-
-    def grow_crowns(key: tuple, rows: pa.Table) -> pa.Table:
-        trunk, leaf = (part.as_py() for part in key)
-        rows = rows.sort_by([(name, "ascending") for name in row_keys])
-        grower = CrownGrower(as_matrix(rows, features), rows[label].to_numpy(), limits, n_tried)
-        random = np.random.default_rng([settings.seed, trunk, leaf])
-        numbers, depth = range(trunk, settings.n_trees, len(trunks)), depths(trunks[trunk])[leaf]
-        crowns = [grower.grow(depth, random).tobytes() for _ in numbers]
-        return pa.table({"tree_id": numbers, "leaf": [leaf] * len(crowns), "nodes": crowns})
+    trunks = _grow_trunks(train, features, label, settings)
+    crowns = _grow_crowns(train, features, label, row_keys, settings, trunks)
 
     def graft_crowns(key: tuple, parts: pa.Table) -> pa.Table:
         number, parts = key[0].as_py(), parts.drop_null().sort_by("leaf").to_pylist()
-        crowns = {part["leaf"]: np.frombuffer(part["nodes"], NODE) for part in parts}
-        tree = graft(trunks[number % len(trunks)], crowns)
-        return pa.table({"tree_id": pa.array([number], pa.int32()), "nodes": [tree.tobytes()]})
-
-    routed = (
-        train.withColumn("_leaves", of_features(trunk_leaves, features, "array<int>"))
-        .select(*row_keys, *features, label, F.posexplode("_leaves").alias("_trunk", "_leaf"))
-        .where(F.col("_leaf") >= 0)
-    )
-    crowns = (
-        fixed_partitions(routed, "_trunk", "_leaf")
-        .groupBy("_trunk", "_leaf")
-        .applyInArrow(grow_crowns, "tree_id bigint, leaf bigint, nodes binary")
-    )
+        by_leaf = {part["leaf"]: np.frombuffer(part["nodes"], NODE) for part in parts}
+        tree = graft(trunks[number % len(trunks)].nodes, by_leaf)
+        return pa.table({"tree_id": [number], "nodes": [tree.tobytes()]})
+
     # A tree without any crown is just its trunk, and needs a row to form its group.
     every_tree = train.sparkSession.range(settings.n_trees, numPartitions=1).toDF("tree_id")
-    parts = crowns.unionByName(every_tree, allowMissingColumns=True)
+    parts = fixed_partitions(crowns.unionByName(every_tree, allowMissingColumns=True), "tree_id")
     trees = parts.groupBy("tree_id").applyInArrow(graft_crowns, _TREE_SCHEMA)
     return _collect(trees, features, settings)
 
 
+def _grow_crowns(
+    train: DataFrame,
+    features: Sequence[str],
+    label: str,
+    row_keys: Sequence[str],
+    settings: ForestSettings,
+    trunks: Sequence[_Trunk],
+) -> DataFrame:
+    """One row per tree and trunk leaf, grown by one task for each *site*: a leaf of a trunk."""
+    sites = [(number, leaf) for number, trunk in enumerate(trunks) for leaf in trunk.open_leaves]
+    site_of_node = [np.full(len(trunk.nodes), -1, np.int32) for trunk in trunks]
+    for site, (number, leaf) in enumerate(sites):
+        site_of_node[number][leaf] = site
+
+    def route(matrix: np.ndarray) -> pa.Array:
+        leaves = [descend(trunk.nodes, matrix) for trunk in trunks]
+        return as_lists(np.array([site[leaf] for site, leaf in zip(site_of_node, leaves)]))
+
+    def grow(key: tuple, rows: pa.Table) -> pa.Table:
+        number, leaf = sites[key[0].as_py()]
+        rows = rows.sort_by([(name, "ascending") for name in row_keys])
+        matrix, labels = as_matrix(rows, features), rows[label].to_numpy()
+        grower = CrownGrower(matrix, labels, settings.limits, _n_tried(features))
+        random = np.random.default_rng([settings.seed, number, leaf])
+        depth = depths(trunks[number].nodes)[leaf]
+        trees = range(number, settings.n_trees, len(trunks))
+        crowns = [grower.grow(depth, random).tobytes() for _ in trees]
+        return pa.table({"tree_id": trees, "leaf": [leaf] * len(trees), "nodes": crowns})
+
+    return (
+        train.withColumn("_sites", of_features(route, features, "array<int>"))
+        .select(*row_keys, *features, label, F.explode("_sites").alias("_site"))
+        .where(F.col("_site") >= 0)
+        .repartitionById(max(len(sites), 1), "_site")
+        .groupBy("_site")
+        .applyInArrow(grow, "tree_id bigint, leaf bigint, nodes binary")
+    )
+
+
+def _n_tried(features: Sequence[str]) -> int:
+    return round(math.sqrt(len(features)))
+
+
 def _collect(table: DataFrame, features: Sequence[str], settings: ForestSettings) -> Forest:
     stored = table.toArrow().sort_by("tree_id")["nodes"].to_pylist()
     trees = tuple(np.frombuffer(nodes, NODE) for nodes in stored)
@@ -151,23 +185,14 @@ def _collect(table: DataFrame, features: Sequence[str], settings: ForestSettings
 
 
 def _grow_trunks(
-    train: DataFrame,
-    features: Sequence[str],
-    label: str,
-    settings: ForestSettings,
-    limits: TreeLimits,
-    n_tried: int,
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each trunk's nodes, and which of them are leaves small enough to get crowns.
-
-    A larger leaf is one that reached the depth limit or cannot be split, so it is final.
-    """
+    train: DataFrame, features: Sequence[str], label: str, settings: ForestSettings
+) -> list[_Trunk]:
     n_rows, volume = train.agg(F.count("*"), F.sum(F.abs(label))).first()
     if not n_rows:
         raise ValueError("There are no training rows.")
     binning, loss = Binning.fit(train, features, settings.max_bins), SquaredLoss()
     crown_rows = min(MAX_ROWS_PER_CROWN, n_rows // 2)
-    limits = replace(limits, min_split_rows=max(limits.min_split_rows, crown_rows + 1))
+    limits = replace(settings.limits, min_split_rows=max(settings.min_split_rows, crown_rows + 1))
     n_trunks = min(settings.n_trunks, settings.n_trees)
     trunks = [GrowingTree(number, np.arange(0), loss, limits) for number in range(n_trunks)]
     random = np.random.default_rng(settings.seed)
@@ -175,16 +200,13 @@ def _grow_trunks(
     with binned_blocks(train, n_rows, binning, label) as blocks:
         while growing := [trunk for trunk in trunks if trunk.open_leaves]:
             for trunk in growing:
-                trunk.features = random.permutation(len(features))[:n_tried]
+                trunk.features = random.permutation(len(features))[: _n_tried(features)]
             queries = [LeafQuery(t.shape, t.open_leaves, t.features.tolist()) for t in growing]
             for trunk, histograms in zip(growing, _histograms(blocks, template, queries)):
                 trunk.explore(histograms)
         queries = [LeafQuery(trunk.shape, trunk.shape.leaves, [0]) for trunk in trunks]
         leaf_sums = [found.sum(axis=(1, 3)) for found in _histograms(blocks, template, queries)]
-    for trunk, sums in zip(trunks, leaf_sums):
-        gets_crown = np.zeros(len(trunk.shape.feature), bool)
-        gets_crown[trunk.shape.leaves] = sums[0] <= MAX_ROWS_PER_CROWN
-        yield _as_nodes(binning.restore(trunk.shape), sums, loss), gets_crown
+    return [_finish(binning.restore(trunk.shape), sums) for trunk, sums in zip(trunks, leaf_sums)]
 
 
 def _histograms(
@@ -199,11 +221,11 @@ def _histograms(
     return [np.concatenate(portions, axis=2) for portions in zip(*passes)]
 
 
-def _as_nodes(trunk: Tree, leaf_sums: np.ndarray, loss: SquaredLoss) -> np.ndarray:
-    nodes = np.zeros(len(trunk.feature), NODE)
-    nodes["feature"] = np.maximum(trunk.feature, 0)
-    nodes["jump"] = np.maximum(trunk.left - np.arange(len(nodes)), 0)
-    nodes["gain"] = split_gains(trunk, leaf_sums, loss)
-    nodes["number"] = trunk.threshold
-    nodes["number"][trunk.leaves] = loss.step(leaf_sums)
-    return nodes
+def _finish(shape: Tree, leaf_sums: np.ndarray) -> _Trunk:
+    nodes = np.zeros(len(shape.feature), NODE)
+    nodes["feature"] = np.maximum(shape.feature, 0)
+    nodes["jump"] = np.maximum(shape.left - np.arange(len(nodes)), 0)
+    nodes["gain"] = split_gains(shape, leaf_sums, SquaredLoss())
+    nodes["number"] = shape.threshold
+    nodes["number"][shape.leaves] = SquaredLoss().step(leaf_sums)
+    return _Trunk(nodes, np.compress(leaf_sums[0] <= MAX_ROWS_PER_CROWN, shape.leaves).tolist())

@@ -5,18 +5,33 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.operators.indicator_quality import MIN_MONTHS, market_status, quality_issues
+from tallycast.operators.indicator_quality import (
+    ADVISED_MONTHS,
+    MIN_MONTHS,
+    market_status,
+    quality_issues,
+)
 from tallycast.operators.indicators import require_observations
 from tallycast.sources.csv_files import write_reports
 from tallycast.storage.workspace import materialize
 
+_SHORT_HISTORY = f"%d merged months; {MIN_MONTHS} are needed and {ADVISED_MONTHS} advised"
+
 
 def run_quality_gate(history: DataFrame, forecast_month: date, output_dir: str) -> DataFrame:
     """Return each market's status, and write a log of ``issues`` and ``alerts`` on blocked ones."""
     require_observations(history)
     issues = materialize(quality_issues(history, forecast_month), "quality-issues")
     markets = materialize(market_status(history, issues), "market-status")
-    alert = F.format_string(f"only %d merged months; {MIN_MONTHS} are needed", "merged_months")
-    alerts = markets.where(F.col("status") == "blocked").select("market_id", alert.alias("alert"))
-    write_reports({"issues": issues, "alerts": alerts}, output_dir)
+    short = markets.where(F.col("merged_months") < ADVISED_MONTHS).select(
+        "market_id",
+        "status",
+        F.lit("short_history").alias("issue"),
+        F.format_string(_SHORT_HISTORY, "merged_months").alias("detail"),
+    )
+    reports = {
+        "issues": issues.unionByName(short.drop("status"), allowMissingColumns=True),
+        "alerts": short.where(F.col("status") == "blocked"),
+    }
+    write_reports(reports, output_dir)
     return markets

@@ -1,7 +1,8 @@
 SELECT * EXCLUDE (complete, earlier),
        month(date)::INTEGER AS month, quarter(date)::INTEGER AS quarter,
        year(date)::INTEGER AS year,
-       sin(2 * pi() * month(date) / 12) AS month_sin, cos(2 * pi() * month(date) / 12) AS month_cos,
+       if(month(date) IN (6, 12), 0, sin(2 * pi() * month(date) / 12)) AS month_sin,
+       if(month(date) IN (3, 9), 0, cos(2 * pi() * month(date) / 12)) AS month_cos,
        (retail_sales_lag_1 + retail_sales_lag_2 + retail_sales_lag_3) / 3 AS retail_sales_ma_3,
        CASE WHEN retail_sales_ma_3 IS NOT NULL
             THEN list_stddev_pop([retail_sales_lag_1, retail_sales_lag_2, retail_sales_lag_3])

@@ -15,8 +15,8 @@ SELECT product_id, month, ordered_qty,
        avg(customers_lag1) OVER w6 AS customers_roll_mean_6,
        avg(customers_lag1) OVER w12 AS customers_roll_mean_12,
        lines_lag1,
-       sin(2 * pi() * month(month) / 12) AS sin_moy,
-       cos(2 * pi() * month(month) / 12) AS cos_moy
+       if(month(month) IN (6, 12), 0, sin(2 * pi() * month(month) / 12)) AS sin_moy,
+       if(month(month) IN (3, 9), 0, cos(2 * pi() * month(month) / 12)) AS cos_moy
 FROM (SELECT product_id, month, ordered_qty,
              lag(ordered_qty, 1, 0) OVER series AS ordered_lag1,
              lag(ship_qty, 1, 0) OVER series AS ship_lag1,

@@ -120,12 +120,12 @@ def test_monthly_runs_upsert_and_can_be_repeated(spark, history, tmp_path):
     assert csv_rows(run / "skipped_markets") == [{"market_id": "3", "merged_months": "6"}]
     assert [row["market_id"] for row in csv_rows(run / "alerts")] == ["3"]
     issues = [(row["market_id"], row["issue"]) for row in csv_rows(run / "issues")]
-    assert issues == [("2", "stale_series")] * 3
+    assert sorted(issues) == [("2", "stale_series")] * 3 + [("3", "short_history")]
     assert json_record(run / "summary.json")["quality"] == {"ok": 1, "warning": 1, "blocked": 1}
 
 
 def test_outlook_intervals_of_a_random_walk_widen_with_the_horizon(spark, frame, tmp_path):
-    sales = 100 * np.exp(np.random.default_rng(1).normal(0, 0.02, (30, 20)).cumsum(axis=1))
+    sales = 100 * np.exp(np.random.default_rng(1).normal(0, 0.02, (30, 28)).cumsum(axis=1))
     rows = [
         (market, name, shift_month(OCTOBER, month), value)
         for (market, month), value in np.ndenumerate(sales)
