@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.models.retail import RECIPES
@@ -203,7 +204,8 @@ def _retail_outlook(spark: SparkSession, args: Arguments) -> None:
 @_command("retrain", "history quarter model-dir recipe")
 def _retrain(spark: SparkSession, args: Arguments) -> None:
     """Retrain the retail model, promote it if it is better, and print the deployed model's path."""
-    retraining.retrain_quarter(_history(spark, args), args.quarter, args.model_dir, args.recipe)
+    recipe = RECIPES[args.recipe]
+    retraining.retrain_quarter(_history(spark, args), args.quarter, args.model_dir, recipe)
     print(retraining.deployed_model_path(spark, args.model_dir))
 
 
@@ -265,7 +267,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tallycast").setLevel(args.log_level)
     try:
         args.run(build_session(args.master), args)
-    except (FileExistsError, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"tallycast: {error}", file=sys.stderr)
         return 1
     return 0

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallycast.functions.months import month_index
 from tallycast.operators.indicator_quality import ADVISED_MONTHS
 from tallycast.operators.indicators import TARGET
-from tallycast.session import fixed_partitions
+from tallycast.partitioning import fixed_partitions
 
 _MAX_P = 2
 # The orders (p, d, q) that compete in each market.

@@ -25,7 +25,8 @@ from tallycast.models.growth import GrowingTree, TreeLimits, gain_shares, split_
 from tallycast.models.histograms import HistogramPass, LeafQuery, binned_blocks, exact_quantum
 from tallycast.models.losses import SquaredLoss
 from tallycast.models.trees import Tree
-from tallycast.session import fixed_partitions, small_frame
+from tallycast.partitioning import fixed_partitions
+from tallycast.session import small_frame
 from tallycast.sources.tables import replace_table
 
 MAX_ROWS_PER_CROWN = 100_000

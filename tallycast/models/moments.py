@@ -2,6 +2,8 @@
 
 Spark reduces the rows to one small matrix in a single pass. Least squares, variance inflation and
 principal components are then linear algebra on that matrix, whose size is set by the columns.
+MLlib would scan the rows several times for each of these, and its least-squares solver is only
+approximate when features are collinear.
 """
 
 from collections.abc import Iterator, Sequence

@@ -69,7 +69,7 @@ class Tree:
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         """The value of each row's leaf."""
         leaves = self.leaves
-        return np.array([self.value[leaf] for leaf in leaves])[self.route(matrix, leaves)]
+        return np.array([self.value[leaf] for leaf in leaves], float)[self.route(matrix, leaves)]
 
 
 @dataclass(frozen=True)

@@ -1 +1 @@
-"""Transformations from DataFrame to DataFrame. They know nothing of paths or file formats."""
+"""Transformations from DataFrame to DataFrame. Reading and writing is left to the jobs."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallycast.functions.months import months_apart, seasonal_encoding, shift_month
 from tallycast.functions.stats import NOISE, is_beyond, snap_to_zero, z_score
 from tallycast.operators.panel import MEASURES, PRODUCT, MonthSpan, complete_panel, month_span
-from tallycast.session import fixed_partitions
+from tallycast.partitioning import fixed_partitions
 
 WINDOWS = (3, 6, 12)
 LABEL = "ordered_qty"

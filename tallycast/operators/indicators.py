@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.cleaning import nan_to_null
 from tallycast.functions.months import month_range, month_start
+from tallycast.partitioning import fixed_partitions
 
 
 @dataclass(frozen=True)
@@ -107,11 +108,9 @@ def align_indicators(history: DataFrame, indicators: Sequence[Indicator] = INDIC
             latest = F.last(item.name, ignorenulls=True).over(so_far)
             carried[item.name] = F.when(F.col("date") <= through, latest)
             carried[f"{item.name}_through"] = through
-    return (
-        history.groupBy("market_id", month_start(F.col("observation_date")).alias("date"))
-        .agg(*[latest_value(indicator) for indicator in indicators])
-        .withColumns(carried)
-    )
+    months = history.groupBy("market_id", month_start(F.col("observation_date")).alias("date"))
+    monthly = months.agg(*[latest_value(indicator) for indicator in indicators])
+    return fixed_partitions(monthly, "market_id").withColumns(carried)
 
 
 def merged_indicators(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.months import month_range
 from tallycast.functions.stats import NOISE, pearson
-from tallycast.session import fixed_partitions
+from tallycast.partitioning import fixed_partitions
 
 PRODUCT = ("product_id",)
 MEASURES = ("ordered_qty", "ship_qty", "n_lines", "n_customers")

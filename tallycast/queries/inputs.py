@@ -7,7 +7,8 @@ from tallycast.operators.indicators import merged_indicators
 from tallycast.operators.lags import training_rows
 from tallycast.operators.panel import complete_panel, monthly_totals
 from tallycast.operators.transactions import clean_lines
-from tallycast.sources.tables import read_table, spread, table_path
+from tallycast.partitioning import spread
+from tallycast.sources.tables import read_table, table_path
 
 
 def workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,18 +13,18 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SESSION_DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression slows down wide feature tables.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Applied unless the cluster or the caller has chosen otherwise.
+SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.ui.enabled": "false",
-    # Recording a Python call site for every column expression slows down wide feature tables.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 8
 
@@ -34,7 +34,24 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     builder = SparkSession.builder.appName("tallycast")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(conf or {})}).getOrCreate()
+    defaults = {**SQL_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with: as configured, else locally one per core."""
+    fallback = str(spark.sparkContext.defaultParallelism) if is_local(spark) else "200"
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions", fallback))
 
 
 def map_concurrently(job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -55,14 +72,3 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence | dict], schema: st
         row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows
     ]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def fixed_partitions(frame: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` into the configured number of partitions, and keep that number.
-
-    Adaptive execution merges partitions by the bytes that go into a stage. That leaves cores idle
-    when the stage turns few bytes into many rows or into much computation.
-    """
-    conf = frame.sparkSession.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return frame.repartition(int(initial or conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.cleaning import is_blank
 from tallycast.operators.transactions import clean_lines, parse_text_lines
-from tallycast.session import fixed_partitions
+from tallycast.partitioning import fixed_partitions
 from tallycast.sources.headers import REQUIRED_COLUMNS, column_position, normalized_headers
 
 # Rows meet their sheet's layout in blocks of this many, so a huge sheet is shared by many tasks.

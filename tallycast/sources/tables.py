@@ -48,13 +48,3 @@ def replace_table(frame: DataFrame, path: str) -> DataFrame:
     check_replaceable(frame.sparkSession, path)
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan with fewer splits than cores out to all of them.
-
-    Meant for tables whose rows are whole documents, where decoding costs far more than reading.
-    A large table already has enough splits and is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

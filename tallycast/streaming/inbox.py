@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tallycast.sources.tables import SCHEMAS
 from tallycast.storage import filesystem
@@ -12,15 +12,17 @@ from tallycast.storage.committed_table import CommittedTable
 from tallycast.storage.workspace import work_folder
 
 # A backlog is worked off in batches of about this size, each of them committed on its own.
-MAX_BYTES_PER_BATCH = 256 * 2**30
+MAX_BATCH_BYTES = 256 * 2**30
+
+
+def inbox_reader(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that also looks into subfolders and keeps its batches bounded."""
+    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """Stream the Parquet files that arrive below ``inbox`` in the layout of the named table."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(
-        inbox, recursiveFileLookup=True
-    )
+    return inbox_reader(spark).schema(SCHEMAS[table]).parquet(inbox)
 
 
 def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:

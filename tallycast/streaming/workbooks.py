@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallycast.operators.transactions import TRANSACTION_SCHEMA
-from tallycast.sources.tables import spread
+from tallycast.partitioning import spread
 from tallycast.sources.workbooks import (
     REJECTION_SCHEMA,
     decode_workbooks,
@@ -14,7 +14,7 @@ from tallycast.sources.workbooks import (
     workbook_transactions,
 )
 from tallycast.storage.committed_table import CommittedTable
-from tallycast.streaming.inbox import read_inbox, start
+from tallycast.streaming.inbox import inbox_reader, read_inbox, start
 
 
 def transactions_table(spark: SparkSession, output_dir: str) -> CommittedTable:
@@ -32,7 +32,7 @@ def follow_workbook_files(
     spark: SparkSession, inbox: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Take in the ``.xlsx`` files that arrive below ``inbox``."""
-    return _take_in(scan_workbook_files(spark.readStream, inbox), output_dir, interval)
+    return _take_in(scan_workbook_files(inbox_reader(spark), inbox), output_dir, interval)
 
 
 def follow_workbook_rows(
