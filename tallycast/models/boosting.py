@@ -71,6 +71,9 @@ class BoostingSettings:
     def __post_init__(self) -> None:
         if self.loss not in LOSSES:
             raise ValueError(f"The loss must be one of {list(LOSSES)}, not {self.loss!r}.")
+        shares = self.learning_rate, self.row_share, self.feature_share
+        if not all(0 < share <= 1 for share in shares):
+            raise ValueError("The learning rate and the shares must be above 0 and at most 1.")
 
     @property
     def trees_per_pass(self) -> int:

@@ -97,14 +97,16 @@ class HistogramPass:
         # equally good splits, are then the same for any order and partitioning of the rows.
         raw = np.array(self.loss.statistics(block["label"][train], margin[train]))
         statistics = np.rint(raw / self.quantum) * self.quantum
-        samples = {
-            draw: self._sample(block["row_hash"][train], draw, block["bins"][:, train], statistics)
-            for draw in {query.draw for query in (*self.closing, *self.growing)}
-        }
-        answers = [losses]
-        for index, query in enumerate(self.closing):
-            answers += _leaf_sums(query, self.closing[:index], *samples[query.draw])
-        return answers + [self._histograms(query, *samples[query.draw]) for query in self.growing]
+        bins, draws = block["bins"][:, train], {q.draw for q in (*self.closing, *self.growing)}
+        samples = {draw: self._sample(block["row_hash"][train], draw) for draw in draws}
+
+        answers, routes = [losses], []
+        for query in self.closing:
+            routes.append((query.shape.route(bins, query.leaves), len(query.leaves)))
+            answers += _leaf_sums(routes, np.flatnonzero(samples[query.draw]), statistics)
+        for query in self.growing:
+            answers.append(self._histograms(query, bins, samples[query.draw], statistics))
+        return answers
 
     def _follow_recent_trees(self, block: BinnedRows) -> tuple[np.ndarray, np.ndarray]:
         watched = slice(block["n_train"], None) if self.has_validation else slice(None)
@@ -115,21 +117,23 @@ class HistogramPass:
                 losses.append(self.loss.values(block["label"][watched], margin[watched]).sum())
         return np.array(losses), margin
 
-    def _sample(self, row_hash: np.ndarray, draw: int, *columns: np.ndarray) -> list[np.ndarray]:
-        if self.row_share >= 1:
-            return list(columns)
-        # Multiply-shift hashing: a row's fate depends on its keys and the draw, not on its task.
+    def _sample(self, row_hash: np.ndarray, draw: int) -> np.ndarray:
+        """Multiply-shift hashing: a row's fate depends on its keys and the draw, not its task."""
         multiplier = np.random.default_rng(draw).integers(2**64, dtype=np.uint64) | np.uint64(1)
-        rows = np.flatnonzero(row_hash * multiplier < np.uint64(self.row_share * 2**64))
-        return [column.take(rows, axis=1) for column in columns]
-
-    def _histograms(self, query: LeafQuery, bins: np.ndarray, statistics: np.ndarray) -> np.ndarray:
-        # Rows of other leaves are counted in one spare histogram in front, which is then dropped.
-        offsets = (query.shape.route(bins, query.leaves) + 1) * self.n_bins
-        size = (len(query.leaves) + 1) * self.n_bins
-        sums = np.empty((len(statistics) + 1, len(query.features), size - self.n_bins))
+        return row_hash * multiplier <= np.uint64(int(self.row_share * 2**64) - 1)
+
+    def _histograms(
+        self, query: LeafQuery, bins: np.ndarray, sample: np.ndarray, statistics: np.ndarray
+    ) -> np.ndarray:
+        leaf = query.shape.route(bins, query.leaves)
+        rows = np.flatnonzero(sample & (leaf >= 0))
+        offsets, size = leaf[rows] * self.n_bins, len(query.leaves) * self.n_bins
+        weights = [None, *statistics.take(rows, axis=1)]
+        sums = np.empty((len(weights), len(query.features), size))
         for index, feature in enumerate(query.features):
-            sums[:, index] = _sums(offsets + bins[feature], statistics, size)[:, self.n_bins :]
+            cells = offsets + bins[feature].take(rows)
+            for statistic, values in enumerate(weights):
+                sums[statistic, index] = np.bincount(cells, values, size)
         return sums.reshape(*sums.shape[:2], len(query.leaves), self.n_bins)
 
 
@@ -142,17 +146,14 @@ def _margins(block: BinnedRows, trees: Sequence[Tree]) -> Iterator[np.ndarray]:
     return accumulate((tree.predict(block["bins"]) for tree in trees), initial=block["margin"])
 
 
-def _sums(cells: np.ndarray, statistics: np.ndarray, size: int) -> np.ndarray:
-    return np.array([np.bincount(cells, weights, size) for weights in (None, *statistics)], float)
-
-
 def _leaf_sums(
-    query: LeafQuery, earlier: Sequence[LeafQuery], bins: np.ndarray, statistics: np.ndarray
+    routes: Sequence[tuple[np.ndarray, int]], rows: np.ndarray, statistics: np.ndarray
 ) -> list[np.ndarray]:
-    leaf, n_leaves = query.shape.route(bins, query.leaves), len(query.leaves)
-    answers = [_sums(leaf, statistics, n_leaves)]
-    for other in earlier:
-        pairs = leaf * len(other.leaves) + other.shape.route(bins, other.leaves)
-        overlap = np.bincount(pairs, minlength=n_leaves * len(other.leaves))
-        answers.append(overlap.reshape(n_leaves, -1))
+    """The last routed tree's sums by leaf over ``rows``, then its overlap with each earlier one."""
+    *earlier, (leaf, n_leaves) = [(leaves[rows], size) for leaves, size in routes]
+    weights = [None, *statistics.take(rows, axis=1)]
+    answers = [np.array([np.bincount(leaf, values, n_leaves) for values in weights], float)]
+    for other, n_others in earlier:
+        overlap = np.bincount(leaf * n_others + other, minlength=n_leaves * n_others)
+        answers.append(overlap.reshape(n_leaves, n_others))
     return answers
