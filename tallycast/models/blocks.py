@@ -21,7 +21,7 @@ Block = TypeVar("Block")
 
 ROWS_PER_BLOCK = 100_000
 # With fewer rows, a task spends more time returning its summary than computing it.
-MIN_ROWS_PER_TASK = 20_000
+MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 4_000_000
 # No process adds up many more summaries than this; larger jobs merge them in a tree.
 MAX_FAN_IN = 32

@@ -39,7 +39,7 @@ logger = logging.getLogger(__name__)
 # The holdout of a smaller table is too noisy to stop by, so progress is judged on all its rows.
 MIN_ROWS_FOR_HOLDOUT = 500
 # Tasks apply the newest trees on the fly; after this many the cached margins are updated.
-TREES_PER_CHECKPOINT = 32
+TREES_PER_CHECKPOINT = 20
 
 
 @dataclass(frozen=True)

@@ -32,8 +32,8 @@ from tallycast.sources.tables import replace_table
 MAX_ROWS_PER_CROWN = 100_000
 # A forest is broadcast for scoring, at 18 bytes per node. Settings that allow more are refused.
 MAX_FOREST_NODES = 25_000_000
-# Bounds the histograms of one pass to some tens of megabytes.
-_MAX_LEAVES_PER_PASS = 4096
+# Bounds a trunk's histograms in one pass to a few megabytes.
+_MAX_LEAVES_PER_PASS = 512
 _TREE_SCHEMA = "tree_id bigint, nodes binary"
 
 
@@ -214,8 +214,7 @@ def _histograms(
     blocks: Blocks, template: HistogramPass, queries: Sequence[LeafQuery]
 ) -> list[np.ndarray]:
     """Each query's histograms, gathered in as many passes as their size calls for."""
-    size = max(1, _MAX_LEAVES_PER_PASS // len(queries))
-    passes = []
+    passes, size = [], _MAX_LEAVES_PER_PASS
     for start in range(0, max(len(query.leaves) for query in queries), size):
         portion = [replace(query, leaves=query.leaves[start : start + size]) for query in queries]
         passes.append(blocks.total(replace(template, growing=portion))[1:])

@@ -1,7 +1,7 @@
 """The executors' side of tree fitting: what one pass computes from a block of binned rows."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, islice
 from typing import TypedDict
@@ -104,8 +104,12 @@ class HistogramPass:
         for query in self.closing:
             routes.append((query.shape.route(bins, query.leaves), len(query.leaves)))
             answers += _leaf_sums(routes, np.flatnonzero(samples[query.draw]), statistics)
-        for query in self.growing:
-            answers.append(self._histograms(query, bins, samples[query.draw], statistics))
+        places = (
+            (query, (query.shape.route(bins, query.leaves) + 1) * samples[query.draw])
+            for query in self.growing
+        )
+        for overlay in _overlays(places, max_cells=bins.shape[1] // (2 * self.n_bins)):
+            answers += overlay.histograms(bins, statistics, self.n_bins)
         return answers
 
     def _follow_recent_trees(self, block: BinnedRows) -> tuple[np.ndarray, np.ndarray]:
@@ -122,19 +126,56 @@ class HistogramPass:
         multiplier = np.random.default_rng(draw).integers(2**64, dtype=np.uint64) | np.uint64(1)
         return row_hash * multiplier <= np.uint64(int(self.row_share * 2**64) - 1)
 
-    def _histograms(
-        self, query: LeafQuery, bins: np.ndarray, sample: np.ndarray, statistics: np.ndarray
-    ) -> np.ndarray:
-        leaf = query.shape.route(bins, query.leaves)
-        rows = np.flatnonzero(sample & (leaf >= 0))
-        offsets, size = leaf[rows] * self.n_bins, len(query.leaves) * self.n_bins
-        weights = [None, *statistics.take(rows, axis=1)]
-        sums = np.empty((len(weights), len(query.features), size))
-        for index, feature in enumerate(query.features):
-            cells = offsets + bins[feature].take(rows)
-            for statistic, values in enumerate(weights):
-                sums[statistic, index] = np.bincount(cells, values, size)
-        return sums.reshape(*sums.shape[:2], len(query.leaves), self.n_bins)
+
+@dataclass(frozen=True)
+class _Overlay:
+    """Several trees laid over each other. Rows share a ``cell`` if they share a leaf in all.
+
+    Neighbouring trees split alike, so there are few cells. The rows are counted once per cell,
+    and each tree adds up the cells that its ``places`` assign to its leaves. A place is a leaf's
+    position from 1, or 0 for rows that the query does not ask about.
+    """
+
+    cell: np.ndarray | int = 0
+    queries: Sequence[LeafQuery] = ()
+    places: Sequence[np.ndarray] = ()
+
+    @property
+    def n_cells(self) -> int:
+        return len(self.places[0])
+
+    def with_tree(self, query: LeafQuery, row_places: np.ndarray) -> "_Overlay":
+        pairs = self.cell * (len(query.leaves) + 1) + row_places
+        is_used = np.bincount(pairs) > 0
+        earlier_cell, place = np.divmod(np.flatnonzero(is_used), len(query.leaves) + 1)
+        places = [*(earlier[earlier_cell] for earlier in self.places), place]
+        return _Overlay((is_used.cumsum() - 1)[pairs], [*self.queries, query], places)
+
+    def histograms(self, bins: np.ndarray, statistics: np.ndarray, n_bins: int) -> list[np.ndarray]:
+        offsets, size = self.cell * n_bins, self.n_cells * n_bins
+        sums = np.empty((len(statistics) + 1, len(bins), size))
+        for feature in {feature for query in self.queries for feature in query.features}:
+            index = offsets + bins[feature]
+            for statistic, weights in enumerate([None, *statistics]):
+                sums[statistic, feature] = np.bincount(index, weights, size)
+        by_cell = sums.reshape(*sums.shape[:2], self.n_cells, n_bins)
+        return [
+            (place == np.arange(1, len(query.leaves) + 1)[:, None]) @ by_cell[:, query.features]
+            for query, place in zip(self.queries, self.places)
+        ]
+
+
+def _overlays(places: Iterable[tuple[LeafQuery, np.ndarray]], max_cells: int) -> Iterator[_Overlay]:
+    """Consecutive trees share an overlay for as long as it has few cells for its rows."""
+    overlay = _Overlay()
+    for query, row_places in places:
+        larger = overlay.with_tree(query, row_places)
+        if overlay.queries and larger.n_cells > max_cells:
+            yield overlay
+            larger = _Overlay().with_tree(query, row_places)
+        overlay = larger
+    if overlay.queries:
+        yield overlay
 
 
 def with_trees(block: BinnedRows, trees: Sequence[Tree]) -> BinnedRows:

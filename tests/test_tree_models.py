@@ -90,6 +90,22 @@ def test_growing_by_levels_gives_the_best_first_tree(limits):
     assert cells == _best_first_cells(bins, label, limits)
 
 
+@pytest.mark.parametrize("n_rows", [0, 60, 5_000])
+def test_trees_that_share_a_pass_each_get_their_own_histograms(n_rows):
+    random = np.random.default_rng(4)
+    bins, label = random.integers(4, size=(3, n_rows), dtype=np.uint8), random.poisson(3, n_rows)
+    block = {"bins": bins, "label": label, "margin": label * 0.0, "row_hash": bins[0]}
+    stumps = [Tree([feature, LEAF, LEAF], [cut], [1], [2]) for feature, cut in np.ndindex(3, 2)]
+    queries = [LeafQuery(stump, [2, 1][: 1 + i % 2], [2, i % 2]) for i, stump in enumerate(stumps)]
+    request = HistogramPass(LOSSES["squared"], 1.0, n_bins=4, growing=queries)
+    for query, found in zip(queries, request({**block, "n_train": n_rows})[1:], strict=True):
+        expected = np.zeros_like(found)
+        for row, leaf in enumerate(query.shape.route(bins, query.leaves)):
+            for index, feature in enumerate(query.features if leaf >= 0 else []):
+                expected[:, index, leaf, bins[feature, row]] += 1, label[row]
+        assert np.array_equal(found, expected)
+
+
 def test_row_samples_have_the_asked_share_and_differ_by_draw():
     hashes = np.random.default_rng(0).integers(2**64, size=20_000, dtype=np.uint64)
     ones = np.ones(20_000)
