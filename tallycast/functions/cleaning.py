@@ -4,6 +4,10 @@ Bad input becomes null rather than an error, whether or not the session is in AN
 result depends on the session time zone.
 """
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +45,11 @@ def clean_id(raw: Column, blank: str = BLANK_ID) -> Column:
     return F.coalesce(F.nullif(strip(raw.cast("string")), F.lit("")), F.lit(blank))
 
 
+def all_present(columns: Iterable[str]) -> Column:
+    """True for rows in which none of the columns is null."""
+    return reduce(and_, [F.col(name).isNotNull() for name in columns], F.lit(True))
+
+
 def nan_to_null(value: Column) -> Column:
     """Give the two kinds of missing number one representation."""
     return F.when(~F.isnan(value), value)

@@ -97,7 +97,8 @@ class HistogramPass:
         # equally good splits, are then the same for any order and partitioning of the rows.
         raw = np.array(self.loss.statistics(block["label"][train], margin[train]))
         statistics = np.rint(raw / self.quantum) * self.quantum
-        bins, draws = block["bins"][:, train], {q.draw for q in (*self.closing, *self.growing)}
+        bins = block["bins"][:, train]
+        draws = {query.draw for query in (*self.closing, *self.growing)}
         samples = {draw: self._sample(block["row_hash"][train], draw) for draw in draws}
 
         answers, routes = [losses], []

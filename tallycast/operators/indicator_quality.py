@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallycast.functions.cleaning import all_present
 from tallycast.functions.months import month_index, months_apart
 from tallycast.functions.reshape import one_row_each
 from tallycast.functions.stats import is_beyond, snap_to_zero, z_score
@@ -122,7 +121,7 @@ def merge_losses(history: DataFrame, indicators: Sequence[Indicator] = INDICATOR
         fields = size.alias("n_months"), first.alias("first_month"), last.alias("last_month")
         return F.struct(F.lit(indicator.name).alias("indicator"), *fields)
 
-    all_known = reduce(and_, [F.col(indicator.name).isNotNull() for indicator in indicators])
+    all_known = all_present(indicator.name for indicator in indicators)
     merged = F.col("merged_months")
     verdict = (
         F.when(merged == 0, "no_overlap")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallycast.functions.cleaning import nan_to_null
+from tallycast.functions.cleaning import all_present, nan_to_null
 from tallycast.functions.months import month_range, month_start
 from tallycast.partitioning import fixed_partitions
 
@@ -118,4 +118,5 @@ def merged_indicators(
 ) -> DataFrame:
     """One row per market and month in which all indicators are known. Nothing is imputed."""
     aligned = align_indicators(history.where(is_one_of(indicators) & has_value()), indicators)
-    return aligned.select("market_id", "date", *[item.name for item in indicators]).dropna()
+    names = [indicator.name for indicator in indicators]
+    return aligned.select("market_id", "date", *names).where(all_present(names))

@@ -5,13 +5,12 @@ older value than the column's name claims; here a lag across such a gap is null.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallycast.functions.cleaning import all_present
 from tallycast.functions.months import month_index
 from tallycast.functions.reshape import one_row_each
 from tallycast.operators.indicators import INDICATORS, TARGET, Indicator, merged_indicators
@@ -85,7 +84,7 @@ def add_lags(merged: DataFrame, lags: Sequence[Lag] = LAGS) -> DataFrame:
 
 def is_complete(lags: Sequence[Lag] = LAGS) -> Column:
     """True for rows that have all lags and are therefore fit for training."""
-    return reduce(and_, [F.col(lag.name).isNotNull() for lag in lags], F.lit(True))
+    return all_present(lag.name for lag in lags)
 
 
 def training_rows(history: DataFrame, lags: Sequence[Lag] = LAGS) -> DataFrame:

@@ -13,6 +13,7 @@ from tallycast.models.moments import Moments, PrincipalComponents, variance_infl
 from tallycast.models.regimes import regime_forecasts
 from tallycast.models.retail import sales_outlook
 from tallycast.models.store import save_and_verify
+from tallycast.models.trees import LEAF, BoostedTrees, Tree
 from tallycast.operators.indicators import INDICATORS, Indicator, merged_indicators
 from tallycast.operators.lags import Lag, add_lags, audit_lags, available_lags
 from tallycast.operators.splits import RETAIL_SPLIT
@@ -126,15 +127,23 @@ def test_the_outlook_feeds_sales_back_and_holds_the_other_indicators(frame):
     features = "retail_sales_lag_1", "retail_sales_lag_2", "gdp_lag_3"
     model = LinearModel(features, 1, (1, 0.5, 0.01))
     sales, gdp = list(range(13)), [100 * at for at in range(13)]
-    for _ in range(5):
+    for _ in range(24):
         sales.append(1 + sales[-1] + 0.5 * sales[-2] + 0.01 * gdp[-3])
         gdp.append(gdp[-1])
-    assert tuples(sales_outlook(model, frame(rows, MERGED_SCHEMA), 5)) == [
+    assert tuples(sales_outlook(model, frame(rows, MERGED_SCHEMA), 24)) == [
         (1, step, shift_month(START, 12 + step), pytest.approx(sales[12 + step]))
-        for step in range(1, 6)
+        for step in range(1, 25)
     ]
 
 
+def test_the_outlook_works_with_trees_too(frame):
+    rows = [(1, shift_month(START, at), 0, 0, 0, 0, 0) for at in range(12)]
+    flip = Tree([0, LEAF, LEAF], [0.5], [1], [2], value=[0, 1, 0])
+    model = BoostedTrees(("retail_sales_lag_1",), "squared", (flip,))
+    outlook = sales_outlook(model, frame(rows, MERGED_SCHEMA), 3)
+    assert tuples(outlook, "step", "predicted_sales") == [(1, 1), (2, 0), (3, 1)]
+
+
 @pytest.mark.parametrize(
     "periods",
     [{"personal_consumption": [1]}, {"gdp": [2, 3]}, {"retail_sales": [0]}, {"rain": [1]}],

@@ -9,12 +9,13 @@ import pytest
 from tallycast.models import blocks, forest
 from tallycast.models.boosting import BoostingSettings, fit_boosted_trees
 from tallycast.models.crowns import CrownGrower, depths, descend
+from tallycast.models.demand import SQUARED, fit_demand_model, load_demand_model
 from tallycast.models.forest import ForestSettings, fit_forest
 from tallycast.models.growth import GrowingTree, TreeLimits
 from tallycast.models.histograms import HistogramPass, LeafQuery
 from tallycast.models.losses import LOSSES
 from tallycast.models.store import load_model, save_and_verify
-from tallycast.models.trees import LEAF, Tree
+from tallycast.models.trees import LEAF, TREE_SCHEMA, Tree
 
 FEATURES = ["step", "slope", "noise", "constant"]
 
@@ -181,6 +182,24 @@ def test_poisson_loss_refuses_labels_that_are_no_counts(train, label):
         _boost(rows, loss="poisson", max_trees=1, learning_rate=0.1, max_depth=1)
 
 
+def test_demand_that_is_always_zero_falls_back_to_squared_error(train):
+    rows = train.selectExpr("id AS product_id", "date'2019-01-01' AS month", *FEATURES, "0d AS y")
+    fitted = fit_demand_model(rows, FEATURES, "y", squared=replace(SQUARED, max_trees=2))
+    assert (fitted.model.loss, fitted.reason) == ("squared", "all training labels are 0")
+    assert not fitted.model.forecast(MATRIX).any() and not any(fitted.fit.importances.values())
+
+
+def test_a_table_of_trees_must_exist_and_use_known_features(spark, frame, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no trees"):
+        load_demand_model(spark, str(tmp_path))
+    nodes = [("rainfall", 1.0, 1, 2, None), *[(None, None, None, None, value) for value in (0, 1)]]
+    frame([(0, nodes)], TREE_SCHEMA).write.parquet(f"{tmp_path}/trees")
+    with pytest.raises(ValueError, match="unknown features.*rainfall"):
+        load_demand_model(spark, f"{tmp_path}/trees")
+    model = load_demand_model(spark, f"{tmp_path}/trees", ["rainfall"])
+    assert model.forecast(np.array([[1.0, 1.5]])) == pytest.approx([1, np.e])
+
+
 def test_every_crown_split_is_the_best_for_its_bootstrap_sample():
     matrix, label = MATRIX[:, :200], TRAIN["mean"].to_numpy()[:200]
     limits = TreeLimits(max_depth=6, min_leaf_rows=2, min_split_rows=5)
