@@ -57,8 +57,9 @@ def rejected_files(files: DataFrame) -> DataFrame:
         )
         .otherwise(F.format_string("line %d has no real yyyy-MM-dd date", "bad_date_line"))
     )
-    rejected = _judged(files).where(F.col("status") != "ok")
-    return rejected.select(*_FILE_KEYS, "status", reason.alias("reason"))
+    # A filter would be pushed down with copies of all the checks; this drops rows after them.
+    reasons = F.explode(F.when(F.col("status") != "ok", F.array(reason)))
+    return _judged(files).select(*_FILE_KEYS, "status", reasons.alias("reason"))
 
 
 def audit_files(files: DataFrame, indicators: Sequence[Indicator] = INDICATORS) -> DataFrame:
