@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from tallycast.functions.months import month_label, shift_month
 from tallycast.models.retail import PREDICTED, next_month_rows
 from tallycast.models.store import load_model
-from tallycast.operators.indicators import merged_indicators, require_observations
+from tallycast.operators.indicators import (
+    distinct_observations,
+    merged_indicators,
+    require_observations,
+)
 from tallycast.operators.lags import LAG_FEATURES, LAST_SALES, ROW_KEYS, is_complete
 from tallycast.plans.quality_gate import run_quality_gate
 from tallycast.sources.csv_files import write_reports
 from tallycast.storage.committed_table import CommittedTable
 from tallycast.storage.filesystem import write_json
-from tallycast.storage.workspace import materialize
+from tallycast.storage.workspace import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -29,6 +33,7 @@ def forecast_table(spark: SparkSession, results_dir: str) -> CommittedTable:
     return CommittedTable(spark, f"{results_dir}/forecasts", _RESULT_SCHEMA, F.year("date"))
 
 
+@scratch_scope()
 def run_monthly_forecast(
     history: DataFrame, cutoff: date, model_path: str, results_dir: str
 ) -> dict:
@@ -42,6 +47,8 @@ def run_monthly_forecast(
     require_observations(history)
     model = load_model(spark, model_path, LAG_FEATURES)
     forecast_month = shift_month(cutoff, 1)
+    # The gate and the forecast make several passes, which all read this reduced copy.
+    history = materialize(distinct_observations(history), "history")
     seen = history.where(F.col("observation_date") < forecast_month)
     markets = run_quality_gate(seen, forecast_month, run_dir)
 

@@ -19,7 +19,7 @@ from tallycast.operators.lags import LAG_FEATURES, training_rows
 from tallycast.operators.monitoring import DEGRADED_RMSE_RATIO
 from tallycast.operators.splits import TimeSplit
 from tallycast.storage import filesystem
-from tallycast.storage.workspace import materialize
+from tallycast.storage.workspace import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -46,6 +46,7 @@ class RetrainingRun:
     deployed_version: int
 
 
+@scratch_scope()
 def retrain_quarter(
     history: DataFrame, quarter_start: date, model_dir: str, recipe: Recipe = "linear"
 ) -> RetrainingRun:

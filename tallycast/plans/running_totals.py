@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallycast.operators.panel import MEASURES, TOTALS_SCHEMA
 from tallycast.operators.transactions import clean_lines
 from tallycast.storage.committed_table import CommittedTable
-from tallycast.storage.workspace import materialize
+from tallycast.storage.workspace import cached
 
 _BUYER = ["product_id", "month", "customer"]
 _SCHEMA = f"{TOTALS_SCHEMA}, last_loaded_at timestamp_ntz"
@@ -36,25 +36,32 @@ class RunningTotals:
         Applying a load again, whether it finished or was stopped, never counts a line twice.
         """
         if not self._ledger.has_load(load_id):
-            self._ledger.append(self._entries(lines).withColumn("load_id", F.lit(load_id)), load_id)
+            with cached(_by_buyer(lines)) as arrivals:
+                entries = self._mark_newcomers(arrivals).withColumn("load_id", F.lit(load_id))
+                self._ledger.append(entries, load_id)
         entries = self._ledger.read().where(F.col("load_id") == load_id)
         self._totals.merge(
             _add_up(entries), lambda stored, added: _add_up(stored.unionByName(added)), load_id
         )
 
-    def _entries(self, lines: DataFrame) -> DataFrame:
-        buyers = clean_lines(lines, keep=["loaded_at"]).groupBy(_BUYER)
-        arrivals = buyers.agg(
+    def _mark_newcomers(self, arrivals: DataFrame) -> DataFrame:
+        earlier = self._ledger.read(self._ledger.periods_of(arrivals))
+        known = earlier.where(F.col("n_customers") == 1).select(*_BUYER, "n_customers")
+        is_new = F.col("n_customers").isNull().cast("bigint")
+        return arrivals.join(known, _BUYER, "left").withColumn("n_customers", is_new)
+
+
+def _by_buyer(lines: DataFrame) -> DataFrame:
+    return (
+        clean_lines(lines, keep=["loaded_at"])
+        .groupBy(_BUYER)
+        .agg(
             F.sum("ordered_qty").alias("ordered_qty"),
             F.sum("ship_qty").alias("ship_qty"),
             F.count("*").alias("n_lines"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
-        arrivals = materialize(arrivals, "load")
-        earlier = self._ledger.read(self._ledger.periods_of(arrivals))
-        known = earlier.where(F.col("n_customers") == 1).select(*_BUYER, "n_customers")
-        is_new = F.col("n_customers").isNull().cast("bigint")
-        return arrivals.join(known, _BUYER, "left").withColumn("n_customers", is_new)
+    )
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -19,13 +20,6 @@ STARTUP_SETTINGS = {
     # Recording a Python call site for every column expression slows down wide feature tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# Applied unless the cluster or the caller has chosen otherwise.
-SQL_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -35,10 +29,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(conf or {})}).getOrCreate()
-    defaults = {**SQL_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions(spark)))
     return spark
 
 
@@ -58,7 +50,7 @@ def map_concurrently(job: Callable[[Item], Result], items: Iterable[Item]) -> li
     """Run ``job`` for every item side by side, so one job's idle cores serve the others."""
     in_same_job_group = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(in_same_job_group(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, in_same_job_group(job), item) for item in items]
         return [future.result() for future in futures]
 
 

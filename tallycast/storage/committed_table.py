@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tallycast.session import small_frame
 from tallycast.storage import filesystem
-from tallycast.storage.workspace import materialize
+from tallycast.storage.workspace import cached
 
 _PARTITION = "partition"
 
@@ -75,9 +75,9 @@ class CommittedTable:
         commit = self._latest_commit()
         if load_id in commit["loads"]:
             return
-        changes = materialize(changes, "changes")
-        merged = combine(self.read(self.periods_of(changes)), changes)
-        for period, folder in self._write(merged).items():
+        with cached(changes):
+            written = self._write(combine(self.read(self.periods_of(changes)), changes))
+        for period, folder in written.items():
             commit["folders"][period] = [folder]
         self._publish(commit, load_id)
 

@@ -21,6 +21,41 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file or of a folder's first file, which may be compressed."""
+    system, location = _resolve(spark, path)
+    if system.getFileStatus(location).isDirectory():
+        names = list_names(spark, path)
+        return first_line(spark, f"{path}/{names[0]}") if names else ""
+    jvm, stream = spark.sparkContext._jvm, system.open(location)
+    try:
+        codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        if codec := codecs(system.getConf()).getCodec(location):
+            stream = codec.createInputStream(stream)
+        text = getattr(jvm, "java.io.InputStreamReader")(stream, "UTF-8")
+        return getattr(jvm, "java.io.BufferedReader")(text).readLine() or ""
+    finally:
+        stream.close()
+
+
+class OwnFolder:
+    """A new folder with a unique name, which goes when the application ends at the latest.
+
+    This is the only place where the library deletes, and it can only delete what it has made.
+    """
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        self.path = f"{prefix}-{uuid.uuid4().hex}"
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
+
+
 def check_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse to overwrite anything but part files, so that a wrong path cannot cost other data."""
     system, location = _resolve(spark, folder)

@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.session import is_local
+from tallycast.storage.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for ``checkpoint()`` as well.
@@ -31,13 +37,38 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tallycast/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """Like ``work_folder``, but removed when the ``scratch_scope`` or else the application ends."""
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/tallycast/{label}")
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove)
+    return f"{folder.path}/data"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside. It also decorates jobs that return no DataFrame."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Compute ``frame`` once and return it as a Parquet table without lineage.
+    """Compute ``frame`` once and return it as a scratch table without lineage.
 
     Use it when a costly result feeds several jobs. Unlike a cache it survives the loss of
     executors, and later scans still prune columns and push down filters.
     """
     spark = frame.sparkSession
-    path = work_folder(spark, label)
+    path = scratch_path(spark, label)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors during the block; what one of them loses is recomputed."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

@@ -30,12 +30,12 @@ def frame(spark):
 
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +44,9 @@ def odd_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
     odd_tables.write_all(folder)
     return str(folder)
+
+
+def _data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"

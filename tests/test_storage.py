@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tallycast.plans.running_totals import RunningTotals
 from tallycast.plans.stored_history import StoredHistory
+from tallycast.session import map_concurrently
 from tallycast.sources.tables import SCHEMAS
 from tallycast.storage import filesystem
 from tallycast.storage.committed_table import CommittedTable
-from tallycast.storage.workspace import materialize, shared_folder
+from tallycast.storage.workspace import materialize, scratch_scope, shared_folder
 from tests.faults import stopped_at
 from tests.outputs import tuples
 
@@ -23,6 +24,18 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_job_removes_its_own_scratch_and_no_other_even_if_it_fails(spark):
+    def scratch_file(_=None):
+        return materialize(spark.range(1), "numbers").inputFiles()[0]
+
+    others = scratch_file()
+    with pytest.raises(ZeroDivisionError), scratch_scope():
+        own = [scratch_file(), *map_concurrently(scratch_file, [1])]
+        assert all(filesystem.exists(spark, file) for file in own)
+        raise ZeroDivisionError
+    assert [filesystem.exists(spark, file) for file in (others, *own)] == [True, False, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
