@@ -1,12 +1,27 @@
 """Handing feature columns to NumPy inside Spark tasks."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ROWS_PER_BLOCK = 100_000
+
+
+def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Join a task's batches into blocks that are large enough to be worth summarizing."""
+    group, size = [], 0
+    for batch in batches:
+        group.append(batch)
+        size += batch.num_rows
+        if size >= ROWS_PER_BLOCK:
+            yield pa.Table.from_batches(group)
+            group, size = [], 0
+    if size:
+        yield pa.Table.from_batches(group)
+
 
 def as_matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """The columns as a float matrix with one row per column, so each feature is contiguous."""

@@ -1,17 +1,22 @@
 """The thresholds at which trees may split each feature."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.models.arrays import as_matrix
+from tallycast.models.arrays import as_matrix, regroup
 from tallycast.models.trees import LEAF, Tree
 
-# Values are first rounded to this many binary digits, about 0.2% apart.
-_SIGNIFICANT_BITS = 9
+# Cell edges as shares of a feature's range: 0.3% apart, and so finest near its lowest value.
+_GRID = 2.0 ** np.linspace(-32, 0, 8193)
+# A cell that holds the rows of this many bins is cut into finer ones, a few times at most.
+_CROWDED_BINS = 4
+_FINER_CELLS = 1024
+_MAX_COUNTS = 5
 
 
 @dataclass(frozen=True)
@@ -25,28 +30,21 @@ class Binning:
     def fit(cls, frame: DataFrame, features: Sequence[str], max_bins: int) -> "Binning":
         """Cut each feature's values into at most ``max_bins`` bins.
 
-        Spark counts all values on a fixed logarithmic grid. The floating-point range bounds the
-        size of that table, and unlike a quantile sketch it does not depend on row order.
+        Spark counts all values on a grid over each feature's own range, and zooms in where
+        outliers have squeezed many of them into one cell. The grid bounds the size of that table,
+        and unlike a quantile sketch it does not depend on row order.
         """
         if not 2 <= max_bins <= 256:
             raise ValueError(f"There can be 2 to 256 bins, not {max_bins}.")
-        value = F.col("value")
-        spacing = F.pow(2.0, F.floor(F.log2(F.abs(value))) - _SIGNIFICANT_BITS)
-        point = F.rint(F.try_divide(value, "spacing")) * F.col("spacing")
-        grid = (
-            frame.select(F.posexplode(F.array(*features)).alias("feature", "value"))
-            .withColumn("spacing", spacing)
-            .groupBy("feature", F.coalesce(point, F.lit(0.0)).alias("point"))
-            .count()
-            .toArrow()
-            .sort_by("point")
-        )
-        feature, points, counts = as_matrix(grid, ["feature", "point", "count"])
-        thresholds = [
-            _cut(points[feature == index], counts[feature == index], max_bins)
-            for index in range(len(features))
-        ]
-        return cls(tuple(features), tuple(thresholds))
+        extremes = frame.agg(*[F.array(F.min(name), F.max(name)) for name in features]).first()
+        edges = [low + (high - low) * _GRID for low, high in extremes]
+        for _ in range(_MAX_COUNTS):
+            cells = _count_cells(frame, features, edges)
+            finer = [_finer_edges(*of_feature, max_bins) for of_feature in cells]
+            if not any(map(len, finer)):
+                break
+            edges = [np.union1d(*pair) for pair in zip(edges, finer)]
+        return cls(tuple(features), tuple(_cut(*of_feature, max_bins) for of_feature in cells))
 
     @property
     def n_bins(self) -> int:
@@ -67,11 +65,42 @@ class Binning:
         return replace(tree, threshold=values)
 
 
-def _cut(points: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarray:
-    midpoints = (points[:-1] + points[1:]) / 2
-    if len(points) <= max_bins:
+def _count_cells(
+    frame: DataFrame, features: Sequence[str], edges: Sequence[np.ndarray]
+) -> list[np.ndarray]:
+    """Per feature, the lowest value, highest value and row count of each occupied cell."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in regroup(batches):
+            for number, values in enumerate(np.sort(as_matrix(table, features))):
+                ends = np.append(np.searchsorted(values, edges[number], "right"), len(values))
+                sizes = np.diff(ends, prepend=0)
+                cell = np.flatnonzero(sizes)
+                low, high = values[(ends - sizes)[cell]], values[ends[cell] - 1]
+                columns = [np.full(len(cell), number), cell, low, high, sizes[cell]]
+                yield pa.record_batch(columns, ["feature", "cell", "low", "high", "n"])
+
+    cells = (
+        frame.select(*features)
+        .mapInArrow(count, "feature bigint, cell bigint, low double, high double, n bigint")
+        .groupBy("feature", "cell")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n"))
+    )
+    matrix = as_matrix(cells.toArrow().sort_by("cell"), ["feature", "low", "high", "n"])
+    return [matrix[1:, matrix[0] == number] for number in range(len(features))]
+
+
+def _finer_edges(low: np.ndarray, high: np.ndarray, counts: np.ndarray, n_bins: int) -> np.ndarray:
+    is_crowded = counts * n_bins > _CROWDED_BINS * counts.sum()
+    is_crowded &= ~np.isclose(low, high, rtol=1e-13, atol=0)
+    return np.linspace(low[is_crowded], high[is_crowded], _FINER_CELLS).ravel()
+
+
+def _cut(low: np.ndarray, high: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarray:
+    midpoints = (high[:-1] + low[1:]) / 2
+    if len(counts) <= max_bins:
         return midpoints
-    # Bins of equal row counts would lump all best sellers together. Weighing grid points by the
+    # Bins of equal row counts would lump all best sellers together. Weighing cells by the
     # root of their count gives the sparse tails bins of their own.
     weight = np.cumsum(np.sqrt(counts))
     targets = weight[-1] * np.arange(1, max_bins) / max_bins

@@ -12,14 +12,14 @@ from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
+from tallycast.models.arrays import regroup
 from tallycast.storage.workspace import shared_folder
 
 Block = TypeVar("Block")
 
-ROWS_PER_BLOCK = 100_000
 # With fewer rows, a task spends more time returning its summary than computing it.
 MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 4_000_000
@@ -30,13 +30,13 @@ MAX_FAN_IN = 32
 class Blocks(Generic[Block]):
     """The rows of a DataFrame, converted block by block. Use it in a ``with`` statement.
 
-    Blocks are cached for speed and checkpointed to the shared folder, from where the tasks of a
-    lost executor read them again.
+    The blocks are checkpointed to the shared folder once. Changed ones are only cached: the tasks
+    of a lost executor read the originals again and repeat the changes.
     """
 
     def __init__(self, frame: DataFrame, n_rows: int, convert: Callable[[pa.Table], Block]):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table in _regroup(batches):
+            for table in regroup(batches):
                 yield pa.record_batch({"block": [pickle.dumps(convert(table))]})
 
         spark = frame.sparkSession
@@ -44,7 +44,10 @@ class Blocks(Generic[Block]):
         n_busy = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
         self._n_tasks = max(2, n_busy, math.ceil(n_rows / MAX_ROWS_PER_TASK))
         packed = frame.repartition(self._n_tasks).mapInArrow(pack, "block binary")
-        self._versions = [_kept(packed.rdd.map(lambda row: pickle.loads(row[0])))]
+        self._originals = _cached(packed.rdd.map(lambda row: pickle.loads(row[0])))
+        self._originals.checkpoint()
+        self._versions = [self._originals]
+        self._summarize, self._code = None, b""
 
     def __enter__(self) -> "Blocks[Block]":
         return self
@@ -52,9 +55,16 @@ class Blocks(Generic[Block]):
     def __exit__(self, *_) -> None:
         self._release(keep=0)
 
-    def total(self, summarize: Callable[[Block], list[np.ndarray]]) -> list[np.ndarray]:
-        """One pass: summarize every block as a list of arrays, and add the lists up."""
-        summaries = self._versions[-1].map(summarize)
+    def total(self, summarize: Callable[..., list[np.ndarray]], *arguments) -> list[np.ndarray]:
+        """One pass: summarize every block as a list of arrays, and add the lists up.
+
+        Serializing code costs as much as a short pass, so a repeated ``summarize`` is serialized
+        once. What changes from pass to pass should come as plain ``arguments``.
+        """
+        if summarize != self._summarize:
+            self._summarize, self._code = summarize, cloudpickle.dumps(summarize)
+        code = self._code
+        summaries = self._versions[-1].map(lambda block: pickle.loads(code)(block, *arguments))
         if self._n_tasks <= MAX_FAN_IN:
             result = summaries.reduce(_add)
         else:
@@ -64,29 +74,20 @@ class Blocks(Generic[Block]):
 
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block by a changed copy, which the next pass computes and keeps."""
-        self._versions.append(_kept(self._versions[-1].map(change)))
+        self._versions.append(_cached(self._versions[-1].map(change)))
+
+    def restart(self, change: Callable[[Block], Block]) -> None:
+        """Like ``update``, but from the original blocks, which keeps the lineage short."""
+        self._versions.append(_cached(self._originals.map(change)))
 
     def _release(self, keep: int) -> None:
         while len(self._versions) > keep:
             self._versions.pop(0).unpersist()
 
 
-def _kept(blocks: RDD) -> RDD:
-    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-    return blocks
+def _cached(blocks: RDD) -> RDD:
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
     return [first + second for first, second in zip(left, right, strict=True)]
-
-
-def _regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    group, size = [], 0
-    for batch in batches:
-        group.append(batch)
-        size += batch.num_rows
-        if size >= ROWS_PER_BLOCK:
-            yield pa.Table.from_batches(group)
-            group, size = [], 0
-    if size:
-        yield pa.Table.from_batches(group)

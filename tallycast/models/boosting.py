@@ -1,20 +1,15 @@
 """Gradient-boosted trees trained on all rows of a DataFrame.
 
-MLlib's ``GBTRegressor`` has no Poisson loss and no leaf limit, and it runs a job for every level
-of every tree. Here features are binned once, executors sum histograms of their rows, and only
-those sums, whose size does not depend on the number of rows, are merged and collected.
-
-Trees are grown in a staggered line: one pass finds the root split of the newest tree, the next
-level of each older one, and the leaf values of the oldest. A tree thus costs one pass instead of
-one per level. Its upper splits are chosen from residuals that are a few trees old, which matters
-little at small learning rates. Its leaf values are always exact given all trees before it.
+MLlib's ``GBTRegressor`` has no Poisson loss and no leaf limit. Here features are binned once,
+executors sum histograms of their rows, and only those sums, whose size does not depend on the
+number of rows, are merged and collected. Every tree is grown on the residuals that all earlier
+trees leave, in one pass per level.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
-from itertools import takewhile
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,11 +17,10 @@ from pyspark.sql import functions as F
 
 from tallycast.models.binning import Binning
 from tallycast.models.blocks import Blocks
-from tallycast.models.growth import GrowingTree, TreeLimits, gain_shares, split_gains
+from tallycast.models.growth import GrowingTree, TreeLimits, gain_shares
 from tallycast.models.histograms import (
     BinnedRows,
     HistogramPass,
-    LeafQuery,
     binned_blocks,
     exact_quantum,
     with_trees,
@@ -36,10 +30,9 @@ from tallycast.models.trees import BoostedTrees, Tree
 
 logger = logging.getLogger(__name__)
 
-# The holdout of a smaller table is too noisy to stop by, so progress is judged on all its rows.
-MIN_ROWS_FOR_HOLDOUT = 500
 # Tasks apply the newest trees on the fly; after this many the cached margins are updated.
-TREES_PER_CHECKPOINT = 20
+TREES_PER_UPDATE = 8
+TREES_PER_RESTART = 8 * TREES_PER_UPDATE
 
 
 @dataclass(frozen=True)
@@ -48,8 +41,8 @@ class BoostingSettings:
 
     Each tree sees ``feature_share`` of the features and ``row_share`` of the rows, which are
     drawn anew every ``resample_every`` trees. With ``patience``, training stops after that many
-    trees in a row lower the validation loss by no more than ``min_progress``; ``keep_best`` then
-    drops those trees. ``holdout_share`` of the training rows validate if no others are given.
+    trees in a row lower the watched loss by no more than ``min_progress``; ``keep_best`` then drops
+    those trees. The loss is watched on the validation rows, or without any on the training rows.
     """
 
     loss: str
@@ -64,8 +57,7 @@ class BoostingSettings:
     patience: int | None = None
     min_progress: float = 0.0
     keep_best: bool = False
-    holdout_share: float = 0.0
-    max_bins: int = 64
+    max_bins: int = 255
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -76,13 +68,9 @@ class BoostingSettings:
             raise ValueError("The learning rate and the shares must be above 0 and at most 1.")
 
     @property
-    def trees_per_pass(self) -> int:
-        """How many trees advance side by side.
-
-        With squared loss, the row counts that their leaves share give the exact leaf values of
-        several consecutive trees at once. Slow learners can afford the older splits this implies.
-        """
-        return min(5, max(1, round(0.05 / self.learning_rate))) if self.loss == "squared" else 1
+    def limits(self) -> TreeLimits:
+        """The limits of each tree."""
+        return TreeLimits(self.max_depth, self.max_leaves, self.min_leaf_rows)
 
 
 @dataclass(frozen=True)
@@ -102,9 +90,9 @@ def fit_boosted_trees(
     settings: BoostingSettings,
     validation: DataFrame | None = None,
 ) -> BoostingFit:
-    """Fit a model. ``validation`` rows only decide when to stop.
+    """Fit a model to all ``train`` rows. ``validation`` rows only decide when to stop.
 
-    The inputs are scanned three times, so materialize costly ones. Rows are sampled by a hash of
+    The inputs are scanned a few times, so materialize costly ones. Rows are sampled by a hash of
     ``row_keys``, and the model does not depend on how the rows are ordered or partitioned.
     """
     n_rows, lowest, mean, volume = train.agg(
@@ -118,9 +106,11 @@ def fit_boosted_trees(
     binning = Binning.fit(train, features, settings.max_bins)
     loss = LOSSES[settings.loss]
     start = loss.initial_margin(mean)
-    rows = _mark_validation_rows(train, validation, n_rows, row_keys, settings)
+    rows, n_validation = train.withColumn("_validates", F.lit(False)), 0
+    if validation is not None:
+        rows = rows.unionByName(validation.withColumn("_validates", F.lit(True)))
+        n_validation = validation.count()
     validates, row_hash = F.col("_validates"), F.xxhash64(F.lit(settings.seed), *row_keys)
-    n_validation = rows.where(validates).count()
     template = HistogramPass(
         loss, exact_quantum(volume), binning.n_bins, settings.row_share, n_validation > 0
     )
@@ -138,7 +128,7 @@ def fit_boosted_trees(
 
 
 class _Booster:
-    """The line of growing trees, and the finished ones with bin numbers as thresholds."""
+    """Grows one tree after the other, with bin numbers as their thresholds."""
 
     def __init__(
         self,
@@ -156,88 +146,45 @@ class _Booster:
         self._settings = settings
         self._n_features = n_features
         self._n_watched = n_watched
-        self._line: list[GrowingTree] = []
-        self._n_checkpointed = 0
-        self._best = 0
+        self._n_cached = 0
 
     def run(self) -> int:
         """Train until the settings say stop, and return how many trees to keep."""
-        settings = self._settings
+        settings, best = self._settings, 0
         while True:
-            for loss in self._advance():
-                self.losses.append(loss)
-                n_trees = len(self.losses) - 1
-                if loss < self.losses[self._best] - settings.min_progress:
-                    self._best = n_trees
-                if n_trees == settings.max_trees or n_trees - self._best == settings.patience:
-                    return self._best if settings.keep_best else n_trees
-
-    def _advance(self) -> list[float]:
-        """Make one pass and return the mean losses of the trees finished in the one before."""
-        self._checkpoint_margins()
-        self._plant()
-        front = self._line[: self._settings.trees_per_pass]
-        closing = list(takewhile(lambda tree: not tree.open_leaves, front))
-        growing = [tree for tree in self._line if tree.open_leaves]
-        request = replace(
-            self._template,
-            recent=self.trees[self._n_checkpointed :],
-            n_losses=len(self.trees) + 1 - len(self.losses),
-            closing=[self._query(tree, tree.shape.leaves) for tree in closing],
-            growing=[self._query(tree, tree.open_leaves) for tree in growing],
-        )
-        answers = iter(self._blocks.total(request))
-        losses = next(answers) / self._n_watched
-        self._close(closing, answers)
-        for tree, histograms in zip(growing, answers, strict=True):
+            # The pass that counts a tree's root also tells the loss that the trees before it leave.
+            n_trees, tree = len(self.trees), self._plant()
+            histograms, total_loss = self._count(tree, wants_loss=True)
+            self.losses.append(float(total_loss) / self._n_watched)
+            if self.losses[-1] < self.losses[best] - settings.min_progress:
+                best = n_trees
+            if n_trees == settings.max_trees or n_trees - best == settings.patience:
+                return best if settings.keep_best else n_trees
             tree.explore(histograms)
-        return losses.tolist()
+            while tree.open_leaves:
+                tree.explore(*self._count(tree))
+            self._add(*tree.finish(settings.learning_rate))
 
-    def _plant(self) -> None:
+    def _plant(self) -> GrowingTree:
         settings = self._settings
-        limits = TreeLimits(settings.max_depth, settings.max_leaves, settings.min_leaf_rows)
         n_drawn = max(1, round(settings.feature_share * self._n_features))
-        first = len(self.trees) + len(self._line)
-        for number in range(first, min(first + settings.trees_per_pass, settings.max_trees)):
-            order = np.random.default_rng([settings.seed, number]).permutation(self._n_features)
-            features = np.sort(order[:n_drawn])
-            self._line.append(GrowingTree(number, features, self._template.loss, limits))
-
-    def _query(self, tree: GrowingTree, leaves: list[int]) -> LeafQuery:
-        draw = tree.number // self._settings.resample_every
-        return LeafQuery(tree.shape, leaves, tree.features.tolist(), draw)
-
-    def _close(self, closing: list[GrowingTree], answers: Iterator[np.ndarray]) -> None:
-        loss, earlier_steps = self._template.loss, []
-        for tree in closing:
-            sums = next(answers)
-            for steps in earlier_steps:
-                sums[1] -= next(answers) @ steps
-            earlier_steps.append(self._settings.learning_rate * loss.step(sums))
-            values = np.zeros(len(tree.shape.feature))
-            values[tree.shape.leaves] = earlier_steps[-1]
-            self.trees.append(replace(tree.shape, value=values.tolist()))
-            self.gains.append(split_gains(tree.shape, sums, loss))
-        del self._line[: len(closing)]
-
-    def _checkpoint_margins(self) -> None:
-        scored = self.trees[self._n_checkpointed : max(len(self.losses) - 1, 0)]
-        if len(scored) >= TREES_PER_CHECKPOINT:
-            self._blocks.update(partial(with_trees, trees=scored))
-            self._n_checkpointed += len(scored)
-
-
-def _mark_validation_rows(
-    train: DataFrame,
-    validation: DataFrame | None,
-    n_rows: int,
-    row_keys: Sequence[str],
-    settings: BoostingSettings,
-) -> DataFrame:
-    if validation is not None:
-        marked = validation.withColumn("_validates", F.lit(True))
-        return train.withColumn("_validates", F.lit(False)).unionByName(marked)
-    if not settings.holdout_share or n_rows <= MIN_ROWS_FOR_HOLDOUT:
-        return train.withColumn("_validates", F.lit(False))
-    lot = F.hash(F.lit(settings.seed), *row_keys) / 2.0**32 + 0.5
-    return train.withColumn("_validates", lot < settings.holdout_share)
+        random = np.random.default_rng([settings.seed, len(self.trees)])
+        features = np.sort(random.permutation(self._n_features)[:n_drawn])
+        return GrowingTree(features, self._template.loss, settings.limits)
+
+    def _count(self, tree: GrowingTree, wants_loss: bool = False) -> list[np.ndarray]:
+        draw = len(self.trees) // self._settings.resample_every
+        query = vars(tree.shape), tree.open_leaves, tree.features.tolist(), draw
+        recent = [vars(finished) for finished in self.trees[self._n_cached :]]
+        return self._blocks.total(self._template.answer, recent, query, wants_loss)
+
+    def _add(self, tree: Tree, gains: np.ndarray) -> None:
+        self.trees.append(tree)
+        self.gains.append(gains)
+        if len(self.trees) % TREES_PER_UPDATE:
+            return
+        if len(self.trees) % TREES_PER_RESTART:
+            self._blocks.update(partial(with_trees, trees=self.trees[self._n_cached :]))
+        else:
+            self._blocks.restart(partial(with_trees, trees=self.trees.copy()))
+        self._n_cached = len(self.trees)

@@ -1,115 +1,97 @@
-"""The lower levels of a forest's trees, grown inside one task from the rows of one trunk leaf.
+"""The rule by which a forest's nodes are split, whether their rows lie in one task or in many.
 
-A tree is one record array. An inner node's children lie next to each other, ``jump`` and
-``jump + 1`` places further on, so parts of trees can be joined without renumbering them.
+A tree is a record array in order of ``node``. The root is node 1, and the children of node ``n``
+are ``2n`` and ``2n + 1``, so parts of a tree that were grown apart are joined by sorting them.
 """
 
-from collections.abc import Mapping
+import math
+from dataclasses import dataclass
 
 import numpy as np
 
 from tallycast.models.growth import TreeLimits
-
-# A leaf has a jump of 0, and its forecast as the number that an inner node uses as threshold.
-NODE = np.dtype([("feature", "<i2"), ("jump", "<i4"), ("gain", "<f4"), ("number", "<f8")])
-# A sort key packs a node, a rank and a position into this many bits each.
-_BITS = 21
-
-
-class CrownGrower:
-    """Grows crowns on one set of fewer than 2**21 rows. ``matrix`` has one row per feature."""
-
-    def __init__(self, matrix: np.ndarray, label: np.ndarray, limits: TreeLimits, n_tried: int):
-        self._matrix = matrix
-        self._label = label
-        self._limits = limits
-        self._n_tried = n_tried
-        self._ranks = np.array([np.unique(row, return_inverse=True)[1] for row in matrix], np.int32)
-
-    def grow(self, depth: int, random: np.random.Generator) -> np.ndarray:
-        """A crown that starts at ``depth``, fitted level by level to a bootstrap sample."""
-        n_features, n_rows = self._matrix.shape
-        weight = np.bincount(random.integers(n_rows, size=n_rows), minlength=n_rows)
-        rows = np.flatnonzero(weight)
-        levels, node = [], np.zeros(len(rows), np.intp)
+from tallycast.models.trees import LEAF
+
+# A leaf has its forecast as the number that an inner node uses as threshold.
+NODE = np.dtype([("node", "<i4"), ("feature", "<i2"), ("gain", "<f4"), ("number", "<f8")])
+_POISSON_ONE = np.cumsum([1 / math.e / math.factorial(count) for count in range(12)])
+_ROW_BITS = 24
+
+
+@dataclass(frozen=True)
+class SplitRule:
+    """All chance is a hash of seed, tree and row or node, and all sums are exact integers."""
+
+    limits: TreeLimits
+    n_features: int
+    seed: int
+
+    @property
+    def n_tried(self) -> int:
+        """How many features a split may choose from."""
+        return round(math.sqrt(self.n_features))
+
+    def bootstrap(self, tree: int, row_hashes: np.ndarray) -> np.ndarray:
+        """How often the tree's sample holds each row."""
+        return np.searchsorted(_POISSON_ONE, self._lots(tree, row_hashes) / 2**64)
+
+    def tried(self, tree: int, nodes: np.ndarray) -> np.ndarray:
+        """The features drawn for each node."""
+        pairs = nodes[:, None] * self.n_features + np.arange(self.n_features)
+        return self._lots(tree, pairs).argsort(axis=1)[:, : self.n_tried]
+
+    def histograms(self, tree: int, node: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The occupied cells of node, tried feature and bin, with rows, weight and label sum."""
+        nodes, place = np.unique(node, return_inverse=True)
+        bins = np.take_along_axis(rows["bins"], self.tried(tree, nodes)[place], axis=1)
+        cells = (node[:, None] * self.n_tried + np.arange(self.n_tried)) << 8 | bins
+        # The row rides along in the low bits, which is much faster than an argsort.
+        keys = np.sort(cells << _ROW_BITS | np.arange(len(rows))[:, None], axis=None)
+        cells, row = keys >> _ROW_BITS, keys & (2**_ROW_BITS - 1)
+        last, weight = np.flatnonzero(np.diff(cells, append=-1)), rows["weight"].astype(np.int64)
+        sums = [values[row].cumsum()[last] for values in (weight, weight * rows["label"])]
+        return cells[last], np.diff([last + 1, *sums], prepend=0)
+
+    def split(self, tree: int, cells: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The nodes of one depth, each with its best split, and the rows of their two sides."""
+        starts = np.flatnonzero(np.diff(cells >> 8, prepend=-1))
+        running, firsts = sums.cumsum(axis=1), starts[:: self.n_tried]
+        earlier = running[:, starts] - sums[:, starts]
+        left = (running - earlier.repeat(np.diff(starts, append=len(cells)), axis=1)).astype(float)
+        nodes, n_cells = (cells[firsts] >> 8) // self.n_tried, np.diff(firsts, append=len(cells))
+        n_rows, weight, total = left[:, firsts + n_cells - 1]
+        n_all, w_all, mean = np.repeat([n_rows, weight, total / weight], n_cells, axis=1)
+        gain = (left[2] - left[1] * mean) ** 2 * w_all / np.maximum(left[1] * (w_all - left[1]), 1)
+        gain *= np.minimum(left[0], n_all - left[0]) >= self.limits.min_leaf_rows
+        ties = np.flatnonzero(gain == np.maximum.reduceat(gain, firsts).repeat(n_cells))
+        best = ties[np.searchsorted(ties, firsts)]
+        splits = (gain[best] > 0) & self.limits.allow_split(int(nodes[0]).bit_length() - 1, n_rows)
+        feature = self.tried(tree, nodes)[np.arange(len(nodes)), (cells[best] >> 8) % self.n_tried]
+        number = np.where(splits, cells[best] & 255, total / weight)
+        fields = [nodes, np.where(splits, feature, LEAF), gain[best] * splits, number]
+        return np.rec.fromarrays(fields, NODE), np.array([left[0, best], n_rows - left[0, best]])
+
+    def crown(self, tree: int, root: int, rows: np.ndarray) -> np.ndarray:
+        """All nodes from ``root`` down, given the rows that reach it."""
+        levels, node = [], np.full(len(rows), root)
         while len(rows):
-            tried = random.random((n_features, node.max() + 1)).argsort(axis=0)[: self._n_tried]
-            level = self._split(rows, weight[rows], node, tried, depth + len(levels))
-            levels.append(level)
-            step = _steps(level, node, self._matrix, rows)
-            rows, node = rows[step > 0], (node + step - len(level))[step > 0]
+            levels.append(self.split(tree, *self.histograms(tree, node, rows))[0])
+            below = descend(levels[-1], rows["bins"].T, node)
+            rows, node = rows.compress(below != node), below[below != node]
         return np.concatenate(levels)
 
-    def _split(
-        self, rows: np.ndarray, weight: np.ndarray, node: np.ndarray, tried: np.ndarray, depth: int
-    ) -> np.ndarray:
-        """A level's nodes, each with the exact best split among its ``tried`` features."""
-        label, sizes, totals = self._label[rows], np.bincount(node), np.bincount(node, weight)
-        level = np.zeros(len(sizes), NODE)
-        level["number"] = np.bincount(node, weight * label) / totals
-        residual = weight * (label - level["number"][node])
-
-        # Sorting lines the rows up by node, and within a node by value. A cut may follow any row.
-        owner, starts = np.repeat(np.arange(len(sizes)), sizes), sizes.cumsum() - sizes
-        n_left = np.arange(1, len(rows) + 1) - starts[owner]
-        may_cut = np.minimum(n_left, sizes[owner] - n_left) >= self._limits.min_leaf_rows
-        may_cut &= self._limits.allow_split(depth, sizes)[owner]
-        total, earlier_total = totals[owner], (totals.cumsum() - totals)[owner]
-        order, gain = np.empty((len(tried), len(rows)), np.intp), np.zeros((len(tried), len(rows)))
-        for index, features in enumerate(tried):
-            ranks = self._ranks.take((features * len(self._label))[node] + rows)
-            # The position rides along in the low bits, which is much faster than an argsort.
-            keys = np.sort((node << _BITS | ranks) << _BITS | np.arange(len(rows)))
-            order[index] = keys & (2**_BITS - 1)
-            # Residuals add up to 0 in every node, so one running sum serves them all.
-            left_sum = residual[order[index]].cumsum()
-            left_weight = weight[order[index]].cumsum() - earlier_total
-            reduction = left_sum**2 * total / np.maximum(left_weight * (total - left_weight), 1)
-            gain[index, :-1] = reduction[:-1] * (may_cut[:-1] & (np.diff(keys >> _BITS) > 0))
-
-        best_here = gain.max(axis=0)
-        is_best = (best_here == np.maximum.reduceat(best_here, starts)[owner]) & (best_here > 0)
-        split, first = np.unique(owner[is_best], return_index=True)
-        position = np.flatnonzero(is_best)[first]
-        choice = gain[:, position].argmax(axis=0)
-        feature = tried[choice, split]
-        below, above = self._matrix[feature, rows[order[choice, [position, position + 1]]]]
-        level["feature"][split] = feature
-        level["jump"][split] = len(level) - split + 2 * np.arange(len(split))
-        level["gain"][split] = best_here[position]
-        level["number"][split] = np.minimum((below + above) / 2, np.nextafter(above, below))
-        return level
-
-
-def graft(trunk: np.ndarray, crowns: Mapping[int, np.ndarray]) -> np.ndarray:
-    """The whole tree: the trunk with the given leaves replaced by their crowns."""
-    tree = np.concatenate([trunk, *(crown[1:] for crown in crowns.values())])
-    end = len(trunk)
-    for leaf, crown in crowns.items():
-        tree[leaf] = crown[0]
-        tree["jump"][leaf] = end - leaf if len(crown) > 1 else 0
-        end += len(crown) - 1
-    return tree
-
-
-def descend(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """The node number of the leaf that each row reaches."""
-    rows, node = np.arange(matrix.shape[1]), np.zeros(matrix.shape[1], np.intp)
-    while (step := _steps(tree, node, matrix, rows)).any():
-        node += step
-    return node
-
+    def _lots(self, tree: int, values: np.ndarray) -> np.ndarray:
+        offset, *factors = np.random.SeedSequence([self.seed, tree]).generate_state(3, np.uint64)
+        mixed = (values.astype(np.uint64) + offset) * (factors[0] | 1)
+        return (mixed ^ mixed >> 32) * (factors[1] | 1)
 
-def depths(tree: np.ndarray) -> np.ndarray:
-    """Each node's distance from the root."""
-    depth = np.zeros(len(tree), np.intp)
-    for node in np.flatnonzero(tree["jump"]):
-        left = node + tree["jump"][node]
-        depth[left : left + 2] = depth[node] + 1
-    return depth
 
-
-def _steps(tree: np.ndarray, node: np.ndarray, matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """How many places each row moves on from its node; 0 at a leaf."""
-    jump = tree["jump"][node]
-    return (jump + (matrix[tree["feature"][node], rows] > tree["number"][node])) * (jump > 0)
+def descend(tree: np.ndarray, matrix: np.ndarray, node: np.ndarray | int = 1) -> np.ndarray:
+    """Where each row ends: in a leaf, or in the first node that ``tree`` does not hold."""
+    by_number = np.full(2 * tree["node"].max(initial=0) + 2, LEAF)
+    number = np.zeros(len(by_number))
+    by_number[tree["node"]], number[tree["node"]] = tree["feature"], tree["number"]
+    rows, node = np.arange(matrix.shape[1]), np.broadcast_to(node, matrix.shape[1:])
+    while (moves := (feature := by_number[node]) != LEAF).any():
+        node = np.where(moves, 2 * node + (matrix[feature, rows] > number[node]), node)
+    return node

@@ -1,15 +1,15 @@
 """A random forest of deep trees, trained on all rows of a DataFrame.
 
-MLlib shuffles a histogram for every node, which takes minutes for the millions of small nodes in
-such a forest. As in PLANET (Panda et al. 2009), histograms are only used here while a node has
-too many rows for one task. That gives a *trunk*. The rows of each trunk leaf are then shuffled to
-one task, which grows the *crowns* below it exactly. Several trees share a trunk and differ in
-their crowns, so a row is shuffled once per trunk rather than once per tree.
+Every tree has its own bootstrap sample, and every node its own draw of features. MLlib shuffles a
+histogram for every node, which takes minutes for the millions of small nodes in such a forest. As
+in PLANET (Panda et al. 2009), Spark sums histograms here only for a tree's *trunk*: the root and
+the nodes with too many rows for one task. The rows of each other node are shuffled to a task that
+grows its *crown*. Both follow one rule, so where the trunk ends does not change the forest.
 """
 
-import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from functools import cached_property
 from typing import ClassVar
 
 import numpy as np
@@ -17,24 +17,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.models.arrays import as_lists, as_matrix, of_features
+from tallycast.models.arrays import as_matrix, of_features, regroup
 from tallycast.models.binning import Binning
-from tallycast.models.blocks import Blocks
-from tallycast.models.crowns import NODE, CrownGrower, depths, descend, graft
-from tallycast.models.growth import GrowingTree, TreeLimits, gain_shares, split_gains
-from tallycast.models.histograms import HistogramPass, LeafQuery, binned_blocks, exact_quantum
-from tallycast.models.losses import SquaredLoss
-from tallycast.models.trees import Tree
+from tallycast.models.crowns import NODE, SplitRule, descend
+from tallycast.models.growth import TreeLimits, gain_shares
+from tallycast.models.histograms import exact_quantum
+from tallycast.models.trees import LEAF
 from tallycast.partitioning import fixed_partitions
 from tallycast.session import small_frame
 from tallycast.sources.tables import replace_table
+from tallycast.storage.workspace import materialize
 
-MAX_ROWS_PER_CROWN = 100_000
+MAX_ROWS_PER_CROWN = 200_000
 # A forest is broadcast for scoring, at 18 bytes per node. Settings that allow more are refused.
 MAX_FOREST_NODES = 25_000_000
-# Bounds a trunk's histograms in one pass to a few megabytes.
-_MAX_LEAVES_PER_PASS = 512
 _TREE_SCHEMA = "tree_id bigint, nodes binary"
+_SUMS = ("n_rows", "weight", "total")
 
 
 @dataclass(frozen=True)
@@ -45,8 +43,7 @@ class ForestSettings:
     max_depth: int = 15
     min_leaf_rows: int = 2
     min_split_rows: int = 5
-    n_trunks: int = 10
-    max_bins: int = 64
+    max_bins: int = 255
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -59,27 +56,22 @@ class ForestSettings:
         return TreeLimits(self.max_depth, None, self.min_leaf_rows, self.min_split_rows)
 
 
-@dataclass(frozen=True)
-class _Trunk:
-    """A trunk's nodes, and those of its leaves that are small enough to get crowns.
-
-    A larger leaf has reached the depth limit or could not be split, so it is final.
-    """
-
-    nodes: np.ndarray
-    open_leaves: list[int]
-
-
 @dataclass(frozen=True)
 class Forest:
-    """Trees whose leaf values are averaged."""
+    """Trees whose leaf values are averaged. ``table`` has a row for each."""
 
     kind: ClassVar[str] = "forest"
 
     features: tuple[str, ...]
-    trees: tuple[np.ndarray, ...]
+    table: DataFrame
     settings: dict
 
+    @cached_property
+    def trees(self) -> tuple[np.ndarray, ...]:
+        """The nodes of each tree."""
+        stored = self.table.toArrow().sort_by("tree_id")["nodes"].to_pylist()
+        return tuple(np.frombuffer(nodes, NODE) for nodes in stored)
+
     @property
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that all splits remove."""
@@ -90,7 +82,7 @@ class Forest:
         trees = frame.sparkSession.sparkContext.broadcast(self.trees)
 
         def forecast(matrix: np.ndarray) -> np.ndarray:
-            votes = np.array([tree["number"][descend(tree, matrix)] for tree in trees.value])
+            votes = np.array([leaf_values(tree, matrix) for tree in trees.value])
             # Rounding must not carry the mean of equal votes beyond them.
             return votes.mean(axis=0).clip(votes.min(axis=0), votes.max(axis=0))
 
@@ -98,15 +90,22 @@ class Forest:
 
     def write(self, spark: SparkSession, folder: str) -> dict:
         """Save the trees as a table below ``folder`` and return what else ``read`` needs."""
-        rows = [(number, tree.tobytes()) for number, tree in enumerate(self.trees)]
-        replace_table(small_frame(spark, rows, _TREE_SCHEMA), f"{folder}/trees")
-        return {}
+        replace_table(self.table, f"{folder}/trees")
+        return {"node_fields": NODE.names}
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, card: dict) -> "Forest":
-        """Load what ``write`` saved."""
+        """Load what ``write`` saved, as a copy that outlasts a replacement of the folder."""
+        if card.get("node_fields") != list(NODE.names):
+            raise ValueError(f"The forest at {folder} has an older layout; train it again.")
         table = spark.read.schema(_TREE_SCHEMA).parquet(f"{folder}/trees")
-        return _collect(table, card["features"], ForestSettings(**card["settings"]))
+        settings = ForestSettings(**card["settings"])
+        return cls(tuple(card["features"]), materialize(table, "forest"), asdict(settings))
+
+
+def leaf_values(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """One tree's forecast of each row."""
+    return tree["number"][np.searchsorted(tree["node"], descend(tree, matrix))]
 
 
 def fit_forest(
@@ -118,114 +117,118 @@ def fit_forest(
 ) -> Forest:
     """Fit a forest. It does not depend on how the rows are ordered or partitioned.
 
-    ``train`` is scanned four times, so materialize it if it is costly.
+    ``train`` is scanned several times, so materialize it if it is costly.
     """
-    trunks = _grow_trunks(train, features, label, settings)
-    crowns = _grow_crowns(train, features, label, row_keys, settings, trunks)
-
-    def graft_crowns(key: tuple, parts: pa.Table) -> pa.Table:
-        number, parts = key[0].as_py(), parts.drop_null().sort_by("leaf").to_pylist()
-        by_leaf = {part["leaf"]: np.frombuffer(part["nodes"], NODE) for part in parts}
-        tree = graft(trunks[number % len(trunks)].nodes, by_leaf)
-        return pa.table({"tree_id": [number], "nodes": [tree.tobytes()]})
-
-    # A tree without any crown is just its trunk, and needs a row to form its group.
-    every_tree = train.sparkSession.range(settings.n_trees, numPartitions=1).toDF("tree_id")
-    parts = fixed_partitions(crowns.unionByName(every_tree, allowMissingColumns=True), "tree_id")
-    trees = parts.groupBy("tree_id").applyInArrow(graft_crowns, _TREE_SCHEMA)
-    return _collect(trees, features, settings)
-
-
-def _grow_crowns(
-    train: DataFrame,
-    features: Sequence[str],
-    label: str,
-    row_keys: Sequence[str],
-    settings: ForestSettings,
-    trunks: Sequence[_Trunk],
-) -> DataFrame:
-    """One row per tree and trunk leaf, grown by one task for each *site*: a leaf of a trunk."""
-    sites = [(number, leaf) for number, trunk in enumerate(trunks) for leaf in trunk.open_leaves]
-    site_of_node = [np.full(len(trunk.nodes), -1, np.int32) for trunk in trunks]
-    for site, (number, leaf) in enumerate(sites):
-        site_of_node[number][leaf] = site
-
-    def route(matrix: np.ndarray) -> pa.Array:
-        leaves = [descend(trunk.nodes, matrix) for trunk in trunks]
-        return as_lists(np.array([site[leaf] for site, leaf in zip(site_of_node, leaves)]))
-
-    def grow(key: tuple, rows: pa.Table) -> pa.Table:
-        number, leaf = sites[key[0].as_py()]
-        rows = rows.sort_by([(name, "ascending") for name in row_keys])
-        matrix, labels = as_matrix(rows, features), rows[label].to_numpy()
-        grower = CrownGrower(matrix, labels, settings.limits, _n_tried(features))
-        random = np.random.default_rng([settings.seed, number, leaf])
-        depth = depths(trunks[number].nodes)[leaf]
-        trees = range(number, settings.n_trees, len(trunks))
-        crowns = [grower.grow(depth, random).tobytes() for _ in trees]
-        return pa.table({"tree_id": trees, "leaf": [leaf] * len(trees), "nodes": crowns})
-
-    return (
-        train.withColumn("_sites", of_features(route, features, "array<int>"))
-        .select(*row_keys, *features, label, F.explode("_sites").alias("_site"))
-        .where(F.col("_site") >= 0)
-        .repartitionById(max(len(sites), 1), "_site")
-        .groupBy("_site")
-        .applyInArrow(grow, "tree_id bigint, leaf bigint, nodes binary")
-    )
-
-
-def _n_tried(features: Sequence[str]) -> int:
-    return round(math.sqrt(len(features)))
-
-
-def _collect(table: DataFrame, features: Sequence[str], settings: ForestSettings) -> Forest:
-    stored = table.toArrow().sort_by("tree_id")["nodes"].to_pylist()
-    trees = tuple(np.frombuffer(nodes, NODE) for nodes in stored)
-    return Forest(tuple(features), trees, asdict(settings))
-
-
-def _grow_trunks(
-    train: DataFrame, features: Sequence[str], label: str, settings: ForestSettings
-) -> list[_Trunk]:
     n_rows, volume = train.agg(F.count("*"), F.sum(F.abs(label))).first()
     if not n_rows:
         raise ValueError("There are no training rows.")
-    binning, loss = Binning.fit(train, features, settings.max_bins), SquaredLoss()
-    crown_rows = min(MAX_ROWS_PER_CROWN, n_rows // 2)
-    limits = replace(settings.limits, min_split_rows=max(settings.min_split_rows, crown_rows + 1))
-    n_trunks = min(settings.n_trunks, settings.n_trees)
-    trunks = [GrowingTree(number, np.arange(0), loss, limits) for number in range(n_trunks)]
-    random = np.random.default_rng(settings.seed)
-    template = HistogramPass(loss, exact_quantum(volume), binning.n_bins)
-    with binned_blocks(train, n_rows, binning, label) as blocks:
-        while growing := [trunk for trunk in trunks if trunk.open_leaves]:
-            for trunk in growing:
-                trunk.features = random.permutation(len(features))[: _n_tried(features)]
-            queries = [LeafQuery(t.shape, t.open_leaves, t.features.tolist()) for t in growing]
-            for trunk, histograms in zip(growing, _histograms(blocks, template, queries)):
-                trunk.explore(histograms)
-        queries = [LeafQuery(trunk.shape, trunk.shape.leaves, [0]) for trunk in trunks]
-        leaf_sums = [found.sum(axis=(1, 3)) for found in _histograms(blocks, template, queries)]
-    return [_finish(binning.restore(trunk.shape), sums) for trunk, sums in zip(trunks, leaf_sums)]
-
-
-def _histograms(
-    blocks: Blocks, template: HistogramPass, queries: Sequence[LeafQuery]
-) -> list[np.ndarray]:
-    """Each query's histograms, gathered in as many passes as their size calls for."""
-    passes, size = [], _MAX_LEAVES_PER_PASS
-    for start in range(0, max(len(query.leaves) for query in queries), size):
-        portion = [replace(query, leaves=query.leaves[start : start + size]) for query in queries]
-        passes.append(blocks.total(replace(template, growing=portion))[1:])
-    return [np.concatenate(portions, axis=2) for portions in zip(*passes)]
-
-
-def _finish(shape: Tree, leaf_sums: np.ndarray) -> _Trunk:
-    nodes = np.zeros(len(shape.feature), NODE)
-    nodes["feature"] = np.maximum(shape.feature, 0)
-    nodes["jump"] = np.maximum(shape.left - np.arange(len(nodes)), 0)
-    nodes["gain"] = split_gains(shape, leaf_sums, SquaredLoss())
-    nodes["number"] = shape.threshold
-    nodes["number"][shape.leaves] = SquaredLoss().step(leaf_sums)
-    return _Trunk(nodes, np.compress(leaf_sums[0] <= MAX_ROWS_PER_CROWN, shape.leaves).tolist())
+    rule = SplitRule(settings.limits, len(features), settings.seed)
+    grower = _Grower(rule, Binning.fit(train, features, settings.max_bins), exact_quantum(volume))
+    rows = train.select(*features, F.col(label).alias("_label"), F.xxhash64(*row_keys).alias("_hash"))
+    trunks = grower.grow_trunks(rows, settings.n_trees)
+    tops = [(tree, trunk.tobytes()) for tree, trunk in trunks.items()]
+    parts = grower.grow_crowns(rows, trunks).union(small_frame(rows.sparkSession, tops, _TREE_SCHEMA))
+    trees = parts.groupBy("tree_id").applyInArrow(lambda tree: grower.join(tree), _TREE_SCHEMA)
+    return Forest(tuple(features), materialize(trees, "forest"), asdict(settings))
+
+
+@dataclass(frozen=True)
+class _Grower:
+    """The jobs of a fit. Thresholds are bin numbers and labels count quanta until ``join``."""
+
+    rule: SplitRule
+    binning: Binning
+    quantum: float
+
+    def grow_trunks(self, rows: DataFrame, n_trees: int) -> dict[int, np.ndarray]:
+        """Split the large nodes of all trees, with one pass per level."""
+        trunks = {tree: np.zeros(0, NODE) for tree in range(n_trees)}
+        large = {tree: [1] for tree in trunks}
+        while large:
+            level = self._split_large_nodes(rows, {tree: trunks[tree] for tree in large}, large)
+            large = {tree: children for tree, _, children in level if children}
+            for tree, nodes, _ in level:
+                trunks[tree] = np.append(trunks[tree], np.frombuffer(b"".join(nodes), NODE))
+        return trunks
+
+    def grow_crowns(self, rows: DataFrame, trunks: Mapping[int, np.ndarray]) -> DataFrame:
+        """One row for each node at which a trunk breaks off, with all that grows from it."""
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tree, node, sample in self._samples(batches, trunks):
+                below = np.flatnonzero(~np.isin(node, trunks[tree]["node"]))
+                below = below[np.argsort(node[below])]
+                roots, starts = np.unique(node[below], return_index=True)
+                if len(roots):
+                    parts = [part.tobytes() for part in np.split(sample.take(below), starts[1:])]
+                    yield pa.record_batch({"tree": 0 * roots + tree, "root": roots, "rows": parts})
+
+        def grow(key: tuple, parts: pa.Table) -> pa.Table:
+            tree, root = (value.as_py() for value in key)
+            sample = np.frombuffer(b"".join(parts["rows"].to_pylist()), self._row_type)
+            crown = self.rule.crown(tree, root, sample)
+            return pa.table({"tree_id": [tree], "nodes": [crown.tobytes()]})
+
+        dealt = rows.mapInArrow(deal, "tree bigint, root bigint, rows binary")
+        sites = fixed_partitions(dealt, "tree", "root").groupBy("tree", "root")
+        return sites.applyInArrow(grow, _TREE_SCHEMA)
+
+    def join(self, parts: pa.Table) -> pa.Table:
+        """One tree from its trunk and crowns, in the units of the features and the label."""
+        tree = np.frombuffer(b"".join(parts["nodes"].to_pylist()), NODE)
+        tree = tree.take(np.argsort(tree["node"]))
+        tree["gain"] = tree["gain"].astype(float) * self.quantum**2
+        tree["number"][tree["feature"] == LEAF] *= self.quantum
+        for feature, thresholds in enumerate(self.binning.thresholds):
+            splits = tree["feature"] == feature
+            tree["number"][splits] = thresholds[tree["number"][splits].astype(int)]
+        return pa.table({"tree_id": parts["tree_id"][:1], "nodes": [tree.tobytes()]})
+
+    def _split_large_nodes(
+        self, rows: DataFrame, trunks: Mapping[int, np.ndarray], large: Mapping[int, list[int]]
+    ) -> list:
+        """Per tree: the ``large`` nodes as records, and their children that are large too."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tree, node, sample in self._samples(batches, trunks):
+                asked = np.isin(node, large[tree])
+                cells, sums = self.rule.histograms(tree, node[asked], sample.compress(asked))
+                nodes = (cells >> 8) // self.rule.n_tried
+                columns = {"tree": 0 * cells + tree, "node": nodes, "cell": cells}
+                yield pa.record_batch(columns | dict(zip(_SUMS, sums)))
+
+        def split(key: tuple, cells: pa.Table) -> pa.Table:
+            (tree, node), cells = (value.as_py() for value in key), cells.sort_by("cell")
+            sums = np.array([cells[name].to_numpy() for name in _SUMS])
+            record, sides = self.rule.split(tree, cells["cell"].to_numpy(), sums)
+            is_large = (sides[:, 0] > MAX_ROWS_PER_CROWN) & (record["feature"] != LEAF)
+            children = 2 * node + np.flatnonzero(is_large)
+            return pa.table({"tree": [tree], "record": [record.tobytes()], "large": [children]})
+
+        return (
+            rows.mapInArrow(count, ", ".join(f"{c} bigint" for c in ("tree", "node", "cell", *_SUMS)))
+            .groupBy("tree", "node", "cell")
+            .agg(*[F.sum(name).alias(name) for name in _SUMS])
+            .groupBy("tree", "node")
+            .applyInArrow(split, "tree bigint, record binary, large array<bigint>")
+            .groupBy("tree")
+            .agg(F.collect_list("record"), F.flatten(F.collect_list("large")))
+            .collect()
+        )
+
+    @property
+    def _row_type(self) -> np.dtype:
+        return np.dtype([("bins", "u1", (self.rule.n_features,)), ("weight", "u1"), ("label", "<i8")])
+
+    def _samples(
+        self, batches: Iterator[pa.RecordBatch], trunks: Mapping[int, np.ndarray]
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Block by block, each tree's bootstrap rows and where in its trunk they end."""
+        for table in regroup(batches):
+            block, hashes = np.zeros(len(table), self._row_type), table["_hash"].to_numpy()
+            block["bins"] = self.binning.apply(as_matrix(table, self.binning.features)).T
+            block["label"] = np.rint(table["_label"].to_numpy() / self.quantum)
+            for tree, trunk in trunks.items():
+                block["weight"] = self.rule.bootstrap(tree, hashes)
+                sample = block.compress(block["weight"] > 0)
+                yield tree, descend(trunk, sample["bins"].T), sample

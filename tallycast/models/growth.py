@@ -3,7 +3,7 @@
 import heapq
 import math
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -36,7 +36,9 @@ class TreeLimits:
 @dataclass
 class _Node:
     depth: int
+    sums: np.ndarray | None = None
     is_unexplored: bool = True
+    histogram: np.ndarray | None = None
     gain: float = 0.0
     feature: int = LEAF
     last_left_bin: int = 0
@@ -46,76 +48,81 @@ class _Node:
 class GrowingTree:
     """A tree that gains one level with every pass over the rows.
 
-    ``shape`` is the tree so far, with bin numbers as thresholds, and ``open_leaves`` are its
-    leaves whose best split is still unknown. Under a leaf limit the splits are taken best first.
+    ``shape`` is the tree so far, with bin numbers as thresholds, and ``open_leaves`` are the leaves
+    whose rows must be counted next. Of two siblings that is only the smaller one, since the other
+    has the rest of their parent's rows. Under a leaf limit the splits are taken best first.
     """
 
-    def __init__(self, number: int, features: np.ndarray, loss: Loss, limits: TreeLimits):
-        self.number = number
+    def __init__(self, features: np.ndarray, loss: Loss, limits: TreeLimits):
         self.features = features
         self._loss = loss
         self._limits = limits
-        self._root = _Node(depth=0)
-        self.shape, self.open_leaves = self._select_splits()
+        self._nodes = [_Node(depth=0)]
+        self._parents: list[_Node] = []
+        self.shape, self.open_leaves = Tree.constant(0.0), [0]
 
     def explore(self, histograms: np.ndarray) -> None:
-        """Find each open leaf's best split, given sums by statistic, feature, leaf and bin."""
-        left = histograms.cumsum(axis=-1)
-        whole = left[:, :1, :, -1:]
-        right = whole - left
-        unsplit = self._loss.reduction(whole)
+        """Find the next splits, given sums by open leaf, statistic, feature and bin."""
+        if len(self._nodes) == 1:
+            self._nodes[0].sums = histograms[0, :, 0].sum(axis=-1)
+            self._split(self._nodes[0], histograms[0])
+        for parent, leaf, counted in zip(self._parents, self.open_leaves, histograms):
+            for child in parent.children:
+                if child.is_unexplored:
+                    is_counted = child is self._nodes[leaf]
+                    self._split(child, counted if is_counted else parent.histogram - counted)
+            parent.histogram = None
+        self._select_splits()
+
+    def finish(self, learning_rate: float) -> tuple[Tree, np.ndarray]:
+        """The tree with its leaf values, and the loss reduction at each of its nodes."""
+        is_leaf = np.equal(self.shape.feature, LEAF)
+        steps = self._loss.step(np.array([node.sums for node in self._nodes]).T)
+        values = np.where(is_leaf, learning_rate * steps, 0.0)
+        gains = np.where(is_leaf, 0.0, [node.gain for node in self._nodes])
+        return replace(self.shape, value=values.tolist()), gains
+
+    def _split(self, node: _Node, histogram: np.ndarray) -> None:
+        left = histogram.cumsum(axis=-1)
+        right = node.sums[:, None, None] - left
+        unsplit = self._loss.reduction(node.sums[:, None])[0]
         gains = self._loss.reduction(left) + self._loss.reduction(right) - unsplit
         gains *= np.minimum(left[0], right[0]) >= self._limits.min_leaf_rows
-        best_bins = gains.argmax(axis=-1)
-        best_features = gains.max(axis=-1).argmax(axis=0)
-        for leaf, (node, feature) in enumerate(zip(self._open_nodes, best_features)):
-            best = feature, leaf, best_bins[feature, leaf]
-            node.is_unexplored = False
-            if gains[best] > _RELATIVE_NOISE * abs(unsplit[0, leaf, 0]):
-                node.gain, node.last_left_bin = float(gains[best]), int(best[2])
-                node.feature = int(self.features[feature])
-                node.children = tuple(self._child(node, side[0][best]) for side in (left, right))
-        self.shape, self.open_leaves = self._select_splits()
-
-    def _child(self, parent: _Node, n_rows: float) -> _Node:
-        depth = parent.depth + 1
-        return _Node(depth, is_unexplored=bool(self._limits.allow_split(depth, n_rows)))
-
-    def _select_splits(self) -> tuple[Tree, list[int]]:
-        nodes, first_child = [self._root], {}
+        position, last_left_bin = np.unravel_index(gains.argmax(), gains.shape)
+        node.is_unexplored = False
+        if gains[position, last_left_bin] > _RELATIVE_NOISE * abs(unsplit):
+            node.gain, node.histogram = float(gains[position, last_left_bin]), histogram
+            node.feature, node.last_left_bin = int(self.features[position]), int(last_left_bin)
+            node.children = tuple(
+                _Node(node.depth + 1, sums, bool(self._limits.allow_split(node.depth + 1, sums[0])))
+                for sums in (side[:, position, last_left_bin].copy() for side in (left, right))
+            )
+
+    def _select_splits(self) -> None:
+        nodes, first_child = self._nodes[:1], {}
         max_nodes = 2 * (self._limits.max_leaves or math.inf) - 1
-        candidates = [(-self._root.gain, 0)]
+        candidates = [(-nodes[0].gain, 0)]
+        self._parents, self.open_leaves = [], []
         while candidates and len(nodes) < max_nodes:
             _, index = heapq.heappop(candidates)
-            for child in nodes[index].children:
+            children = nodes[index].children
+            for child in children:
                 first_child.setdefault(index, len(nodes))
                 heapq.heappush(candidates, (-child.gain, len(nodes)))
                 nodes.append(child)
-        # The two leaves that fill the tree can never be split, so they need no histograms.
-        eligible = nodes[:-2] if len(nodes) >= max_nodes else nodes
-        open_leaves = [index for index, node in enumerate(eligible) if node.is_unexplored]
-        self._open_nodes = [nodes[index] for index in open_leaves]
+            # The two leaves that fill the tree can never be split, so they need no histograms.
+            if len(nodes) < max_nodes and any(child.is_unexplored for child in children):
+                self._parents.append(nodes[index])
+                smaller = int(children[1].sums[0] < children[0].sums[0])
+                self.open_leaves.append(first_child[index] + smaller)
         left = [first_child.get(index, 0) for index in range(len(nodes))]
-        shape = Tree(
+        self._nodes = nodes
+        self.shape = Tree(
             feature=[node.feature if child else LEAF for node, child in zip(nodes, left)],
             threshold=[node.last_left_bin for node in nodes],
             left=left,
             right=[child + 1 for child in left],
         )
-        return shape, open_leaves
-
-
-def split_gains(shape: Tree, leaf_sums: np.ndarray, loss: Loss) -> np.ndarray:
-    """The loss reduction at each node of a grown tree, from the sums in its leaves."""
-    sums = np.zeros((len(leaf_sums), len(shape.feature)))
-    sums[:, shape.leaves] = leaf_sums
-    inner = np.flatnonzero(np.not_equal(shape.feature, LEAF))
-    for node in reversed(inner):
-        sums[:, node] = sums[:, shape.left[node]] + sums[:, shape.right[node]]
-    reduction, gains = loss.reduction(sums), np.zeros(len(shape.feature))
-    children = reduction[np.take(shape.left, inner)] + reduction[np.take(shape.right, inner)]
-    gains[inner] = np.maximum(children - reduction[inner], 0.0)
-    return gains
 
 
 def gain_shares(features: Sequence[str], splits: Iterable[tuple]) -> dict[str, float]:

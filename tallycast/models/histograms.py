@@ -1,9 +1,8 @@
-"""The executors' side of tree fitting: what one pass computes from a block of binned rows."""
+"""The executors' side of boosting: what one pass computes from a block of binned rows."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import accumulate, islice
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import TypedDict
 
 import numpy as np
@@ -33,9 +32,9 @@ def binned_blocks(
     n_rows: int,
     binning: Binning,
     label: str,
-    margin: float = 0.0,
-    row_hash: Column | int = 0,
-    validates: Column | bool = False,
+    margin: float,
+    row_hash: Column,
+    validates: Column,
 ) -> Blocks[BinnedRows]:
     """Cache the rows with one byte per feature, all starting from the same ``margin``."""
 
@@ -50,7 +49,7 @@ def binned_blocks(
             "n_train": len(labels) - int(is_validation.sum()),
         }
 
-    marks = F.lit(row_hash).cast("bigint").alias("_hash"), F.lit(validates).alias("_validates")
+    marks = row_hash.alias("_hash"), validates.alias("_validates")
     return Blocks(rows.select(*binning.features, label, *marks), n_rows, convert)
 
 
@@ -73,9 +72,8 @@ class LeafQuery:
 class HistogramPass:
     """One pass's requests. Called on a block, it answers with a list of arrays:
 
-    - the summed loss after each of the last ``n_losses`` trees,
-    - for each ``closing`` tree its leaf sums, then how its leaves overlap each earlier one's,
-    - for each ``growing`` tree its histograms.
+    - if there is a ``query``, its sums by leaf, statistic, feature and bin,
+    - if it ``wants_loss``, the summed loss of the validation rows, or else of all.
 
     ``recent`` are the finished trees that the blocks' margins do not include yet.
     """
@@ -86,116 +84,50 @@ class HistogramPass:
     row_share: float = 1.0
     has_validation: bool = False
     recent: Sequence[Tree] = ()
-    n_losses: int = 0
-    closing: Sequence[LeafQuery] = ()
-    growing: Sequence[LeafQuery] = ()
+    query: LeafQuery | None = None
+    wants_loss: bool = False
 
     def __call__(self, block: BinnedRows) -> list[np.ndarray]:
-        train = slice(block["n_train"])
-        losses, margin = self._follow_recent_trees(block)
-        # Multiples of a power of two add up exactly. The sums, and with them the choice between
-        # equally good splits, are then the same for any order and partitioning of the rows.
-        raw = np.array(self.loss.statistics(block["label"][train], margin[train]))
-        statistics = np.rint(raw / self.quantum) * self.quantum
-        bins = block["bins"][:, train]
-        draws = {query.draw for query in (*self.closing, *self.growing)}
-        samples = {draw: self._sample(block["row_hash"][train], draw) for draw in draws}
-
-        answers, routes = [losses], []
-        for query in self.closing:
-            routes.append((query.shape.route(bins, query.leaves), len(query.leaves)))
-            answers += _leaf_sums(routes, np.flatnonzero(samples[query.draw]), statistics)
-        places = (
-            (query, (query.shape.route(bins, query.leaves) + 1) * samples[query.draw])
-            for query in self.growing
-        )
-        for overlay in _overlays(places, max_cells=bins.shape[1] // (2 * self.n_bins)):
-            answers += overlay.histograms(bins, statistics, self.n_bins)
+        answers = [self._histograms(block, self.query)] if self.query else []
+        if self.wants_loss:
+            rows = slice(block["n_train"] if self.has_validation else 0, None)
+            margin = _add_trees(block["margin"][rows], block["bins"][:, rows], self.recent)
+            answers.append(self.loss.values(block["label"][rows], margin).sum())
         return answers
 
-    def _follow_recent_trees(self, block: BinnedRows) -> tuple[np.ndarray, np.ndarray]:
-        watched = slice(block["n_train"], None) if self.has_validation else slice(None)
-        first_wanted = len(self.recent) + 1 - self.n_losses
-        losses = []
-        for n_applied, margin in enumerate(_margins(block, self.recent)):
-            if n_applied >= first_wanted:
-                losses.append(self.loss.values(block["label"][watched], margin[watched]).sum())
-        return np.array(losses), margin
+    def answer(self, block: BinnedRows, recent: list[dict], query: tuple, wants_loss: bool) -> list:
+        """Like a call, with trees given as their fields and the ``query`` as its own."""
+        trees, asked = [Tree(**fields) for fields in recent], LeafQuery(Tree(**query[0]), *query[1:])
+        return replace(self, recent=trees, query=asked, wants_loss=wants_loss)(block)
 
-    def _sample(self, row_hash: np.ndarray, draw: int) -> np.ndarray:
+    def _histograms(self, block: BinnedRows, query: LeafQuery) -> np.ndarray:
+        train = slice(block["n_train"])
+        leaf = query.shape.route(block["bins"][:, train], query.leaves)
+        rows = np.flatnonzero((leaf >= 0) & self.sample(block["row_hash"][train], query.draw))
+        bins, offsets = block["bins"].take(rows, axis=1), leaf[rows] * self.n_bins
+        margin = _add_trees(block["margin"][rows], bins, self.recent)
+        # Multiples of a power of two add up exactly. The sums, and with them the choice between
+        # equally good splits, are then the same for any order and partitioning of the rows.
+        raw = np.array(self.loss.statistics(block["label"][rows], margin))
+        statistics = [None, *np.rint(raw / self.quantum) * self.quantum]
+        sums = np.empty((len(query.leaves), len(statistics), len(query.features), self.n_bins))
+        for position, feature in enumerate(query.features):
+            cells = offsets + bins[feature]
+            for statistic, weights in enumerate(statistics):
+                found = np.bincount(cells, weights, len(sums) * self.n_bins)
+                sums[:, statistic, position] = found.reshape(len(sums), -1)
+        return sums
+
+    def sample(self, row_hash: np.ndarray, draw: int) -> np.ndarray:
         """Multiply-shift hashing: a row's fate depends on its keys and the draw, not its task."""
         multiplier = np.random.default_rng(draw).integers(2**64, dtype=np.uint64) | np.uint64(1)
         return row_hash * multiplier <= np.uint64(int(self.row_share * 2**64) - 1)
 
 
-@dataclass(frozen=True)
-class _Overlay:
-    """Several trees laid over each other. Rows share a ``cell`` if they share a leaf in all.
-
-    Neighbouring trees split alike, so there are few cells. The rows are counted once per cell,
-    and each tree adds up the cells that its ``places`` assign to its leaves. A place is a leaf's
-    position from 1, or 0 for rows that the query does not ask about.
-    """
-
-    cell: np.ndarray | int = 0
-    queries: Sequence[LeafQuery] = ()
-    places: Sequence[np.ndarray] = ()
-
-    @property
-    def n_cells(self) -> int:
-        return len(self.places[0])
-
-    def with_tree(self, query: LeafQuery, row_places: np.ndarray) -> "_Overlay":
-        pairs = self.cell * (len(query.leaves) + 1) + row_places
-        is_used = np.bincount(pairs) > 0
-        earlier_cell, place = np.divmod(np.flatnonzero(is_used), len(query.leaves) + 1)
-        places = [*(earlier[earlier_cell] for earlier in self.places), place]
-        return _Overlay((is_used.cumsum() - 1)[pairs], [*self.queries, query], places)
-
-    def histograms(self, bins: np.ndarray, statistics: np.ndarray, n_bins: int) -> list[np.ndarray]:
-        offsets, size = self.cell * n_bins, self.n_cells * n_bins
-        sums = np.empty((len(statistics) + 1, len(bins), size))
-        for feature in {feature for query in self.queries for feature in query.features}:
-            index = offsets + bins[feature]
-            for statistic, weights in enumerate([None, *statistics]):
-                sums[statistic, feature] = np.bincount(index, weights, size)
-        by_cell = sums.reshape(*sums.shape[:2], self.n_cells, n_bins)
-        return [
-            (place == np.arange(1, len(query.leaves) + 1)[:, None]) @ by_cell[:, query.features]
-            for query, place in zip(self.queries, self.places)
-        ]
-
-
-def _overlays(places: Iterable[tuple[LeafQuery, np.ndarray]], max_cells: int) -> Iterator[_Overlay]:
-    """Consecutive trees share an overlay for as long as it has few cells for its rows."""
-    overlay = _Overlay()
-    for query, row_places in places:
-        larger = overlay.with_tree(query, row_places)
-        if overlay.queries and larger.n_cells > max_cells:
-            yield overlay
-            larger = _Overlay().with_tree(query, row_places)
-        overlay = larger
-    if overlay.queries:
-        yield overlay
-
-
 def with_trees(block: BinnedRows, trees: Sequence[Tree]) -> BinnedRows:
     """The block with the trees added to its margins."""
-    return {**block, "margin": next(islice(_margins(block, trees), len(trees), None))}
-
-
-def _margins(block: BinnedRows, trees: Sequence[Tree]) -> Iterator[np.ndarray]:
-    return accumulate((tree.predict(block["bins"]) for tree in trees), initial=block["margin"])
+    return {**block, "margin": _add_trees(block["margin"], block["bins"], trees)}
 
 
-def _leaf_sums(
-    routes: Sequence[tuple[np.ndarray, int]], rows: np.ndarray, statistics: np.ndarray
-) -> list[np.ndarray]:
-    """The last routed tree's sums by leaf over ``rows``, then its overlap with each earlier one."""
-    *earlier, (leaf, n_leaves) = [(leaves[rows], size) for leaves, size in routes]
-    weights = [None, *statistics.take(rows, axis=1)]
-    answers = [np.array([np.bincount(leaf, values, n_leaves) for values in weights], float)]
-    for other, n_others in earlier:
-        overlap = np.bincount(leaf * n_others + other, minlength=n_leaves * n_others)
-        answers.append(overlap.reshape(n_leaves, n_others))
-    return answers
+def _add_trees(margin: np.ndarray, bins: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
+    return sum((tree.predict(bins) for tree in trees), margin)

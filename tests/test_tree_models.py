@@ -5,12 +5,14 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tallycast.models import blocks, forest
+from tallycast.models import blocks, boosting, forest
+from tallycast.models.binning import Binning
 from tallycast.models.boosting import BoostingSettings, fit_boosted_trees
-from tallycast.models.crowns import CrownGrower, depths, descend
-from tallycast.models.demand import SQUARED, fit_demand_model, load_demand_model
-from tallycast.models.forest import ForestSettings, fit_forest
+from tallycast.models.crowns import SplitRule, descend
+from tallycast.models.demand import POISSON, SQUARED, fit_demand_model, load_demand_model
+from tallycast.models.forest import ForestSettings, fit_forest, leaf_values
 from tallycast.models.growth import GrowingTree, TreeLimits
 from tallycast.models.histograms import HistogramPass, LeafQuery
 from tallycast.models.losses import LOSSES
@@ -82,39 +84,74 @@ def test_growing_by_levels_gives_the_best_first_tree(limits):
     label = np.exp(bins[0] / 2) + bins[1] * 1.5 + random.normal(size=400)
     block = {"bins": bins, "label": label, "margin": label * 0, "row_hash": bins[0], "n_train": 400}
     template = HistogramPass(LOSSES["squared"], 2.0**-30, n_bins=8)
-    tree = GrowingTree(0, np.arange(3), template.loss, limits)
+    tree = GrowingTree(np.arange(3), template.loss, limits)
     while tree.open_leaves:
         query = LeafQuery(tree.shape, tree.open_leaves, [0, 1, 2])
-        tree.explore(replace(template, growing=[query])(block)[1])
+        tree.explore(replace(template, query=query)(block)[0])
     leaf = tree.shape.route(bins, tree.shape.leaves)
     cells = {frozenset(np.flatnonzero(leaf == number)) for number in set(leaf)}
     assert cells == _best_first_cells(bins, label, limits)
 
 
 @pytest.mark.parametrize("n_rows", [0, 60, 5_000])
-def test_trees_that_share_a_pass_each_get_their_own_histograms(n_rows):
+def test_histograms_hold_just_the_rows_of_the_asked_leaves(n_rows):
     random = np.random.default_rng(4)
     bins, label = random.integers(4, size=(3, n_rows), dtype=np.uint8), random.poisson(3, n_rows)
     block = {"bins": bins, "label": label, "margin": label * 0.0, "row_hash": bins[0]}
     stumps = [Tree([feature, LEAF, LEAF], [cut], [1], [2]) for feature, cut in np.ndindex(3, 2)]
     queries = [LeafQuery(stump, [2, 1][: 1 + i % 2], [2, i % 2]) for i, stump in enumerate(stumps)]
-    request = HistogramPass(LOSSES["squared"], 1.0, n_bins=4, growing=queries)
-    for query, found in zip(queries, request({**block, "n_train": n_rows})[1:], strict=True):
+    for query in queries:
+        request = HistogramPass(LOSSES["squared"], 1.0, n_bins=4, query=query)
+        (found,) = request({**block, "n_train": n_rows})
         expected = np.zeros_like(found)
         for row, leaf in enumerate(query.shape.route(bins, query.leaves)):
             for index, feature in enumerate(query.features if leaf >= 0 else []):
-                expected[:, index, leaf, bins[feature, row]] += 1, label[row]
+                expected[leaf, :, index, bins[feature, row]] += 1, label[row]
         assert np.array_equal(found, expected)
 
 
+def test_every_tree_is_that_of_a_plain_sequential_booster(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "TREES_PER_UPDATE", 2)
+    monkeypatch.setattr(boosting, "TREES_PER_RESTART", 4)
+    random = np.random.default_rng(6)
+    matrix = random.integers(8, size=(4, 400)) * 1.0
+    label = np.exp(matrix[0] / 3) + matrix[1] * matrix[2] / 4 + random.normal(size=400)
+    rows = spark.createDataFrame(pd.DataFrame(matrix.T, columns=FEATURES).assign(id=range(400), y=label))
+    limits = {"max_depth": 3, "max_leaves": 6, "min_leaf_rows": 10}
+    model = _boost(rows, loss="squared", max_trees=8, learning_rate=0.5, **limits).model
+    residual = label - label.mean()
+    for tree in model.trees[1:]:
+        step = np.zeros(400)
+        for cell in map(list, _best_first_cells(matrix, residual, TreeLimits(**limits))):
+            step[cell] = 0.5 * residual[cell].mean()
+        assert tree.predict(matrix) == pytest.approx(step, abs=1e-8)
+        residual = residual - step
+
+
+@pytest.mark.parametrize("n_rows", [500, 501])
+def test_every_training_row_shapes_the_demand_model_at_any_size(train, n_rows):
+    rows, settings = train.where(F.col("id") < n_rows), replace(POISSON, max_trees=1)
+    fit = fit_boosted_trees(rows, FEATURES, "y", ["id"], settings)
+    tree, label = fit.model.trees[1], LABEL[:n_rows]
+    leaf = tree.route(MATRIX[:, :n_rows], tree.leaves)
+    best = np.log(np.bincount(leaf, label) / np.bincount(leaf) / label.mean())
+    assert np.take(tree.value, tree.leaves) == pytest.approx(0.08 * best)
+    assert fit.losses[0] == pytest.approx(LOSSES["poisson"].values(label, np.log(label.mean())).mean())
+
+
+def test_bins_do_not_depend_on_a_features_offset_or_on_an_outlier(spark):
+    values = np.arange(400.0)
+    matrix = np.array([values, values + 1e6, np.append(-1e9, values[1:] + 1e6), values * 1e-12])
+    binning = Binning.fit(spark.createDataFrame(pd.DataFrame(matrix.T, columns=FEATURES)), FEATURES, 255)
+    plain, shifted, with_outlier, tiny = binning.apply(matrix)
+    assert np.array_equal(plain, shifted) and len(set(plain)) == len(set(tiny)) == 255
+    assert len(set(with_outlier)) == 255
+
+
 def test_row_samples_have_the_asked_share_and_differ_by_draw():
     hashes = np.random.default_rng(0).integers(2**64, size=20_000, dtype=np.uint64)
-    ones = np.ones(20_000)
-    block = {"bins": ones[None], "label": ones, "margin": ones, "row_hash": hashes}
-    block["n_train"] = len(ones)
     template = HistogramPass(LOSSES["squared"], 1.0, n_bins=2, row_share=0.8)
-    queries = [LeafQuery(Tree.constant(0.0), [0], [0], draw) for draw in range(4)]
-    sizes = [replace(template, closing=[query])(block)[1][0, 0] for query in queries]
+    sizes = [template.sample(hashes, draw).sum() for draw in range(4)]
     assert sizes == pytest.approx([16_000] * 4, rel=0.02) and len(set(sizes)) == 4
 
 
@@ -164,12 +201,13 @@ def test_boosting_is_the_same_for_any_partitioning_and_merge_order(train, monkey
 
 def test_boosting_survives_the_loss_of_all_cached_blocks(spark, train, monkeypatch):
     settings = {"loss": "squared", "max_trees": 50, "learning_rate": 0.01, "max_depth": 2}
+    monkeypatch.setattr(boosting, "TREES_PER_RESTART", 24)
     undisturbed, total = _boost(train, **settings).model, blocks.Blocks.total
 
-    def lose_cache_first(self, summarize):
+    def lose_cache_first(self, *request):
         for cached in self._versions:
             cached.unpersist(blocking=True)
-        return total(self, summarize)
+        return total(self, *request)
 
     monkeypatch.setattr(blocks.Blocks, "total", lose_cache_first)
     assert _boost(train, **settings).model.trees == undisturbed.trees
@@ -200,36 +238,53 @@ def test_a_table_of_trees_must_exist_and_use_known_features(spark, frame, tmp_pa
     assert model.forecast(np.array([[1.0, 1.5]])) == pytest.approx([1, np.e])
 
 
-def test_every_crown_split_is_the_best_for_its_bootstrap_sample():
+def test_every_forest_split_is_the_best_for_its_trees_own_sample_and_features(train):
+    rows = train.where("id < 200").withColumn("hash", F.xxhash64("id"))
+    settings = ForestSettings(n_trees=6, max_depth=4)
+    model = fit_forest(rows, FEATURES, "mean", ["id"], settings)
     matrix, label = MATRIX[:, :200], TRAIN["mean"].to_numpy()[:200]
-    limits = TreeLimits(max_depth=6, min_leaf_rows=2, min_split_rows=5)
-    crown = CrownGrower(matrix, label, limits, n_tried=4).grow(2, np.random.default_rng(5))
-    weight = np.bincount(np.random.default_rng(5).integers(200, size=200), minlength=200)
+    rule, hashes = SplitRule(settings.limits, 4, settings.seed), rows.orderBy("id").toPandas().hash
+    cuts = Binning.fit(rows, FEATURES, settings.max_bins).thresholds
 
-    def error(rows):
-        return weight[rows] @ (label[rows] - np.average(label[rows], weights=weight[rows])) ** 2
+    def check(number, nodes, weight, node, rows):
+        def error(rows):
+            return weight[rows] @ (label[rows] - np.average(label[rows], weights=weight[rows])) ** 2
 
-    def check(node, rows):
-        feature, jump, _, number = crown[node]
-        if not jump:
-            assert number == pytest.approx(np.average(label[rows], weights=weight[rows]))
+        _, feature, _, value = nodes[node]
+        if feature == LEAF:
+            assert value == pytest.approx(np.average(label[rows], weights=weight[rows]))
             return
-        sides = [values <= cut for values in matrix[:, rows] for cut in values]
+        (tried,) = rule.tried(number, np.array([node]))
+        sides = [matrix[index, rows] <= cut for index in tried for cut in cuts[index]]
         allowed = [side for side in sides if 2 <= side.sum() <= len(rows) - 2]
-        left = matrix[feature, rows] <= number
+        left = matrix[feature, rows] <= value
         best = min(error(rows[side]) + error(rows[~side]) for side in allowed)
         assert len(rows) >= 5 and error(rows[left]) + error(rows[~left]) == pytest.approx(best)
-        check(node + jump, rows[left])
-        check(node + jump + 1, rows[~left])
+        check(number, nodes, weight, 2 * node, rows[left])
+        check(number, nodes, weight, 2 * node + 1, rows[~left])
+
+    for number, tree in enumerate(model.trees):
+        weight = rule.bootstrap(number, hashes.to_numpy())
+        check(number, dict(zip(tree["node"], tree)), weight, 1, np.flatnonzero(weight))
+    assert max(map(_depth, model.trees)) == 4
+
 
-    check(0, np.flatnonzero(weight))
-    assert depths(crown).max() == 4
+def test_bootstrap_samples_and_feature_draws_are_independent():
+    rule = SplitRule(TreeLimits(15), n_features=33, seed=42)
+    hashes = np.random.default_rng(0).integers(2**63, size=50_000)
+    first, second = rule.bootstrap(0, hashes), rule.bootstrap(1, hashes)
+    assert [first.mean(), first.var(), (first == 0).mean()] == pytest.approx([1, 1, 1 / np.e], abs=0.02)
+    assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
+    tried = rule.tried(0, np.arange(1, 11_001))
+    assert np.bincount(tried.ravel()) == pytest.approx([2_000] * 33, rel=0.1)
+    assert len({frozenset(features) for features in tried}) > 10_800
 
 
 def test_the_forest_generalizes_and_is_reproducible(spark, train, held_out, tmp_path):
-    settings = ForestSettings(n_trees=30, max_depth=9, min_leaf_rows=10, n_trunks=4)
+    settings = ForestSettings(n_trees=30, max_depth=9, min_leaf_rows=10)
     model = fit_forest(train, FEATURES, "y", ["id"], settings)
-    assert len(model.trees) == 30 and max(depths(tree).max() for tree in model.trees) == 9
+    assert len(model.trees) == 30 and max(map(_depth, model.trees)) == 9
+    assert len({tuple(tree[["feature", "number"]][:3].tolist()) for tree in model.trees}) > 25
     assert _relative_error(model, held_out) < 0.12
     assert max(model.importances, key=model.importances.get) == "step"
     again = fit_forest(train.orderBy("noise").repartition(3), FEATURES, "y", ["id"], settings)
@@ -239,11 +294,25 @@ def test_the_forest_generalizes_and_is_reproducible(spark, train, held_out, tmp_
         load_model(spark, str(tmp_path), ["step"])
 
 
-def test_no_task_gets_more_rows_than_a_crown_may_have(train, monkeypatch):
+def test_the_rows_that_a_task_may_hold_do_not_change_the_forest(train, monkeypatch):
+    settings = ForestSettings(n_trees=5, max_depth=4)
+    expected = fit_forest(train, FEATURES, "y", ["id"], settings).trees
+    for n_rows in (400, 0):
+        monkeypatch.setattr(forest, "MAX_ROWS_PER_CROWN", n_rows)
+        found = fit_forest(train, FEATURES, "y", ["id"], settings).trees
+        assert all(np.array_equal(*pair) for pair in zip(found, expected, strict=True))
+
+
+def test_rows_that_cannot_be_split_stay_in_one_exact_leaf(train, monkeypatch):
     monkeypatch.setattr(forest, "MAX_ROWS_PER_CROWN", 100)
-    monkeypatch.setattr(forest, "_MAX_LEAVES_PER_PASS", 4)
-    model = fit_forest(train, ["step"], "y", ["id"], ForestSettings(n_trees=2, max_depth=12))
-    # Rows with one value of the only feature cannot be split, so their leaf is exact and final.
-    exact_means = TRAIN.groupby("step").y.transform("mean").to_numpy()
-    for tree in model.trees:
-        assert tree["number"][descend(tree, MATRIX[:1])] == pytest.approx(exact_means)
+    settings = ForestSettings(n_trees=1, max_depth=12)
+    (tree,) = fit_forest(train, ["step"], "y", ["id"], settings).trees
+    hashes = train.orderBy("id").select(F.xxhash64("id")).toArrow()[0].to_numpy()
+    weight, step = SplitRule(settings.limits, 1, 42).bootstrap(0, hashes), MATRIX[0].astype(int)
+    exact_means = np.bincount(step, weight * LABEL) / np.bincount(step, weight)
+    assert len(set(descend(tree, MATRIX[:1]))) == 10
+    assert leaf_values(tree, MATRIX[:1]) == pytest.approx(exact_means[step])
+
+
+def _depth(tree: np.ndarray) -> int:
+    return int(tree["node"].max()).bit_length() - 1
