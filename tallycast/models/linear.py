@@ -1,8 +1,8 @@
 """Linear models: persistence, least squares and quantile regression."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import partial
 from typing import ClassVar
 
 import numpy as np
@@ -13,8 +13,10 @@ from tallycast.models.arrays import as_matrix
 from tallycast.models.blocks import Blocks
 from tallycast.models.moments import Moments, linear_combination
 
+logger = logging.getLogger(__name__)
+
 # Quantile regression stops after this many passes, or once no loss falls by this share in one.
-_MAX_PASSES = 100
+_MAX_PASSES = 300
 _MIN_PROGRESS = 1e-4
 # Added to a residual's size, in label deviations, to keep a perfectly fitted row's weight finite.
 _RESIDUAL_FLOOR = 1e-4
@@ -60,12 +62,21 @@ def fit_least_squares(train: DataFrame, features: Sequence[str], label: str) ->
 
 
 def fit_quantiles(
-    train: DataFrame, features: Sequence[str], label: str, levels: Sequence[float]
+    train: DataFrame,
+    features: Sequence[str],
+    label: str,
+    levels: Sequence[float],
+    penalty: float = 0.0,
 ) -> list[LinearModel]:
     """One linear model per quantile level, by minimizing the pinball loss.
 
     This is the reweighted least squares of Hunter and Lange (2000), started from the ordinary
-    fit. Each pass sums the weighted normal equations of all levels over all rows.
+    fit. Each pass sums the weighted normal equations of all levels over all rows. Each
+    model's settings record the passes and whether the fit ``converged``.
+
+    Only the few most extreme rows shape a tail's line. A ridge ``penalty`` on the standardized
+    slopes' distance from the ordinary ones keeps it from following them; its pull fades as the
+    rows grow in number.
     """
     moments = _moments(train, features, label)
     mean, scale = moments.mean, np.where(moments.deviation > 0, moments.deviation, 1.0)
@@ -75,20 +86,25 @@ def fit_quantiles(
         return np.vstack([np.ones(table.num_rows), columns])
 
     start = moments.regress(label, features)[1] * scale[:-1] / scale[-1]
-    weights, previous = np.tile([0.0, *start], (len(levels), 1)), np.inf
+    ordinary, ridge = np.array([0.0, *start]), np.diag([0.0, *[penalty] * len(features)])
+    weights, previous = np.tile(ordinary, (len(levels), 1)), np.inf
     with Blocks(train.select(*moments.columns), moments.n_rows, standardize) as blocks:
-        for _ in range(_MAX_PASSES):
-            loss, grams, targets = blocks.total(partial(_normal_equations, weights, levels))
-            if np.all(previous - loss <= _MIN_PROGRESS * loss):
+        for n_passes in range(1, _MAX_PASSES + 1):
+            loss, grams, targets = blocks.total(_normal_equations, weights, levels)
+            loss += (weights - ordinary) ** 2 @ ridge.diagonal() / 4
+            settled = previous - loss <= _MIN_PROGRESS * loss
+            if settled.all():
                 break
-            weights = np.array([np.linalg.lstsq(*system)[0] for system in zip(grams, targets)])
-            previous = loss
+            systems = zip(grams + ridge, targets + ridge @ ordinary)
+            weights, previous = np.array([np.linalg.lstsq(*each)[0] for each in systems]), loss
+        else:
+            logger.warning("The quantile regression has not converged in %d passes", n_passes)
 
     models = []
-    for level, (offset, *slopes) in zip(levels, weights * scale[-1]):
+    for level, converged, (offset, *slopes) in zip(levels, settled, weights * scale[-1]):
         coefficients = slopes / scale[:-1]
         intercept = float(mean[-1] + offset - coefficients @ mean[:-1])
-        settings = {"quantile": level}
+        settings = {"quantile": level, "passes": n_passes, "converged": bool(converged)}
         models.append(
             LinearModel(tuple(features), intercept, tuple(coefficients.tolist()), settings)
         )
@@ -103,7 +119,7 @@ def _moments(train: DataFrame, features: Sequence[str], label: str) -> Moments:
 
 
 def _normal_equations(
-    weights: np.ndarray, levels: Sequence[float], block: np.ndarray
+    block: np.ndarray, weights: np.ndarray, levels: Sequence[float]
 ) -> list[np.ndarray]:
     design, label = block[:-1], block[-1]
     losses, grams, targets = [], [], []

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from tallycast.functions.months import shift_month
+from tallycast.models import linear
 from tallycast.models.arima import arima_forecasts, fit_and_forecast
 from tallycast.models.linear import LinearModel, fit_least_squares, fit_quantiles
 from tallycast.models.moments import Moments, PrincipalComponents, variance_inflation
@@ -72,13 +73,17 @@ def test_there_are_no_components_without_variation(rows):
     assert len(components.eigenvalues) == len(components.shares) == 0
 
 
-def test_quantile_regression_follows_a_spread_that_grows(spark):
+def test_quantile_regression_follows_a_spread_that_grows(spark, monkeypatch, caplog):
     random = np.random.default_rng(1)
     x = random.uniform(1, 10, 6_000)
     rows = spark.createDataFrame(pd.DataFrame({"x": x, "y": x * random.uniform(0, 2, 6_000)}))
     models = fit_quantiles(rows, ["x"], "y", [0.05, 0.5, 0.95])
     assert [model.coefficients[0] for model in models] == pytest.approx([0.1, 1, 1.9], abs=0.05)
     assert [model.intercept for model in models] == pytest.approx([0, 0, 0], abs=0.15)
+    assert all(model.settings["converged"] for model in models)
+    monkeypatch.setattr(linear, "_MAX_PASSES", 2)
+    assert not fit_quantiles(rows, ["x"], "y", [0.95])[0].settings["converged"]
+    assert "not converged in 2 passes" in caplog.text
 
 
 @pytest.mark.parametrize(("ar", "ma", "order"), [(0.7, 0, (1, 1, 0)), (0, -0.7, (0, 1, 1))])
