@@ -13,8 +13,8 @@ from tallycast.sources.tables import replace_table
 def respond(requests: DataFrame, model: BoostedTrees) -> DataFrame:
     """One response per ``request_id``: its forecasts in payload order, or why there are none.
 
-    ``requests`` may be a table or a stream. Repeated deliveries are dropped after scoring, so the
-    shuffle carries the small responses rather than the payloads.
+    Repeated deliveries are dropped after scoring, so the shuffle carries the small responses
+    rather than the payloads.
     """
     outcome = {
         "status": F.when(F.col("problem").isNull(), "success").otherwise("error"),

@@ -1,20 +1,26 @@
 """Streaming aggregates of sales lines, indicator releases and logged forecasts.
 
-Lines are booked months late and figures are revised years later, so no row is ever too late and
-there is no watermark. State therefore grows with the distinct keys. Sessions from
-``build_session`` keep it in RocksDB, off the executors' heap.
+Lines are booked months late and figures are revised years later, so no row is ever too late and no
+watermark could expire streaming state. These jobs keep none. Each batch is reduced as a table,
+which combines the copies of a row before they are shuffled, and what has been seen is kept in a
+ledger of which a batch reads only the periods that it touches.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallycast.operators.monitoring import MONITOR_SCHEMA, monthly_model_accuracy
-from tallycast.operators.panel import MEASURES, TOTALS_SCHEMA
+from tallycast.functions.months import month_start
+from tallycast.operators.monitoring import FORECAST, MONITOR_SCHEMA, monthly_model_accuracy
+from tallycast.operators.panel import TOTALS_SCHEMA
 from tallycast.operators.releases import OBSERVATION, REVISION_SCHEMA, revisions
-from tallycast.operators.transactions import clean_lines
+from tallycast.plans.running_totals import RunningTotals
+from tallycast.sources.tables import SCHEMAS
 from tallycast.storage.committed_table import CommittedTable
-from tallycast.streaming.inbox import read_inbox, start, upserting
+from tallycast.storage.workspace import cached
+from tallycast.streaming.inbox import read_inbox, start
 
 
 def totals_table(spark: SparkSession, output_dir: str) -> CommittedTable:
@@ -26,9 +32,8 @@ def follow_order_lines(
     spark: SparkSession, inbox: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep product-month totals, with exact customer counts, current as sales lines arrive."""
-    totals = _running_totals(clean_lines(read_inbox(spark, inbox, "order_lines")))
-    writer = upserting(totals, totals_table(spark, output_dir), ["product_id", "month"])
-    return start(writer, output_dir, interval)
+    lines = read_inbox(spark, inbox, "order_lines")
+    return start(lines, RunningTotals(spark, output_dir).apply, output_dir, interval)
 
 
 def revisions_table(spark: SparkSession, output_dir: str) -> CommittedTable:
@@ -41,9 +46,10 @@ def follow_releases(
     spark: SparkSession, inbox: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each observation's current value and its total revision as figures are published."""
-    current = revisions(read_inbox(spark, inbox, "indicator_releases"))
-    writer = upserting(current, revisions_table(spark, output_dir), OBSERVATION)
-    return start(writer, output_dir, interval)
+    ledger = _ledger(spark, output_dir, "indicator_releases", "observation_date")
+    current = revisions_table(spark, output_dir)
+    refresh = _refresher(ledger, ["release_id"], revisions, current, OBSERVATION)
+    return start(read_inbox(spark, inbox, "indicator_releases"), refresh, output_dir, interval)
 
 
 def accuracy_table(spark: SparkSession, output_dir: str) -> CommittedTable:
@@ -55,17 +61,34 @@ def follow_forecast_log(
     spark: SparkSession, inbox: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each model's monthly accuracy and interval misses current as forecasts are logged."""
-    accuracy = monthly_model_accuracy(read_inbox(spark, inbox, "forecast_log"))
-    writer = upserting(accuracy, accuracy_table(spark, output_dir), ["model", "month"])
-    return start(writer, output_dir, interval)
-
-
-def _running_totals(transactions: DataFrame) -> DataFrame:
-    # Streams have no exact count_distinct. A customer's first line in a product-month adds a row
-    # that counts 1 instead. That state is keyed by customer too, so best sellers spread out.
-    keys = ["product_id", "month"]
-    lines = transactions.select(*keys, "ordered_qty", "ship_qty", F.lit(1).alias("n_lines"))
-    buyers = transactions.select(*keys, "customer").dropDuplicates()
-    newcomers = buyers.select(*keys, F.lit(1).alias("n_customers"))
-    both = lines.unionByName(newcomers, allowMissingColumns=True)
-    return both.groupBy(keys).agg(*[F.sum(name).alias(name) for name in MEASURES])
+    ledger = _ledger(spark, output_dir, "forecast_log", "month")
+    accuracy = accuracy_table(spark, output_dir)
+    refresh = _refresher(ledger, FORECAST, monthly_model_accuracy, accuracy, ["model", "month"])
+    return start(read_inbox(spark, inbox, "forecast_log"), refresh, output_dir, interval)
+
+
+def _ledger(spark: SparkSession, output_dir: str, table: str, day: str) -> CommittedTable:
+    return CommittedTable(spark, f"{output_dir}/ledger", SCHEMAS[table], month_start(F.col(day)))
+
+
+def _refresher(
+    ledger: CommittedTable,
+    row_keys: Sequence[str],
+    summarize: Callable[[DataFrame], DataFrame],
+    summary: CommittedTable,
+    group_keys: Sequence[str],
+) -> Callable[[DataFrame, str], None]:
+    """Enter a batch's unseen rows in the ledger, and summarize the groups that it touches anew.
+
+    The summaries are whole results rather than increments, so a repeated batch does no harm.
+    """
+
+    def refresh(batch: DataFrame, load_id: str) -> None:
+        with cached(batch.dropDuplicates(list(row_keys))) as rows:
+            periods = ledger.periods_of(rows)
+            ledger.append(rows.join(ledger.read(periods), list(row_keys), "left_anti"), load_id)
+            groups = rows.select(*group_keys).distinct()
+            touched = summarize(ledger.read(periods)).join(groups, list(group_keys), "left_semi")
+            summary.upsert(touched, group_keys)
+
+    return refresh

@@ -1,14 +1,13 @@
 """Reading an inbox folder as a stream, starting queries on it, and backfilling it from a table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallycast.sources.tables import SCHEMAS
 from tallycast.storage import filesystem
-from tallycast.storage.committed_table import CommittedTable
 from tallycast.storage.workspace import work_folder
 
 # A backlog is worked off in batches of about this size, each of them committed on its own.
@@ -25,21 +24,18 @@ def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return inbox_reader(spark).schema(SCHEMAS[table]).parquet(inbox)
 
 
-def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
-    """Start a query whose checkpoint lies in ``output_dir``."""
+def start(
+    stream: DataFrame,
+    apply: Callable[[DataFrame, str], None],
+    output_dir: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Call ``apply`` with each batch and a load id that is the same when the batch is repeated."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
     return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint")
 
 
-def upserting(aggregate: DataFrame, table: CommittedTable, keys: Sequence[str]) -> DataStreamWriter:
-    """A writer that stores the groups which each batch changes in a streaming aggregate.
-
-    The rows are whole results rather than increments, so a batch that is run twice does no harm.
-    """
-    writer = aggregate.writeStream.outputMode("update")
-    return writer.foreachBatch(lambda changed, _: table.upsert(changed, keys))
-
-
 def backfill(
     rows: DataFrame,
     follow: Callable[[SparkSession, str, str], StreamingQuery],

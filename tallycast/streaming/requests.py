@@ -1,12 +1,13 @@
 """Scoring prediction requests as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallycast.models.demand import load_demand_model
 from tallycast.plans.scoring import respond
-from tallycast.session import small_frame
-from tallycast.storage import filesystem
+from tallycast.storage.committed_table import CommittedTable
+from tallycast.storage.workspace import cached
 from tallycast.streaming.inbox import read_inbox, start
 
 RESPONSE_SCHEMA = (
@@ -20,21 +21,24 @@ def follow_requests(
 ) -> StreamingQuery:
     """Append one response per request to the table ``responses``, however often it is delivered.
 
-    The model is loaded once per start. Spark's state remembers the answered ids, and its file
-    sink commits each batch exactly once.
+    The model is loaded once per start. A repeated delivery has the ``received_at`` of the first,
+    so a batch is checked only against the responses of its own days.
     """
-    model = load_demand_model(spark, model_path)
-    responses = respond(read_inbox(spark, inbox, "predict_requests"), model)
-    writer = responses.writeStream.format("parquet").option("path", _table_path(output_dir))
-    return start(writer, output_dir, interval)
+    model, table = load_demand_model(spark, model_path), _response_table(spark, output_dir)
+
+    def answer(batch: DataFrame, load_id: str) -> None:
+        with cached(respond(batch, model)) as responses:
+            earlier = table.read(table.periods_of(responses))
+            table.append(responses.join(earlier, "request_id", "left_anti"), load_id)
+
+    return start(read_inbox(spark, inbox, "predict_requests"), answer, output_dir, interval)
 
 
 def read_responses(spark: SparkSession, output_dir: str) -> DataFrame:
     """The responses that ``follow_requests`` has committed so far."""
-    if not filesystem.exists(spark, _table_path(output_dir)):
-        return small_frame(spark, [], RESPONSE_SCHEMA)
-    return spark.read.schema(RESPONSE_SCHEMA).parquet(_table_path(output_dir))
+    return _response_table(spark, output_dir).read()
 
 
-def _table_path(output_dir: str) -> str:
-    return f"{output_dir}/responses"
+def _response_table(spark: SparkSession, output_dir: str) -> CommittedTable:
+    day = F.col("received_at").cast("date")
+    return CommittedTable(spark, f"{output_dir}/responses", RESPONSE_SCHEMA, day)

@@ -14,6 +14,7 @@ from tallycast.sources.workbooks import (
     workbook_transactions,
 )
 from tallycast.storage.committed_table import CommittedTable
+from tallycast.storage.workspace import cached
 from tallycast.streaming.inbox import inbox_reader, read_inbox, start
 
 
@@ -46,12 +47,9 @@ def _take_in(workbooks: DataFrame, output_dir: str, interval: str | None) -> Str
     transactions = transactions_table(workbooks.sparkSession, output_dir)
     rejections = rejections_table(workbooks.sparkSession, output_dir)
 
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_workbooks(spread(batch)).persist()
-        try:
-            rejections.append(rejected_workbooks(decoded), f"batch-{batch_id}")
-            transactions.append(workbook_transactions(decoded), f"batch-{batch_id}")
-        finally:
-            decoded.unpersist()
+    def append_batch(batch: DataFrame, load_id: str) -> None:
+        with cached(decode_workbooks(spread(batch))) as decoded:
+            rejections.append(rejected_workbooks(decoded), load_id)
+            transactions.append(workbook_transactions(decoded), load_id)
 
-    return start(workbooks.writeStream.foreachBatch(append_batch), output_dir, interval)
+    return start(workbooks, append_batch, output_dir, interval)

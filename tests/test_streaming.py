@@ -9,13 +9,29 @@ from tallycast.operators.demand_features import FEATURES
 from tallycast.queries import inputs
 from tallycast.sources.tables import SCHEMAS
 from tallycast.storage import filesystem
+from tallycast.storage.workspace import shared_folder
 from tallycast.streaming import workbooks
-from tallycast.streaming.aggregates import follow_order_lines, totals_table
+from tallycast.streaming.aggregates import (
+    accuracy_table,
+    follow_forecast_log,
+    follow_order_lines,
+    follow_releases,
+    revisions_table,
+    totals_table,
+)
 from tallycast.streaming.requests import follow_requests, read_responses
 from tests.faults import stopped_at
 from tests.outputs import tuples
 from tests.xlsx_builder import workbook
 
+JANUARY, NOON = date(2019, 1, 1), datetime(2019, 1, 5, 12)
+HOT_ROWS = {
+    "order_lines": (follow_order_lines, ("A", "c", NOON, 1, 1, None, NOON)),
+    "indicator_releases": (follow_releases, (1, 1, "gdp", JANUARY, 5, NOON)),
+    "forecast_log": (follow_forecast_log, (1, "m", JANUARY, 1, 1, 0, 2)),
+    "predict_requests": (follow_requests, ("r", NOON, "[]")),
+}
+
 
 @pytest.fixture
 def inbox(tmp_path):
@@ -46,6 +62,52 @@ def test_totals_resume_after_a_failed_batch(spark, frame, inbox, output):
     assert catch_up() == catch_up() == [("A", date(2019, 1, 1), 5, 5, 5, 3)]
 
 
+@pytest.mark.parametrize("part", ["/ledger/", "/current_values/"])
+def test_revisions_resume_after_a_failed_batch(spark, frame, inbox, output, part):
+    def deliver(*numbers):
+        rows = [(n, 1, "gdp", JANUARY, 10 * n, datetime(2019, 4, n)) for n in numbers]
+        frame(rows, SCHEMAS["indicator_releases"]).write.mode("append").parquet(str(inbox))
+        follow_releases(spark, str(inbox), output).awaitTermination()
+        return tuples(revisions_table(spark, output).read(), "n_releases", "value", "revision")
+
+    assert deliver(2) == [(1, 20, 0)]
+    with stopped_at(filesystem, "publish", part):
+        deliver(3, 2, 1)
+    assert deliver(3) == [(3, 30, 20)]
+
+
+def test_accuracy_resumes_after_a_failed_batch(spark, frame, inbox, output):
+    def deliver(*markets):
+        rows = [(market, "m", JANUARY, 100, 100 + market, 99 + market, 200) for market in markets]
+        frame(rows, SCHEMAS["forecast_log"]).write.mode("append").parquet(str(inbox))
+        follow_forecast_log(spark, str(inbox), output).awaitTermination()
+        return tuples(accuracy_table(spark, output).read(), "n_markets", "mean_error", "n_outside")
+
+    assert deliver(1) == [(1, 1, 0)]
+    with stopped_at(filesystem, "publish", "/accuracy/"):
+        deliver(1, 2, 6)
+    assert deliver(2) == [(3, 3, 2)]
+
+
+@pytest.mark.parametrize("table", HOT_ROWS)
+def test_copies_of_one_row_are_combined_before_any_shuffle(spark, frame, inbox, output, odd_dir, table):
+    follow, row = HOT_ROWS[table]
+    copies = frame([row] * 4, SCHEMAS[table]).selectExpr("*", "explode(sequence(1, 25000))")
+    copies.drop("col").write.mode("append").parquet(str(inbox))
+    model = [inputs.model_path(odd_dir)] * (table == "predict_requests")
+    scratch = filesystem.list_names(spark, f"{shared_folder(spark)}/tallycast")
+    query = follow(spark, str(inbox), output, *model)
+    query.awaitTermination()
+
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    stages = [context.statusStore().lastStageAttempt(stage) for job in jobs for stage in job.stageIds]
+    assert 0 < max(stage.shuffleWriteRecords() for stage in stages) < 20
+    assert not query.lastProgress["stateOperators"]
+    assert filesystem.list_names(spark, f"{shared_folder(spark)}/tallycast") == scratch
+
+
 def test_uploaded_files_are_taken_in_exactly_once(spark, inbox, output):
     header, line = ["Item", "Name", "Shipped", "Ordered", "Ship Qty"], ["A", "c", "1/5/2019", 1, 1]
     content = workbook({"Sales": [header, line]})
