@@ -4,7 +4,7 @@ Bad input becomes null rather than an error, whether or not the session is in AN
 result depends on the session time zone.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -75,13 +75,21 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
-def parse_moment(text: Column) -> Column:
-    """A real ISO or month-first date with an optional ``HH:mm:ss``, as wall-clock time."""
-    return (
-        F.when(text.rlike(_ISO_MOMENT), text)
-        .when(
-            text.rlike(_MONTH_FIRST_MOMENT),
-            F.regexp_replace(text, _MONTH_FIRST_MOMENT, "$3-$1-$2$4"),
-        )
-        .try_cast("timestamp_ntz")
+def parse_moment(text: Column, formats: Sequence[str] = ()) -> Column:
+    """A real ISO or month-first date with an optional ``HH:mm:ss``, as wall-clock time.
+
+    ``formats`` are further Spark datetime patterns without a zone, such as ``dd-MMM-yyyy``. They
+    are tried first, so ``d/M/yyyy`` turns the month-first reading into a day-first one.
+    """
+    usual = F.when(text.rlike(_ISO_MOMENT), text).when(
+        text.rlike(_MONTH_FIRST_MOMENT), F.regexp_replace(text, _MONTH_FIRST_MOMENT, "$3-$1-$2$4")
     )
+    stated = [_parse_with_pattern(text, pattern) for pattern in formats]
+    return F.coalesce(*stated, usual.try_cast("timestamp_ntz"))
+
+
+def _parse_with_pattern(text: Column, pattern: str) -> Column:
+    # Only zoned timestamps can be parsed leniently, so the text is read as UTC, which skips no hour.
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)

@@ -1,5 +1,6 @@
 """From transactions to monthly totals, and from those to a panel without gaps."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -11,12 +12,16 @@ from tallycast.functions.months import month_range
 from tallycast.functions.stats import NOISE, pearson
 from tallycast.partitioning import fixed_partitions
 
+logger = logging.getLogger(__name__)
+
 PRODUCT = ("product_id",)
 MEASURES = ("ordered_qty", "ship_qty", "n_lines", "n_customers")
 TOTALS_SCHEMA = (
     "product_id string, month date, ordered_qty double, ship_qty double, "
     "n_lines bigint, n_customers bigint"
 )
+# A longer history is more likely to hold a mistyped year, and is logged as a warning.
+PLAUSIBLE_MONTHS = 240
 # A sketch holds up to 2**13 customer hashes. Below that it is exact, above it about 1% off.
 _SKETCH_LOG_SIZE = 13
 
@@ -44,6 +49,8 @@ def month_span(frame: DataFrame, max_months: int | None = None) -> MonthSpan:
     span = MonthSpan(first, last) if first else MonthSpan(date(2000, 1, 1), date(2000, 1, 1))
     if max_months is not None and span.n_months > max_months:
         raise ValueError(f"The months {first} to {last} are more than the allowed {max_months}.")
+    level = logging.WARNING if span.n_months > PLAUSIBLE_MONTHS else logging.INFO
+    logger.log(level, "The panel spans the %d months from %s to %s", span.n_months, first, last)
     return span
 
 

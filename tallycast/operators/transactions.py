@@ -1,6 +1,7 @@
 """The transactions table, which every source of sales lines is brought into."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +21,10 @@ TRANSACTION_SCHEMA = (
 )
 
 
-def parse_text_lines(lines: DataFrame) -> DataFrame:
+def parse_text_lines(lines: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Type the text columns ``shipped``, ``ordered_qty`` and ``ship_qty``; bad cells turn null."""
-    parsers = {"shipped": parse_moment, "ordered_qty": parse_decimal, "ship_qty": parse_decimal}
+    parse_date = partial(parse_moment, formats=date_formats)
+    parsers = {"shipped": parse_date, "ordered_qty": parse_decimal, "ship_qty": parse_decimal}
     trimmed = lines.withColumns({name: strip(F.col(name)) for name in parsers})
     return trimmed.withColumns({name: parse(F.col(name)) for name, parse in parsers.items()})
 

@@ -15,12 +15,14 @@ from tallycast.plans.product_report import read_product_report, write_product_re
 from tallycast.plans.train_demand import PREDICTIONS_FOLDER, train_demand
 from tallycast.sources.workbooks import prefer_sheets
 from tallycast.storage import filesystem
+from tallycast.storage.workspace import scratch_scope
 
 logger = logging.getLogger(__name__)
 
 STAGES = ("prepared", "trained", "report")
 
 
+@scratch_scope()
 def run_demand_forecast(
     workbooks: DataFrame,
     output_dir: str,
@@ -29,6 +31,8 @@ def run_demand_forecast(
     windows: Sequence[int] = WINDOWS,
     n_months: int = REPORT_MONTHS,
     strict: bool = False,
+    max_months: int | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Write ``prepared``, ``trained`` and ``report`` below ``output_dir``; return the report.
 
@@ -39,12 +43,13 @@ def run_demand_forecast(
     workbooks = prefer_sheets(workbooks, preferred_sheets or {})
     prepared, trained, report = (f"{output_dir}/{stage}" for stage in STAGES)
     tables = DemandTables.below(prepared, split)
+    settings = split, list(windows), strict, max_months, list(date_formats)
 
     preparation = _run_stage(
         spark,
         prepared,
-        f"{_fingerprint(workbooks)}, {split}, windows {list(windows)}, strict {strict}",
-        lambda: prepare_demand(workbooks, prepared, split=split, windows=windows, strict=strict),
+        f"{_fingerprint(workbooks)}, settings {settings}",
+        lambda: prepare_demand(workbooks, prepared, None, *settings),
     )
     training = _run_stage(
         spark,

@@ -5,21 +5,23 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallycast.functions.months import month_label
 from tallycast.operators.demand_features import WINDOWS, add_rolling_features, rolling_feature_names
 from tallycast.operators.panel import complete_panel, fulfilment, month_span, monthly_totals
 from tallycast.operators.splits import DEMAND_SPLIT, TimeSplit
+from tallycast.operators.transactions import clean_lines
 from tallycast.session import map_concurrently
 from tallycast.sources.csv_files import write_csv
 from tallycast.sources.workbooks import (
     decode_workbooks,
     prefer_sheets,
     rejected_workbooks,
-    workbook_transactions,
+    workbook_lines,
 )
 from tallycast.storage.filesystem import write_json
-from tallycast.storage.workspace import materialize
+from tallycast.storage.workspace import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -57,6 +59,7 @@ def panel_schema(windows: Sequence[int] = WINDOWS, counts: str = "bigint") -> st
     )
 
 
+@scratch_scope()
 def prepare_demand(
     workbooks: DataFrame,
     output_dir: str,
@@ -65,12 +68,14 @@ def prepare_demand(
     windows: Sequence[int] = WINDOWS,
     strict: bool = False,
     max_months: int | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DemandTables:
     """Read the workbooks and write the demand tables, replacing those of an earlier run.
 
     Unusable workbooks are listed in ``rejected_workbooks``. With ``strict`` they stop the run.
+    ``date_formats`` are further patterns for dates that are written as text.
     """
-    decoded = decode_workbooks(prefer_sheets(workbooks, preferred_sheets or {}))
+    decoded = decode_workbooks(prefer_sheets(workbooks, preferred_sheets or {}), date_formats)
     decoded = materialize(decoded, "workbooks")
     rejected, report = rejected_workbooks(decoded), f"{output_dir}/rejected_workbooks"
     write_csv(rejected, report)
@@ -83,19 +88,27 @@ def prepare_demand(
         if strict:
             raise ValueError(message)
         logger.warning(message)
-    transactions = workbook_transactions(decoded).drop("workbook_id", "row_no")
-    return write_demand_tables(transactions, output_dir, split, windows, max_months)
+    return write_demand_tables(workbook_lines(decoded), output_dir, split, windows, max_months)
 
 
+@scratch_scope()
 def write_demand_tables(
-    transactions: DataFrame,
+    lines: DataFrame,
     output_dir: str,
     split: TimeSplit = DEMAND_SPLIT,
     windows: Sequence[int] = WINDOWS,
     max_months: int | None = None,
 ) -> DemandTables:
-    """Write the demand tables for transactions from any source, and a ``summary.json``."""
-    spark, paths = transactions.sparkSession, DemandTables.below(output_dir, split)
+    """Write the demand tables for typed sales lines from any source, and a ``summary.json``.
+
+    The lines are scanned several times, so materialize them if they come from text. Those without
+    a date are counted and dropped. Dates that span more than ``max_months`` stop the run.
+    """
+    spark, paths = lines.sparkSession, DemandTables.below(output_dir, split)
+    n_lines, n_dated = lines.agg(F.count("*"), F.count("shipped")).first()
+    if n_dated < n_lines:
+        logger.warning("Dropping %d of %d lines without a readable date", n_lines - n_dated, n_lines)
+    transactions = clean_lines(lines)
     totals = materialize(monthly_totals(transactions), "totals")
     panel = complete_panel(totals, span=month_span(totals, max_months))
     panel = materialize(add_rolling_features(panel, windows), "panel")
@@ -105,7 +118,8 @@ def write_demand_tables(
         {paths.totals: totals, paths.panel: panel, **split_tables(totals, panel, paths, split)}
     )
     summary = {
-        "transaction_rows": transactions.count(),
+        "transaction_rows": n_dated,
+        "undated_rows": n_lines - n_dated,
         "total_rows": totals.count(),
         "panel_rows": panel.count(),
         **fulfilment(transactions).first().asDict(),

@@ -12,6 +12,7 @@ from tallycast.sources.csv_files import read_csv, write_csv, write_reports
 from tallycast.sources.indicator_files import (
     audit_files,
     date_problems,
+    latest_observations,
     load_observations,
     rejected_files,
 )
@@ -39,11 +40,7 @@ def prepare_indicators(
     """
     spark = files.sparkSession
     lines = materialize(load_observations(files), "indicator-lines")
-    last_valued_line = F.when(F.col("value").isNotNull(), F.col("line_no"))
-    observations = lines.groupBy(*SERIES, "observation_date").agg(
-        F.max_by("value", last_valued_line).alias("value")
-    )
-    observations = replace_table(observations, f"{output_dir}/observations")
+    observations = replace_table(latest_observations(lines), f"{output_dir}/observations")
     problems = materialize(date_problems(files), "date-problems")
     losses = materialize(merge_losses(observations, indicators), "merge-losses")
     is_unparseable, has_no_overlap = F.col("problem") == "unparseable", F.col("merged_months") == 0

@@ -14,6 +14,7 @@ from tallycast.operators.accuracy import (
 )
 from tallycast.sources.csv_files import read_csv, write_csv
 from tallycast.storage.filesystem import write_json
+from tallycast.storage.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -25,13 +26,19 @@ SUMMARY_SCHEMA = (
 
 
 def write_product_report(
-    spark: SparkSession, predictions_csv: str, output_dir: str, n_months: int = REPORT_MONTHS
+    spark: SparkSession,
+    predictions_csv: str,
+    output_dir: str,
+    n_months: int = REPORT_MONTHS,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Write the ranked product summary and the wide table of actuals and forecasts.
 
-    Both are named after ``n_months`` and replace earlier ones. Returns the summary.
+    Both are named after ``n_months`` and replace earlier ones. Returns the summary. ``multiline``
+    tells whether ids hold line breaks, which saves looking for them.
     """
-    predictions = read_csv(spark, predictions_csv, PREDICTION_SCHEMA)
+    predictions = read_csv(spark, predictions_csv, PREDICTION_SCHEMA, multiline)
+    predictions = materialize(predictions, "predictions")
     months = latest_months(predictions, n_months)
     summary = rank_products(predictions, months)
     write_csv(summary, _summary_path(output_dir, n_months), ["position"])

@@ -13,6 +13,7 @@ from tallycast.operators.accuracy import accuracy_by, overall_accuracy
 from tallycast.operators.demand_features import LABEL, WINDOWS, add_model_features, feature_names
 from tallycast.operators.splits import TimeSplit, distinct_months
 from tallycast.plans.prepare_demand import PANEL_ORDER, panel_schema
+from tallycast.session import map_concurrently
 from tallycast.sources.csv_files import read_csv, write_csv
 from tallycast.storage.filesystem import write_json
 from tallycast.storage.workspace import materialize
@@ -36,14 +37,19 @@ def train_demand(
     test_csv: str,
     output_dir: str,
     windows: Sequence[int] = WINDOWS,
+    multiline: bool | None = None,
 ) -> Evaluation:
     """Fit the model, forecast each test month one step ahead, and write the results.
 
     ``output_dir`` gets ``model`` and what ``write_evaluation`` writes; a rerun replaces them.
+    ``multiline`` tells whether ids hold line breaks, which saves looking for them.
     """
     # Other tools write the counts of a gap-filled panel as 2.0.
     schema = panel_schema(windows, counts="double")
-    train, test = read_csv(spark, train_csv, schema), read_csv(spark, test_csv, schema)
+    train, test = map_concurrently(
+        lambda path: materialize(read_csv(spark, path, schema, multiline), "panel"),
+        [train_csv, test_csv],
+    )
     split, features = _adjacent_split(train, test), feature_names(windows)
     # Features come from both parts together, so that early test months see their history.
     rows = add_model_features(train.unionByName(test), windows)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallycast.operators.demand_features import FEATURES, LABEL, add_model_features
 from tallycast.operators.indicators import merged_indicators
 from tallycast.operators.lags import training_rows
-from tallycast.operators.panel import complete_panel, monthly_totals
+from tallycast.operators.panel import complete_panel, month_span, monthly_totals
 from tallycast.operators.transactions import clean_lines
 from tallycast.partitioning import spread
 from tallycast.sources.tables import read_table, table_path
@@ -43,7 +43,8 @@ def totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product in every month."""
-    return complete_panel(totals(spark, data_dir))
+    lines = transactions(spark, data_dir)
+    return complete_panel(monthly_totals(lines), span=month_span(lines))
 
 
 def demand_features(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """CSV that other tools can read and that reads back unchanged, whatever the ids contain."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -21,12 +23,11 @@ _DIALECT = {
 _WRITE_OPTIONS = {
     **_DIALECT,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    # A part that is compressed or may hold quoted line breaks is read by a single task.
+    # A part that is compressed or holds quoted line breaks is read by a single task.
     "maxRecordsPerFile": 1_000_000,
 }
 _READ_OPTIONS = {
     **_DIALECT,
-    "multiLine": True,
     "enforceSchema": False,
     # With a null marker that no text holds, an empty field is null but "" stays an empty string.
     "nullValue": "\uffff\ufffe",
@@ -62,24 +63,52 @@ def write_reports(reports: Mapping[str, DataFrame], folder: str) -> dict[str, in
     return dict(zip(reports, map_concurrently(write, reports)))
 
 
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, or a folder of parts with equal headers, leaving every column as text."""
-    if not filesystem.exists(spark, path):
-        raise FileNotFoundError(f"There is no CSV file or folder at {path}.")
-    return spark.read.options(**_READ_OPTIONS).csv(path)
+def read_text_csv(spark: SparkSession, *paths: str, multiline: bool | None = None) -> DataFrame:
+    """Read CSV files, or folders of parts, with equal headers, leaving every column as text.
+
+    Many tasks share a large file unless ``multiline`` says that quoted values hold line breaks.
+    If that is not stated, a scan of the raw lines for an unclosed quote decides.
+    """
+    return _reader(spark, paths, multiline).csv(list(paths))
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str | StructType, multiline: bool | None = None
+) -> DataFrame:
     """Read the columns of ``schema`` by name. Nothing is inferred, so the id 007 stays 007.
 
     Further columns are ignored. An absent column or a value of the wrong type is an error.
+    ``multiline`` is as in ``read_text_csv``.
     """
     stated = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    header = read_text_csv(spark, path).columns
+    header = read_text_csv(spark, path, multiline=True).columns
     absent = [name for name in stated.names if name not in header]
     if absent:
         raise ValueError(f"{path} lacks the columns {absent}; it has {header}.")
     types = {field.name: field.dataType for field in stated}
     layout = StructType([StructField(name, types.get(name, StringType())) for name in header])
-    reader = spark.read.options(**_READ_OPTIONS).schema(layout)
+    reader = _reader(spark, [path], multiline).schema(layout)
     return reader.csv(path, mode="FAILFAST").select(stated.names)
+
+
+def group_by_header(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
+    """Sort files and folders into groups that one scan can read, without running a job."""
+    _require(spark, paths)
+    groups = defaultdict(list)
+    for path, header in zip(paths, map_concurrently(partial(filesystem.first_line, spark), paths)):
+        groups[header].append(path)
+    return list(groups.values())
+
+
+def _reader(spark: SparkSession, paths: Sequence[str], multiline: bool | None) -> DataFrameReader:
+    _require(spark, paths)
+    if multiline is None:
+        quoted = spark.read.text(list(paths)).where(F.col("value").contains('"'))
+        multiline = not quoted.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    return spark.read.options(**_READ_OPTIONS, multiLine=multiline)
+
+
+def _require(spark: SparkSession, paths: Sequence[str]) -> None:
+    for path in paths:
+        if not filesystem.exists(spark, path):
+            raise FileNotFoundError(f"There is no CSV file or folder at {path}.")

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.operators.transactions import clean_lines, parse_text_lines
-from tallycast.sources.csv_files import read_text_csv
+from tallycast.sources.csv_files import group_by_header, read_text_csv
 from tallycast.sources.headers import REQUIRED_COLUMNS, locate_columns, normalize_header
 
 
 def conform_export(export: DataFrame, name: str = "The export") -> DataFrame:
-    """Turn a table of text columns into transactions; lacking a required column is an error."""
+    """Pick the required text columns from a table and name them; lacking one is an error."""
     headers = [normalize_header(header) for header in export.columns]
     positions = locate_columns(headers)
     missing = [column for column in REQUIRED_COLUMNS if column not in positions]
@@ -21,10 +21,32 @@ def conform_export(export: DataFrame, name: str = "The export") -> DataFrame:
     # Headers may repeat or hold dots, so columns are addressed by position.
     numbered = export.toDF(*[f"_{position}" for position in range(len(headers))])
     required = [F.col(f"_{position}").alias(column) for column, position in positions.items()]
-    return clean_lines(parse_text_lines(numbered.select(required)))
+    return numbered.select(required)
 
 
-def read_sales_exports(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The transactions of several CSV exports. Each path is a file or a folder with one layout."""
-    exports = [conform_export(read_text_csv(spark, path), path) for path in paths]
-    return reduce(DataFrame.unionByName, exports)
+def read_export_lines(
+    spark: SparkSession,
+    paths: Sequence[str],
+    date_formats: Sequence[str] = (),
+    multiline: bool | None = None,
+) -> DataFrame:
+    """The typed lines of CSV exports, undated ones too. Exports with equal headers share a scan.
+
+    Each path is a file or a folder with one layout. ``date_formats`` is as in ``parse_moment`` and
+    ``multiline`` as in ``read_text_csv``.
+    """
+    exports = [
+        conform_export(read_text_csv(spark, *group, multiline=multiline), group[0])
+        for group in group_by_header(spark, paths)
+    ]
+    return parse_text_lines(reduce(DataFrame.unionByName, exports), date_formats)
+
+
+def read_sales_exports(
+    spark: SparkSession,
+    paths: Sequence[str],
+    date_formats: Sequence[str] = (),
+    multiline: bool | None = None,
+) -> DataFrame:
+    """The transactions among the lines of ``read_export_lines``."""
+    return clean_lines(read_export_lines(spark, paths, date_formats, multiline))

@@ -4,34 +4,53 @@ Each file is one row of the input, so it is split and judged where it is scanned
 rejecting a whole file takes no shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallycast.functions.cleaning import parse_decimal, parse_iso_date
-from tallycast.operators.indicators import INDICATORS, Indicator
+from tallycast.operators.indicators import INDICATORS, SERIES, Indicator
 
 DATE_HEADER = "observation_date"
 
 _FILE_KEYS = ("file_path", "market_id", "indicator")
 
 
-def scan_indicator_folder(spark: SparkSession, folder: str) -> DataFrame:
+def scan_indicator_folder(
+    spark: SparkSession, folder: str, markets: Mapping[str, int] | None = None
+) -> DataFrame:
     """The files ``<folder>/<market>/<indicator>.csv`` in the layout of the indicator files table.
 
-    A market's folder name ends in its numeric id, as in ``m17``. Files that lie directly in
-    ``folder``, or in a folder without a number, belong to market 0.
+    ``markets`` gives the id for a folder's name. Any other name ends in its numeric id, as in
+    ``m17``, or else stands for market 0. Two folders with one id are an error, since their figures
+    would be mixed.
     """
     reader = spark.read.format("binaryFile")
     files = reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(folder)
-    market = F.regexp_extract("path", r"(\d+)/[^/]+\z", 1).try_cast("bigint")
-    return files.select(
-        F.col("path").alias("file_path"),
-        F.coalesce(market, F.lit(0)).alias("market_id"),
-        F.regexp_extract("path", r"([^/]+)\.csv\z", 1).alias("indicator"),
-        F.regexp_replace(F.col("content").cast("string"), "\\A\ufeff", "").alias("content"),
+    parent = F.regexp_replace("path", r"/[^/]+\z", "")
+    stated = F.create_map(*[F.lit(item) for pair in (markets or {}).items() for item in pair])
+    market = F.coalesce(
+        F.try_element_at(stated.cast("map<string, bigint>"), F.substring_index(parent, "/", -1)),
+        F.regexp_extract(parent, r"\d+\z", 0).try_cast("bigint"),
+        F.lit(0),
     )
+    folders = files.groupBy(market).agg(F.min(parent).alias("one"), F.max(parent).alias("other"))
+    if clash := folders.where(F.col("one") != F.col("other")).first():
+        raise ValueError(
+            f"{clash.one} and {clash.other} would both be market {clash[0]}; give each its own id."
+        )
+    return _as_files(files, market, F.regexp_extract("path", r"([^/]+)\.csv\z", 1))
+
+
+def scan_indicator_file(
+    spark: SparkSession, path: str, indicator: str, market_id: int = 0
+) -> DataFrame:
+    """One file of any name as the stated market's indicator. Unite several to prepare them."""
+    files = spark.read.format("binaryFile").load(path)
+    if len(files.inputFiles()) != 1:
+        raise ValueError(f"{path} must be exactly one file.")
+    return _as_files(files, F.lit(market_id), F.lit(indicator))
 
 
 def load_observations(files: DataFrame) -> DataFrame:
@@ -47,6 +66,14 @@ def load_observations(files: DataFrame) -> DataFrame:
     )
 
 
+def latest_observations(lines: DataFrame) -> DataFrame:
+    """One observation per series and date of ``load_observations``: its last line with a value."""
+    last_valued_line = F.when(F.col("value").isNotNull(), F.col("line_no"))
+    return lines.groupBy(*SERIES, "observation_date").agg(
+        F.max_by("value", last_valued_line).alias("value")
+    )
+
+
 def rejected_files(files: DataFrame) -> DataFrame:
     """The files that give no observations, with the first line at fault."""
     reason = (
@@ -103,6 +130,15 @@ def date_problems(files: DataFrame) -> DataFrame:
     )
 
 
+def _as_files(files: DataFrame, market: Column, indicator: Column) -> DataFrame:
+    return files.select(
+        F.col("path").alias("file_path"),
+        market.cast("bigint").alias("market_id"),
+        indicator.alias("indicator"),
+        F.regexp_replace(F.col("content").cast("string"), "\\A\ufeff", "").alias("content"),
+    )
+
+
 def _split(files: DataFrame) -> DataFrame:
     return files.select(*_FILE_KEYS, F.split("content", r"\r?\n").alias("lines"))
 

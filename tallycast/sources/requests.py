@@ -8,17 +8,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 from tallycast.functions.cleaning import finite_or_null
 
 _NUMBER_TYPES = r"\A(BIGINT|DECIMAL|DOUBLE)"
+# A string, with the colon behind it if it is a name, or whatever lies between strings.
+_JSON_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[^"]++|".*'
 
 
 def parse_payloads(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace ``payload`` by ``values`` and ``problem``, exactly one of which is null.
 
     ``values`` holds one array per feature, in the order of ``features``, with one number per
-    record. Other names in the payload are ignored. One bad record fails its whole request.
+    record. Other names in the payload are ignored, and of a feature that is given twice the later
+    value counts. One bad record fails its whole request.
     """
     names = F.lit(list(features))
     as_records, as_lists = F.col("as_records"), F.col("as_lists")
@@ -45,7 +49,7 @@ def parse_payloads(requests: DataFrame, features: Sequence[str]) -> DataFrame:
         "lengths": F.array_distinct(F.transform("values", lambda numbers: F.array_size(numbers))),
     }
     checked = (
-        _with_json_body(requests)
+        _with_json_body(requests, features)
         .withColumns(shapes)
         .withColumn("values", F.transform(names, lambda name: F.transform(cells_of(name), _number)))
         .withColumns(findings)
@@ -78,14 +82,37 @@ def invalid_requests(parsed: DataFrame) -> DataFrame:
     return invalid.select("request_id", F.col("problem").alias("reason"))
 
 
-def _with_json_body(requests: DataFrame) -> DataFrame:
+def _with_json_body(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     # Spark stops parsing after the first JSON value and would accept any text behind it. Parsing
     # "[payload, hash of payload]" and finding the hash in second place proves that there is none.
-    seal = F.xxhash64("payload").cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), seal, F.lit("]")))
-    is_whole = F.try_variant_get("sealed", "$[1]", "string") == seal
-    body = F.when(is_whole, F.try_variant_get("sealed", "$[0]", "variant"))
-    return requests.withColumn("sealed", sealed).withColumn("body", body)
+    payload, seal = F.col("payload"), F.xxhash64("payload").cast("string")
+
+    def parse_sealed(text: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+
+    def is_whole(sealed: Column) -> Column:
+        return F.try_variant_get(sealed, "$[1]", "string") == seal
+
+    # A variant cannot hold a name twice. A payload that fails is therefore tried once more with
+    # its names numbered, and if that was its only fault, just the features are taken from it.
+    body = F.when(is_whole(F.col("sealed")), F.try_variant_get("sealed", "$[0]", "variant")).when(
+        is_whole(parse_sealed(_number_names(payload))), _only_features(payload, features)
+    )
+    return requests.withColumn("sealed", parse_sealed(payload)).withColumn("body", body)
+
+
+def _number_names(payload: Column) -> Column:
+    def numbered(token: Column, number: Column) -> Column:
+        renamed = F.concat(F.lit('"'), number.cast("string"), F.lit(" "), F.substr(token, F.lit(2)))
+        return F.when(token.startswith('"') & token.endswith(":"), renamed).otherwise(token)
+
+    return F.array_join(F.transform(F.regexp_extract_all(payload, F.lit(_JSON_TOKEN), 0), numbered), "")
+
+
+def _only_features(payload: Column, features: Sequence[str]) -> Column:
+    fields = StructType([StructField(name, VariantType()) for name in features])
+    as_records, as_lists = (F.to_json(F.from_json(payload, of)) for of in (ArrayType(fields), fields))
+    return F.try_parse_json(F.when(payload.rlike(r"\A\s*\["), as_records).otherwise(as_lists))
 
 
 def _number(cell: Column) -> Column:
@@ -97,7 +124,7 @@ def _problem() -> Column:
         return F.concat(F.lit(lead), F.array_join(names, ", "))
 
     return (
-        F.when(F.col("body").isNull(), "the payload is not well-formed JSON with unique names")
+        F.when(F.col("body").isNull(), "the payload is not well-formed JSON")
         .when(
             F.col("as_records").isNull() & F.col("as_lists").isNull(),
             "the payload is neither a list of records nor an object of lists",

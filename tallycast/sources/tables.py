@@ -25,6 +25,9 @@ SCHEMAS = {
         "predicted_sales double, lower_bound double, upper_bound double"
     ),
     "predict_requests": "request_id string, received_at timestamp_ntz, payload string",
+    "market_weather": "market_id bigint, day date, temperature double, precipitation double",
+    "holiday_calendar": "holiday_date date, market_id bigint, name string",
+    "product_campaigns": "campaign_id bigint, product_id string, first_day date, last_day date",
 }
 
 

@@ -4,7 +4,7 @@ A workbook is a zip archive and cannot be split, so the unit of work is the file
 extracts the five required cells as text; typing and cleaning them is left to Spark.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import islice
 
 import pyarrow as pa
@@ -77,13 +77,19 @@ def prefer_sheets(workbooks: DataFrame, preferred_sheets: Mapping[str, str]) ->
     return workbooks.withColumn("preferred_sheet", F.coalesce(*choices, "preferred_sheet"))
 
 
-def decode_workbooks(workbooks: DataFrame) -> DataFrame:
+def decode_workbooks(workbooks: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Open every workbook once, giving one row with its ``outcome`` and one per sales line.
 
     The functions below pick this apart. Materialize it first if several of them are needed.
     """
     files = workbooks.select("workbook_id", "file_name", "preferred_sheet", "content")
-    return parse_text_lines(files.mapInArrow(_decode_batches, from_arrow_schema(_DECODED)))
+    lines = files.mapInArrow(_decode_batches, from_arrow_schema(_DECODED))
+    return parse_text_lines(lines, date_formats)
+
+
+def workbook_lines(decoded: DataFrame) -> DataFrame:
+    """The sales lines of all usable workbooks, with or without a date."""
+    return decoded.where(F.col("row_no").isNotNull()).drop("outcome")
 
 
 def workbook_transactions(decoded: DataFrame) -> DataFrame:

@@ -30,6 +30,22 @@ def test_csv_reads_back_unchanged_and_replaces_earlier_output(spark, frame, tmp_
     assert tuples(read_csv(spark, str(tmp_path), schema)) == tuples(table)
 
 
+def test_one_large_file_is_shared_by_tasks_unless_it_holds_line_breaks(spark, tmp_path):
+    path = tmp_path / "large.csv"
+    path.write_text("id,n\n" + '"a ""b"", c",1\n' * 700_000)
+    table = read_csv(spark, str(path), "id string, n int")
+    assert table.rdd.getNumPartitions() > 1
+    assert tuples(table.groupBy("id").sum("n")) == [('a "b", c', 700_000)]
+    assert read_csv(spark, str(path), "id string", multiline=True).rdd.getNumPartitions() == 1
+
+
+def test_ids_without_line_breaks_read_back_unchanged_line_by_line(spark, frame, tmp_path):
+    ids = [text for text in [*IDS, '"', "id"] if not set(text or "") & set("\r\n")]
+    table = frame([(text, 1) for text in ids], "id string, n int")
+    write_csv(table, str(tmp_path))
+    assert tuples(read_csv(spark, str(tmp_path), table.schema, multiline=False)) == tuples(table)
+
+
 def test_only_an_earlier_result_is_ever_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     for path in (tmp_path, tmp_path / "notes.txt"):
@@ -76,6 +92,23 @@ def test_exports_with_different_headers_are_united(spark, tmp_path):
         read_sales_exports(spark, [unusable])
 
 
+def test_exports_with_one_header_share_a_scan_and_take_further_date_formats(spark, tmp_path):
+    dates = ["2018-11-04 00:30", "2019/01/05", "05-Jan-2019", "2019-01-05 10:00:00.25", "1/6/2019"]
+    for number, text in enumerate(dates):
+        (tmp_path / f"{number}.csv").write_text(f"Item,Name,Shipped,Ordered,Ship Qty\nA,c,{text},1,1")
+    paths = [str(path) for path in tmp_path.iterdir()]
+    plain = read_sales_exports(spark, paths)
+    assert plain._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert plain.count() == 1
+    formats = ["yyyy-MM-dd HH:mm[:ss.SSS]", "yyyy/MM/dd", "dd-MMM-yyyy"]
+    assert [row[0] for row in tuples(read_sales_exports(spark, paths, formats), "shipped_dt")] == [
+        datetime(2018, 11, 4, 0, 30),
+        *[datetime(2019, 1, 5)] * 2,
+        datetime(2019, 1, 5, 10, 0, 0, 250_000),
+        datetime(2019, 1, 6),
+    ]
+
+
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.none() | st.text("aZ\u00c4_. \t\n \u3000", max_size=8), min_size=40))
 def test_headers_are_normalized_alike_in_python_and_in_spark(frame, headers):
@@ -117,6 +150,22 @@ def test_an_indicator_folder_is_loaded_and_its_bad_files_explained(spark, tmp_pa
     ]
 
 
+def test_two_folders_never_become_one_market(spark, tmp_path):
+    for folder, value in {"north": 100, "south east": 900}.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "gdp.csv").write_text(f"observation_date,x\n2019-01-01,{value}\n")
+    with pytest.raises(ValueError, match="north and .*south east would both be market 0"):
+        indicator_files.scan_indicator_folder(spark, str(tmp_path))
+    files = indicator_files.scan_indicator_folder(spark, str(tmp_path), {"north": 1, "south east": 2})
+    named = indicator_files.scan_indicator_file(spark, f"{tmp_path}/north/gdp.csv", "permits", 5)
+    found = indicator_files.load_observations(files.union(named))
+    assert tuples(found, "market_id", "indicator", "value") == [
+        (1, "gdp", 100),
+        (2, "gdp", 900),
+        (5, "permits", 100),
+    ]
+
+
 def _parse(frame, payloads):
     requests = frame(list(enumerate(payloads)), "request_id int, payload string")
     return parse_payloads(requests, ["a", "b"]).orderBy("request_id").collect()
@@ -130,6 +179,15 @@ def test_both_request_shapes_give_the_same_values(frame):
         assert row["values"] == [[1, -0.5], [2, 2.5e16]] and row.problem is None
 
 
+def test_names_may_repeat_outside_the_features(frame):
+    payloads = [
+        '[{"a": 1, "meta": {"k": 1, "k": 2, "a": "x", "a": []}, "b": 2.5}]',
+        ' {"x\\":": 1, "x\\":" : "\\\\", "a": [1], "b": [2.5]}',
+        '[{"a": "early", "a": 1, "b": 25e-1}]',
+    ]
+    assert [row["values"] for row in _parse(frame, payloads)] == [[[1], [2.5]]] * 3
+
+
 def test_each_kind_of_bad_request_is_explained(frame):
     good = '{"a": 1, "b": 2}'
     problems = {
@@ -139,6 +197,9 @@ def test_each_kind_of_bad_request_is_explained(frame):
         f"[{good}], 7]": "not well-formed",
         "[{'a': 1, 'b': 2}]": "not well-formed",
         '[{"a": NaN, "b": 2}]': "not well-formed",
+        '[{"k": 1, "k": 2, "a": 1, "b": 2}] trailing': "not well-formed",
+        '[{"k": 1, "k": 2, "a": "1", "b": 2}]': "not a finite number: a",
+        '[{"k": 1, "k": 2, "a": 1, "b": 2}, 3]': "",
         "42": "neither",
         json.dumps(f"[{good}]"): "neither",
         "[]": "no records",
