@@ -6,7 +6,7 @@ one market, however often its rows were delivered.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,3 +120,16 @@ def merged_indicators(
     aligned = align_indicators(history.where(is_one_of(indicators) & has_value()), indicators)
     names = [indicator.name for indicator in indicators]
     return aligned.select("market_id", "date", *names).where(all_present(names))
+
+
+def as_merged(table: DataFrame, indicators: Sequence[Indicator] = INDICATORS) -> DataFrame:
+    """``merged_indicators`` of observations, or of a table that has a column per indicator."""
+    names = [indicator.name for indicator in indicators]
+    if not {"market_id", "date", *names} <= set(table.columns):
+        require_observations(table)
+        return merged_indicators(table, indicators)
+    values = [F.col(name).cast("double") for name in names]
+    keys = F.col("market_id").cast("bigint"), F.col("date").cast("date").alias("observation_date")
+    wide = table.select(*keys, *values)
+    observations = wide.unpivot(["market_id", "observation_date"], names, "indicator", "value")
+    return merged_indicators(observations, [replace(item, period_months=1) for item in indicators])

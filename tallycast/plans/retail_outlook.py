@@ -1,31 +1,50 @@
 """Forecasting retail sales several months ahead with a saved model, with prediction intervals."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.months import months_apart
 from tallycast.models.retail import PREDICTED, sales_outlook
 from tallycast.models.store import load_model
-from tallycast.operators.indicators import TARGET, merged_indicators, require_observations
-from tallycast.operators.lags import LAG_FEATURES, ROW_KEYS
+from tallycast.operators.indicators import TARGET, as_merged
+from tallycast.operators.lags import LAG_FEATURES, LAGS, ROW_KEYS
 from tallycast.operators.ordering import exact_quantiles
+from tallycast.sources.csv_files import write_reports
 from tallycast.storage.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 BACKTEST_MONTHS = 12
+NEEDED_MONTHS = max(lag.months for lag in LAGS)
 
 
 def forecast_retail_sales(
-    history: DataFrame, model_path: str, horizon: int = 1, level: float | None = 0.95
+    history: DataFrame,
+    model_path: str,
+    horizon: int = 1,
+    level: float | None = 0.95,
+    report_dir: str | None = None,
 ) -> DataFrame:
     """Each market's sales for the ``horizon`` months after its data; bounds unless level is None.
 
+    ``history`` holds observations, or is the merged table with a column per indicator. Markets
+    that lack the months for the lags get no forecast: they are logged, and listed with the reason
+    in ``skipped_markets`` below ``report_dir``.
+
     Errors grow with every step of a recursive forecast. The bounds therefore come from forecasting
     each market's last year in the same way and pooling the relative errors by step. They are too
     narrow if the model was trained on that year.
     """
-    require_observations(history)
+    merged = as_merged(history)
     model = load_model(history.sparkSession, model_path, LAG_FEATURES)
-    merged = materialize(merged_indicators(history), "merged")
+    merged = materialize(merged, "merged")
+    skipped = skipped_markets(history, merged)
+    if report_dir:
+        write_reports({"skipped_markets": skipped}, report_dir)
+    elif n_skipped := skipped.count():
+        logger.warning("%d markets get no forecast, such as %s", n_skipped, skipped.first())
     if level is None:
         return sales_outlook(model, merged, horizon)
 
@@ -40,6 +59,20 @@ def forecast_retail_sales(
     return outlook.join(F.broadcast(factors), "step", "left").select(*forecasts.columns, *bounds)
 
 
+def skipped_markets(history: DataFrame, merged: DataFrame) -> DataFrame:
+    """The markets whose latest merged months are too few, or have a gap, with the ``reason``."""
+    latest = F.sort_array(F.collect_list("date"), asc=False)
+    reach = months_apart(F.get(latest, NEEDED_MONTHS - 1), F.get(latest, 0)) + 1
+    months = merged.groupBy("market_id").agg(F.count("*").alias("merged_months"), reach.alias("reach"))
+    reason = (
+        F.when(F.col("merged_months") == 0, "no month has all indicators")
+        .when(F.col("merged_months") < NEEDED_MONTHS, f"fewer than {NEEDED_MONTHS} merged months")
+        .when(F.col("reach") > NEEDED_MONTHS, f"a gap in the latest {NEEDED_MONTHS} months")
+    )
+    markets = history.select("market_id").distinct().join(months, "market_id", "left").fillna(0)
+    return markets.select("market_id", "merged_months", reason.alias("reason")).dropna()
+
+
 def _error_factors(forecasts: DataFrame, actuals: DataFrame, level: float) -> DataFrame:
     """One row per step, with a ``low`` and a ``high`` quantile of actual over forecast."""
     ratios = (
