@@ -16,11 +16,13 @@ from tallycast.operators.demand_features import WINDOWS
 from tallycast.operators.splits import DEMAND_SPLIT, TimeSplit
 from tallycast.plans import retraining
 from tallycast.plans.demand_run import run_demand_forecast
+from tallycast.plans.monitor_models import AlertLimits, run_model_monitoring
 from tallycast.plans.monthly_forecast import run_monthly_forecast
 from tallycast.plans.prepare_demand import prepare_demand, write_demand_tables
 from tallycast.plans.prepare_indicators import prepare_indicators
 from tallycast.plans.product_report import write_product_report
 from tallycast.plans.quality_gate import run_quality_gate
+from tallycast.plans.realtime_backtest import backtest_published
 from tallycast.plans.retail_outlook import forecast_retail_sales
 from tallycast.plans.running_totals import RunningTotals
 from tallycast.plans.scoring import answer_requests
@@ -30,11 +32,18 @@ from tallycast.plans.train_demand import train_demand
 from tallycast.plans.training_set import build_training_set
 from tallycast.queries.catalog import QUERIES
 from tallycast.session import build_session
-from tallycast.sources.csv_files import write_csv
-from tallycast.sources.exports import read_sales_exports
-from tallycast.sources.indicator_files import scan_indicator_folder
-from tallycast.sources.tables import read_parquet
+from tallycast.sources.csv_files import read_text_csv, write_csv
+from tallycast.sources.exports import read_export_lines
+from tallycast.sources.indicator_files import (
+    latest_observations,
+    load_observations,
+    rejected_files,
+    scan_indicator_file,
+    scan_indicator_folder,
+)
+from tallycast.sources.tables import read_parquet, replace_table
 from tallycast.sources.workbooks import scan_workbook_files
+from tallycast.storage.workspace import materialize, scratch_scope
 from tallycast.streaming import aggregates
 from tallycast.streaming.requests import follow_requests
 from tallycast.streaming.workbooks import follow_workbook_files
@@ -58,7 +67,7 @@ _STREAMS = {
 }
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _PAIRS = {"type": _assignment, "nargs": "+", "default": []}
-# Options without a default are required.
+# Options without a default are required, unless a command marks them with a question mark.
 _OPTIONS = {
     "output": {"help": "folder for the results"},
     "workbooks": {"nargs": "+", "help": ".xlsx files, or folders of them"},
@@ -68,6 +77,13 @@ _OPTIONS = {
     "test-start": {**_DATE, "default": DEMAND_SPLIT.test_start, "help": "first test month"},
     "windows": {"type": int, "nargs": "*", "default": WINDOWS, "help": "rolling window months"},
     "strict": {"action": "store_true", "default": False, "help": "stop at unusable input files"},
+    "max-months": {"type": int, "default": None, "help": "stop if the dates span more months"},
+    "date-formats": {"nargs": "+", "default": [], "help": "further patterns, as in dd-MMM-yyyy"},
+    "multiline": {
+        "action": argparse.BooleanOptionalAction,
+        "default": None,
+        "help": "whether quoted CSV values hold line breaks; by default the files are checked",
+    },
     "train-csv": {"help": "the prepared train panel"},
     "test-csv": {"help": "the prepared test panel"},
     "predictions": {"help": "CSV of month, product_id, y_true and y_pred"},
@@ -77,7 +93,12 @@ _OPTIONS = {
     "lines": {"help": "Parquet table of order lines"},
     "load-id": {"help": "a name that identifies this load"},
     "files": {"help": "folder of <market>/<indicator>.csv files"},
+    "markets": {**_PAIRS, "metavar": "FOLDER=ID", "help": "ids of folders that end in none"},
+    "file": {"help": "one indicator file of any name"},
+    "indicator": {"help": "the indicator that the file holds"},
+    "market": {"type": int, "default": 0, "help": "the market that the file is about"},
     "history": {"help": "indicator observations: Parquet, or the output of load-releases"},
+    "merged": {"action": "store_true", "default": False, "help": "the history is the merged CSV"},
     "releases": {"help": "Parquet table of indicator releases"},
     "lags": {**_PAIRS, "metavar": "INDICATOR=1,2,3", "help": "lag months instead of the defaults"},
     "threshold": {"type": float, "default": STRONG, "help": "correlation a lag must exceed"},
@@ -86,6 +107,10 @@ _OPTIONS = {
     "month": {**_DATE, "help": "the month to forecast"},
     "cutoff": {**_DATE, "help": "the last month that the run may see"},
     "horizon": {"type": int, "default": 1, "help": "months to forecast"},
+    "log": {"help": "Parquet table of logged forecasts"},
+    "max-rmse-ratio": {"type": float, "default": AlertLimits.rmse_ratio},
+    "max-bias-t": {"type": float, "default": AlertLimits.bias_t},
+    "max-miss-rate": {"type": float, "default": AlertLimits.miss_rate},
     "quarter": {**_DATE, "help": "first day of the quarter to validate on"},
     "model-dir": {"help": "folder of the versioned retail models"},
     "source": {"choices": list(_STREAMS), "help": "what arrives in the inbox"},
@@ -94,6 +119,7 @@ _OPTIONS = {
     "name": {"choices": list(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data-dir": {"help": "folder of Parquet tables"},
 }
+_PREPARATION = "train-end test-start windows max-months date-formats"
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {}
 
 
@@ -105,39 +131,40 @@ def _command(name: str, options: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("prepare-demand", "workbooks output sheets train-end test-start windows strict")
+@_command("prepare-demand", f"workbooks output sheets strict {_PREPARATION}")
 def _prepare_demand(spark: SparkSession, args: Arguments) -> None:
     """Turn sales workbooks into transactions, totals and the feature panel."""
     workbooks = scan_workbook_files(spark.read, args.workbooks)
-    settings = _split(args), args.windows, args.strict
+    settings = _split(args), args.windows, args.strict, args.max_months, args.date_formats
     prepare_demand(workbooks, args.output, dict(args.sheets), *settings)
 
 
-@_command("prepare-exports", "exports output train-end test-start windows")
+@_command("prepare-exports", f"exports output multiline {_PREPARATION}")
 def _prepare_exports(spark: SparkSession, args: Arguments) -> None:
     """Prepare the same tables from CSV exports."""
-    transactions = read_sales_exports(spark, args.exports)
-    write_demand_tables(transactions, args.output, _split(args), args.windows)
+    lines = read_export_lines(spark, args.exports, args.date_formats, args.multiline)
+    lines = materialize(lines, "export-lines")
+    write_demand_tables(lines, args.output, _split(args), args.windows, args.max_months)
 
 
-@_command("train-demand", "train-csv test-csv output windows")
+@_command("train-demand", "train-csv test-csv output windows multiline")
 def _train_demand(spark: SparkSession, args: Arguments) -> None:
     """Train the demand model and evaluate it on the test months."""
-    train_demand(spark, args.train_csv, args.test_csv, args.output, args.windows)
+    train_demand(spark, args.train_csv, args.test_csv, args.output, args.windows, args.multiline)
 
 
-@_command("product-report", "predictions output months")
+@_command("product-report", "predictions output months multiline")
 def _product_report(spark: SparkSession, args: Arguments) -> None:
     """Report each product's accuracy over the last months."""
-    write_product_report(spark, args.predictions, args.output, args.months)
+    write_product_report(spark, args.predictions, args.output, args.months, args.multiline)
 
 
-@_command("run-demand", "workbooks output sheets train-end test-start windows months strict")
+@_command("run-demand", f"workbooks output sheets months strict {_PREPARATION}")
 def _run_demand(spark: SparkSession, args: Arguments) -> None:
     """Prepare, train and report in one run that resumes after a stop."""
     workbooks = scan_workbook_files(spark.read, args.workbooks)
-    settings = _split(args), args.windows, args.months, args.strict
-    run_demand_forecast(workbooks, args.output, dict(args.sheets), *settings)
+    settings = _split(args), args.windows, args.months, args.strict, args.max_months
+    run_demand_forecast(workbooks, args.output, dict(args.sheets), *settings, args.date_formats)
 
 
 @_command("score-requests", "requests model output")
@@ -153,10 +180,21 @@ def _load_lines(spark: SparkSession, args: Arguments) -> None:
     RunningTotals(spark, args.output).apply(lines, args.load_id)
 
 
-@_command("prepare-indicators", "files output strict")
+@_command("prepare-indicators", "files output markets strict")
 def _prepare_indicators(spark: SparkSession, args: Arguments) -> None:
     """Validate indicator files and merge them into one monthly table."""
-    prepare_indicators(scan_indicator_folder(spark, args.files), args.output, strict=args.strict)
+    markets = {folder: int(market_id) for folder, market_id in args.markets}
+    files = scan_indicator_folder(spark, args.files, markets)
+    prepare_indicators(files, args.output, strict=args.strict)
+
+
+@_command("load-indicator", "file indicator market output")
+def _load_indicator(spark: SparkSession, args: Arguments) -> None:
+    """Turn one downloaded file into the observations of a stated market and indicator."""
+    file = scan_indicator_file(spark, args.file, args.indicator, args.market)
+    if rejection := rejected_files(file).first():
+        raise ValueError(f"{args.file}: {rejection.reason}")
+    replace_table(latest_observations(load_observations(file)), args.output)
 
 
 @_command("load-releases", "history releases output")
@@ -194,13 +232,29 @@ def _monthly_forecast(spark: SparkSession, args: Arguments) -> None:
     run_monthly_forecast(_history(spark, args), args.cutoff, args.model, args.output)
 
 
-@_command("retail-outlook", "history model output horizon")
+@_command("retail-outlook", "history merged model output horizon")
 def _retail_outlook(spark: SparkSession, args: Arguments) -> None:
     """Forecast each market several months ahead, with prediction intervals."""
-    outlook = forecast_retail_sales(_history(spark, args), args.model, args.horizon)
+    history = read_text_csv(spark, args.history) if args.merged else _history(spark, args)
+    outlook = forecast_retail_sales(history, args.model, args.horizon, report_dir=args.output)
     write_csv(outlook, f"{args.output}/retail_outlook")
 
 
+@_command("backtest", "history releases model month output")
+def _backtest(spark: SparkSession, args: Arguments) -> None:
+    """Replay the forecasts from a month on with only the figures that were published by then."""
+    releases = read_parquet(spark, args.releases, "indicator_releases")
+    backtest_published(_history(spark, args), releases, args.model, args.output, args.month)
+
+
+@_command("monitor", "log cutoff output max-rmse-ratio max-bias-t max-miss-rate")
+def _monitor(spark: SparkSession, args: Arguments) -> None:
+    """Check the deployed retail models, and list those that need retraining."""
+    limits = AlertLimits(args.max_rmse_ratio, args.max_bias_t, args.max_miss_rate)
+    log = read_parquet(spark, args.log, "forecast_log")
+    run_model_monitoring(log, args.cutoff, args.output, limits)
+
+
 @_command("retrain", "history quarter model-dir recipe")
 def _retrain(spark: SparkSession, args: Arguments) -> None:
     """Retrain the retail model, promote it if it is better, and print the deployed model's path."""
@@ -228,10 +282,14 @@ def _follow_requests(spark: SparkSession, args: Arguments) -> None:
     follow_requests(spark, args.inbox, args.output, args.model, args.interval).awaitTermination()
 
 
-@_command("query", "name data-dir")
+@_command("query", "name data-dir output?")
 def _query(spark: SparkSession, args: Arguments) -> None:
-    """Run a ready-made query and show the first rows of its result."""
-    QUERIES[args.name](spark, args.data_dir).show()
+    """Run a ready-made query, and save its result as Parquet or else show its first rows."""
+    result = QUERIES[args.name](spark, args.data_dir)
+    if args.output:
+        replace_table(result, args.output)
+    else:
+        result.show()
 
 
 def _split(args: Arguments) -> TimeSplit:
@@ -255,8 +313,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options:
-            settings = _OPTIONS[option]
-            command.add_argument(f"--{option}", required="default" not in settings, **settings)
+            flag = option.removesuffix("?")
+            required = flag == option and "default" not in _OPTIONS[flag]
+            command.add_argument(f"--{flag}", required=required, **_OPTIONS[flag])
     return parser
 
 
@@ -266,7 +325,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallycast").setLevel(args.log_level)
     try:
-        args.run(build_session(args.master), args)
+        with scratch_scope():
+            args.run(build_session(args.master), args)
     except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"tallycast: {error}", file=sys.stderr)
         return 1

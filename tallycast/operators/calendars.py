@@ -1,11 +1,19 @@
-"""Weather, holiday and marketing calendars as further features of the demand panel."""
+"""Weather, holiday and marketing calendars as further features of the demand panel.
 
-from pyspark.sql import DataFrame
+``add_weather`` and ``add_holidays`` serve a business in one region, ``add_market_calendars`` one
+whose customers are spread over many.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.functions.cleaning import nan_to_null
+from tallycast.functions.cleaning import clean_id, is_blank, nan_to_null
 from tallycast.functions.months import month_range, month_start
+from tallycast.operators.lookups import lookup_join
 from tallycast.operators.panel import MonthSpan
+from tallycast.storage.workspace import materialize
+
+_READINGS = {"temperature_lag1": "temperature", "precipitation_lag1": "precipitation"}
 
 
 def add_weather(panel: DataFrame, weather: DataFrame) -> DataFrame:
@@ -30,23 +38,75 @@ def add_holidays(panel: DataFrame, holidays: DataFrame) -> DataFrame:
     return _join_by_month(panel, monthly).fillna(0, ["holidays", "weekday_holidays"])
 
 
+def add_market_calendars(
+    panel: DataFrame,
+    transactions: DataFrame,
+    accounts: DataFrame,
+    weather: DataFrame,
+    holidays: DataFrame,
+) -> DataFrame:
+    """Add last month's mean daily weather and this month's holidays where each product sells.
+
+    A month's own weather and sales are unknown when it is forecast, so markets are weighted by the
+    product's lines of the month before. Without such lines or readings the weather is null.
+    ``common_holidays`` are the dates that all markets keep, and ``regional_holidays`` the weighted
+    number of further ones.
+    """
+    days = holidays.select("market_id", "holiday_date").distinct()
+    days = days.withColumn("month", month_start(F.col("holiday_date")))
+    # The calendar bounds these, so they are safe to broadcast.
+    common = days.where(F.col("market_id").isNull()).drop("market_id")
+    regional = (
+        days.join(F.broadcast(common), "holiday_date", "left_anti")
+        .groupBy(_market_month(F.col("month")))
+        .agg(F.count("*").alias("regional_holidays"))
+    )
+    readings = (
+        weather.dropDuplicates(["market_id", "day"])
+        .groupBy(_market_month(F.add_months(month_start(F.col("day")), 1)))
+        .agg(*[F.avg(nan_to_null(F.col(of))).alias(name) for name, of in _READINGS.items()])
+    )
+    by_market = materialize(readings.join(regional, "market_month", "full"), "market-calendars")
+
+    following = F.add_months("month", 1).alias("month")
+    buyers = transactions.groupBy("product_id", "customer", following).count()
+    sales = lookup_join(buyers, accounts.select("customer", "market_id"), "customer")
+    sales = sales.select("product_id", "month", "count", _market_month(F.col("month")))
+    by_product = (
+        lookup_join(sales, by_market, "market_month")
+        .fillna(0, ["regional_holidays"])
+        .groupBy("product_id", "month")
+        .agg(*map(_weighted_by_lines, [*_READINGS, "regional_holidays"]))
+    )
+    per_month = common.groupBy("month").agg(F.count("*").alias("common_holidays"))
+    return (
+        panel.join(by_product, ["product_id", "month"], "left")
+        .join(F.broadcast(per_month), "month", "left")
+        .fillna(0, ["regional_holidays", "common_holidays"])
+        .select(*panel.columns, *_READINGS, "common_holidays", "regional_holidays")
+    )
+
+
 def add_campaigns(panel: DataFrame, campaigns: DataFrame, span: MonthSpan) -> DataFrame:
     """Add on how many days of the month the product is promoted, counting overlaps once.
 
-    ``campaigns`` has ``product_id``, ``first_day`` and ``last_day``. Each is cut into the months
-    of the panel's ``span``, which turns a range join into an equi-join. A month's days are the
-    bits of one number, so overlapping campaigns combine in an ordinary aggregate.
+    ``campaigns`` has ``product_id``, ``first_day`` and ``last_day``, which is null if there is no
+    end. Each is cut into the months of the panel's ``span``, which turns a range join into an
+    equi-join. A month's days are the bits of one number, so overlapping campaigns combine in an
+    ordinary aggregate. Campaigns without a product or that end before they start are ignored.
     """
-    first_day, last_day, month = F.col("first_day"), F.col("last_day"), F.col("month")
+    first_day, month = F.col("first_day"), F.col("month")
+    last_day = F.coalesce("last_day", F.last_day(F.lit(span.last)))
     first_month = F.greatest(month_start(first_day), F.lit(span.first))
     last_month = F.least(month_start(last_day), F.lit(span.last))
     days_before = F.dayofmonth(F.greatest(first_day, month)) - 1
     days_through = F.dayofmonth(F.least(last_day, F.last_day(month)))
     day_bits = (F.pow(2.0, days_through) - F.pow(2.0, days_before)).cast("bigint")
     monthly = (
-        campaigns.where((first_day <= last_day) & (first_month <= last_month))
+        campaigns.where(~is_blank(F.col("product_id")))
+        .where((first_day <= last_day) & (first_month <= last_month))
         .withColumn("month", F.explode(month_range(first_month, last_month)))
-        .groupBy("product_id", "month")
+        .groupBy(clean_id(F.col("product_id")).alias("product_id"), "month")
         .agg(F.bit_count(F.bit_or(day_bits)).alias("campaign_days"))
     )
     return panel.join(monthly, ["product_id", "month"], "left").fillna(0, ["campaign_days"])
@@ -56,3 +116,12 @@ def _join_by_month(panel: DataFrame, monthly: DataFrame) -> DataFrame:
     # One row per calendar month is always small, and a shuffle by month would use few tasks.
     added = [name for name in monthly.columns if name != "month"]
     return panel.join(F.broadcast(monthly), "month", "left").select(*panel.columns, *added)
+
+
+def _market_month(month: Column) -> Column:
+    return F.struct("market_id", month.alias("month")).alias("market_month")
+
+
+def _weighted_by_lines(name: str) -> Column:
+    weight = F.when(F.col(name).isNotNull(), F.col("count"))
+    return (F.sum(weight * F.col(name)) / F.sum(weight)).alias(name)

@@ -56,10 +56,12 @@ def rank_models(log: DataFrame) -> DataFrame:
     )
 
 
-def residual_statistics(residuals: DataFrame, *groups: str) -> DataFrame:
+def residual_statistics(
+    residuals: DataFrame, *groups: str, t_limit: float = BIAS_T_LIMIT
+) -> DataFrame:
     """Mean and spread of ``residual`` per group, and whether the mean is significantly off 0."""
     mean, spread = F.col("mean_residual"), F.col("std_residual")
-    is_biased = (F.abs("t_stat") > BIAS_T_LIMIT) | ((spread == 0) & (mean != 0))
+    is_biased = (F.abs("t_stat") > t_limit) | ((spread == 0) & (mean != 0))
     return (
         residuals.groupBy(*groups)
         .agg(
@@ -72,10 +74,10 @@ def residual_statistics(residuals: DataFrame, *groups: str) -> DataFrame:
     )
 
 
-def residual_bias(log: DataFrame) -> DataFrame:
+def residual_bias(log: DataFrame, t_limit: float = BIAS_T_LIMIT) -> DataFrame:
     """Test each market's models for systematic over- or under-forecasting."""
     residuals = _scored(log).withColumn("residual", _actual() - _predicted())
-    return residual_statistics(residuals, "market_id", "model")
+    return residual_statistics(residuals, "market_id", "model", t_limit=t_limit)
 
 
 def accuracy_drift(
@@ -157,7 +159,7 @@ def ensemble(log: DataFrame) -> DataFrame:
 
 
 def monthly_model_accuracy(log: DataFrame) -> DataFrame:
-    """Each model's accuracy and interval misses per month. ``log`` may be a table or a stream."""
+    """Each model's accuracy and interval misses per month."""
     has_interval = F.col("lower_bound").isNotNull() & F.col("upper_bound").isNotNull()
     return (
         _scored(log)

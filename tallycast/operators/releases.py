@@ -18,6 +18,7 @@ from tallycast.operators.indicators import (
     has_value,
     is_one_of,
 )
+from tallycast.operators.lags import LAGS, Lag
 
 OBSERVATION = (*SERIES, "observation_date")
 STORED_HISTORY_SCHEMA = (
@@ -39,11 +40,7 @@ def known_at_forecast_times(
     join: a release is assigned to the first forecast that can see it, and the best so far is
     carried on to the later ones.
     """
-    if not 1 <= day <= 28:
-        raise ValueError(f"The forecast day must be one that every month has, not {day}.")
-    published_month = month_start(F.col("published_at"))
-    in_time = F.col("published_at") <= F.date_add(published_month, day - 1).cast("timestamp_ntz")
-    seen = F.when(in_time, published_month).otherwise(F.add_months(published_month, 1))
+    seen = _first_forecast_month(day)
     series = Window.partitionBy(*SERIES).orderBy("first")
     following = F.coalesce(F.lead("first").over(series), F.lit(shift_month(last_month, 1)))
     figure = F.struct("observation_date", "published_at", "release_id", "value")
@@ -66,6 +63,51 @@ def known_at_forecast_times(
     )
 
 
+def with_published_lags(
+    rows: DataFrame, settled: DataFrame, releases: DataFrame, day: int = 15
+) -> DataFrame:
+    """Add the lag features as they were known at the start of ``day`` in each row's month.
+
+    Known are the ``settled`` observations and the releases published by then. A lag whose own
+    figure was not yet out takes the latest earlier one; ``carried_lags`` counts those. Only the
+    best figure per observed month and first forecast is gathered, so the calendar bounds what a
+    market holds.
+    """
+    published = releases.withColumn("first", _first_forecast_month(day))
+    # A settled row has no publication time, and null sorts first, so any release beats it.
+    figure = F.struct("observation_date", "published_at", "release_id", "value", "first")
+    figures = (
+        settled.unionByName(published, allowMissingColumns=True)
+        .where(is_one_of(INDICATORS) & has_value())
+        .groupBy(*SERIES, month_start(F.col("observation_date")), "first")
+        .agg(F.max(figure).alias("best"))
+        .groupBy("market_id")
+        .agg(*[F.collect_list(F.when(is_one_of([i]), F.col("best"))).alias(i.name) for i in INDICATORS])
+        .select("market_id", F.struct(*[item.name for item in INDICATORS]).alias("_figures"))
+    )
+
+    def age(figure: Column, lag: Lag) -> Column:
+        return months_apart(figure["observation_date"], F.col("date")) - lag.months
+
+    def newest(lag: Lag) -> Column:
+        def is_known(figure: Column) -> Column:
+            return (age(figure, lag) >= 0) & (F.coalesce(figure["first"], "date") <= F.col("date"))
+
+        return F.array_max(F.filter(F.col("_figures")[lag.column], is_known))
+
+    periods = {item.name: item.period_months for item in INDICATORS}
+    carried = [F.when(age(F.col(lag.name), lag) >= periods[lag.column], 1) for lag in LAGS]
+    return (
+        rows.join(figures, "market_id", "left")
+        .withColumns({lag.name: newest(lag) for lag in LAGS})
+        .select(
+            *rows.columns,
+            *[F.col(lag.name)["value"].alias(lag.name) for lag in LAGS],
+            F.size(F.array_compact(F.array(*carried))).alias("carried_lags"),
+        )
+    )
+
+
 def review_reporting_lags(
     known: DataFrame, indicators: Sequence[Indicator] = INDICATORS, required_share: float = 0.95
 ) -> DataFrame:
@@ -95,7 +137,7 @@ def review_reporting_lags(
 
 
 def revisions(releases: DataFrame) -> DataFrame:
-    """Each observation's first and current value. ``releases`` may be a table or a stream."""
+    """Each observation's first and current value."""
     first, latest = F.min(_release()), F.max(_release())
     return (
         releases.where(has_value())
@@ -136,5 +178,14 @@ def apply_releases(stored: DataFrame, releases: DataFrame) -> DataFrame:
     return candidates.groupBy(*OBSERVATION).agg(*fields, change.alias("change"))
 
 
+def _first_forecast_month(day: int) -> Column:
+    """The month of the first forecast, made at the start of ``day``, that can see a release."""
+    if not 1 <= day <= 28:
+        raise ValueError(f"The forecast day must be one that every month has, not {day}.")
+    published_month = month_start(F.col("published_at"))
+    in_time = F.col("published_at") <= F.date_add(published_month, day - 1).cast("timestamp_ntz")
+    return F.when(in_time, published_month).otherwise(F.add_months(published_month, 1))
+
+
 def _release() -> Column:
     return F.struct("published_at", "release_id", "value")

@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.functions.months import month_label
+from tallycast.operators.calendars import add_campaigns, add_market_calendars
 from tallycast.operators.demand_features import add_rolling_features, demand_outliers
-from tallycast.operators.panel import complete_panel, estimated_customers, fulfilment
+from tallycast.operators.panel import (
+    complete_panel,
+    estimated_customers,
+    fulfilment,
+    month_span,
+    monthly_totals,
+)
 from tallycast.operators.segments import market_demand_beside_indicators
 from tallycast.operators.splits import DEMAND_SPLIT, describe_splits, distinct_months, time_slices
 from tallycast.plans.prepare_demand import (
@@ -62,6 +69,16 @@ def demand_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.demand_features(spark, data_dir)
 
 
+def external_driver_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product-month's demand beside its markets' weather and holidays and its campaigns."""
+    lines = inputs.transactions(spark, data_dir)
+    span, demand = month_span(lines), monthly_totals(lines).select("product_id", "month", "ordered_qty")
+    names = "customer_accounts", "market_weather", "holiday_calendar"
+    calendars = [read_table(spark, data_dir, name) for name in names]
+    panel = add_market_calendars(complete_panel(demand, span=span), lines, *calendars)
+    return add_campaigns(panel, read_table(spark, data_dir, "product_campaigns"), span)
+
+
 def refresh_next_month_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's features for the coming month, as a table sorted for lookups by product."""
     return refresh_feature_lookup(inputs.totals(spark, data_dir), work_folder(spark, "lookup"))

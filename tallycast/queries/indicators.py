@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallycast.operators import indicator_quality
 from tallycast.operators.indicators import resample_to_months
 from tallycast.operators.releases import known_at_forecast_times, review_reporting_lags
+from tallycast.operators.seasonality import decompose_sales
 from tallycast.operators.splits import time_slices
 from tallycast.plans.prepare_indicators import prepare_indicators
 from tallycast.plans.quality_gate import run_quality_gate
@@ -63,6 +64,11 @@ def merge_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.merged(spark, data_dir)
 
 
+def decompose_retail_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's retail sales as trend, yearly season and remainder, and without the season."""
+    return decompose_sales(inputs.merged(spark, data_dir))
+
+
 def merge_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many months each series loses in the merge, and whether enough remain."""
     return indicator_quality.merge_losses(inputs.history(spark, data_dir))

@@ -1,16 +1,20 @@
 """Monitoring the deployed retail models through their forecast log."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.operators import monitoring
 from tallycast.operators.splits import RETAIL_SPLIT
+from tallycast.plans.monitor_models import run_model_monitoring, status_table
 from tallycast.sources.tables import read_table
 from tallycast.storage.workspace import work_folder
 from tallycast.streaming.aggregates import accuracy_table, follow_forecast_log
 from tallycast.streaming.inbox import backfill
 
+MONITORING_CUTOFFS = tuple(date(2019, month, 1) for month in (10, 11, 12))
+
 
 def rank_logged_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's models ranked by RMSE on the months that all of them forecast."""
@@ -43,6 +47,14 @@ def ensemble_logged_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.ensemble(_log(spark, data_dir))
 
 
+def monthly_model_monitoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status table after the deployed models have been checked in the last months of 2019."""
+    folder = work_folder(spark, "model-monitoring")
+    for cutoff in MONITORING_CUTOFFS:
+        run_model_monitoring(_log(spark, data_dir), cutoff, folder)
+    return status_table(spark, folder).read()
+
+
 def stream_accuracy_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's monthly accuracy as a streaming job builds it from the log."""
     folder = work_folder(spark, "accuracy-monitor")

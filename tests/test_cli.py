@@ -3,9 +3,12 @@
 from datetime import date
 
 from tallycast.cli import main
+from tallycast.plans.monitor_models import status_table
 from tallycast.plans.monthly_forecast import forecast_table
 from tallycast.plans.running_totals import RunningTotals
+from tallycast.storage import filesystem
 from tallycast.streaming.aggregates import accuracy_table
+from tests.faults import stopped_at
 from tests.outputs import csv_rows, json_record
 
 
@@ -47,6 +50,33 @@ def test_exports_are_prepared_like_workbooks(spark, tmp_path):
     assert list(row.values()) == ["A", "2019-04-01", "2.0", "1.0", "1", "1", "0.0"]
 
 
+def test_undated_lines_are_counted_and_a_stray_year_can_stop_the_run(spark, tmp_path, capsys):
+    lines = "".join(f"A,c,{day},1,1\n" for day in ("2019-04-30", "05.01.2017", "soon"))
+    (tmp_path / "a.csv").write_text(f"Item,Name,Shipped,Ordered,Ship Qty\n{lines}")
+    command = f"prepare-exports --exports {tmp_path}/a.csv --output {tmp_path} --max-months 24"
+    assert run(command) == 0 and json_record(tmp_path / "summary.json")["undated_rows"] == 2
+    assert run(f"{command} --date-formats dd.MM.yyyy") == 1
+    assert "2017-01-01 to 2019-04-01 are more than the allowed 24" in capsys.readouterr().err
+
+
+def test_a_file_is_loaded_under_a_stated_name(spark, tmp_path):
+    (tmp_path / "X1.csv").write_text("observation_date,X1\n2019-01-01,4\n")
+    assert run(f"load-indicator --file {tmp_path}/X1.csv --indicator gdp --output {tmp_path}/out") == 0
+    assert tuple(spark.read.parquet(f"{tmp_path}/out").first()) == (0, "gdp", date(2019, 1, 1), 4)
+
+
+def test_a_repeated_monitoring_run_replaces_its_own_findings(spark, odd_dir, tmp_path):
+    command = f"monitor --log {odd_dir}/forecast_log.parquet --cutoff 2019-03-01 --output {tmp_path}"
+    with stopped_at(filesystem, "publish", "summary.json"):
+        run(f"{command} --max-miss-rate 0")
+    assert run(f"{command} --max-miss-rate 1") == 0
+    status = status_table(spark, str(tmp_path)).read().collect()
+    assert len(status) == 15 and not any(row.degraded for row in status)
+    reports = {name: csv_rows(tmp_path / "runs/2019-03-01" / name) for name in ("alerts", "retrain")}
+    assert {"market_id": "9", "model": "new", "check": "biased"} in reports["alerts"]
+    assert len(reports["retrain"]) == sum(row.status == "retrain" for row in status)
+
+
 def test_lines_are_loaded_and_an_inbox_is_followed(spark, tiny_dir, tmp_path):
     lines = f"{tiny_dir}/order_lines.parquet"
     assert run(f"load-lines --lines {lines} --load-id all --output {tmp_path}") == 0
@@ -59,6 +89,8 @@ def test_lines_are_loaded_and_an_inbox_is_followed(spark, tiny_dir, tmp_path):
 def test_a_query_is_shown_and_an_absent_input_is_named(spark, tiny_dir, tmp_path, capsys):
     assert run(f"query --name accuracy_overall --data-dir {tiny_dir}") == 0
     assert "bias_ratio" in capsys.readouterr().out
+    assert run(f"query --name accuracy_overall --data-dir {tiny_dir} --output {tmp_path}/out") == 0
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 1
     absent = f"{tmp_path}/absent"
     assert run(f"quality-gate --history {absent} --month 2020-01-01 --output {tmp_path}") == 1
     assert absent in capsys.readouterr().err

@@ -1,6 +1,6 @@
 """The retail jobs on small histories and files that are made up for the tests."""
 
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -13,7 +13,9 @@ from tallycast.operators.indicators import INDICATORS
 from tallycast.operators.lags import LAG_FEATURES
 from tallycast.plans import retraining, training_set
 from tallycast.plans.monthly_forecast import forecast_table, run_monthly_forecast
+from tallycast.plans.realtime_backtest import backtest_published
 from tallycast.plans.select_retail_model import select_retail_model
+from tallycast.sources.csv_files import write_csv
 from tallycast.sources.tables import SCHEMAS
 from tallycast.storage import filesystem
 from tests.faults import stopped_at
@@ -124,6 +126,45 @@ def test_monthly_runs_upsert_and_can_be_repeated(spark, history, tmp_path):
     assert json_record(run / "summary.json")["quality"] == {"ok": 1, "warning": 1, "blocked": 1}
 
 
+def test_the_outlook_takes_the_merged_table_and_names_every_skipped_market(spark, frame, tmp_path):
+    ages = {1: range(12), 2: [*range(5), *range(6, 30)], 3: range(11)}
+    rows = [(m, shift_month(DECEMBER, -age), *[7.0] * 5) for m in ages for age in ages[m]]
+    schema = "market_id bigint, date date, " + ", ".join(f"{name} double" for name in NAMES)
+    write_csv(frame([*rows, (4, DECEMBER, 7, 7, 7, 7, None)], schema), f"{tmp_path}/merged")
+    save_model(spark, persistence_model(LAG_FEATURES[0]), f"{tmp_path}/model")
+    options = f"--history {tmp_path}/merged --merged --model {tmp_path}/model --output {tmp_path}"
+    assert main(f"retail-outlook {options}".split()) == 0
+    (forecast,) = csv_rows(tmp_path / "retail_outlook")
+    assert (forecast["market_id"], forecast["predicted_sales"]) == ("1", "7.0")
+    assert {row["market_id"]: row["reason"] for row in csv_rows(tmp_path / "skipped_markets")} == {
+        "2": "a gap in the latest 12 months",
+        "3": "fewer than 12 merged months",
+        "4": "no month has all indicators",
+    }
+
+
+def test_the_backtest_sees_only_what_had_been_published(spark, frame, history, tmp_path):
+    september, midnight = shift_month(OCTOBER, -1), datetime(2019, 10, 15)
+    releases = [
+        (1, 1, "retail_sales", september, 5.0, midnight),
+        (2, 1, "retail_sales", september, 6.0, midnight),
+        (3, 1, "retail_sales", september, 7.0, midnight.replace(microsecond=1)),
+        (4, 1, "retail_sales", OCTOBER, float("nan"), midnight),
+        (5, 1, "retail_sales", NOVEMBER, 8.0, datetime(2019, 11, 2)),
+    ]
+    releases = frame(releases, SCHEMAS["indicator_releases"])
+    save_model(spark, persistence_model(LAG_FEATURES[0]), f"{tmp_path}/model")
+    found = backtest_published(history, releases, f"{tmp_path}/model", str(tmp_path), OCTOBER)
+    # Only sales are released, so from September on the other indicators are carried forward.
+    assert tuples(found) == [
+        (1, OCTOBER, 998, 997, 6, 2),
+        (1, NOVEMBER, 999, 998, 7, 6),
+        (1, DECEMBER, 1000, 999, 8, 9),
+    ]
+    first = csv_rows(tmp_path / "metrics_by_month")[0]
+    assert (first["hindsight_mae"], first["realtime_mae"]) == ("1.0", "992.0")
+
+
 def test_outlook_intervals_of_a_random_walk_widen_with_the_horizon(spark, frame, tmp_path):
     sales = 100 * np.exp(np.random.default_rng(1).normal(0, 0.02, (30, 28)).cumsum(axis=1))
     rows = [
