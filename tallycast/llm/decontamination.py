@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallycast.llm.documents import TEXT_KEY, text_or_empty
 from tallycast.llm.positional_index import build_index, indexed_documents, search
-from tallycast.storage.workspace import work_folder
+from tallycast.storage.workspace import scratch_path
 
 
 def contamination(
@@ -39,8 +39,8 @@ def contamination(
 
 
 def temporary_index(docs: DataFrame) -> DataFrame:
-    """An index in the shared workspace, for a corpus that is checked only once."""
-    return build_index(docs, work_folder(docs.sparkSession, "index"))
+    """An index among the scratch tables, for a corpus that is checked only once."""
+    return build_index(docs, scratch_path(docs.sparkSession, "index"))
 
 
 def drop_contaminated(
