@@ -32,8 +32,11 @@ CRF_PENALTY = 0.2
 # anywhere, and one in so many of the far more numerous others.
 STRETCH_WORDS = 6
 PLAIN_STRETCH_STRIDE = 12
+# What it takes for a word or stem to be tagged on the strength of document labels alone.
 MIN_ODDS_RATIO = 12.0
-MIN_EVIDENCE = 3.0
+MIN_EVIDENCE = 4.0
+MIN_WITNESSES = 3
+MAX_SIGHTINGS = 3
 SCORES = (
     "doc_id bigint, score double, n_words bigint, expected_toxic_words double, "
     "spans array<struct<start: int, end: int, probability: double>>"
@@ -65,31 +68,7 @@ def fit_toxicity(
     """
     drawn, class_sizes = draw_examples(known_labels(labels, "toxic"), max_labelled)
     sample = _collect_sample(_valid_texts(docs).join(drawn, "doc_id"), drawn, spans, max_bytes)
-    texts, is_toxic = Texts.of(sample["text"]), sample["label"].to_numpy() == 1
-    words = texts.words(LETTERS_AND_DIGITS)
-    kinds, vocabulary = words.encode()
-    hashes = _feature_hashes(vocabulary)
-    if spans is None:
-        is_marker = _marker_words(texts, words.counts, kinds, hashes, is_toxic)
-        tags = is_marker[kinds] & np.repeat(is_toxic, words.counts)
-    else:
-        tags = _annotated_words(texts, words, sample["marked"].combine_chunks())
-
-    places = ranges(0, words.counts) % STRETCH_WORDS
-    stretch = np.cumsum(places == 0)
-    telling = np.isin(stretch, stretch[np.isin(kinds, kinds[tags])])
-    used = telling | (scramble(stretch) % PLAIN_STRETCH_STRIDE == 0)
-    seen, used_kinds = np.unique(kinds[used], return_inverse=True)
-    slots, features = np.unique(hashes[seen] % N_SLOTS, return_inverse=True)
-    weights = fit_crf(features, used_kinds, tags[used], places[used] > 0, CRF_PENALTY)
-    if not tags.any():
-        return ToxicityModel(slots, weights._replace(bias=-20.0), Logistic(np.zeros(3), -5.0))
-
-    table = _weight_table(slots, weights)
-    parts = (Texts.of(chunk["text"]) for chunk in chunks(sample.to_batches()))
-    evidence = np.vstack([_evidence(*_tag(part, table, weights)) for part in parts])
-    row_weights = restoring_weights(is_toxic.astype(int), class_sizes)
-    return ToxicityModel(slots, weights, fit_logistic(evidence, is_toxic, row_weights, 0.1))
+    return _fit_sample(sample, class_sizes)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -160,6 +139,34 @@ def _collect_sample(
     return examples.join(F.broadcast(ids), "doc_id").toArrow().sort_by("doc_id")
 
 
+def _fit_sample(sample: pa.Table, class_sizes: np.ndarray) -> ToxicityModel:
+    texts, is_toxic = Texts.of(sample["text"]), sample["label"].to_numpy() == 1
+    words = texts.words(LETTERS_AND_DIGITS)
+    kinds, vocabulary = words.encode()
+    hashes = _feature_hashes(vocabulary)
+    if "marked" not in sample.column_names:
+        is_marker = _marker_words(texts, words.counts, kinds, hashes, is_toxic)
+        tags = is_marker[kinds] & np.repeat(is_toxic, words.counts)
+    else:
+        tags = _annotated_words(texts, words, sample["marked"].combine_chunks())
+
+    places = ranges(0, words.counts) % STRETCH_WORDS
+    stretch = np.cumsum(places == 0)
+    telling = np.isin(stretch, stretch[np.isin(kinds, kinds[tags])])
+    used = telling | (scramble(stretch) % PLAIN_STRETCH_STRIDE == 0)
+    seen, used_kinds = np.unique(kinds[used], return_inverse=True)
+    slots, features = np.unique(hashes[seen] % N_SLOTS, return_inverse=True)
+    weights = fit_crf(features, used_kinds, tags[used], places[used] > 0, CRF_PENALTY)
+    if not tags.any():
+        return ToxicityModel(slots, weights._replace(bias=-20.0), Logistic(np.zeros(3), -5.0))
+
+    table = _weight_table(slots, weights)
+    parts = (Texts.of(chunk["text"]) for chunk in chunks(sample.to_batches()))
+    evidence = np.vstack([_evidence(*_tag(part, table, weights)) for part in parts])
+    row_weights = restoring_weights(is_toxic.astype(int), class_sizes)
+    return ToxicityModel(slots, weights, fit_logistic(evidence, is_toxic, row_weights, 0.1))
+
+
 def _feature_hashes(vocabulary: pa.Array) -> np.ndarray:
     """A row of features per distinct word. A word shorter than a stem is that stem as well."""
     words = Texts.of(pc.utf8_lower(vocabulary.cast(pa.large_string())))
@@ -179,28 +186,34 @@ def _marker_words(
     lowest = np.full(len(n_words), np.iinfo(np.uint64).max)
     np.minimum.at(lowest, owners(n_shingles), shingles)
     witness = 2 * np.unique(lowest, return_inverse=True)[1] + is_toxic
-    sightings = _distinct(kinds.astype(np.int64) << 32 | np.repeat(witness, n_words))
+    sightings, times = _tally(kinds.astype(np.int64) << 32 | np.repeat(witness, n_words))
+    sightings = np.repeat(sightings, times)
     kind, witness = sightings >> 32, sightings & (2**32 - 1)
     share = np.clip((witness & 1).sum() / max(len(witness), 1), 1e-6, 1 - 1e-6)
 
     is_marker = np.zeros(len(hashes), bool)
     for column in hashes.T:
         features = np.unique(column, return_inverse=True)[1]
-        seen = _distinct(features[kind] << 32 | witness)
-        total, toxic = np.bincount(seen >> 32), np.bincount(seen >> 32, seen & 1)
+        seen, times = _tally(features[kind] << 32 | witness)
+        total, toxic, n_witnesses = (
+            np.bincount(seen >> 32, weights) for weights in (times, times * (seen & 1), seen & 1)
+        )
         clean = total - toxic
         surprise = toxic * np.log(np.maximum(toxic, 1) / (total * share))
         surprise += clean * np.log(np.maximum(clean, 1) / (total * (1 - share)))
         # Among many features that are seen as often, some are this lopsided by chance.
         n_rivals = len(total) - np.searchsorted(np.sort(total), total)
         lopsided = toxic * (1 - share) >= MIN_ODDS_RATIO * clean * share
-        is_marker |= (lopsided & (surprise >= np.log(n_rivals) + MIN_EVIDENCE))[features]
+        telling = (surprise >= np.log(n_rivals) + MIN_EVIDENCE) & (n_witnesses >= MIN_WITNESSES)
+        is_marker |= (lopsided & telling)[features]
     return is_marker
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
+def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values and how often each counts; beyond a few, repetition proves nothing."""
     values = np.sort(values)
-    return values[opens_run(values)]
+    first, times = runs(opens_run(values))
+    return values[first], np.minimum(times, MAX_SIGHTINGS)
 
 
 def _characters_before(texts: Texts, positions: np.ndarray) -> np.ndarray:
