@@ -1,7 +1,7 @@
 """Token ids for batches of texts, with each distinct word sent to the tokenizer only once."""
 
 import os
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,19 +12,24 @@ from tallycast.llm.arrays import offsets_of, portions
 from tallycast.llm.texts import Texts, slices
 
 MAX_CACHE_BYTES = 48 * 2**20
-ENCODE_BYTES = 2**17
+ENCODE_BYTES = 2**15
 _BLANKS, _MARKS = " \n", ".,;:!?"
 # Bit 0: a blank; bit 1: a mark. The same bits say what a byte must be for a cut to follow it.
 _STARTS_PART = bytes((chr(value) in _BLANKS) | (chr(value) in _MARKS) << 1 for value in range(256))
 _ENDS_PART = bytes((0x20 < value < 0x7F) | bytes([value]).isalnum() << 1 for value in range(256))
+# What a byte-level tokenizer never splits: Latin, Greek or Cyrillic letters behind one space.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-џ]+\z"
+# Its model sees a printable byte as itself, and the others in their order from U+0100 on.
+_UNPRINTABLE = [value for value in range(256) if value == 0x20 or not chr(value).isprintable()]
+_MODEL_ALPHABET = [0x100 + _UNPRINTABLE.index(v) if v in _UNPRINTABLE else v for v in range(256)]
 
 
 class CachingTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, only faster.
 
     A byte-level tokenizer never merges across the start of white space, or from a letter into
-    punctuation. Texts are cut there, and the ids of the parts are remembered. Any other kind of
-    tokenizer is given whole texts.
+    punctuation. Texts are cut there, and the ids of the parts are remembered. Plain words go
+    straight to its merging model. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -53,6 +58,8 @@ class CachingTokenizer:
             # No two-byte character from U+00C0 on is white space.
             ends[1:] |= (texts.data[:-1] >= 0xC3) & (texts.data[:-1] <= 0xDF)
             cuts[1:-1] = starts[1:] & ends[:-1]
+            # A lone line break is no part of the word behind it.
+            cuts[1:-1] |= cuts[:-2] & (texts.data[:-1] == ord("\n")) & (ends[1:] > 1)
         cuts[texts.offsets] = True
         return np.flatnonzero(cuts)
 
@@ -63,25 +70,38 @@ class CachingTokenizer:
         asked = pc.index_in(self._parts, parts)
         places = np.full(len(parts), -1)
         places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
-        new = parts.filter(places < 0)
-        places[places < 0] = len(self._parts) + np.arange(len(new))
-        groups = portions(pc.binary_length(new).to_numpy(), ENCODE_BYTES)
-        self._ids = pa.concat_arrays([self._ids, *(self._tokenize(new[rows]) for rows in groups)])
-        self._parts = pa.concat_arrays([self._parts, new])
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(parts.take(new).cast(pa.large_string()), _PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & self._may_cut
+        for rows, tokenize in ((new[is_plain], self._merge), (new[~is_plain], self._tokenize)):
+            places[rows], added = len(self._parts) + np.arange(len(rows)), parts.take(rows)
+            groups = portions(pc.binary_length(added).to_numpy(), ENCODE_BYTES)
+            ids = (_as_lists(tokenize(added[group])) for group in groups)
+            self._ids = pa.concat_arrays([self._ids, *ids])
+            self._parts = pa.concat_arrays([self._parts, added])
         return self._ids.take(places)
 
-    def _tokenize(self, parts: pa.Array) -> pa.Array:
+    def _merge(self, words: pa.Array) -> list[list[int]]:
+        texts, merge = Texts.of(words), self._tokenizer.model.tokenize
+        spelled = texts.data.tobytes().decode("latin-1").translate(_MODEL_ALPHABET)
+        bounds = pairwise(texts.offsets.tolist())
+        return [[token.id for token in merge(spelled[start:end])] for start, end in bounds]
+
+    def _tokenize(self, parts: pa.Array) -> list[list[int]]:
         strings = parts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        lists = [encoding.ids for encoding in encodings]
-        ids = np.fromiter(chain.from_iterable(lists), np.uint32)
-        return pa.LargeListArray.from_arrays(offsets_of(np.fromiter(map(len, lists), int)), ids)
+        return [encoding.ids for encoding in encodings]
 
     def _forget(self) -> None:
         self._parts = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
 
 
+def _as_lists(lists: list[list[int]]) -> pa.Array:
+    ids = np.fromiter(chain.from_iterable(lists), np.uint32)
+    return pa.LargeListArray.from_arrays(offsets_of(np.fromiter(map(len, lists), int)), ids)
+
+
 def _splits_like_byte_level(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     return (
@@ -90,7 +110,11 @@ def _splits_like_byte_level(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and not any(
-            token.rstrip or token.single_word or set(token.content) & set(_BLANKS + _MARKS)
+            token.rstrip
+            or token.lstrip
+            or token.single_word
+            or token.content.isalpha()
+            or set(token.content) & set(_BLANKS + _MARKS)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )

@@ -16,7 +16,7 @@ from tallycast.llm.texts import Texts
 from tallycast.llm.tokenizing import CachingTokenizer
 from tests.llm.corpora import DOCS, bag, odd_documents, with_clashing_columns
 
-AWKWARD = [*"a7é語😀 \n\t\r.,!'\xa0\x85 \x1f", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+AWKWARD = [*"a7éíß×Ωж語😀 \n\t\r.,!'\xa0\x85 \x1f", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
