@@ -43,6 +43,7 @@ _DESCRIPTION = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HUGE_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_HEADLINE, _MAIN = 1, 2
 _END_OF = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for name in UNSHOWN}
 
 
@@ -63,21 +64,22 @@ class Token(NamedTuple):
 
 
 class _Element:
-    __slots__ = ("name", "parent", "block", "in_link", "in_article", "in_main", "is_furniture")
+    __slots__ = "name parent block in_link article main is_furniture n_words holds".split()
 
     def __init__(self, name: str, parent: "_Element | None", markup: str = "") -> None:
         attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(markup)}
         is_article = name == "article" or attributes.get("itemprop") == "articleBody"
         is_main = name == "main" or attributes.get("role") == "main"
-        self.name, self.parent = name, parent
+        self.name, self.parent, self.n_words = name, parent, 0
         self.block = name if name in BLOCKS else parent.block
         self.in_link = name == "a" or name not in BLOCKS and parent.in_link
-        self.in_article = is_article or bool(parent and parent.in_article)
-        self.in_main = is_main or bool(parent and parent.in_main)
+        self.article = parent and parent.article or (self if is_article else None)
+        self.main = parent and parent.main or (self if is_main else None)
+        self.holds = _HEADLINE * (name == "h1") | _MAIN * is_main
         signs = _furniture_signs(name, attributes)
-        if self.in_article:
+        if self.article or self.main:
             signs.discard("header")
-        self.is_furniture = bool(signs) and not is_main and name not in ("html", "body")
+        self.is_furniture = bool(signs) and name not in ("html", "body")
 
 
 def _furniture_signs(name: str, attributes: dict[str, str]) -> set[str]:
@@ -96,7 +98,7 @@ class _Outline:
 
     def __init__(self) -> None:
         self.current = _Element("html", None)
-        self.elements, self._n_open, self._found = [self.current], Counter(), set()
+        self.elements, self._n_open = [self.current], Counter()
 
     def open(self, name: str, attributes: str) -> _Element:
         if name in BLOCKS and name != "br":
@@ -108,9 +110,6 @@ class _Outline:
         if name not in VOID and (name in BLOCKS or not attributes.endswith("/")):
             self.current = element
             self._n_open[name] += 1
-        if name in ("main", "h1") and (name, element.in_article) not in self._found:
-            self._found.add((name, element.in_article))
-            self._clear_wrappers(element)
         return element
 
     def close(self, name: str) -> _Element:
@@ -126,13 +125,20 @@ class _Outline:
         """The end of an inline element cannot close a block that was opened after it."""
         return self.current if self.current.name in BLOCKS else self.close(name)
 
-    @staticmethod
-    def _clear_wrappers(landmark: _Element) -> None:
-        """What holds the main content is a wrapper and no furniture, whatever it is called."""
-        is_sure = landmark.name == "main" or landmark.in_article
-        element = landmark
-        while element := element.parent:
-            element.is_furniture &= not (is_sure or element.name == "form")
+    def settle_furniture(self) -> None:
+        """Pass the furniture mark down, except from wrappers that hold the content themselves."""
+        for element in reversed(self.elements[1:]):
+            element.parent.n_words += element.n_words
+            element.parent.holds |= element.holds
+        half_of_page = self.elements[0].n_words / 2
+        for element in self.elements[1:]:
+            holds_story = element.holds & _HEADLINE and element.n_words > half_of_page
+            if element.holds & _MAIN or holds_story and element.name != "header":
+                element.is_furniture = False
+            elif element.name == "article" and element.parent.article:
+                # By the HTML standard, an article inside another one is a comment on it.
+                element.is_furniture = True
+            element.is_furniture |= element.parent.is_furniture
 
 
 def tokenize(html: str) -> list[Token]:
@@ -145,7 +151,8 @@ def tokenize(html: str) -> list[Token]:
             text, element = html[position:start], outline.current
             text = unescape(_HUGE_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
             kind = "a" if element.in_link else element.block
-            found.append((position, kind, text, len(text.split()), element))
+            element.n_words += (n_words := len(text.split()))
+            found.append((position, kind, text, n_words, element))
         position = end
         if markup and markup[2]:
             name, is_block = markup[2].lower(), markup[2].lower() in BLOCKS
@@ -159,12 +166,28 @@ def tokenize(html: str) -> list[Token]:
             kind = f"<{name}" if is_block or name == "a" else "<inline"
             found.append((start, kind, " " * is_block, 0, element))
 
-    for element in outline.elements[1:]:
-        element.is_furniture |= element.parent.is_furniture
-    worded = [element for *_, n_words, element in found if n_words and not element.is_furniture]
-    mark = next((m for m in ("in_article", "in_main") if any(getattr(e, m) for e in worded)), None)
+    outline.settle_furniture()
+    content = _declared_content(found)
 
     def zone(element: _Element) -> str:
-        return "unmarked" if not mark else "inside" if getattr(element, mark) else "outside"
+        if content is None:
+            return "unmarked"
+        return "inside" if content in (element.article, element.main) else "outside"
 
     return [Token(*token, zone(element), element.is_furniture) for *token, element in found]
+
+
+def _declared_content(found: list[tuple]) -> _Element | None:
+    """The article with the headline or else the longest, or failing that the main element."""
+    articles, mains, n_shown = Counter(), Counter(), 0
+    for *_, n_words, element in found:
+        if n_words and not element.is_furniture:
+            articles[element.article] += n_words
+            mains[element.main] += n_words
+            n_shown += n_words
+    for sizes in (articles, mains):
+        # A small article without a headline is a teaser beside the real text.
+        fitting = [e for e in sizes if e and (e.holds or 2 * sizes[e] >= n_shown)]
+        if fitting:
+            return max(fitting, key=lambda element: (element.holds & _HEADLINE, sizes[element]))
+    return None

@@ -122,7 +122,7 @@ def _is_shown(token: Token) -> bool:
 
 
 def _declared_region(tokens: list[Token]) -> tuple[int, int]:
-    places = [t.position for t in tokens if t.zone == "inside" and t.n_words and not t.is_furniture]
+    places = [token.position for token in tokens if token.zone == "inside"]
     return (places[0], places[-1] + 1) if places else (0, 0)
 
 

@@ -28,6 +28,8 @@ LAYOUTS = {
     "nameless divs": f"<div>Welcome</div><div>{MENU}</div><div>{BODY}</div><div>{MENU}Imprint</div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>{MENU}</table>",
     "wrapped": f"<body class=sidebar><form><div class='ad-frame'><main>{BODY}</main><aside>{CHATTER}",
+    "teasers": f"<article>Also read</article><article>{BODY}<article>{CHATTER}</article></article>",
+    "lone teaser": f"<div class='post comments-open'>{BODY}</div>{MENU}<article>Next</article>",
     "hidden": f"<div class=has-sidebar>{BODY}<p hidden>no<p style='display: none'>no</div>",
 }
 
