@@ -4,14 +4,18 @@ Toxic documents go first, then all but one of each group of near copies, then th
 earlier document already has, then the documents that quote a benchmark. What is left is tokenized
 and packed. Each stage's result is written as Parquet in the shared folder and read back by the
 next, so a lost executor never sends the run back further than the current stage.
+
+    spark-submit corpus_pipeline.py <folder of tables> <new folder for the sequences>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.llm.decontamination import drop_contaminated
 from tallycast.llm.jaccard_join import drop_near_duplicates
-from tallycast.llm.packing import pack_documents
+from tallycast.llm.packing import pack_documents, write_buckets
 from tallycast.llm.queries import (
     default_tokenizer,
     read_corpus_table,
@@ -20,7 +24,8 @@ from tallycast.llm.queries import (
 )
 from tallycast.llm.suffix_dedup import remove_repeated_bytes
 from tallycast.llm.toxicity import drop_toxic, fit_toxicity
-from tallycast.storage.workspace import materialize
+from tallycast.session import build_session
+from tallycast.storage.workspace import scratch_path, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,5 +86,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents`` and return the packed sequences."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        # A stage's own working tables go as soon as its result is written.
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and save the sequences in one subfolder per length."""
+    parser = argparse.ArgumentParser(description="From raw documents to training sequences.")
+    parser.add_argument("data_dir", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    write_buckets(run(build_session(), args.data_dir), args.output)
+
+
+if __name__ == "__main__":
+    main()
