@@ -59,23 +59,6 @@ class Forest:
         digits[counts > 0] = scramble(np.array(minima)).astype(np.uint8).T
         return digits
 
-    def candidates(self, texts: DataFrame) -> DataFrame:
-        """Edges (``left``, ``right``) that connect the ``doc_id`` of all matching ``labels``."""
-        n_texts, shortest = texts.count(), self.shortest
-        branches = exchange(
-            texts.select("doc_id", "labels").sortWithinPartitions("doc_id"),
-            lambda batches: _leaves(batches, self.n_trees, shortest),
-            lambda leaves: _branches(leaves, shortest),
-            "tree bigint, depth bigint, left bigint, right bigint",
-            n_texts * self.n_trees * LEAF_BYTES,
-            combine=_pair_off_twins,
-        )
-        branches = materialize_and_free(branches, "branches")
-        counts = branches.groupBy("tree", "depth").count().collect()
-        depths = self.shorten({(tree, depth): n for tree, depth, n in counts}, n_texts)
-        needed = F.get(F.lit(depths), F.col("tree").cast("int"))
-        return branches.where(F.col("depth") >= needed).select("left", "right")
-
     def shorten(self, n_branches: Mapping[tuple[int, int], int], n_texts: int) -> list[int]:
         """Shorten the matched prefixes, one digit of one tree at a time, until the recall is met.
 
@@ -94,6 +77,24 @@ class Forest:
         return depths
 
 
+def candidate_edges(texts: DataFrame, forest: Forest) -> DataFrame:
+    """Edges (``left``, ``right``) that connect the ``doc_id`` of all matching ``labels``."""
+    n_texts, shortest = texts.count(), forest.shortest
+    branches = exchange(
+        texts.select("doc_id", "labels").sortWithinPartitions("doc_id"),
+        lambda batches: _leaves(batches, forest.n_trees, shortest),
+        lambda leaves: _branches(leaves, shortest),
+        "tree bigint, depth bigint, left bigint, right bigint",
+        n_texts * forest.n_trees * LEAF_BYTES,
+        combine=_pair_off_twins,
+    )
+    branches = materialize_and_free(branches, "branches")
+    counts = branches.groupBy("tree", "depth").count().collect()
+    depths = forest.shorten({(tree, depth): n for tree, depth, n in counts}, n_texts)
+    needed = F.get(F.lit(depths), F.col("tree").cast("int"))
+    return branches.where(F.col("depth") >= needed).select("left", "right")
+
+
 def _leaves(batches: Iterable[pa.RecordBatch], n_trees: int, shortest: int) -> Iterator[pa.Table]:
     """One leaf per text and tree, keyed by the subtree that the shortest prefix leads to."""
     for batch in batches:
