@@ -111,10 +111,11 @@ def format_chats(
         role.alias("role"),
         opening.alias("opening"),
         closing.alias("closing"),
-        F.coalesce(F.transform("parts", lambda part: visitor.visit(part)), F.array()).alias("parts"),
+        F.coalesce(F.transform("parts", visitor.visit), F.array()).alias("parts"),
     )
 
-    order = Window.partitionBy("conv_id", "segment").orderBy(F.asc_nulls_last("turn"), "role", "parts")
+    segment = ["conv_id", "segment"]
+    order = Window.partitionBy(segment).orderBy(F.asc_nulls_last("turn"), "role", "parts")
     text = F.concat("opening", F.concat_ws("", F.col("parts")["text"]), "closing")
     so_far = F.sum(F.length(text)).over(order.rowsBetween(Window.unboundedPreceding, 0))
     placed = visited.withColumn("end", so_far).withColumn("text", text)
@@ -129,11 +130,12 @@ def format_chats(
     attachments = F.transform(
         F.filter("parts", lambda part: part["type"] != "text"),
         lambda part: _struct(
-            turn=F.col("turn"), **{name: part[name] for name in ("type", "uri", "start", "n_tokens")}
+            turn=F.col("turn"),
+            **{name: part[name] for name in ("type", "uri", "start", "n_tokens")},
         ),
     )
     turn = _struct(end=F.col("end"), text=F.col("text"), loss=loss_spans, attached=attachments)
-    segments = placed.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list(turn)).alias("all"))
+    segments = placed.groupBy(segment).agg(F.sort_array(F.collect_list(turn)).alias("all"))
     attached = F.flatten("all.attached")
     return segments.select(
         "conv_id",

@@ -86,7 +86,8 @@ def _recurrence(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     scale = 1 / (c1 * b0 + 1)
     x = np.empty(len(a))
     x[0] = b[0]
-    x[1::2] = _recurrence((a1 * a0 + b1 * c0) * scale, (a1 * b0 + b1) * scale, (c1 * a0 + c0) * scale)
+    joined = (a1 * a0 + b1 * c0) * scale, (a1 * b0 + b1) * scale, (c1 * a0 + c0) * scale
+    x[1::2] = _recurrence(*joined)
     x[2::2] = (a[2::2] * x[1:-1:2] + b[2::2]) / (c[2::2] * x[1:-1:2] + 1)
     return x
 

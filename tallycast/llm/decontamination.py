@@ -20,7 +20,7 @@ def contamination(
 
     Null and empty texts have no words, on either side. An item without an id hits words but is not
     listed, and items that share an id are listed once. Documents with a null or repeated id are
-    each judged by their own text. Without items nothing is hit; without documents there are no rows.
+    each judged by their own text. Without items nothing is hit; no documents give no rows.
     """
     match = F.struct("start", "end", "item_id", "exact")
     found = search(index, benchmark, window_words, slop).groupBy(*TEXT_KEY)

@@ -32,7 +32,7 @@ def fit_logistic(
     penalty: float,
     offsets: np.ndarray | float = 0.0,
 ) -> Logistic:
-    """Minimise weighted log loss plus a ridge ``penalty``. ``offsets`` are added to the log-odds."""
+    """Minimise weighted log loss plus a ridge ``penalty``; ``offsets`` shift the log-odds."""
     design = np.column_stack([features, np.ones(len(features))])
     ridge = np.append(np.full(features.shape[1], penalty), INTERCEPT_PENALTY)
 

@@ -24,7 +24,7 @@ LEAF_BYTES = 26
 
 @dataclass(frozen=True)
 class Forest:
-    """Finds a pair of similarity ``threshold`` with probability ``recall``, closer ones likelier."""
+    """Finds a pair of similarity ``threshold`` or more with a chance of at least ``recall``."""
 
     threshold: float = 0.8
     recall: float = 0.9999
@@ -43,7 +43,8 @@ class Forest:
     @property
     def shortest(self) -> int:
         """The shortest prefix ever tried: one digit less than would do in all trees at once."""
-        enough = (d for d in range(1, DEPTH + 1) if self.recall_at([d] * self.n_trees) >= self.recall)
+        depths = range(1, DEPTH + 1)
+        enough = (d for d in depths if self.recall_at([d] * self.n_trees) >= self.recall)
         return max(max(enough) - 1, 1)
 
     def labels(self, shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -95,7 +95,7 @@ def main_text(html: str, weights: ContentWeights) -> tuple[str, int, int]:
     """One page's main text, and where its region starts and ends in the html."""
     tokens = tokenize(html)
     # Furniture is never returned, so its words must not draw the region towards it either.
-    scores = [0 if token.is_furniture and token.n_words else weights.score(token) for token in tokens]
+    scores = [weights.score(token) if _is_shown(token) else 0 for token in tokens]
     first, beyond = best_region(scores)
     if first == beyond:
         return "", 0, 0

@@ -81,4 +81,5 @@ def decompose(n_tokens: np.ndarray, max_length: int) -> tuple[np.ndarray, np.nda
     lengths = max_length >> np.arange(max_length.bit_length())
     n_pieces = n_tokens[:, None] // lengths
     n_pieces[:, 1:] &= 1
-    return owners(n_pieces.sum(axis=1)), np.repeat(np.tile(lengths, len(n_tokens)), n_pieces.ravel())
+    piece_lengths = np.repeat(np.tile(lengths, len(n_tokens)), n_pieces.ravel())
+    return owners(n_pieces.sum(axis=1)), piece_lengths

@@ -76,7 +76,8 @@ def search(
     words in between, all gaps together, and no shorter stretch inside matches too.
 
     Returns ``doc_id``, ``text_crc``, ``item_id`` (as text), ``exact`` (no word in between) and the
-    matched words from ``start`` up to ``end``. An item's overlapping matches of one kind are united.
+    matched words from ``start`` up to ``end``. An item's overlapping matches of one kind are
+    united.
     """
     if slop < 0 or window_words is not None and window_words < 1:
         raise ValueError("A window needs at least one word, and the slop cannot be negative.")
@@ -154,7 +155,8 @@ class _Postings:
         self.offsets = offsets_of(self.counts)
         planes = Texts.of(segment["postings"]).data.reshape(4, -1)
         wanted = ranges(offsets_of(stored)[found], self.counts)
-        totals = offsets_of(np.column_stack([plane[wanted] for plane in planes]).view("<u4").ravel())
+        gaps = np.column_stack([plane[wanted] for plane in planes]).view("<u4").ravel()
+        totals = offsets_of(gaps)
         self.positions = totals[1:] - np.repeat(totals[self.offsets[:-1]], self.counts)
         keys = owners(self.counts) << 32 | self.positions
         self._keys = np.concatenate([[-_NOWHERE], keys, [np.iinfo(np.int64).max]])

@@ -90,7 +90,8 @@ def apply_rules(
 
     # The report waits in the column that is overwritten last, so it needs no name of its own.
     judged = docs.withColumn("kept", let(_counts(text_or_empty(), stop_words), judge))
-    return judged.withColumns({name: judged["kept"][name] for name in judged.select("kept.*").columns})
+    names = judged.select("kept.*").columns
+    return judged.withColumns({name: judged["kept"][name] for name in names})
 
 
 def _counts(text: Column, stop_words: Sequence[str]) -> Column:
@@ -107,8 +108,10 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
             "n_lines": F.size(lines),
             "n_stop_words": n_where(words, lambda word: F.lower(word).isin(*stop_words)),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_bullet_lines": n_where(lines, lambda line: F.left(F.ltrim(line), F.lit(1)).isin(*"-*•")),
-            "n_ellipsis_lines": n_where(lines, lambda line: line.endswith("...") | line.endswith("…")),
+            "n_bullet_lines": n_where(lines, lambda line: F.ltrim(line).substr(1, 1).isin(*"-*•")),
+            "n_ellipsis_lines": n_where(
+                lines, lambda line: line.endswith("...") | line.endswith("…")
+            ),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
@@ -120,8 +123,7 @@ def _n_repeat_words(words: Column) -> Column:
     """Sorting brings equal windows together, so a long text costs n log n and not its square."""
     n_windows = F.size(words) - 2
     first, second, third = (F.slice(words, start, n_windows) for start in (1, 2, 3))
-    joined = lambda left, right: F.concat_ws(" ", left, right)
-    windows = F.zip_with(F.zip_with(first, second, joined), third, joined)
+    windows = F.zip_with(F.zip_with(first, second, _spaced), third, _spaced)
 
     def covered(ordered: Column) -> Column:
         def has_equal_neighbour(entry: Column, at: Column) -> Column:
@@ -139,3 +141,7 @@ def _n_repeat_words(words: Column) -> Column:
         return F.when(all_differ, 0).otherwise(let(ordered, covered))
 
     return F.when(n_windows > 1, let(windows, count)).otherwise(0)
+
+
+def _spaced(left: Column, right: Column) -> Column:
+    return F.concat_ws(" ", left, right)

@@ -16,7 +16,8 @@ WORD_BUCKETS = 96
 METADATA_SLOTS = 128
 LONGEST_WORD = 16
 # Bytes are counted in these classes, and all others in one more.
-_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, *" \n", *string.punctuation)
+_LETTERS = string.ascii_lowercase, string.ascii_uppercase
+_CLASSES = (*_LETTERS, string.digits, *" \n", *string.punctuation)
 _CLASS_OF_BYTE = bytes(
     next((n for n, members in enumerate(_CLASSES) if chr(value) in members), len(_CLASSES))
     for value in range(256)

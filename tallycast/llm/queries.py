@@ -101,7 +101,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, and which of the default rules it fails."""
     judged = apply_rules(read_corpus_table(spark, data_dir, "documents"))
     base_failed = F.arrays_overlap("failed_rules", F.lit([rule.signal for rule in BASE_RULES]))
-    return judged.select("doc_id", *COUNTS, base_failed.alias("base_failed"), "kept", "failed_rules")
+    verdicts = base_failed.alias("base_failed"), "kept", "failed_rules"
+    return judged.select("doc_id", *COUNTS, *verdicts)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +129,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, with weights learned from the pages that mark their article."""
     pages = read_corpus_table(spark, data_dir, "pages")
     extracted = extract_main_text(pages, fit_content_weights(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -269,7 +269,8 @@ def _offending_spans(texts: Texts, words: Words, marginals: np.ndarray) -> pa.Ar
     toxic = np.flatnonzero(marginals >= 0.5)
     owner = np.searchsorted(offsets_of(words.counts), toxic, side="right") - 1
     first, sizes = runs(opens_run(owner, toxic - np.arange(len(toxic))))
-    edges = texts.offsets[owner[first]], words.starts[toxic[first]], words.ends[toxic[first] + sizes - 1]
+    opening, closing = toxic[first], toxic[first] + sizes - 1
+    edges = texts.offsets[owner[first]], words.starts[opening], words.ends[closing]
     base, starts, ends = _characters_before(texts, np.stack(edges))
     n_spans = np.bincount(owner[first], minlength=len(words.counts))
     highest = np.maximum.reduceat(marginals[toxic], first)

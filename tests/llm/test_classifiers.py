@@ -27,7 +27,8 @@ def test_marginals_match_the_sum_over_all_taggings():
     assert found.single == pytest.approx(weights @ tags / weights.sum())
     assert found.pair == pytest.approx(weights @ pairs / weights.sum())
     assert found.log_partition.sum() == pytest.approx(np.log(weights.sum()))
-    extreme = forward_backward(np.tile([900.0, 900.0, -900.0], 50_000), 40.0, np.arange(150_000) > 0)
+    certain = np.tile([900.0, 900.0, -900.0], 50_000)
+    extreme = forward_backward(certain, 40.0, np.arange(150_000) > 0)
     assert np.isfinite(extreme.single).all()
 
 
@@ -45,7 +46,8 @@ def test_the_transition_tags_a_word_that_is_toxic_only_after_another():
 def insulting(frame):
     """Every fifth of 200 documents opens with an insult; only 150 have a label."""
     rng = random.Random(1)
-    rows = [(1000 + n, f"{rng.choice(INSULTS)} " * (n % 5 == 0) + prose(100 + n, 40)) for n in range(200)]
+    openings = [f"{rng.choice(INSULTS)} " * (n % 5 == 0) for n in range(200)]
+    rows = [(1000 + n, opening + prose(100 + n, 40)) for n, opening in enumerate(openings)]
     labels = [(1000 + n, None, int(n % 5 == 0)) for n in range(150)]
     return rows, frame([*labels, (None, 1, 1), (1000, 0, 0), (1001, 1, None), (9999, 0, 1)], LABELS)
 
@@ -100,7 +102,8 @@ def test_each_view_teaches_the_other_what_no_label_shows(frame):
     def mean_scores(n_exchanges):
         settings = CoTraining(n_exchanges=n_exchanges)
         model, scores = classify_quality(frame(rows, DESCRIBED), labels, settings)
-        means = scores.groupBy(F.floor(F.col("doc_id") / 100)).avg("content_score", "metadata_score")
+        by_kind = scores.groupBy(F.floor(F.col("doc_id") / 100))
+        means = by_kind.avg("content_score", "metadata_score")
         return model, {kind: views for kind, *views in means.collect()}
 
     (_, alone), (model, together) = mean_scores(0), mean_scores(2)
@@ -112,11 +115,13 @@ def test_each_view_teaches_the_other_what_no_label_shows(frame):
 def test_quality_is_defined_for_odd_rows_and_without_labels(frame):
     rows = [(doc_id, text, None, doc_id and "web", doc_id) for doc_id, text in odd_documents()]
     docs = with_clashing_columns(frame(rows, DESCRIBED))
-    labels = frame([(3, 1, 0), (3, 0, 0), (16, 0, 0), (None, 1, 0), (5, None, 0), (11, 0, 0)], LABELS)
+    marks = [(3, 1, 0), (3, 0, 0), (16, 0, 0), (None, 1, 0), (5, None, 0), (11, 0, 0)]
+    labels = frame(marks, LABELS)
     model, scores = classify_quality(docs, labels, CoTraining(n_exchanges=1))
     scores = scores.collect()
     assert bag(row[:1] for row in scores) == bag(row[:1] for row in rows)
     assert all(0 <= row.score <= 1 for row in scores)
     assert model.score(frame([], DESCRIBED)).collect() == []
     ignorant, nothing = classify_quality(frame([], DESCRIBED), frame([], LABELS))
-    assert nothing.collect() == [] and {row.score for row in ignorant.score(docs).collect()} == {0.5}
+    assert nothing.collect() == []
+    assert {row.score for row in ignorant.score(docs).collect()} == {0.5}

@@ -47,7 +47,8 @@ def test_hits_match_brute_force_on_odd_rows(frame):
     assert report(temporary_index(docs.coalesce(1)), frame(items, ITEMS)) == bag(expected)
     clean = drop_contaminated(docs, with_clashing_columns(frame(items, ITEMS)))
     assert clean.columns == docs.columns
-    assert bag(clean.select("doc_id", "text")) == bag(r for r, e in zip(rows, expected) if not e[-1])
+    untouched = [row for row, verdict in zip(rows, expected) if not verdict[-1]]
+    assert bag(clean.select("doc_id", "text")) == bag(untouched)
 
 
 def test_proximity_matches_are_the_shortest_stretches_in_any_blocks(spark, frame, tmp_path):

@@ -25,9 +25,9 @@ LAYOUTS = {
     "comments": f"<main><article>{BODY}</article><section id=comments><article><p>{CHATTER}",
     "own header": f"<article><header><h1>{TITLE}</h1></header>{FIRST}<br>{LAST}<footer>Tags",
     "named divs": f"<div id=topNav>{MENU}</div><div>{BODY}</div><div class='sidebar'><p>{CHATTER}",
-    "nameless divs": f"<div>Welcome</div><div>{MENU}</div><div>{BODY}</div><div>{MENU}Imprint</div>",
+    "plain divs": f"<div>Welcome</div><div>{MENU}</div><div>{BODY}</div><div>{MENU}Imprint</div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>{MENU}</table>",
-    "wrapped": f"<body class=sidebar><form><div class='ad-frame'><main>{BODY}</main><aside>{CHATTER}",
+    "wrapped": f"<body class=sidebar><form><div class=ad-frame><main>{BODY}</main><aside>{CHATTER}",
     "teasers": f"<article>Also read</article><article>{BODY}<article>{CHATTER}</article></article>",
     "lone teaser": f"<div class='post comments-open'>{BODY}</div>{MENU}<article>Next</article>",
     "hidden": f"<div class=has-sidebar>{BODY}<p hidden>no<p style='display: none'>no</div>",
@@ -67,7 +67,8 @@ def test_odd_pages_have_defined_texts(frame, weights):
         ("", ""),
         (f"<nav>{MENU}</nav>", ""),
         ("no  markup,\n1 < 2", "no markup, 1 < 2"),
-        ("<article>un<b>broken</b> &amp;lt; &#233;&eacute;<!-- <p>x --> <a title='>'>a", "unbroken &lt; éé a"),
+        ("<article>un<b>broken</b> &amp;lt; &#233;&eacute;", "unbroken &lt; éé"),
+        ("<article>shown<!-- <p>hidden --> <a title='>'>link", "shown link"),
         ("<div class=ad>a much longer advert</div><article>one</article>", "one"),
         (f"<p>&#{'9' * 5000};</p><script>never closed", "�"),
         ("<div>" * 20_000 + f"<p>{long}<a href='", long),

@@ -63,7 +63,8 @@ def test_dictionary_and_parse_give_the_order_of_the_suffixes(texts, depth):
 @given(few_letters)
 def test_pieces_hold_each_window_once_and_equal_windows_get_equal_keys(texts):
     batch = Texts.of(pa.array(texts))
-    for method, units_of, width in ((PrefixFreeParsing(10), encode, 10), (SuperKmers(4, 2), split, 4)):
+    cases = (PrefixFreeParsing(10), encode, 10), (SuperKmers(4, 2), split, 4)
+    for method, units_of, width in cases:
 
         def windows(text):
             units = units_of(text)
@@ -80,12 +81,14 @@ def test_pieces_hold_each_window_once_and_equal_windows_get_equal_keys(texts):
 
 def test_repeated_bytes_match_brute_force_on_odd_rows(frame):
     rows = odd_documents()
-    result = remove_repeated_bytes(with_clashing_columns(frame(rows, DOCS)).repartition(3)).collect()
+    docs = with_clashing_columns(frame(rows, DOCS)).repartition(3)
+    result = remove_repeated_bytes(docs).collect()
     assert kept_bytes(result) == bag(brute_force(rows, encode, 50))
     for row in result:
         spans = row.removed_spans
         assert all(before.end < after.start for before, after in zip(spans, spans[1:]))
-        assert sum(end - start for start, end in spans) == len(encode(row.text)) - len(row.kept_bytes)
+        n_removed = len(encode(row.text)) - len(row.kept_bytes)
+        assert sum(end - start for start, end in spans) == n_removed
         assert row["a.b"] == "extra" and (row.kept_text == row.text or spans)
     by_id = {row.doc_id: row for row in result}
     # The two emoji differ only in their last byte, so the exact rest is no valid text.
@@ -95,7 +98,8 @@ def test_repeated_bytes_match_brute_force_on_odd_rows(frame):
 
 def test_repeated_passages_match_brute_force_on_odd_rows(frame):
     rows = odd_documents()
-    result = remove_repeated_passages(with_clashing_columns(frame(rows, DOCS)), n_passes=2).collect()
+    docs = with_clashing_columns(frame(rows, DOCS))
+    result = remove_repeated_passages(docs, n_passes=2).collect()
     assert kept_words(result) == bag(brute_force(rows, split, 50))
     assert all(row.kept_text == row.text for row in result if not row.removed_spans)
 
