@@ -89,7 +89,7 @@ def parse_moment(text: Column, formats: Sequence[str] = ()) -> Column:
 
 
 def _parse_with_pattern(text: Column, pattern: str) -> Column:
-    # Only zoned timestamps can be parsed leniently, so the text is read as UTC, which skips no hour.
+    # Only zoned timestamps can be parsed leniently. The text is read as UTC, which skips no hour.
     instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)

@@ -33,6 +33,7 @@ MAX_ROWS_PER_CROWN = 200_000
 MAX_FOREST_NODES = 25_000_000
 _TREE_SCHEMA = "tree_id bigint, nodes binary"
 _SUMS = ("n_rows", "weight", "total")
+_CELL_SCHEMA = ", ".join(f"{name} bigint" for name in ("tree", "node", "cell", *_SUMS))
 
 
 @dataclass(frozen=True)
@@ -124,10 +125,12 @@ def fit_forest(
         raise ValueError("There are no training rows.")
     rule = SplitRule(settings.limits, len(features), settings.seed)
     grower = _Grower(rule, Binning.fit(train, features, settings.max_bins), exact_quantum(volume))
-    rows = train.select(*features, F.col(label).alias("_label"), F.xxhash64(*row_keys).alias("_hash"))
+    marks = F.col(label).alias("_label"), F.xxhash64(*row_keys).alias("_hash")
+    rows = train.select(*features, *marks)
     trunks = grower.grow_trunks(rows, settings.n_trees)
     tops = [(tree, trunk.tobytes()) for tree, trunk in trunks.items()]
-    parts = grower.grow_crowns(rows, trunks).union(small_frame(rows.sparkSession, tops, _TREE_SCHEMA))
+    crowns = grower.grow_crowns(rows, trunks)
+    parts = crowns.union(small_frame(rows.sparkSession, tops, _TREE_SCHEMA))
     trees = parts.groupBy("tree_id").applyInArrow(lambda tree: grower.join(tree), _TREE_SCHEMA)
     return Forest(tuple(features), materialize(trees, "forest"), asdict(settings))
 
@@ -206,7 +209,7 @@ class _Grower:
             return pa.table({"tree": [tree], "record": [record.tobytes()], "large": [children]})
 
         return (
-            rows.mapInArrow(count, ", ".join(f"{c} bigint" for c in ("tree", "node", "cell", *_SUMS)))
+            rows.mapInArrow(count, _CELL_SCHEMA)
             .groupBy("tree", "node", "cell")
             .agg(*[F.sum(name).alias(name) for name in _SUMS])
             .groupBy("tree", "node")
@@ -218,7 +221,8 @@ class _Grower:
 
     @property
     def _row_type(self) -> np.dtype:
-        return np.dtype([("bins", "u1", (self.rule.n_features,)), ("weight", "u1"), ("label", "<i8")])
+        bins = "bins", "u1", (self.rule.n_features,)
+        return np.dtype([bins, ("weight", "u1"), ("label", "<i8")])
 
     def _samples(
         self, batches: Iterator[pa.RecordBatch], trunks: Mapping[int, np.ndarray]

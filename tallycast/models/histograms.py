@@ -97,7 +97,8 @@ class HistogramPass:
 
     def answer(self, block: BinnedRows, recent: list[dict], query: tuple, wants_loss: bool) -> list:
         """Like a call, with trees given as their fields and the ``query`` as its own."""
-        trees, asked = [Tree(**fields) for fields in recent], LeafQuery(Tree(**query[0]), *query[1:])
+        trees = [Tree(**fields) for fields in recent]
+        asked = LeafQuery(Tree(**query[0]), *query[1:])
         return replace(self, recent=trees, query=asked, wants_loss=wants_loss)(block)
 
     def _histograms(self, block: BinnedRows, query: LeafQuery) -> np.ndarray:

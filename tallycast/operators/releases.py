@@ -82,7 +82,7 @@ def with_published_lags(
         .groupBy(*SERIES, month_start(F.col("observation_date")), "first")
         .agg(F.max(figure).alias("best"))
         .groupBy("market_id")
-        .agg(*[F.collect_list(F.when(is_one_of([i]), F.col("best"))).alias(i.name) for i in INDICATORS])
+        .agg(*map(_figures_of, INDICATORS))
         .select("market_id", F.struct(*[item.name for item in INDICATORS]).alias("_figures"))
     )
 
@@ -178,6 +178,10 @@ def apply_releases(stored: DataFrame, releases: DataFrame) -> DataFrame:
     return candidates.groupBy(*OBSERVATION).agg(*fields, change.alias("change"))
 
 
+def _figures_of(indicator: Indicator) -> Column:
+    return F.collect_list(F.when(is_one_of([indicator]), F.col("best"))).alias(indicator.name)
+
+
 def _first_forecast_month(day: int) -> Column:
     """The month of the first forecast, made at the start of ``day``, that can see a release."""
     if not 1 <= day <= 28:

@@ -32,5 +32,5 @@ def decompose_sales(merged: DataFrame) -> DataFrame:
         with_month_index(merged)
         .withColumn("trend", F.when(F.count(sales).over(whole) == 13, trend))
         .withColumn("effects", F.array(*effects))
-        .select(*ROW_KEYS, TARGET, *[snap_to_zero(part).alias(name) for name, part in parts.items()])
+        .select(*ROW_KEYS, TARGET, *[snap_to_zero(parts[name]).alias(name) for name in parts])
     )

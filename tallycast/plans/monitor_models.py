@@ -44,7 +44,7 @@ def run_model_monitoring(
 ) -> dict:
     """Check the forecasts through the month ``cutoff`` and add the findings to ``status_table``.
 
-    ``runs/<cutoff>`` gets the ``alerts``, the models to ``retrain``, the ``status_counts`` per model
+    ``runs/<cutoff>`` gets the ``alerts``, the models to ``retrain``, each model's ``status_counts``
     and the returned summary. Repeating a run replaces its own rows and no others.
     """
     if cutoff.day != 1:
@@ -69,10 +69,12 @@ def run_model_monitoring(
 def _check(log: DataFrame, cutoff: date, limits: AlertLimits) -> DataFrame:
     seen = materialize(monitoring.logged_forecasts(log), "seen-forecasts")
     drift = monitoring.accuracy_drift(seen, ratio=limits.rmse_ratio).where(F.col("month") == cutoff)
+    bias = monitoring.residual_bias(seen, limits.bias_t)
+    coverage = monitoring.interval_coverage(seen, limits.miss_rate)
     checks = (
-        drift.select(*_DEPLOYMENT, "rolling_rmse", "rolling_mape", drift["retrain"].alias("drifting")),
-        monitoring.residual_bias(seen, limits.bias_t).select(*_DEPLOYMENT, "mean_residual", "biased"),
-        monitoring.interval_coverage(seen, limits.miss_rate).drop("n_rows", "n_outside", "mean_width"),
+        drift.select(*_DEPLOYMENT, "rolling_rmse", "rolling_mape", drift.retrain.alias("drifting")),
+        bias.select(*_DEPLOYMENT, "mean_residual", "biased"),
+        coverage.select(*_DEPLOYMENT, "miss_rate", "degraded"),
     )
     findings = seen.select(_DEPLOYMENT).distinct()
     for check in checks:

@@ -107,7 +107,7 @@ def write_demand_tables(
     spark, paths = lines.sparkSession, DemandTables.below(output_dir, split)
     n_lines, n_dated = lines.agg(F.count("*"), F.count("shipped")).first()
     if n_dated < n_lines:
-        logger.warning("Dropping %d of %d lines without a readable date", n_lines - n_dated, n_lines)
+        logger.warning("Dropping %d of %d lines for want of a date", n_lines - n_dated, n_lines)
     transactions = clean_lines(lines)
     totals = materialize(monthly_totals(transactions), "totals")
     panel = complete_panel(totals, span=month_span(totals, max_months))

@@ -63,7 +63,8 @@ def skipped_markets(history: DataFrame, merged: DataFrame) -> DataFrame:
     """The markets whose latest merged months are too few, or have a gap, with the ``reason``."""
     latest = F.sort_array(F.collect_list("date"), asc=False)
     reach = months_apart(F.get(latest, NEEDED_MONTHS - 1), F.get(latest, 0)) + 1
-    months = merged.groupBy("market_id").agg(F.count("*").alias("merged_months"), reach.alias("reach"))
+    measures = F.count("*").alias("merged_months"), reach.alias("reach")
+    months = merged.groupBy("market_id").agg(*measures)
     reason = (
         F.when(F.col("merged_months") == 0, "no month has all indicators")
         .when(F.col("merged_months") < NEEDED_MONTHS, f"fewer than {NEEDED_MONTHS} merged months")

@@ -106,12 +106,14 @@ def _number_names(payload: Column) -> Column:
         renamed = F.concat(F.lit('"'), number.cast("string"), F.lit(" "), F.substr(token, F.lit(2)))
         return F.when(token.startswith('"') & token.endswith(":"), renamed).otherwise(token)
 
-    return F.array_join(F.transform(F.regexp_extract_all(payload, F.lit(_JSON_TOKEN), 0), numbered), "")
+    tokens = F.regexp_extract_all(payload, F.lit(_JSON_TOKEN), 0)
+    return F.array_join(F.transform(tokens, numbered), "")
 
 
 def _only_features(payload: Column, features: Sequence[str]) -> Column:
     fields = StructType([StructField(name, VariantType()) for name in features])
-    as_records, as_lists = (F.to_json(F.from_json(payload, of)) for of in (ArrayType(fields), fields))
+    shapes = ArrayType(fields), fields
+    as_records, as_lists = (F.to_json(F.from_json(payload, shape)) for shape in shapes)
     return F.try_parse_json(F.when(payload.rlike(r"\A\s*\["), as_records).otherwise(as_lists))
 
 

@@ -185,13 +185,16 @@ def predict_requests(random: Random) -> list[tuple]:
 def calendars(random: Random) -> dict[str, list[tuple]]:
     days = [date(2017, 8, 1) + timedelta(offset) for offset in range(900)]
     readings = [-3.0, 0.0, 12.5, 30.0, None, math.nan]
-    weather = [(m, d, *random.choices(readings, k=2)) for m in (1, 2) for d in random.sample(days, 60)]
-    holidays = [(day, random.choice([None, 1, 3]), None) for day in random.choices(days[::20], k=70)]
+    measured = [(market, day) for market in (1, 2) for day in random.sample(days, 60)]
+    weather = [(*key, *random.choices(readings, k=2)) for key in measured]
+    feasts = random.choices(days[::20], k=70)
+    holidays = [(day, random.choice([None, 1, 3]), None) for day in feasts]
     campaigns = []
     for number, start in enumerate(random.sample(days, 50)):
         end = start + timedelta(random.choice([-1, 0, 9, 45, 9000]))
-        campaigns.append((number, random.choice(IDS), start, random.choices([end, None], [9, 1])[0]))
-    tables = {"market_weather": weather, "holiday_calendar": holidays, "product_campaigns": campaigns}
+        (end,) = random.choices([end, None], [9, 1])
+        campaigns.append((number, random.choice(IDS), start, end))
+    tables = dict(market_weather=weather, holiday_calendar=holidays, product_campaigns=campaigns)
     return {name: _with_repeats(rows, random) for name, rows in tables.items()}
 
 

@@ -61,18 +61,21 @@ def test_undated_lines_are_counted_and_a_stray_year_can_stop_the_run(spark, tmp_
 
 def test_a_file_is_loaded_under_a_stated_name(spark, tmp_path):
     (tmp_path / "X1.csv").write_text("observation_date,X1\n2019-01-01,4\n")
-    assert run(f"load-indicator --file {tmp_path}/X1.csv --indicator gdp --output {tmp_path}/out") == 0
+    command = f"load-indicator --file {tmp_path}/X1.csv --indicator gdp --output {tmp_path}/out"
+    assert run(command) == 0
     assert tuple(spark.read.parquet(f"{tmp_path}/out").first()) == (0, "gdp", date(2019, 1, 1), 4)
 
 
 def test_a_repeated_monitoring_run_replaces_its_own_findings(spark, odd_dir, tmp_path):
-    command = f"monitor --log {odd_dir}/forecast_log.parquet --cutoff 2019-03-01 --output {tmp_path}"
+    log = f"{odd_dir}/forecast_log.parquet"
+    command = f"monitor --log {log} --cutoff 2019-03-01 --output {tmp_path}"
     with stopped_at(filesystem, "publish", "summary.json"):
         run(f"{command} --max-miss-rate 0")
     assert run(f"{command} --max-miss-rate 1") == 0
     status = status_table(spark, str(tmp_path)).read().collect()
     assert len(status) == 15 and not any(row.degraded for row in status)
-    reports = {name: csv_rows(tmp_path / "runs/2019-03-01" / name) for name in ("alerts", "retrain")}
+    run_dir = tmp_path / "runs/2019-03-01"
+    reports = {name: csv_rows(run_dir / name) for name in ("alerts", "retrain")}
     assert {"market_id": "9", "model": "new", "check": "biased"} in reports["alerts"]
     assert len(reports["retrain"]) == sum(row.status == "retrain" for row in status)
 

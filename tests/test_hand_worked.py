@@ -35,12 +35,17 @@ def test_missing_exactly_a_tenth_is_tolerated_and_a_bound_is_inside(frame):
     actuals = {"tenth": [0, 1, 2, *[1.5] * 7], "ninth": [3, *[1] * 8]}
     rows = [(1, m, month(n), a, None, 1, 2) for m in actuals for n, a in enumerate(actuals[m])]
     found = monitoring.interval_coverage(frame(rows + rows[:1], LOG))
-    assert tuples(found, "model", "n_outside", "degraded") == [("ninth", 1, True), ("tenth", 1, False)]
+    expected = [("ninth", 1, True), ("tenth", 1, False)]
+    assert tuples(found, "model", "n_outside", "degraded") == expected
 
 
 def test_models_are_ranked_on_shared_months_and_ties_go_by_name(frame):
     errors = {"b": [3, -4, 900], "a": [4, 3], "c": [0, 6]}
-    rows = [(1, m, month(n), 10, 10 + e, None, None) for m in errors for n, e in enumerate(errors[m])]
+    rows = [
+        (1, model, month(number), 10, 10 + error, None, None)
+        for model in errors
+        for number, error in enumerate(errors[model])
+    ]
     found = tuples(monitoring.rank_models(frame(rows, LOG)), "position", "model", "n_months", "mae")
     assert found == [(1, "a", 2, 3.5), (2, "b", 2, 3.5), (3, "c", 2, 3)]
 
@@ -91,4 +96,5 @@ def test_a_line_with_a_fixed_season_is_taken_apart_exactly(frame):
     whole, short = (found.where(f"market_id = {m}").orderBy("date").collect() for m in (1, 2))
     assert [row.trend for row in whole] == [*[None] * 6, *range(112, 136, 2), *[None] * 6]
     assert [row.seasonal for row in whole] == season * 2
-    assert {row.remainder for row in whole} == {0, None} and {row.seasonal for row in short} == {None}
+    assert {row.remainder for row in whole} == {0, None}
+    assert {row.seasonal for row in short} == {None}

@@ -95,7 +95,8 @@ def test_exports_with_different_headers_are_united(spark, tmp_path):
 def test_exports_with_one_header_share_a_scan_and_take_further_date_formats(spark, tmp_path):
     dates = ["2018-11-04 00:30", "2019/01/05", "05-Jan-2019", "2019-01-05 10:00:00.25", "1/6/2019"]
     for number, text in enumerate(dates):
-        (tmp_path / f"{number}.csv").write_text(f"Item,Name,Shipped,Ordered,Ship Qty\nA,c,{text},1,1")
+        content = f"Item,Name,Shipped,Ordered,Ship Qty\nA,c,{text},1,1"
+        (tmp_path / f"{number}.csv").write_text(content)
     paths = [str(path) for path in tmp_path.iterdir()]
     plain = read_sales_exports(spark, paths)
     assert plain._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
@@ -156,7 +157,8 @@ def test_two_folders_never_become_one_market(spark, tmp_path):
         (tmp_path / folder / "gdp.csv").write_text(f"observation_date,x\n2019-01-01,{value}\n")
     with pytest.raises(ValueError, match="north and .*south east would both be market 0"):
         indicator_files.scan_indicator_folder(spark, str(tmp_path))
-    files = indicator_files.scan_indicator_folder(spark, str(tmp_path), {"north": 1, "south east": 2})
+    markets = {"north": 1, "south east": 2}
+    files = indicator_files.scan_indicator_folder(spark, str(tmp_path), markets)
     named = indicator_files.scan_indicator_file(spark, f"{tmp_path}/north/gdp.csv", "permits", 5)
     found = indicator_files.load_observations(files.union(named))
     assert tuples(found, "market_id", "indicator", "value") == [

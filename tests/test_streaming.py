@@ -90,7 +90,7 @@ def test_accuracy_resumes_after_a_failed_batch(spark, frame, inbox, output):
 
 
 @pytest.mark.parametrize("table", HOT_ROWS)
-def test_copies_of_one_row_are_combined_before_any_shuffle(spark, frame, inbox, output, odd_dir, table):
+def test_copies_are_combined_before_any_shuffle(spark, frame, inbox, output, odd_dir, table):
     follow, row = HOT_ROWS[table]
     copies = frame([row] * 4, SCHEMAS[table]).selectExpr("*", "explode(sequence(1, 25000))")
     copies.drop("col").write.mode("append").parquet(str(inbox))
@@ -102,7 +102,8 @@ def test_copies_of_one_row_are_combined_before_any_shuffle(spark, frame, inbox,
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
-    stages = [context.statusStore().lastStageAttempt(stage) for job in jobs for stage in job.stageIds]
+    numbers = [stage for job in jobs for stage in job.stageIds]
+    stages = map(context.statusStore().lastStageAttempt, numbers)
     assert 0 < max(stage.shuffleWriteRecords() for stage in stages) < 20
     assert not query.lastProgress["stateOperators"]
     assert filesystem.list_names(spark, f"{shared_folder(spark)}/tallycast") == scratch

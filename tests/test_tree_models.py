@@ -116,7 +116,8 @@ def test_every_tree_is_that_of_a_plain_sequential_booster(spark, monkeypatch):
     random = np.random.default_rng(6)
     matrix = random.integers(8, size=(4, 400)) * 1.0
     label = np.exp(matrix[0] / 3) + matrix[1] * matrix[2] / 4 + random.normal(size=400)
-    rows = spark.createDataFrame(pd.DataFrame(matrix.T, columns=FEATURES).assign(id=range(400), y=label))
+    table = pd.DataFrame(matrix.T, columns=FEATURES).assign(id=range(400), y=label)
+    rows = spark.createDataFrame(table)
     limits = {"max_depth": 3, "max_leaves": 6, "min_leaf_rows": 10}
     model = _boost(rows, loss="squared", max_trees=8, learning_rate=0.5, **limits).model
     residual = label - label.mean()
@@ -136,13 +137,15 @@ def test_every_training_row_shapes_the_demand_model_at_any_size(train, n_rows):
     leaf = tree.route(MATRIX[:, :n_rows], tree.leaves)
     best = np.log(np.bincount(leaf, label) / np.bincount(leaf) / label.mean())
     assert np.take(tree.value, tree.leaves) == pytest.approx(0.08 * best)
-    assert fit.losses[0] == pytest.approx(LOSSES["poisson"].values(label, np.log(label.mean())).mean())
+    deviances = LOSSES["poisson"].values(label, np.log(label.mean()))
+    assert fit.losses[0] == pytest.approx(deviances.mean())
 
 
 def test_bins_do_not_depend_on_a_features_offset_or_on_an_outlier(spark):
     values = np.arange(400.0)
     matrix = np.array([values, values + 1e6, np.append(-1e9, values[1:] + 1e6), values * 1e-12])
-    binning = Binning.fit(spark.createDataFrame(pd.DataFrame(matrix.T, columns=FEATURES)), FEATURES, 255)
+    rows = spark.createDataFrame(pd.DataFrame(matrix.T, columns=FEATURES))
+    binning = Binning.fit(rows, FEATURES, 255)
     plain, shifted, with_outlier, tiny = binning.apply(matrix)
     assert np.array_equal(plain, shifted) and len(set(plain)) == len(set(tiny)) == 255
     assert len(set(with_outlier)) == 255
@@ -273,7 +276,8 @@ def test_bootstrap_samples_and_feature_draws_are_independent():
     rule = SplitRule(TreeLimits(15), n_features=33, seed=42)
     hashes = np.random.default_rng(0).integers(2**63, size=50_000)
     first, second = rule.bootstrap(0, hashes), rule.bootstrap(1, hashes)
-    assert [first.mean(), first.var(), (first == 0).mean()] == pytest.approx([1, 1, 1 / np.e], abs=0.02)
+    found = [first.mean(), first.var(), (first == 0).mean()]
+    assert found == pytest.approx([1, 1, 1 / np.e], abs=0.02)
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
     tried = rule.tried(0, np.arange(1, 11_001))
     assert np.bincount(tried.ravel()) == pytest.approx([2_000] * 33, rel=0.1)
