@@ -5,9 +5,11 @@ of passes over the same rows. As DataFrame queries, each would be planned anew a
 the rows to Arrow again.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import Generic, TypeVar
 
 import numpy as np
@@ -63,8 +65,7 @@ class Blocks(Generic[Block]):
         """
         if summarize != self._summarize:
             self._summarize, self._code = summarize, cloudpickle.dumps(summarize)
-        code = self._code
-        summaries = self._versions[-1].map(lambda block: pickle.loads(code)(block, *arguments))
+        summaries = self._versions[-1].map(partial(_summarize, self._code, arguments))
         if self._n_tasks <= MAX_FAN_IN:
             result = summaries.reduce(_add)
         else:
@@ -89,5 +90,13 @@ def _cached(blocks: RDD) -> RDD:
     return blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _summarize(code: bytes, arguments: tuple, block: Block) -> list[np.ndarray]:
+    # After every task a worker searches all its objects for garbage, which takes longer than a
+    # short pass. Its imported modules are exempted from that once.
+    if not gc.get_freeze_count():
+        gc.freeze()
+    return pickle.loads(code)(block, *arguments)
+
+
 def _add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
     return [first + second for first, second in zip(left, right, strict=True)]

@@ -8,7 +8,7 @@ trees leave, in one pass per level.
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
@@ -21,6 +21,8 @@ from tallycast.models.growth import GrowingTree, TreeLimits, gain_shares
 from tallycast.models.histograms import (
     BinnedRows,
     HistogramPass,
+    LeafQuery,
+    Recent,
     binned_blocks,
     exact_quantum,
     with_trees,
@@ -43,6 +45,9 @@ class BoostingSettings:
     drawn anew every ``resample_every`` trees. With ``patience``, training stops after that many
     trees in a row lower the watched loss by no more than ``min_progress``; ``keep_best`` then drops
     those trees. The loss is watched on the validation rows, or without any on the training rows.
+
+    With a ``holdout_share`` and no other validation rows, a pilot model that never sees that share
+    decides when to stop. The real model grows beside it, in the same passes, on all rows.
     """
 
     loss: str
@@ -57,6 +62,7 @@ class BoostingSettings:
     patience: int | None = None
     min_progress: float = 0.0
     keep_best: bool = False
+    holdout_share: float = 0.0
     max_bins: int = 255
     seed: int = 42
 
@@ -106,20 +112,19 @@ def fit_boosted_trees(
     binning = Binning.fit(train, features, settings.max_bins)
     loss = LOSSES[settings.loss]
     start = loss.initial_margin(mean)
-    rows, n_validation = train.withColumn("_validates", F.lit(False)), 0
-    if validation is not None:
-        rows = rows.unionByName(validation.withColumn("_validates", F.lit(True)))
-        n_validation = validation.count()
+    has_pilot = validation is None and settings.holdout_share > 0
+    rows = _mark_validation_rows(train, validation, row_keys, settings)
     validates, row_hash = F.col("_validates"), F.xxhash64(F.lit(settings.seed), *row_keys)
+    n_validation, starts = rows.where(validates).count(), [start] * (1 + has_pilot)
     template = HistogramPass(
         loss, exact_quantum(volume), binning.n_bins, settings.row_share, n_validation > 0
     )
-    with binned_blocks(rows, n_rows, binning, label, start, row_hash, validates) as blocks:
-        booster = _Booster(blocks, template, settings, len(features), n_validation or n_rows)
-        n_trees = booster.run()
+    with binned_blocks(rows, n_rows, binning, label, starts, row_hash, validates) as blocks:
+        booster = _Booster(blocks, template, settings, len(features), len(starts))
+        n_trees = booster.run(n_validation or n_rows)
     logger.info("Fitted %d %s trees on %d rows", n_trees, settings.loss, n_rows)
 
-    trees = [binning.restore(tree) for tree in booster.trees[:n_trees]]
+    trees = [binning.restore(tree) for tree in booster.models[-1][:n_trees]]
     importances = gain_shares(features, zip((tree.feature for tree in trees), booster.gains))
     model = BoostedTrees(
         tuple(features), settings.loss, (Tree.constant(start), *trees), asdict(settings)
@@ -128,7 +133,7 @@ def fit_boosted_trees(
 
 
 class _Booster:
-    """Grows one tree after the other, with bin numbers as their thresholds."""
+    """Grows one tree after the other for each of the models, with bin numbers as thresholds."""
 
     def __init__(
         self,
@@ -136,55 +141,86 @@ class _Booster:
         template: HistogramPass,
         settings: BoostingSettings,
         n_features: int,
-        n_watched: int,
+        n_models: int,
     ):
-        self.trees: list[Tree] = []
+        self.models: list[list[Tree]] = [[] for _ in range(n_models)]
         self.gains: list[np.ndarray] = []
         self.losses: list[float] = []
         self._blocks = blocks
         self._template = template
         self._settings = settings
         self._n_features = n_features
-        self._n_watched = n_watched
+        self._n_trees = 0
         self._n_cached = 0
 
-    def run(self) -> int:
+    def run(self, n_watched: int) -> int:
         """Train until the settings say stop, and return how many trees to keep."""
         settings, best = self._settings, 0
         while True:
-            # The pass that counts a tree's root also tells the loss that the trees before it leave.
-            n_trees, tree = len(self.trees), self._plant()
-            histograms, total_loss = self._count(tree, wants_loss=True)
-            self.losses.append(float(total_loss) / self._n_watched)
+            # The pass that counts the roots also tells the loss that the trees before them leave.
+            growing = [self._plant() for _ in self.models]
+            (total_loss,) = self._grow_level(growing, wants_loss=True)
+            self.losses.append(float(total_loss) / n_watched)
             if self.losses[-1] < self.losses[best] - settings.min_progress:
-                best = n_trees
-            if n_trees == settings.max_trees or n_trees - best == settings.patience:
-                return best if settings.keep_best else n_trees
-            tree.explore(histograms)
-            while tree.open_leaves:
-                tree.explore(*self._count(tree))
-            self._add(*tree.finish(settings.learning_rate))
+                best = self._n_trees
+            if self._n_trees == settings.max_trees or self._n_trees - best == settings.patience:
+                return best if settings.keep_best else self._n_trees
+            while any(tree.open_leaves for tree in growing):
+                self._grow_level(growing)
+            self._add(growing)
 
     def _plant(self) -> GrowingTree:
         settings = self._settings
         n_drawn = max(1, round(settings.feature_share * self._n_features))
-        random = np.random.default_rng([settings.seed, len(self.trees)])
+        random = np.random.default_rng([settings.seed, self._n_trees])
         features = np.sort(random.permutation(self._n_features)[:n_drawn])
         return GrowingTree(features, self._template.loss, settings.limits)
 
-    def _count(self, tree: GrowingTree, wants_loss: bool = False) -> list[np.ndarray]:
-        draw = len(self.trees) // self._settings.resample_every
-        query = vars(tree.shape), tree.open_leaves, tree.features.tolist(), draw
-        recent = [vars(finished) for finished in self.trees[self._n_cached :]]
-        return self._blocks.total(self._template.answer, recent, query, wants_loss)
-
-    def _add(self, tree: Tree, gains: np.ndarray) -> None:
-        self.trees.append(tree)
+    def _grow_level(self, growing: list[GrowingTree], wants_loss: bool = False) -> list:
+        """Make one pass for the unfinished trees, and return what else it answered."""
+        queries = [
+            LeafQuery(
+                model=model,
+                shape=vars(tree.shape),
+                leaves=tree.open_leaves,
+                features=tree.features.tolist(),
+                draw=self._n_trees // self._settings.resample_every,
+            )
+            for model, tree in enumerate(growing)
+            if tree.open_leaves
+        ]
+        recent = self._trees_from(self._n_cached)
+        answers = self._blocks.total(self._template, queries, recent, wants_loss)
+        for query, histograms in zip(queries, answers):
+            growing[query["model"]].explore(histograms)
+        return answers[len(queries) :]
+
+    def _add(self, grown: list[GrowingTree]) -> None:
+        for model, tree in zip(self.models, grown):
+            finished, gains = tree.finish(self._settings.learning_rate)
+            model.append(finished)
         self.gains.append(gains)
-        if len(self.trees) % TREES_PER_UPDATE:
+        self._n_trees += 1
+        if self._n_trees % TREES_PER_UPDATE:
             return
-        if len(self.trees) % TREES_PER_RESTART:
-            self._blocks.update(partial(with_trees, trees=self.trees[self._n_cached :]))
+        if self._n_trees % TREES_PER_RESTART:
+            self._blocks.update(partial(with_trees, trees=self._trees_from(self._n_cached)))
         else:
-            self._blocks.restart(partial(with_trees, trees=self.trees.copy()))
-        self._n_cached = len(self.trees)
+            self._blocks.restart(partial(with_trees, trees=self._trees_from(0)))
+        self._n_cached = self._n_trees
+
+    def _trees_from(self, first: int) -> Recent:
+        return [[vars(tree) for tree in model[first:]] for model in self.models]
+
+
+def _mark_validation_rows(
+    train: DataFrame,
+    validation: DataFrame | None,
+    row_keys: Sequence[str],
+    settings: BoostingSettings,
+) -> DataFrame:
+    if validation is not None:
+        marked = validation.withColumn("_validates", F.lit(True))
+        return train.withColumn("_validates", F.lit(False)).unionByName(marked)
+    lot = F.hash(F.lit(settings.seed), *row_keys) / 2.0**32 + 0.5
+    return train.withColumn("_validates", lot < settings.holdout_share)

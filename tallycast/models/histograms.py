@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import TypedDict
 
 import numpy as np
@@ -16,13 +16,19 @@ from tallycast.models.blocks import Blocks
 from tallycast.models.losses import Loss
 from tallycast.models.trees import Tree
 
+# A list of trees per model. Trees travel as their fields, so that their code need not go along.
+Recent = Sequence[list[dict]]
+
 
 class BinnedRows(TypedDict):
-    """Rows with a line of ``bins`` per feature. The first ``n_train`` train; others validate."""
+    """Rows with a line of ``bins`` per feature and of ``margins`` per model that is being fitted.
+
+    The first ``n_train`` rows train; the others validate.
+    """
 
     bins: np.ndarray
     label: np.ndarray
-    margin: np.ndarray
+    margins: np.ndarray
     row_hash: np.ndarray
     n_train: int
 
@@ -32,11 +38,11 @@ def binned_blocks(
     n_rows: int,
     binning: Binning,
     label: str,
-    margin: float,
+    margins: Sequence[float],
     row_hash: Column,
     validates: Column,
 ) -> Blocks[BinnedRows]:
-    """Cache the rows with one byte per feature, all starting from the same ``margin``."""
+    """Cache the rows with one byte per feature, each model starting from one of the ``margins``."""
 
     def convert(table: pa.Table) -> BinnedRows:
         table = table.sort_by("_validates")
@@ -44,7 +50,7 @@ def binned_blocks(
         return {
             "bins": binning.apply(as_matrix(table, binning.features)),
             "label": labels,
-            "margin": np.full(len(labels), margin),
+            "margins": np.outer(margins, np.ones(len(labels))),
             "row_hash": table["_hash"].to_numpy().view(np.uint64),
             "n_train": len(labels) - int(is_validation.sum()),
         }
@@ -58,61 +64,53 @@ def exact_quantum(volume: float) -> float:
     return 2.0 ** (math.frexp(volume)[1] - 48)
 
 
-@dataclass(frozen=True)
-class LeafQuery:
-    """Asks about the rows of sample ``draw`` that a tree sends to the given leaves."""
+class LeafQuery(TypedDict):
+    """Asks about the rows of sample ``draw`` that a model's growing tree sends to some leaves."""
 
-    shape: Tree
+    model: int
+    shape: dict
     leaves: Sequence[int]
     features: Sequence[int]
-    draw: int = 0
+    draw: int
 
 
 @dataclass(frozen=True)
 class HistogramPass:
-    """One pass's requests. Called on a block, it answers with a list of arrays:
-
-    - if there is a ``query``, its sums by leaf, statistic, feature and bin,
-    - if it ``wants_loss``, the summed loss of the validation rows, or else of all.
-
-    ``recent`` are the finished trees that the blocks' margins do not include yet.
-    """
+    """What all passes of a fit have in common. Model 0 is the one that is validated."""
 
     loss: Loss
     quantum: float
     n_bins: int
     row_share: float = 1.0
     has_validation: bool = False
-    recent: Sequence[Tree] = ()
-    query: LeafQuery | None = None
-    wants_loss: bool = False
 
-    def __call__(self, block: BinnedRows) -> list[np.ndarray]:
-        answers = [self._histograms(block, self.query)] if self.query else []
-        if self.wants_loss:
+    def __call__(
+        self, block: BinnedRows, queries: Sequence[LeafQuery], recent: Recent, wants_loss: bool
+    ) -> list[np.ndarray]:
+        """Each query's sums by leaf, statistic, feature and bin, and last the loss if wanted.
+
+        ``recent`` are each model's finished trees that the block's margins do not include yet.
+        """
+        answers = [self._histograms(block, query, recent[query["model"]]) for query in queries]
+        if wants_loss:
             rows = slice(block["n_train"] if self.has_validation else 0, None)
-            margin = _add_trees(block["margin"][rows], block["bins"][:, rows], self.recent)
+            margin = _add_trees(block["margins"][0, rows], block["bins"][:, rows], recent[0])
             answers.append(self.loss.values(block["label"][rows], margin).sum())
         return answers
 
-    def answer(self, block: BinnedRows, recent: list[dict], query: tuple, wants_loss: bool) -> list:
-        """Like a call, with trees given as their fields and the ``query`` as its own."""
-        trees = [Tree(**fields) for fields in recent]
-        asked = LeafQuery(Tree(**query[0]), *query[1:])
-        return replace(self, recent=trees, query=asked, wants_loss=wants_loss)(block)
-
-    def _histograms(self, block: BinnedRows, query: LeafQuery) -> np.ndarray:
-        train = slice(block["n_train"])
-        leaf = query.shape.route(block["bins"][:, train], query.leaves)
-        rows = np.flatnonzero((leaf >= 0) & self.sample(block["row_hash"][train], query.draw))
+    def _histograms(self, block: BinnedRows, query: LeafQuery, recent: list[dict]) -> np.ndarray:
+        train = slice(None if query["model"] else block["n_train"])
+        leaves, features = query["leaves"], query["features"]
+        leaf = Tree(**query["shape"]).route(block["bins"][:, train], leaves)
+        rows = np.flatnonzero((leaf >= 0) & self.sample(block["row_hash"][train], query["draw"]))
         bins, offsets = block["bins"].take(rows, axis=1), leaf[rows] * self.n_bins
-        margin = _add_trees(block["margin"][rows], bins, self.recent)
+        margin = _add_trees(block["margins"][query["model"]].take(rows), bins, recent)
         # Multiples of a power of two add up exactly. The sums, and with them the choice between
         # equally good splits, are then the same for any order and partitioning of the rows.
         raw = np.array(self.loss.statistics(block["label"][rows], margin))
         statistics = [None, *np.rint(raw / self.quantum) * self.quantum]
-        sums = np.empty((len(query.leaves), len(statistics), len(query.features), self.n_bins))
-        for position, feature in enumerate(query.features):
+        sums = np.empty((len(leaves), len(statistics), len(features), self.n_bins))
+        for position, feature in enumerate(features):
             cells = offsets + bins[feature]
             for statistic, weights in enumerate(statistics):
                 found = np.bincount(cells, weights, len(sums) * self.n_bins)
@@ -125,10 +123,11 @@ class HistogramPass:
         return row_hash * multiplier <= np.uint64(int(self.row_share * 2**64) - 1)
 
 
-def with_trees(block: BinnedRows, trees: Sequence[Tree]) -> BinnedRows:
-    """The block with the trees added to its margins."""
-    return {**block, "margin": _add_trees(block["margin"], block["bins"], trees)}
+def with_trees(block: BinnedRows, trees: Recent) -> BinnedRows:
+    """The block with each model's trees added to its margins."""
+    pairs = zip(block["margins"], trees, strict=True)
+    return {**block, "margins": np.array([_add_trees(m, block["bins"], own) for m, own in pairs])}
 
 
-def _add_trees(margin: np.ndarray, bins: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
-    return sum((tree.predict(bins) for tree in trees), margin)
+def _add_trees(margin: np.ndarray, bins: np.ndarray, trees: list[dict]) -> np.ndarray:
+    return sum((Tree(**fields).predict(bins) for fields in trees), margin)

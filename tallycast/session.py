@@ -1,5 +1,6 @@
 """Starting a Spark session and sharing it between independent jobs."""
 
+import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -19,6 +20,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression slows down wide feature tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Over TCP a short Python task can wait 40 ms for an acknowledgement, and a fit has thousands.
+    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
 }
 MAX_CONCURRENT_JOBS = 8
 

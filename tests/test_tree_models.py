@@ -54,6 +54,12 @@ def _relative_error(model, held_out) -> float:
     return float((rows.forecast / rows["mean"] - 1).abs().median())
 
 
+def _count(template: HistogramPass, bins, label, shape: Tree, leaves, features) -> np.ndarray:
+    block = {"bins": bins, "label": label, "margins": label[None] * 0.0, "row_hash": bins[0]}
+    query = LeafQuery(model=0, shape=vars(shape), leaves=leaves, features=features, draw=0)
+    return template({**block, "n_train": len(label)}, [query], [[]], wants_loss=False)[0]
+
+
 def _best_first_cells(bins: np.ndarray, label: np.ndarray, limits: TreeLimits) -> set[frozenset]:
     """The leaves' rows when the best of all possible splits is taken, one split at a time."""
 
@@ -82,12 +88,10 @@ def test_growing_by_levels_gives_the_best_first_tree(limits):
     random = np.random.default_rng(3)
     bins = random.integers(8, size=(3, 400), dtype=np.uint8)
     label = np.exp(bins[0] / 2) + bins[1] * 1.5 + random.normal(size=400)
-    block = {"bins": bins, "label": label, "margin": label * 0, "row_hash": bins[0], "n_train": 400}
     template = HistogramPass(LOSSES["squared"], 2.0**-30, n_bins=8)
     tree = GrowingTree(np.arange(3), template.loss, limits)
     while tree.open_leaves:
-        query = LeafQuery(tree.shape, tree.open_leaves, [0, 1, 2])
-        tree.explore(replace(template, query=query)(block)[0])
+        tree.explore(_count(template, bins, label, tree.shape, tree.open_leaves, [0, 1, 2]))
     leaf = tree.shape.route(bins, tree.shape.leaves)
     cells = {frozenset(np.flatnonzero(leaf == number)) for number in set(leaf)}
     assert cells == _best_first_cells(bins, label, limits)
@@ -97,15 +101,14 @@ def test_growing_by_levels_gives_the_best_first_tree(limits):
 def test_histograms_hold_just_the_rows_of_the_asked_leaves(n_rows):
     random = np.random.default_rng(4)
     bins, label = random.integers(4, size=(3, n_rows), dtype=np.uint8), random.poisson(3, n_rows)
-    block = {"bins": bins, "label": label, "margin": label * 0.0, "row_hash": bins[0]}
+    template = HistogramPass(LOSSES["squared"], 1.0, n_bins=4)
     stumps = [Tree([feature, LEAF, LEAF], [cut], [1], [2]) for feature, cut in np.ndindex(3, 2)]
-    queries = [LeafQuery(stump, [2, 1][: 1 + i % 2], [2, i % 2]) for i, stump in enumerate(stumps)]
-    for query in queries:
-        request = HistogramPass(LOSSES["squared"], 1.0, n_bins=4, query=query)
-        (found,) = request({**block, "n_train": n_rows})
+    for number, stump in enumerate(stumps):
+        leaves, features = [2, 1][: 1 + number % 2], [2, number % 2]
+        found = _count(template, bins, label, stump, leaves, features)
         expected = np.zeros_like(found)
-        for row, leaf in enumerate(query.shape.route(bins, query.leaves)):
-            for index, feature in enumerate(query.features if leaf >= 0 else []):
+        for row, leaf in enumerate(stump.route(bins, leaves)):
+            for index, feature in enumerate(features if leaf >= 0 else []):
                 expected[leaf, :, index, bins[feature, row]] += 1, label[row]
         assert np.array_equal(found, expected)
 
@@ -138,7 +141,8 @@ def test_every_training_row_shapes_the_demand_model_at_any_size(train, n_rows):
     best = np.log(np.bincount(leaf, label) / np.bincount(leaf) / label.mean())
     assert np.take(tree.value, tree.leaves) == pytest.approx(0.08 * best)
     deviances = LOSSES["poisson"].values(label, np.log(label.mean()))
-    assert fit.losses[0] == pytest.approx(deviances.mean())
+    lots = rows.orderBy("id").select(F.hash(F.lit(42), "id")).toArrow()[0].to_numpy()
+    assert fit.losses[0] == pytest.approx(deviances[lots < -0.4 * 2**32].mean())
 
 
 def test_bins_do_not_depend_on_a_features_offset_or_on_an_outlier(spark):
