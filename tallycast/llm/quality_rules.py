@@ -3,8 +3,9 @@
 There is no shuffle and no user function: each row is measured and judged on its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ RATIOS = {
     "ellipsis_line_ratio": ("n_ellipsis_lines", "n_lines"),
 }
 SIGNALS = (*COUNTS, *MORE_COUNTS, *RATIOS)
+_POSITION_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,7 @@ def apply_rules(
 
 
 def _counts(text: Column, stop_words: Sequence[str]) -> Column:
-    def n_where(items: Column, holds) -> Column:
+    def n_where(items: Column, holds: Callable[[Column], Column]) -> Column:
         return F.size(F.filter(items, holds))
 
     def count(words: Column, lines: Column) -> Column:
@@ -120,28 +122,33 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """Sorting brings equal windows together, so a long text costs n log n and not its square."""
-    n_windows = F.size(words) - 2
-    first, second, third = (F.slice(words, start, n_windows) for start in (1, 2, 3))
-    windows = F.zip_with(F.zip_with(first, second, _spaced), third, _spaced)
+    """Sorting brings equal windows together, so a long text costs n log n and not its square.
 
-    def covered(ordered: Column) -> Column:
-        def has_equal_neighbour(entry: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["window"] for step in (-1, 1))
-            return (entry["window"] == before) | (entry["window"] == after)
+    Numbers sort much faster than texts. Each window is therefore first a hash with its position in
+    the low bits, and only the windows that share a hash are compared by their words.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + offset) for offset in range(3)]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), _POSITION_BITS).bitwiseOR(start)
+
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-        starts = F.filter(ordered, has_equal_neighbour)["start"]
-        places = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
-        return F.size(F.array_distinct(places))
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
+    suspects = _not_alone(numbers, lambda number: F.shiftright(number, _POSITION_BITS))
+    repeated = _not_alone(F.transform(suspects, spelled), lambda entry: entry["words"])
+    places = F.flatten(F.transform(repeated["start"], lambda start: F.sequence(start, start + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(places))).otherwise(0)
 
-    def count(windows: Column) -> Column:
-        starts = F.sequence(F.lit(1), n_windows)
-        ordered = F.sort_array(F.arrays_zip(windows.alias("window"), starts.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == n_windows
-        return F.when(all_differ, 0).otherwise(let(ordered, covered))
 
-    return F.when(n_windows > 1, let(windows, count)).otherwise(0)
+def _not_alone(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key``, which is also the first thing that they sort by."""
 
+    def has_equal_neighbour(ordered: Column, item: Column, at: Column) -> Column:
+        return key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
 
-def _spaced(left: Column, right: Column) -> Column:
-    return F.concat_ws(" ", left, right)
+    return let(F.sort_array(items), lambda each: F.filter(each, partial(has_equal_neighbour, each)))
