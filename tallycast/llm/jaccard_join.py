@@ -3,21 +3,25 @@
 Identical texts are reduced to one. An LSH forest connects the others into groups of candidates,
 and within a group all similarities are computed exactly, in tiles of bounded size. Pairs exist only
 inside a tile: it reports how many links each text has, and enough edges to connect them.
+
+Totals per group are written out before they are joined back. Both sides of the join are then
+shuffled, which is what lets adaptive execution split the rows of one huge group over many tasks.
 """
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm.arrays import opens_run, owners, portions, ranges, runs
 from tallycast.llm.components import connected_components, local_roots
+from tallycast.llm.crowds import thin_crowds
 from tallycast.llm.documents import TEXT_KEY, attach, keyed_texts
 from tallycast.llm.exchange import materialize_and_free
-from tallycast.llm.lsh_forest import Forest
-from tallycast.llm.shingles import Shingling
+from tallycast.llm.lsh_forest import Forest, candidate_edges
+from tallycast.llm.shingles import Shingling, distinct_per_text
 from tallycast.llm.texts import Texts, chunks
 from tallycast.partitioning import fixed_partitions
 
@@ -38,8 +42,7 @@ def similarity_join(
 
     - ``class_id``: the smallest id that it is connected to by a chain of links, or its own;
     - ``n_links``: how many other documents it is linked to, identical copies included;
-    - ``n_copies``: how many documents have exactly its text, itself included;
-    - ``best_similarity``: that of its closest link, or null.
+    - ``n_copies``: how many documents have exactly its text, itself included.
 
     No link is false, and a true one is missed with a chance of ``1 - forest.recall`` at most.
     Null and wordless texts are linked to nothing. Rows without an id are left out. Rows that share
@@ -57,6 +60,7 @@ def drop_near_duplicates(
     All columns stay as they are. Rows without an id belong to no class and are kept.
     """
     classes = _classes(docs, forest, shingling)
+    # Longer than every column name, and so unlike all of them.
     mark = "leads_" + max(docs.columns, key=len)
     leaders = classes.where(F.col("doc_id") == F.col("class_id"))
     leaders = leaders.select(*TEXT_KEY, F.lit(True).alias(mark))
@@ -79,18 +83,19 @@ def _classes(docs: DataFrame, forest: Forest, shingling: Shingling) -> DataFrame
     )
     distinct = materialize_and_free(distinct, "distinct-texts")
 
-    groups = connected_components(forest.candidates(distinct))
+    groups = connected_components(candidate_edges(distinct, forest))
     members = distinct.drop("digest", "labels").join(groups, "doc_id").hint("shuffle_hash")
     members = texts.join(members, list(TEXT_KEY)).dropDuplicates(list(TEXT_KEY))
-    members = _split_crowds(materialize_and_free(members, "candidates"), forest, shingling)
-    links = materialize_and_free(_verify(members, forest.threshold, shingling), "links")
+    members = materialize_and_free(members, "candidates")
+    members = thin_crowds(members, BLOCK_TEXTS, forest.threshold, shingling)
+    links = _verify(members, forest.threshold, shingling).union(_core_links(members))
+    links = materialize_and_free(links, "links")
 
     classes = connected_components(links.select(F.col("doc_id").alias("left"), "right"))
-    totals = links.groupBy("doc_id").agg(F.sum("n_links").alias("n"), F.max("best").alias("best"))
     of_text = (
         distinct.join(classes, "doc_id", "left")
-        .join(totals, "doc_id", "left")
-        .select("digest", "n_copies", "n", "best", F.coalesce("root", "doc_id").alias("root"))
+        .join(links.groupBy("doc_id").agg(F.sum("n_links").alias("n")), "doc_id", "left")
+        .select("digest", "n_copies", "n", F.coalesce("root", "doc_id").alias("root"))
     )
     n_copies = F.coalesce("n_copies", F.lit(1))
     return signed.join(of_text, "digest", "left").select(
@@ -98,7 +103,6 @@ def _classes(docs: DataFrame, forest: Forest, shingling: Shingling) -> DataFrame
         F.coalesce("root", "doc_id").alias("class_id"),
         (F.coalesce("n", F.lit(0)) + n_copies - 1).alias("n_links"),
         n_copies.alias("n_copies"),
-        F.when(n_copies > 1, 1.0).otherwise(F.col("best")).alias("best_similarity"),
     )
 
 
@@ -118,50 +122,32 @@ def _sign(texts: DataFrame, forest: Forest, shingling: Shingling) -> DataFrame:
     return signed.groupBy("doc_id").agg(chosen).select("doc_id", "chosen.*")
 
 
-def _split_crowds(members: DataFrame, forest: Forest, shingling: Shingling) -> DataFrame:
-    """Take apart the groups that exceed a block, without parting any two linked texts.
-
-    Boilerplate can chain many unlike texts into one group. But with shingles ordered from rare to
-    common, two linked texts always share one of their first ``(1 - threshold) * size + 1``. Texts
-    that have only boilerplate in common do not, and so fall apart.
-    """
-    crowds = members.groupBy("root").count().where(F.col("count") > BLOCK_TEXTS)
-    if crowds.isEmpty():
-        return members
-
-    def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            hashes, owner = _distinct_per_text(*shingling.hashes(Texts.of(chunk["text"])))
-            keys = hashes.view(np.int64) + chunk["root"].to_numpy()[owner]
-            doc_ids, sizes = chunk["doc_id"].take(owner), np.bincount(owner)[owner]
-            yield pa.record_batch({"shingle": keys, "doc_id": doc_ids, "size": sizes})
-
-    crowded = members.join(crowds, "root", "left_semi")
-    shingles = crowded.mapInArrow(list_shingles, "shingle bigint, doc_id bigint, size bigint")
-    shingles = materialize_and_free(shingles, "shingles")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("count", "shingle"))
-    rare = (
-        shingles.join(shingles.groupBy("shingle").count(), "shingle")
-        .withColumn("place", place)
-        .where(F.col("place") <= F.col("size") * (1 - forest.threshold + SLACK) + 1)
-        .where(F.col("count") > 1)
-        .select("shingle", F.col("doc_id").alias("left"))
-    )
-    rare = materialize_and_free(rare, "rare-shingles")
-    edges = rare.join(rare.groupBy("shingle").agg(F.min("left").alias("right")), "shingle")
-    regrouped = members.drop("root").join(connected_components(edges), "doc_id")
-    regrouped = regrouped.unionByName(members.join(crowds, "root", "left_anti"))
-    return materialize_and_free(regrouped, "candidates")
+def _core_links(members: DataFrame) -> DataFrame:
+    """The links within each group's core, counted without comparing any texts."""
+    core = members.where(F.col("in_core"))
+    totals = core.groupBy("root").agg(F.min("doc_id").alias("right"), F.sum("n_copies").alias("n"))
+    linked = core.join(materialize_and_free(totals, "cores"), "root")
+    return linked.select("doc_id", "right", (F.col("n") - F.col("n_copies")).alias("n_links"))
 
 
 def _verify(members: DataFrame, threshold: float, shingling: Shingling) -> DataFrame:
-    """Deal each group into blocks, and compare every block with itself and with each other."""
-    fill = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)
-    sizes = members.groupBy("root").agg(F.least(F.ceil(fill), F.count("*")).alias("n_blocks"))
+    """Deal each group into blocks, and compare every two that do not both belong to its core."""
+    in_core, n_outer, n_inner = F.col("in_core"), F.col("n_outer"), F.col("n_inner")
+
+    def n_blocks(rows: Column) -> Column:
+        n_texts, n_shingles = F.count_if(rows), F.sum(F.when(rows, F.col("n_shingles")))
+        fill = F.greatest(n_texts / BLOCK_TEXTS, n_shingles / BLOCK_SHINGLES)
+        return F.least(F.ceil(fill), n_texts)
+
+    sizes = n_blocks(~in_core).alias("n_outer"), n_blocks(in_core).alias("n_inner")
+    lot = F.xxhash64("doc_id")
+    block = F.when(in_core, n_outer + F.pmod(lot, n_inner)).otherwise(F.pmod(lot, n_outer))
+    n_others = F.when(in_core, n_outer).otherwise(n_outer + n_inner)
     dealt = (
-        members.join(materialize_and_free(sizes, "group-sizes"), "root")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        members.join(materialize_and_free(members.groupBy("root").agg(*sizes), "blocks"), "root")
+        .where(n_outer > 0)
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select("root", "low", "high", "block", "doc_id", "n_copies", "text")
     )
@@ -175,26 +161,17 @@ def _verify(members: DataFrame, threshold: float, shingling: Shingling) -> DataF
             "doc_id": doc_ids,
             "right": doc_ids[local_roots(len(tile), *np.nonzero(np.triu(linked)))],
             "n_links": linked @ tile["n_copies"].to_numpy(),
-            "best": similarity.max(axis=1, where=linked, initial=0),
         }
         return pa.table(links).filter(linked.any(axis=1))
 
     tiles = fixed_partitions(dealt, "root", "low", "high").groupBy("root", "low", "high")
-    return tiles.applyInArrow(compare, "doc_id bigint, right bigint, n_links bigint, best double")
-
-
-def _distinct_per_text(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a shingle and a text that has it once, in order of shingle."""
-    order = np.argsort(shingles, kind="stable")
-    shingles, owner = shingles[order], owners(counts)[order]
-    once = opens_run(shingles, owner)
-    return shingles[once], owner[once]
+    return tiles.applyInArrow(compare, "doc_id bigint, right bigint, n_links bigint")
 
 
 def _similarities(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The exact Jaccard similarity of every two different texts of a tile."""
     n = len(counts)
-    codes, owner = _distinct_per_text(codes, counts)
+    codes, owner = distinct_per_text(codes, counts)
     starts, n_holders = runs(opens_run(codes))
     shared = np.zeros((n, n))
 

@@ -5,7 +5,15 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from tallycast.llm.arrays import offsets_of, ranges, rolling_hash, scramble, window_codes
+from tallycast.llm.arrays import (
+    offsets_of,
+    opens_run,
+    owners,
+    ranges,
+    rolling_hash,
+    scramble,
+    window_codes,
+)
 from tallycast.llm.texts import BETWEEN_BLANKS, Texts, WordRule
 
 
@@ -36,3 +44,11 @@ class Shingling:
         padded[ranges(offsets[:-1], n_words)] = words
         counts = np.where(n_words > 0, sizes - self.width + 1, 0)
         return name(padded, self.width)[ranges(offsets[:-1], counts)], counts
+
+
+def distinct_per_text(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a shingle and a text that has it once, in order of shingle."""
+    order = np.argsort(shingles, kind="stable")
+    shingles, owner = shingles[order], owners(counts)[order]
+    once = opens_run(shingles, owner)
+    return shingles[once], owner[once]

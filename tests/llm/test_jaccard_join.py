@@ -66,6 +66,13 @@ def test_groups_beyond_one_block_keep_every_link(frame, monkeypatch):
     assert classes(frame(rows, DOCS)) == brute_force(rows)
 
 
+def test_slightly_edited_copies_are_linked_without_a_comparison(frame, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 40)
+    monkeypatch.setattr(jaccard_join, "_similarities", None)
+    rows = [(n, edited(prose(1, 300), n % 900, 2)) for n in range(1000)]
+    assert classes(frame(rows, DOCS)) == bag((n, 0, 999) for n in range(1000))
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(frame):
     text = prose(1, 100)
     rows = [(4, text), (2, edited(text, 1, 1)), (2, edited(text, 1, 1)), (None, text)]
