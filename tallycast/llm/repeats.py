@@ -26,7 +26,7 @@ from tallycast.llm.texts import Texts, chunks, hash_slices, slices, span_lists
 
 SPANS = "array<struct<start: int, end: int>>"
 # The load of each key is estimated from one piece in so many, taken from all documents.
-SURVEY_STRIDE = 256
+PROBE_STRIDE = 256
 MAX_CROWDED_KEYS = 1_000_000
 RECORD_BYTES = 32
 
@@ -65,7 +65,7 @@ def with_repeats(docs: DataFrame, method: Method, n_passes: int) -> DataFrame:
     if n_passes < 1:
         raise ValueError("At least one pass is needed.")
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
-    n_bytes, crowded = _survey(texts, method)
+    n_bytes, crowded = _estimate_loads(texts, method)
     # What a task settles itself depends on the order of its rows, which a retry must repeat.
     ordered = texts.sortWithinPartitions(*TEXT_KEY)
 
@@ -115,7 +115,7 @@ def without_spans(text: Column, spans: Column, whole_characters: bool = False) -
     return F.when(F.size(spans) > 0, let(text.cast("binary"), cut)).otherwise(text).cast("binary")
 
 
-def _survey(texts: DataFrame, method: Method) -> tuple[int, np.ndarray]:
+def _estimate_loads(texts: DataFrame, method: Method) -> tuple[int, np.ndarray]:
     """Estimate the bytes of all pieces, and find the keys that would overfill a shard."""
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,9 +123,9 @@ def _survey(texts: DataFrame, method: Method) -> tuple[int, np.ndarray]:
             batch = Texts.of(chunk["text"])
             pieces = method.cut(batch)
             lots = scramble(pieces.starts + chunk["text_crc"][0].as_py())
-            starts, ends, keys = pieces.select(lots % SURVEY_STRIDE == 0)
+            starts, ends, keys = pieces.select(lots % PROBE_STRIDE == 0)
             content = hash_slices(batch.data, starts, ends).view(np.int64)
-            load = (ends - starts + RECORD_BYTES) * SURVEY_STRIDE
+            load = (ends - starts + RECORD_BYTES) * PROBE_STRIDE
             yield pa.record_batch({"key": keys.view(np.int64), "content": content, "load": load})
 
     loads = dict(

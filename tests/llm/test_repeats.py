@@ -107,12 +107,12 @@ def test_repeated_passages_match_brute_force_on_odd_rows(frame):
 def test_crowded_keys_and_several_hops_lose_no_window(frame, monkeypatch):
     monkeypatch.setattr(exchange, "SHARD_BYTES", 2000)
     monkeypatch.setattr(exchange, "MAX_FAN_OUT", 12)
-    monkeypatch.setattr(repeats, "SURVEY_STRIDE", 2)
+    monkeypatch.setattr(repeats, "PROBE_STRIDE", 2)
     common = prose(1, 9)
     rows = [(n, f"{prose(n % 70, 7)} {common} {prose(n % 90, 7)}") for n in range(150)]
     docs = frame(rows, DOCS).coalesce(2)
     for method in (PrefixFreeParsing(50), SuperKmers(12, 2)):
-        assert len(repeats._survey(keyed_texts(docs), method)[1])
+        assert len(repeats._estimate_loads(keyed_texts(docs), method)[1])
     by_bytes = remove_repeated_bytes(docs, n_passes=1).collect()
     assert kept_bytes(by_bytes) == bag(brute_force(rows, encode, 50))
     by_words = remove_repeated_passages(docs, 12, 2).collect()
