@@ -8,7 +8,6 @@ from typing import TypedDict
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tallycast.models.arrays import as_matrix
 from tallycast.models.binning import Binning
