@@ -1,8 +1,8 @@
 """Finding and cutting the windows of text that already occur in a document with a smaller id.
 
-A ``Method`` cuts each text into overlapping pieces, such that every window lies in one piece and
-equal windows lie in pieces with equal keys. Spark brings those pieces together, and the method
-then sorts their windows. Hashes only choose where a piece goes: text decides what is a repeat.
+A ``Method`` cuts each text into overlapping pieces, such that every window lies in a piece whose
+key the window's own content decides. Spark brings equal keys together, and the method then sorts
+their windows. Hashes only choose where a piece goes: text decides what is a repeat.
 
 Two kinds of frequent key are defused without losing a window. Of identical pieces, a task sends
 only the earliest on. A key with too many different pieces is found beforehand, and each of its
@@ -20,7 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm import exchange as packed
-from tallycast.llm.arrays import merge_spans, opens_run, runs, scramble
+from tallycast.llm.arrays import (
+    merge_spans,
+    offsets_of,
+    opens_run,
+    owners,
+    portions,
+    ranges,
+    runs,
+    scramble,
+)
 from tallycast.llm.documents import TEXT_KEY, attach, keyed_texts, let
 from tallycast.llm.texts import Texts, chunks, hash_slices, slices, span_lists
 
@@ -29,6 +38,9 @@ SPANS = "array<struct<start: int, end: int>>"
 PROBE_STRIDE = 256
 MAX_CROWDED_KEYS = 1_000_000
 RECORD_BYTES = 32
+SORT_BYTES = 2**20
+# A periodic text would be one endless piece. Cut into equal ones, it has to be sorted only once.
+MAX_PIECE_WINDOWS = 1024
 
 
 class Pieces(NamedTuple):
@@ -47,7 +59,7 @@ class Method(Protocol):
     """What a window is, and how equal ones are brought together and recognised."""
 
     def cut(self, texts: Texts) -> Pieces:
-        """Pieces of consecutive windows. A window's own content must decide its piece's key."""
+        """Pieces of at most ``MAX_PIECE_WINDOWS`` consecutive windows, with their keys."""
 
     def windows(self, texts: Texts) -> Pieces:
         """Every window on its own, keyed by a hash of all of it."""
@@ -186,25 +198,44 @@ def _settle_copies(records: pa.Table) -> pa.Table:
 
 
 def _resolve(records: pa.Table, method: Method) -> pa.Table:
-    """The repeated byte ranges among one shard's pieces."""
-    doc_ids, starts = records["doc_id"].to_numpy(), records["start"].to_numpy().astype(np.int64)
+    """The repeated byte ranges among one shard's pieces, sorted a few keys at a time."""
     is_copy = records["text"].is_null().to_numpy() | _is_later_copy(records)
-    rivals = _sharing_a_tag(records, ~is_copy)
-    pieces = Texts.of(records["text"].take(rivals))
+    copies = records.drop_columns("text").filter(is_copy)
+    hits = [_located(copies, 0, copies["size"].to_numpy())]
+    rivals = records.take(_sharing_a_tag(records, ~is_copy))
+    first, sizes = runs(opens_run(rivals["tag"].to_numpy()))
+    for keys in portions(np.add.reduceat(rivals["size"].to_numpy(), first), SORT_BYTES):
+        hits.append(_compare(rivals.slice(first[keys.start], sizes[keys].sum()), method))
+    return _merge(pa.concat_tables(hits))
+
+
+def _compare(rivals: pa.Table, method: Method) -> pa.Table:
+    """Pieces that are still equal here all come from one document, and share their verdict."""
+    distinct = rivals["text"].combine_chunks().dictionary_encode()
+    content, holders = distinct.indices.to_numpy(), np.zeros(len(distinct.dictionary), np.int64)
+    holders[content] = rivals["doc_id"].to_numpy()
+    piece, begins, ends = _repeated_ranges(Texts.of(distinct.dictionary), holders, method)
+    n_ranges = np.bincount(piece, minlength=len(holders))
+    found = ranges(offsets_of(n_ranges)[content], n_ranges[content])
+    places = rivals.drop_columns("text").take(owners(n_ranges[content]))
+    return _located(places, begins[found], ends[found])
+
+
+def _located(pieces: pa.Table, begins: np.ndarray | int, ends: np.ndarray) -> pa.Table:
+    """Turn ranges within pieces into ranges within their documents."""
+    hits = {name: pieces[name].to_numpy().astype(np.int64) for name in (*TEXT_KEY, "start")}
+    return pa.table(hits | {"start": hits["start"] + begins, "end": hits["start"] + ends})
+
+
+def _repeated_ranges(pieces: Texts, doc_ids: np.ndarray, method: Method) -> tuple[np.ndarray, ...]:
+    """The piece, and the start and end within it, of what an earlier document's piece has too."""
     windows = method.windows(pieces)
     piece = pieces.owner_of(windows.starts)
-    repeated = _follows_another(method.classes(pieces), doc_ids[rivals[piece]])
+    repeated = _follows_another(method.classes(pieces), doc_ids[piece])
     piece, windows = piece[repeated], windows.select(repeated)
-    shift = starts[rivals[piece]] - pieces.offsets[piece]
-
-    rows = np.append(np.flatnonzero(is_copy), rivals[piece])
-    hits = {
-        "doc_id": doc_ids[rows],
-        "text_crc": records["text_crc"].to_numpy()[rows].astype(np.int64),
-        "start": np.append(starts[is_copy], windows.starts + shift),
-        "end": np.append((starts + records["size"].to_numpy())[is_copy], windows.ends + shift),
-    }
-    return _merge(pa.table(hits))
+    first, ends = merge_spans([piece], windows.starts, windows.ends)
+    origins = pieces.offsets[piece[first]]
+    return piece[first], windows.starts[first] - origins, ends - origins
 
 
 def _is_later_copy(records: pa.Table) -> np.ndarray:

@@ -13,8 +13,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.llm.arrays import opens_run, rolling_hash, runs, scramble, sliding_min, window_codes
-from tallycast.llm.repeats import Pieces, with_repeats, without_spans
+from tallycast.llm.arrays import (
+    opens_run,
+    ranges,
+    rolling_hash,
+    runs,
+    scramble,
+    sliding_min,
+    window_codes,
+)
+from tallycast.llm.repeats import MAX_PIECE_WINDOWS, Pieces, with_repeats, without_spans
 from tallycast.llm.texts import BETWEEN_BLANKS, Texts
 
 
@@ -54,7 +62,8 @@ class SuperKmers:
         hashes = scramble(rolling_hash(words.hashes(), self.minimiser_width))
         windows = words.window_starts(self.width)
         minimisers = sliding_min(hashes, self.width - self.minimiser_width + 1)[windows]
-        first, sizes = runs(opens_run(minimisers, windows - np.arange(len(windows))))
+        opens = opens_run(minimisers, windows - np.arange(len(windows)))
+        first, sizes = runs(ranges(0, runs(opens)[1]) % MAX_PIECE_WINDOWS == 0)
         last_words = windows[first] + sizes + self.width - 2
         # Minimisers are small by choice, so they are scrambled again to fill the buckets evenly.
         keys = scramble(minimisers[first])

@@ -19,22 +19,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm.arrays import (
+    merge_spans,
     offsets_of,
-    opens_run,
     owners,
     ranges,
     rolling_hash,
-    runs,
     scramble,
     sliding_min,
     window_codes,
 )
 from tallycast.llm.documents import text_or_empty
-from tallycast.llm.repeats import Pieces, with_repeats, without_spans
+from tallycast.llm.repeats import MAX_PIECE_WINDOWS, Pieces, with_repeats, without_spans
 from tallycast.llm.texts import Texts, hash_slices, slices
 
 # The multiplier of Fibonacci hashing; it lets a gram's last byte reach the hash's high bits.
 _SPREAD = np.uint32(0x9E3779B1)
+# More than one trigger in so many bytes is a sign of periodic text.
+_DENSE = 8
 
 
 def remove_repeated_bytes(docs: DataFrame, min_length: int = 50, n_passes: int = 3) -> DataFrame:
@@ -90,10 +91,8 @@ class PrefixFreeParsing:
         keys = np.zeros(len(starts), np.uint64)
         for back in (*range(self.gram, self.trigger, self.gram), self.trigger):
             keys = scramble(keys + hashes[ends - back])
-        # In a run of one character every place is the same trigger; such phrases stay together.
-        first, sizes = runs(opens_run(keys, starts - offsets_of(n_suffixes)[:-1]))
-        reach = (starts + n_suffixes)[first + sizes - 1] + self.depth - 1
-        return Pieces(starts[first], reach, keys[first])
+        pieces = Pieces(starts, starts + n_suffixes + self.depth - 1, keys)
+        return _unite_echoes(pieces, texts) if _DENSE * len(starts) > len(texts.data) else pieces
 
     def windows(self, texts: Texts) -> Pieces:
         """The first ``depth`` bytes of every suffix."""
@@ -158,3 +157,11 @@ class PrefixFreeParsing:
         text_ends = texts.offsets[1:][texts.owner_of(starts)]
         n_suffixes = np.maximum(np.minimum(following, text_ends - self.depth + 1) - starts, 0)
         return starts, np.minimum(following + self.trigger, text_ends), n_suffixes
+
+
+def _unite_echoes(pieces: Pieces, texts: Texts) -> Pieces:
+    """In periodic text a trigger recurs every few bytes; its overlapping pieces travel as one."""
+    stretch = [texts.owner_of(pieces.starts), pieces.starts // MAX_PIECE_WINDOWS, pieces.keys]
+    rows, ends = merge_spans(stretch, pieces.starts, pieces.ends)
+    order = np.argsort(rows)
+    return Pieces(pieces.starts[rows[order]], ends[order], pieces.keys[rows[order]])

@@ -13,7 +13,7 @@ from tallycast.llm import exchange, repeats
 from tallycast.llm.documents import keyed_texts
 from tallycast.llm.substring_dedup import SuperKmers, remove_repeated_passages
 from tallycast.llm.suffix_dedup import PrefixFreeParsing, remove_repeated_bytes
-from tallycast.llm.texts import BETWEEN_BLANKS, Texts
+from tallycast.llm.texts import BETWEEN_BLANKS, Texts, slices
 from tests.llm.corpora import DOCS, bag, odd_documents, prose, with_clashing_columns
 
 
@@ -61,22 +61,22 @@ def test_dictionary_and_parse_give_the_order_of_the_suffixes(texts, depth):
 
 @settings(deadline=None, max_examples=100)
 @given(few_letters)
-def test_pieces_hold_each_window_once_and_equal_windows_get_equal_keys(texts):
+def test_every_window_lies_in_a_piece_with_the_key_that_it_has_alone(texts):
     batch = Texts.of(pa.array(texts))
-    cases = (PrefixFreeParsing(10), encode, 10), (SuperKmers(4, 2), split, 4)
-    for method, units_of, width in cases:
-
-        def windows(text):
-            units = units_of(text)
-            return [units[at : at + width] for at in range(len(units) - width + 1)]
-
-        keyed = [
-            (window, key)
-            for start, end, key in zip(*method.cut(batch))
-            for window in windows(batch.data[start:end].tobytes().decode())
-        ]
-        assert [window for window, _ in keyed] == [w for text in texts for w in windows(text)]
-        assert len(set(keyed)) == len(dict(keyed))
+    for method in (PrefixFreeParsing(10), PrefixFreeParsing(50), SuperKmers(4, 2)):
+        pieces, windows = method.cut(batch), method.windows(batch)
+        assert all(pieces.ends <= batch.offsets[batch.owner_of(pieces.starts) + 1])
+        alone = method.cut(Texts.of(slices(batch.data, windows.starts, windows.ends)))
+        for start, end, key in zip(windows.starts, windows.ends, alone.keys, strict=True):
+            assert any((pieces.starts <= start) & (pieces.ends >= end) & (pieces.keys == key))
+
+
+@pytest.mark.parametrize("unit", ["a", "ab ", "word "])
+def test_a_long_periodic_text_becomes_few_distinct_pieces(unit):
+    batch = Texts.of(pa.array([unit * 100_000]))
+    for method in (PrefixFreeParsing(50), SuperKmers(50, 6)):
+        sent = slices(batch.data, *method.cut(batch)[:2])
+        assert sent.nbytes < 4 * len(batch.data) and sent.unique().nbytes < 20_000
 
 
 def test_repeated_bytes_match_brute_force_on_odd_rows(frame):
