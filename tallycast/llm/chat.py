@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallycast.llm.documents import let
 
 PART = "type string, text string, uri string, width int, height int, seconds double, pages int"
+TURNS_PER_SEGMENT = 256
 ATTACHMENT_TYPES = ("image", "audio", "document")
 MARKS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")}
 # Any other role is spelled out: [ROLE]tool[SAYS]...[/ROLE]
@@ -84,8 +85,15 @@ def text_parts(text: Column) -> Column:
     return F.array(F.struct(F.lit("text"), text, *[F.lit(None)] * 5).cast(f"struct<{PART}>"))
 
 
+def segment_of_turn(turns_per_segment: int = TURNS_PER_SEGMENT) -> Column:
+    """The ``segment`` of its conversation that a ``turn`` is formatted in."""
+    return F.floor(F.col("turn") / turns_per_segment).alias("segment")
+
+
 def format_chats(
-    turns: DataFrame, visitor: PartVisitor = PartVisitor(), turns_per_segment: int = 256
+    turns: DataFrame,
+    visitor: PartVisitor = PartVisitor(),
+    turns_per_segment: int = TURNS_PER_SEGMENT,
 ) -> DataFrame:
     """Format ``turns`` (``conv_id``, ``turn``, ``role``, ``parts`` as an array of ``PART``).
 
@@ -107,7 +115,7 @@ def format_chats(
     visited = turns.select(
         "conv_id",
         "turn",
-        F.floor(F.col("turn") / turns_per_segment).alias("segment"),
+        segment_of_turn(turns_per_segment),
         role.alias("role"),
         opening.alias("opening"),
         closing.alias("closing"),

@@ -11,7 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.llm.chat import format_chats, read_turns, text_parts, text_under_loss
+from tallycast.llm.chat import (
+    format_chats,
+    read_turns,
+    segment_of_turn,
+    text_parts,
+    text_under_loss,
+)
 from tallycast.llm.cotraining import classify_quality
 from tallycast.llm.decontamination import contamination, temporary_index
 from tallycast.llm.documents import text_or_empty, words_of
@@ -143,33 +149,46 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_round_trip(conversations: DataFrame) -> DataFrame:
     """Format plain-text conversations, and digest what can be read back from the result alone.
 
-    A SHA-256 cannot be computed in parts, so this report, unlike the formatting, brings the
-    segments of a conversation together.
+    A conversation of one segment is digested where it was formatted. A SHA-256 cannot be computed
+    in parts, so for a longer one this report, unlike the formatting, brings the segments together.
     """
+    key = ["conv_id", "segment"]
+    lone = (
+        conversations.select("conv_id", segment_of_turn())
+        .distinct()
+        .groupBy("conv_id")
+        .agg(F.min("segment").alias("segment"), (F.count("*") == 1).alias("is_whole"))
+    )
     chats = format_chats(conversations.withColumn("parts", text_parts(F.col("text"))))
     formatted = F.col("formatted")
     lines = F.transform(
         read_turns(formatted),
         lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")),
     )
-    segment = F.struct(
-        F.col("segment").isNull(),
-        "segment",
+    read = chats.join(lone, key, "left").select(
+        *key,
+        F.coalesce("is_whole", F.lit(False)).alias("is_whole"),
         lines.alias("turns"),
         text_under_loss(formatted, F.col("loss_spans")).alias("loss"),
+        F.length(formatted).alias("size"),
     )
-    whole = chats.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(segment)).alias("segments"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
+    part = F.struct(F.col("segment").isNull(), "segment", "turns", "loss")
+    gathered = read.groupBy("conv_id").agg(
+        F.max(F.when(F.col("is_whole"), _digests(F.col("turns"), F.col("loss")))).alias("digests"),
+        F.sort_array(F.collect_list(F.when(~F.col("is_whole"), part))).alias("parts"),
+        F.sum("size").alias("formatted_chars"),
     )
-    turns, loss = F.flatten("segments.turns"), F.concat_ws("", "segments.loss")
-    return whole.select(
-        "conv_id",
+    of_parts = _digests(F.flatten("parts.turns"), F.concat_ws("", "parts.loss"))
+    digested = gathered.withColumn("digests", F.coalesce("digests", of_parts))
+    return digested.select("conv_id", "digests.*", "formatted_chars")
+
+
+def _digests(turns: Column, loss: Column) -> Column:
+    return F.struct(
         _count(turns).alias("n_turns"),
         F.sha2(F.concat_ws("", turns), 256).alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"),
         F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
     )
 
 
