@@ -40,6 +40,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # "has-sidebar" and "tag-ads" describe a page or a post; they do not name the element.
 _DESCRIPTION = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
+_TELLING = re.compile("class|id|role|style|itemprop", re.IGNORECASE)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HUGE_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -67,30 +68,31 @@ class _Element:
     __slots__ = "name parent block in_link article main is_furniture n_words holds".split()
 
     def __init__(self, name: str, parent: "_Element | None", markup: str = "") -> None:
-        attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(markup)}
-        is_article = name == "article" or attributes.get("itemprop") == "articleBody"
-        is_main = name == "main" or attributes.get("role") == "main"
+        is_article, is_main, signs = _read_tag(name, markup if _TELLING.search(markup) else "")
         self.name, self.parent, self.n_words = name, parent, 0
         self.block = name if name in BLOCKS else parent.block
         self.in_link = name == "a" or name not in BLOCKS and parent.in_link
         self.article = parent and parent.article or (self if is_article else None)
         self.main = parent and parent.main or (self if is_main else None)
         self.holds = _HEADLINE * (name == "h1") | _MAIN * is_main
-        signs = _furniture_signs(name, attributes)
-        if self.article or self.main:
-            signs.discard("header")
+        if signs and (self.article or self.main):
+            signs -= {"header"}
         self.is_furniture = bool(signs) and name not in ("html", "body")
 
 
-def _furniture_signs(name: str, attributes: dict[str, str]) -> set[str]:
+def _read_tag(name: str, markup: str) -> tuple[bool, bool, set[str]]:
+    """Whether an element declares an article or the main content, and its signs of furniture."""
     signs = {name} if name in FURNITURE else set()
-    if attributes:
-        names = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
-        parts = _NAME_PART.findall(_DESCRIPTION.sub("", names))
-        signs |= FURNITURE_HINTS.intersection(map(str.lower, parts))
-        if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-            signs.add("hidden")
-    return signs
+    if not markup:
+        return name == "article", name == "main", signs
+    attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(markup)}
+    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
+    parts = _NAME_PART.findall(_DESCRIPTION.sub("", names))
+    signs |= FURNITURE_HINTS.intersection(map(str.lower, parts))
+    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
+        signs.add("hidden")
+    is_article = name == "article" or attributes.get("itemprop") == "articleBody"
+    return is_article, name == "main" or attributes.get("role") == "main", signs
 
 
 class _Outline:
@@ -143,10 +145,10 @@ class _Outline:
 
 def tokenize(html: str) -> list[Token]:
     """All tags and shown text. Character references are decoded; a block's tags are a space."""
-    outline, found, position = _Outline(), [], 0
-    while position < len(html):
+    outline, found, position, size = _Outline(), [], 0, len(html)
+    while position < size:
         markup = _MARKUP.search(html, position)
-        start, end = markup.span() if markup else (len(html), len(html))
+        start, end = markup.span() if markup else (size, size)
         if start > position:
             text, element = html[position:start], outline.current
             text = unescape(_HUGE_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
@@ -155,7 +157,8 @@ def tokenize(html: str) -> list[Token]:
             found.append((position, kind, text, n_words, element))
         position = end
         if markup and markup[2]:
-            name, is_block = markup[2].lower(), markup[2].lower() in BLOCKS
+            name = markup[2].lower()
+            is_block = name in BLOCKS
             if markup[1]:
                 is_inline = not is_block and name not in FURNITURE
                 element = outline.close_inline(name) if is_inline else outline.close(name)
@@ -168,19 +171,17 @@ def tokenize(html: str) -> list[Token]:
 
     outline.settle_furniture()
     content = _declared_content(found)
-
-    def zone(element: _Element) -> str:
-        if content is None:
-            return "unmarked"
-        return "inside" if content in (element.article, element.main) else "outside"
-
-    return [Token(*token, zone(element), element.is_furniture) for *token, element in found]
+    zones = ("outside", "inside") if content else ("unmarked", "unmarked")
+    return [
+        Token(at, kind, text, n, zones[content in (e.article, e.main)], e.is_furniture)
+        for at, kind, text, n, e in found
+    ]
 
 
 def _declared_content(found: list[tuple]) -> _Element | None:
     """The article with the headline or else the longest, or failing that the main element."""
     articles, mains, n_shown = Counter(), Counter(), 0
-    for *_, n_words, element in found:
+    for _, _, _, n_words, element in found:
         if n_words and not element.is_furniture:
             articles[element.article] += n_words
             mains[element.main] += n_words
