@@ -13,6 +13,7 @@ import numpy as np
 
 MAX_LOGIT = 60.0
 MAX_ITERATIONS = 60
+N_REMEMBERED_STEPS = 8
 TOLERANCE = 1e-3
 
 
@@ -94,7 +95,7 @@ def _recurrence(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
 
 def _minimise(objective: Callable, point: np.ndarray, scales: np.ndarray) -> np.ndarray:
     """L-BFGS with backtracking; ``scales`` is a first guess at the inverse curvature."""
-    history = deque(maxlen=8)
+    history = deque(maxlen=N_REMEMBERED_STEPS)
     value, gradient = objective(point)
     for _ in range(MAX_ITERATIONS):
         step, shares = gradient.copy(), []

@@ -52,6 +52,9 @@ class ToxicityModel:
     curve: Logistic
 
 
+_HARMLESS = ToxicityModel(np.zeros(0, int), Weights(np.zeros(0), -20, 0), Logistic(np.zeros(3), -5))
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -140,33 +143,52 @@ def _collect_sample(
 
 
 def _fit_sample(sample: pa.Table, class_sizes: np.ndarray) -> ToxicityModel:
-    texts, is_toxic = Texts.of(sample["text"]), sample["label"].to_numpy() == 1
-    words = texts.words(LETTERS_AND_DIGITS)
-    kinds, vocabulary = words.encode()
-    hashes = _feature_hashes(vocabulary)
-    if "marked" not in sample.column_names:
-        is_marker = _marker_words(texts, words.counts, kinds, hashes, is_toxic)
-        tags = is_marker[kinds] & np.repeat(is_toxic, words.counts)
+    """The sample is read chunk by chunk, so that only a number per word is held for all of it."""
+    is_toxic, batches = sample["label"].to_numpy() == 1, list(chunks(sample.to_batches()))
+    if not is_toxic.any():
+        return _HARMLESS
+    parts = [Texts.of(batch["text"]) for batch in batches]
+    n_words, kinds, hashes = _number_words(parts)
+    if "marked" in sample.column_names:
+        marked = (batch["marked"] for batch in batches)
+        tags = np.concatenate(list(map(_annotated_words, parts, marked)))
     else:
-        tags = _annotated_words(texts, words, sample["marked"].combine_chunks())
-
-    places = ranges(0, words.counts) % STRETCH_WORDS
-    stretch = np.cumsum(places == 0)
-    telling = np.isin(stretch, stretch[np.isin(kinds, kinds[tags])])
-    used = telling | (scramble(stretch) % PLAIN_STRETCH_STRIDE == 0)
-    seen, used_kinds = np.unique(kinds[used], return_inverse=True)
-    slots, features = np.unique(hashes[seen] % N_SLOTS, return_inverse=True)
-    weights = fit_crf(features, used_kinds, tags[used], places[used] > 0, CRF_PENALTY)
+        witnesses = 2 * _copy_groups(parts) + is_toxic
+        is_marker = _marker_words(kinds, np.repeat(witnesses, n_words), hashes)
+        tags = is_marker[kinds] & np.repeat(is_toxic, n_words)
     if not tags.any():
-        return ToxicityModel(slots, weights._replace(bias=-20.0), Logistic(np.zeros(3), -5.0))
+        return _HARMLESS
 
+    slots, weights = _fit_field(n_words, kinds, hashes, tags)
     table = _weight_table(slots, weights)
-    parts = (Texts.of(chunk["text"]) for chunk in chunks(sample.to_batches()))
     evidence = np.vstack([_evidence(*_tag(part, table, weights)) for part in parts])
     row_weights = restoring_weights(is_toxic.astype(int), class_sizes)
     return ToxicityModel(slots, weights, fit_logistic(evidence, is_toxic, row_weights, 0.1))
 
 
+def _number_words(parts: list[Texts]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's number of words, each word's kind, and each kind's features."""
+    counts, spellings = [], []
+    for words in (part.words(LETTERS_AND_DIGITS) for part in parts):
+        counts.append(words.counts)
+        spellings.append(pa.DictionaryArray.from_arrays(*words.encode()))
+    encoded = pa.concat_arrays(spellings)
+    return np.concatenate(counts), encoded.indices.to_numpy(), _feature_hashes(encoded.dictionary)
+
+
+def _fit_field(
+    n_words: np.ndarray, kinds: np.ndarray, hashes: np.ndarray, tags: np.ndarray
+) -> tuple[np.ndarray, Weights]:
+    continues = ranges(0, n_words) % STRETCH_WORDS > 0
+    stretch = np.cumsum(~continues, dtype=np.int32)
+    is_used = scramble(np.arange(stretch[-1] + 1)) % PLAIN_STRETCH_STRIDE == 0
+    is_used[stretch[np.isin(kinds, kinds[tags])]] = True
+    used = is_used[stretch]
+    seen, used_kinds = np.unique(kinds[used], return_inverse=True)
+    slots, features = np.unique(hashes[seen] % N_SLOTS, return_inverse=True)
+    return slots, fit_crf(features, used_kinds, tags[used], continues[used], CRF_PENALTY)
+
+
 def _feature_hashes(vocabulary: pa.Array) -> np.ndarray:
     """A row of features per distinct word. A word shorter than a stem is that stem as well."""
     words = Texts.of(pc.utf8_lower(vocabulary.cast(pa.large_string())))
@@ -176,25 +198,29 @@ def _feature_hashes(vocabulary: pa.Array) -> np.ndarray:
     return np.column_stack(hashes).view(np.int64)
 
 
-def _marker_words(
-    texts: Texts, n_words: np.ndarray, kinds: np.ndarray, hashes: np.ndarray, is_toxic: np.ndarray
-) -> np.ndarray:
-    """Marks the distinct words that have a feature which tells toxic documents from clean ones."""
-    # Copies of one toxic text would make all its rare words look toxic, so texts with the same
-    # lowest shingle count as one witness.
-    shingles, n_shingles = Shingling().hashes(texts)
-    lowest = np.full(len(n_words), np.iinfo(np.uint64).max)
-    np.minimum.at(lowest, owners(n_shingles), shingles)
-    witness = 2 * np.unique(lowest, return_inverse=True)[1] + is_toxic
-    sightings, times = _tally(kinds.astype(np.int64) << 32 | np.repeat(witness, n_words))
-    sightings = np.repeat(sightings, times)
-    kind, witness = sightings >> 32, sightings & (2**32 - 1)
-    share = np.clip((witness & 1).sum() / max(len(witness), 1), 1e-6, 1 - 1e-6)
+def _copy_groups(parts: list[Texts]) -> np.ndarray:
+    """One number for the texts with the same lowest shingle, which near copies mostly have."""
+    lowest = []
+    for shingles, counts in map(Shingling().hashes, parts):
+        lowest.append(np.full(len(counts), np.iinfo(np.uint64).max))
+        np.minimum.at(lowest[-1], owners(counts), shingles)
+    return np.unique(np.concatenate(lowest), return_inverse=True)[1].astype(np.int32)
+
+
+def _marker_words(kinds: np.ndarray, witnesses: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Marks the kinds of word that have a feature which tells toxic documents from clean ones.
+
+    Each word comes with its witness, whose number is odd if it is toxic. Copies of a text are one
+    witness, or they would make all its rare words look toxic.
+    """
+    sightings, n_seen = _tally(kinds.astype(np.int64) << 32 | witnesses)
+    kind, witness = (sightings >> 32).astype(np.int32), sightings.astype(np.int32)
+    share = np.clip(n_seen[witness % 2 == 1].sum() / max(n_seen.sum(), 1), 1e-6, 1 - 1e-6)
 
     is_marker = np.zeros(len(hashes), bool)
     for column in hashes.T:
         features = np.unique(column, return_inverse=True)[1]
-        seen, times = _tally(features[kind] << 32 | witness)
+        seen, times = _tally(np.repeat(features[kind] << 32 | witness, n_seen))
         total, toxic, n_witnesses = (
             np.bincount(seen >> 32, weights) for weights in (times, times * (seen & 1), seen & 1)
         )
@@ -211,9 +237,12 @@ def _marker_words(
 
 def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values and how often each counts; beyond a few, repetition proves nothing."""
-    values = np.sort(values)
-    first, times = runs(opens_run(values))
-    return values[first], np.minimum(times, MAX_SIGHTINGS)
+    values.sort()
+    times = np.ones(len(values), np.uint8)
+    for ahead in range(1, MAX_SIGHTINGS):
+        times[:-ahead] += values[:-ahead] == values[ahead:]
+    first = opens_run(values)
+    return values[first], times[first]
 
 
 def _characters_before(texts: Texts, positions: np.ndarray) -> np.ndarray:
@@ -221,9 +250,9 @@ def _characters_before(texts: Texts, positions: np.ndarray) -> np.ndarray:
     return positions - np.searchsorted(np.flatnonzero(texts.data & 0xC0 == 0x80), positions)
 
 
-def _annotated_words(texts: Texts, words: Words, marked: pa.Array) -> np.ndarray:
+def _annotated_words(texts: Texts, marked: pa.Array) -> np.ndarray:
     """Marks the words that overlap an annotated span of their text."""
-    bounds = _characters_before(texts, texts.offsets)
+    words, bounds = texts.words(LETTERS_AND_DIGITS), _characters_before(texts, texts.offsets)
     owner, spans = owners(marked.value_lengths().fill_null(0).to_numpy()), marked.flatten()
     starts, ends = (
         np.clip(bounds[owner] + spans.field(name).to_numpy(), bounds[owner], bounds[owner + 1])
