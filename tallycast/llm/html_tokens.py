@@ -45,6 +45,8 @@ _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HUGE_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HEADLINE, _MAIN = 1, 2
+# Text in a cell or division may be a paragraph of its parent, or a whole article by itself.
+_CHILD_SHARE = 0.75
 _END_OF = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for name in UNSHOWN}
 
 
@@ -52,25 +54,27 @@ class Token(NamedTuple):
     """A tag or a run of text.
 
     ``kind`` is ``<name`` for a tag and the enclosing block's name, or ``a`` in a link, for text.
-    ``zone`` says whether it is ``inside`` or ``outside`` what the page itself declares as its main
-    content, or that the page is ``unmarked``.
+    ``layout`` says whether it is in the ``core``, the element with the most running text, or
+    ``near`` it or ``far`` from it. ``zone`` is the same, unless the page itself declares its main
+    content; then it is ``inside`` or ``outside`` of that.
     """
 
     position: int
     kind: str
     text: str
     n_words: int
+    layout: str
     zone: str
     is_furniture: bool
 
 
 class _Element:
-    __slots__ = "name parent block in_link article main is_furniture n_words holds".split()
+    __slots__ = "name parent block in_link article main is_furniture n_words holds layout".split()
 
     def __init__(self, name: str, parent: "_Element | None", markup: str = "") -> None:
         is_article, is_main, signs = _read_tag(name, markup if _TELLING.search(markup) else "")
         self.name, self.parent, self.n_words = name, parent, 0
-        self.block = name if name in BLOCKS else parent.block
+        self.block = self if name in BLOCKS else parent.block
         self.in_link = name == "a" or name not in BLOCKS and parent.in_link
         self.article = parent and parent.article or (self if is_article else None)
         self.main = parent and parent.main or (self if is_main else None)
@@ -105,7 +109,7 @@ class _Outline:
     def open(self, name: str, attributes: str) -> _Element:
         if name in BLOCKS and name != "br":
             self.close("p")
-        if name in ENDED_BY_SIBLING and self.current.block == name or name == "a":
+        if name in ENDED_BY_SIBLING and self.current.block.name == name or name == "a":
             self.close(name)
         element = _Element(name, self.current, attributes)
         self.elements.append(element)
@@ -152,7 +156,7 @@ def tokenize(html: str) -> list[Token]:
         if start > position:
             text, element = html[position:start], outline.current
             text = unescape(_HUGE_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
-            kind = "a" if element.in_link else element.block
+            kind = "a" if element.in_link else element.block.name
             element.n_words += (n_words := len(text.split()))
             found.append((position, kind, text, n_words, element))
         position = end
@@ -171,13 +175,40 @@ def tokenize(html: str) -> list[Token]:
 
     outline.settle_furniture()
     content = _declared_content(found)
-    zones = ("outside", "inside") if content else ("unmarked", "unmarked")
+    inside = {e for e in outline.elements if content is None or content in (e.article, e.main)}
+    _mark_layout(outline.elements, [token for token in found if token[-1] in inside])
+
+    def zone(element: _Element) -> str:
+        return element.layout if content is None else "inside" if element in inside else "outside"
+
     return [
-        Token(at, kind, text, n, zones[content in (e.article, e.main)], e.is_furniture)
-        for at, kind, text, n, e in found
+        Token(position, kind, text, n_words, element.layout, zone(element), element.is_furniture)
+        for position, kind, text, n_words, element in found
     ]
 
 
+def _mark_layout(elements: list[_Element], found: list[tuple]) -> None:
+    """The core's surroundings reach up to the nearest element that has a headline, if one does."""
+    running_text = Counter({elements[0]: 0})
+    for _, kind, _, n_words, element in found:
+        if n_words and kind != "a" and not element.is_furniture:
+            block, is_paragraph = element.block, kind in TEXT_BLOCKS
+            container = block.parent.block if block.parent else block
+            running_text[block] += 0 if is_paragraph else n_words
+            running_text[container] += n_words * (1 if is_paragraph else _CHILD_SHARE)
+    core = story = max(running_text, key=running_text.get)
+    while story and not story.holds & _HEADLINE:
+        story = story.parent
+    for element in elements:
+        inherited = element.parent.layout if element.parent else "far"
+        if inherited == "core" and element.block is element:
+            if core.name == "body" and element.name not in TEXT_BLOCKS:
+                inherited = "far"
+            elif element.parent.block is not core:
+                inherited = "near"
+        element.layout = "core" if element is core else "near" if element is story else inherited
+
+
 def _declared_content(found: list[tuple]) -> _Element | None:
     """The article with the headline or else the longest, or failing that the main element."""
     articles, mains, n_shown = Counter(), Counter(), 0

@@ -21,6 +21,12 @@ from tallycast.llm.texts import chunks
 # What a tag that is never content costs, in words that always are.
 TAG_COST = 3.25
 PRIOR_STRENGTH = 5.0
+# Pages that declare their content are built differently from those that do not, so for the latter
+# the prior keeps at least this much of the say.
+UNDECLARED_PRIOR_SHARE = 0.5
+_COUNTS = (
+    "zone string, layout string, is_furniture boolean, kind string, is_content boolean, n bigint"
+)
 
 Feature = tuple[str, bool, str]
 
@@ -30,11 +36,15 @@ class ContentWeights:
     """Per zone, furniture mark and kind of token: how many were seen in content, and in all."""
 
     counts: Mapping[Feature, tuple[int, int]] = field(default_factory=dict)
+    self_labelled: bool = False
 
     def score(self, token: Token) -> float:
         """What the token adds to a region."""
         n_content, n_seen = self.counts.get((token.zone, token.is_furniture, token.kind), (0, 0))
-        share = (n_content + PRIOR_STRENGTH * _prior(token)) / (n_seen + PRIOR_STRENGTH)
+        prior = _prior(token)
+        share = (n_content + PRIOR_STRENGTH * prior) / (n_seen + PRIOR_STRENGTH)
+        if self.self_labelled and token.zone == token.layout:
+            share += UNDECLARED_PRIOR_SHARE * (prior - share)
         return TAG_COST * (share - 1) if token.kind[0] == "<" else token.n_words * share
 
 
@@ -54,23 +64,23 @@ def fit_content_weights(pages: DataFrame, region: tuple[str, str] | None = None)
                 tokens = tokenize(html)
                 start, end = bounds or _declared_region(tokens)
                 for token in tokens if bounds or start < end else ():
-                    key = token.zone, token.is_furniture, token.kind, start <= token.position < end
+                    is_content = start <= token.position < end
+                    key = token.zone, token.layout, token.is_furniture, token.kind, is_content
                     counts[key] += 1 if token.kind[0] == "<" else token.n_words
         if counts:
-            names = "zone", "is_furniture", "kind", "is_content", "n"
+            names = "zone", "layout", "is_furniture", "kind", "is_content", "n"
             yield pa.record_batch([*map(list, zip(*counts)), list(counts.values())], names=names)
 
     bounds = (F.col(name).cast("long").alias(f"bound{n}") for n, name in enumerate(region or ()))
     labelled = pages.select(F.make_valid_utf8("html").alias("html"), *bounds).dropna()
-    schema = "zone string, is_furniture boolean, kind string, is_content boolean, n bigint"
     # Kinds are drawn from a fixed list of element names, so there are some hundred rows at most.
     totals = (
-        labelled.mapInArrow(count, schema)
-        .withColumn("zone", F.explode(F.array_distinct(F.array("zone", F.lit("unmarked")))))
+        labelled.mapInArrow(count, _COUNTS)
+        .withColumn("zone", F.explode(F.array_distinct(F.array("zone", "layout"))))
         .groupBy("zone", "is_furniture", "kind")
         .agg(F.sum(F.col("n") * F.col("is_content").cast("int")), F.sum("n"))
     )
-    return ContentWeights({tuple(row[:3]): tuple(row[3:]) for row in totals.collect()})
+    return ContentWeights({tuple(row[:3]): tuple(row[3:]) for row in totals.collect()}, not region)
 
 
 def extract_main_text(pages: DataFrame, weights: ContentWeights) -> DataFrame:
@@ -128,10 +138,11 @@ def _declared_region(tokens: list[Token]) -> tuple[int, int]:
 
 def _prior(token: Token) -> float:
     """The share of content that is assumed for a kind of token until labelled pages show it."""
-    if token.zone != "unmarked":
+    if token.zone != token.layout:
         return 0.999 if token.zone == "inside" else 0.01
-    if token.is_furniture:
+    if token.layout == "core":
+        return 0.95
+    if token.is_furniture or token.kind in ("a", "<a"):
         return 0.1
-    if token.kind[0] == "<":
-        return 0.9 if token.kind == "<inline" or token.kind[1:] in TEXT_BLOCKS else 0.4
-    return 0.9 if token.kind in TEXT_BLOCKS else 0.1 if token.kind == "a" else 0.5
+    is_prose = token.kind == "<inline" or token.kind.lstrip("<") in TEXT_BLOCKS
+    return (0.9 if is_prose else 0.6) * (1 if token.layout == "near" else 0.5)

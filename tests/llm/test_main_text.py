@@ -19,6 +19,7 @@ HEAD = '<!DOCTYPE html><head><title>Site</title><script>var p="</p><p>no";</scri
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">entry {n}</a>' for n in range(8)) + "</ul>"
 TITLE, FIRST, LAST, CHATTER = prose(1, 5), prose(2, 60), prose(3, 30), prose(4, 150)
 ADVERT = '<div class="inline-ad"><a href="#">buy this now</a></div>'
+REPLIES = f"<div><div><a href='#'>reader</a></div><p>{prose(7, 20)}</p></div>" * 4
 BODY, ARTICLE = f"<h1>{TITLE}</h1><p>{FIRST}{ADVERT}<p>{LAST}</p>", f"{TITLE} {FIRST} {LAST}"
 LAYOUTS = {
     "semantic": f"{HEAD}<header>Site</header><nav>{MENU}</nav><article>{BODY}</article><footer>c",
@@ -26,6 +27,7 @@ LAYOUTS = {
     "own header": f"<article><header><h1>{TITLE}</h1></header>{FIRST}<br>{LAST}<footer>Tags",
     "named divs": f"<div id=topNav>{MENU}</div><div>{BODY}</div><div class='sidebar'><p>{CHATTER}",
     "plain divs": f"<div>Welcome</div><div>{MENU}</div><div>{BODY}</div><div>{MENU}Imprint</div>",
+    "div paragraphs": f"<div><h1>{TITLE}</h1><div>{FIRST}</div><div>{LAST}</div></div>{REPLIES}",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>{MENU}</table>",
     "wrapped": f"<body class=sidebar><form><div class=ad-frame><main>{BODY}</main><aside>{CHATTER}",
     "teasers": f"<article>Also read</article><article>{BODY}<article>{CHATTER}</article></article>",
