@@ -1,9 +1,8 @@
 """Tagging the toxic words of a text with a conditional random field, and scoring the whole text.
 
 The field learns from labelled tokens. Annotators can supply them as spans. Where only whole
-documents are labelled, the tokens are derived: in a toxic document, a word is tagged if it, or its
-stem, is far more common in toxic documents than chance allows. The marginals of a text's words are
-summed up, and a logistic curve fitted to the document labels turns them into its score.
+documents are labelled, ``marker_words`` derives them. The marginals of a text's words are summed
+up, and a logistic curve fitted to the document labels turns them into its score.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,7 +19,7 @@ from tallycast.llm.crf import Weights, fit_crf, forward_backward
 from tallycast.llm.documents import text_or_empty
 from tallycast.llm.labels import draw_examples, known_labels, restoring_weights
 from tallycast.llm.logistic import Logistic, fit_logistic, sigmoid
-from tallycast.llm.shingles import Shingling
+from tallycast.llm.marker_words import derive_tags
 from tallycast.llm.texts import LETTERS_AND_DIGITS, Texts, Words, chunks, hash_slices, span_lists
 from tallycast.storage.workspace import materialize
 
@@ -32,11 +31,6 @@ CRF_PENALTY = 0.2
 # anywhere, and one in so many of the far more numerous others.
 STRETCH_WORDS = 6
 PLAIN_STRETCH_STRIDE = 12
-# What it takes for a word or stem to be tagged on the strength of document labels alone.
-MIN_ODDS_RATIO = 12.0
-MIN_EVIDENCE = 4.0
-MIN_WITNESSES = 3
-MAX_SIGHTINGS = 3
 SCORES = (
     "doc_id bigint, score double, n_words bigint, expected_toxic_words double, "
     "spans array<struct<start: int, end: int, probability: double>>"
@@ -153,9 +147,7 @@ def _fit_sample(sample: pa.Table, class_sizes: np.ndarray) -> ToxicityModel:
         marked = (batch["marked"] for batch in batches)
         tags = np.concatenate(list(map(_annotated_words, parts, marked)))
     else:
-        witnesses = 2 * _copy_groups(parts) + is_toxic
-        is_marker = _marker_words(kinds, np.repeat(witnesses, n_words), hashes)
-        tags = is_marker[kinds] & np.repeat(is_toxic, n_words)
+        tags = derive_tags(parts, is_toxic, n_words, kinds, hashes)
     if not tags.any():
         return _HARMLESS
 
@@ -198,53 +190,6 @@ def _feature_hashes(vocabulary: pa.Array) -> np.ndarray:
     return np.column_stack(hashes).view(np.int64)
 
 
-def _copy_groups(parts: list[Texts]) -> np.ndarray:
-    """One number for the texts with the same lowest shingle, which near copies mostly have."""
-    lowest = []
-    for shingles, counts in map(Shingling().hashes, parts):
-        lowest.append(np.full(len(counts), np.iinfo(np.uint64).max))
-        np.minimum.at(lowest[-1], owners(counts), shingles)
-    return np.unique(np.concatenate(lowest), return_inverse=True)[1].astype(np.int32)
-
-
-def _marker_words(kinds: np.ndarray, witnesses: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Marks the kinds of word that have a feature which tells toxic documents from clean ones.
-
-    Each word comes with its witness, whose number is odd if it is toxic. Copies of a text are one
-    witness, or they would make all its rare words look toxic.
-    """
-    sightings, n_seen = _tally(kinds.astype(np.int64) << 32 | witnesses)
-    kind, witness = (sightings >> 32).astype(np.int32), sightings.astype(np.int32)
-    share = np.clip(n_seen[witness % 2 == 1].sum() / max(n_seen.sum(), 1), 1e-6, 1 - 1e-6)
-
-    is_marker = np.zeros(len(hashes), bool)
-    for column in hashes.T:
-        features = np.unique(column, return_inverse=True)[1]
-        seen, times = _tally(np.repeat(features[kind] << 32 | witness, n_seen))
-        total, toxic, n_witnesses = (
-            np.bincount(seen >> 32, weights) for weights in (times, times * (seen & 1), seen & 1)
-        )
-        clean = total - toxic
-        surprise = toxic * np.log(np.maximum(toxic, 1) / (total * share))
-        surprise += clean * np.log(np.maximum(clean, 1) / (total * (1 - share)))
-        # Among many features that are seen as often, some are this lopsided by chance.
-        n_rivals = len(total) - np.searchsorted(np.sort(total), total)
-        lopsided = toxic * (1 - share) >= MIN_ODDS_RATIO * clean * share
-        telling = (surprise >= np.log(n_rivals) + MIN_EVIDENCE) & (n_witnesses >= MIN_WITNESSES)
-        is_marker |= (lopsided & telling)[features]
-    return is_marker
-
-
-def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values and how often each counts; beyond a few, repetition proves nothing."""
-    values.sort()
-    times = np.ones(len(values), np.uint8)
-    for ahead in range(1, MAX_SIGHTINGS):
-        times[:-ahead] += values[:-ahead] == values[ahead:]
-    first = opens_run(values)
-    return values[first], times[first]
-
-
 def _characters_before(texts: Texts, positions: np.ndarray) -> np.ndarray:
     """Turn byte positions in the batch into character positions."""
     return positions - np.searchsorted(np.flatnonzero(texts.data & 0xC0 == 0x80), positions)

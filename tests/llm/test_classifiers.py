@@ -79,6 +79,16 @@ def test_annotated_spans_decide_which_words_are_learned(frame, insulting):
     assert [span[:2] for span in row.spans] == [(13, 22)]
 
 
+def test_a_rare_insult_is_learned_from_the_texts_that_common_ones_leave_unexplained(frame):
+    openings = ["grumpfish"] * 96 + ["wobblenose wobblenose"] * 4 + [""] * 300
+    rows = [(n, f"{opening} {prose(n, 40)}") for n, opening in enumerate(openings)]
+    labels = [(n, None, int(bool(opening))) for n, opening in enumerate(openings)]
+    model = fit_toxicity(frame(rows, DOCS), frame(labels, LABELS))
+    unseen = [(n, prose(n, 40) + " wobblenose wobblenose" * (n == 500)) for n in range(500, 600)]
+    flagged = score_toxicity(frame(unseen, DOCS), model).where("score >= 0.5")
+    assert [row.doc_id for row in flagged.collect()] == [500]
+
+
 def test_without_labels_or_documents_nothing_is_toxic(frame):
     model = fit_toxicity(frame([], DOCS), frame([], LABELS))
     assert score_toxicity(frame([], DOCS), model).collect() == []
