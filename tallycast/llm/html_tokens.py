@@ -6,6 +6,7 @@ or the page, and stray end tags are ignored.
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -13,10 +14,12 @@ from typing import NamedTuple
 TEXT_BLOCKS = frozenset(
     "p h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption caption br hr dl dt dd".split()
 )
-BLOCKS = TEXT_BLOCKS | frozenset(
+PROSE_BLOCKS = TEXT_BLOCKS | {"ul", "ol", "li"}
+DIVISIONS = frozenset(
     "html body main article section div header footer nav aside address form fieldset legend "
-    "details summary dialog menu center hgroup ul ol li table thead tbody tfoot tr td th".split()
+    "details summary dialog menu center hgroup".split()
 )
+BLOCKS = PROSE_BLOCKS | DIVISIONS | frozenset("table thead tbody tfoot tr td th".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSHOWN = frozenset("script style title textarea noscript iframe noembed noframes".split())
 ENDED_BY_SIBLING = frozenset("li dt dd td th tr".split())
@@ -45,8 +48,11 @@ _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HUGE_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HEADLINE, _MAIN = 1, 2
+_PAGE = ("html", "body")
 # Text in a cell or division may be a paragraph of its parent, or a whole article by itself.
 _CHILD_SHARE = 0.75
+# Running text counts half for each step between its element and a headline's, up to so many.
+_MAX_STEPS = 3
 _END_OF = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for name in UNSHOWN}
 
 
@@ -54,9 +60,9 @@ class Token(NamedTuple):
     """A tag or a run of text.
 
     ``kind`` is ``<name`` for a tag and the enclosing block's name, or ``a`` in a link, for text.
-    ``layout`` says whether it is in the ``core``, the element with the most running text, or
-    ``near`` it or ``far`` from it. ``zone`` is the same, unless the page itself declares its main
-    content; then it is ``inside`` or ``outside`` of that.
+    ``layout`` says whether it is in the ``core``, the element with the most running text, ``near``
+    it, ``far`` from it, or set ``apart`` from it and its headline. ``zone`` is the same, unless the
+    page itself declares its main content; then it is ``inside`` or ``outside`` of that.
     """
 
     position: int
@@ -69,11 +75,15 @@ class Token(NamedTuple):
 
 
 class _Element:
-    __slots__ = "name parent block in_link article main is_furniture n_words holds layout".split()
+    __slots__ = (
+        "name markup parent block in_link article main signs is_furniture n_words n_linked holds "
+        "layout"
+    ).split()
 
     def __init__(self, name: str, parent: "_Element | None", markup: str = "") -> None:
         is_article, is_main, signs = _read_tag(name, markup if _TELLING.search(markup) else "")
-        self.name, self.parent, self.n_words = name, parent, 0
+        self.name, self.markup, self.parent = name, markup, parent
+        self.n_words = self.n_linked = 0
         self.block = self if name in BLOCKS else parent.block
         self.in_link = name == "a" or name not in BLOCKS and parent.in_link
         self.article = parent and parent.article or (self if is_article else None)
@@ -81,7 +91,7 @@ class _Element:
         self.holds = _HEADLINE * (name == "h1") | _MAIN * is_main
         if signs and (self.article or self.main):
             signs -= {"header"}
-        self.is_furniture = bool(signs) and name not in ("html", "body")
+        self.signs, self.is_furniture = signs, bool(signs) and name not in _PAGE
 
 
 def _read_tag(name: str, markup: str) -> tuple[bool, bool, set[str]]:
@@ -135,12 +145,18 @@ class _Outline:
         """Pass the furniture mark down, except from wrappers that hold the content themselves."""
         for element in reversed(self.elements[1:]):
             element.parent.n_words += element.n_words
+            element.parent.n_linked += element.n_words if element.in_link else element.n_linked
             element.parent.holds |= element.holds
         half_of_page = self.elements[0].n_words / 2
+        n_headlines = sum(element.name == "h1" for element in self.elements)
         for element in self.elements[1:]:
             holds_story = element.holds & _HEADLINE and element.n_words > half_of_page
             if element.holds & _MAIN or holds_story and element.name != "header":
                 element.is_furniture = False
+            elif element.holds & _HEADLINE and element.signs == {"header"}:
+                # A site's header tops the page, has links, or leaves the story its own headline.
+                tops_page = element.parent.name in _PAGE
+                element.is_furniture &= tops_page or element.n_linked > 0 or n_headlines > 1
             elif element.name == "article" and element.parent.article:
                 # By the HTML standard, an article inside another one is a comment on it.
                 element.is_furniture = True
@@ -188,25 +204,70 @@ def tokenize(html: str) -> list[Token]:
 
 
 def _mark_layout(elements: list[_Element], found: list[tuple]) -> None:
-    """The core's surroundings reach up to the nearest element that has a headline, if one does."""
-    running_text = Counter({elements[0]: 0})
-    for _, kind, _, n_words, element in found:
-        if n_words and kind != "a" and not element.is_furniture:
-            block, is_paragraph = element.block, kind in TEXT_BLOCKS
-            container = block.parent.block if block.parent else block
-            running_text[block] += 0 if is_paragraph else n_words
-            running_text[container] += n_words * (1 if is_paragraph else _CHILD_SHARE)
-    core = story = max(running_text, key=running_text.get)
-    while story and not story.holds & _HEADLINE:
+    """The story is the smallest element with both the core and a headline, if there is one."""
+    running_text, steps = _running_text(found), _steps_from_headlines(elements)
+
+    def appeal(element: _Element) -> float:
+        ways = (steps[above] + n for n, above in enumerate(_way_up(element)) if above in steps)
+        return running_text[element] / 2 ** min([*ways, _MAX_STEPS])
+
+    def may_continue_story(sibling: _Element) -> bool:
+        is_alike = (sibling.name, sibling.markup) == (story.name, story.markup)
+        is_series = is_alike and (story.name == "section" or bool(story.markup))
+        return is_series or running_text[sibling] > running_text[core]
+
+    core = story = max(running_text, key=appeal, default=elements[0])
+    while story and story not in steps:
         story = story.parent
     for element in elements:
-        inherited = element.parent.layout if element.parent else "far"
-        if inherited == "core" and element.block is element:
-            if core.name == "body" and element.name not in TEXT_BLOCKS:
-                inherited = "far"
-            elif element.parent.block is not core:
-                inherited = "near"
-        element.layout = "core" if element is core else "near" if element is story else inherited
+        layout = element.parent.layout if element.parent else "apart" if story else "far"
+        if element is core or element is story:
+            layout = "core" if element is core else "near"
+        elif layout == "apart" and element.parent is story.parent and may_continue_story(element):
+            layout = "far"
+        elif layout == "core" and element.block is element and _leaves_prose(element, core):
+            layout = "far" if core.name == "body" else "near"
+        element.layout = layout
+
+
+def _running_text(found: list[tuple]) -> Counter:
+    """The words outside links and headlines, credited to the elements that hold the paragraphs."""
+    running_text = Counter()
+    for _, kind, _, n_words, element in found:
+        if n_words and kind not in ("a", "h1") and not element.is_furniture:
+            block, is_paragraph = element.block, kind in PROSE_BLOCKS
+            above = (e.block for e in _way_up(block.parent) if e.block.name not in PROSE_BLOCKS)
+            running_text[next(above, block)] += n_words * (1 if is_paragraph else _CHILD_SHARE)
+            if not is_paragraph:
+                running_text[block] += n_words
+    return running_text
+
+
+def _steps_from_headlines(elements: list[_Element]) -> dict[_Element, int]:
+    """For the elements above a headline, how far they are from the one that holds it."""
+    steps = {}
+    for element in reversed(elements[1:]):
+        if element.name == "h1" and not element.is_furniture:
+            steps[element.parent] = 0
+        elif element in steps:
+            steps[element.parent] = min(steps[element] + 1, steps.get(element.parent, _MAX_STEPS))
+    return steps
+
+
+def _way_up(element: _Element | None) -> Iterator[_Element]:
+    for _ in range(_MAX_STEPS):
+        if element is None:
+            return
+        yield element
+        element = element.parent
+
+
+def _leaves_prose(block: _Element, core: _Element) -> bool:
+    """Lists, quotations and tables go with the text around them; menus and nested boxes do not."""
+    holder = block.parent.block
+    is_menu = block.name not in TEXT_BLOCKS and 2 * block.n_linked > block.n_words
+    is_box = block.name in DIVISIONS and (holder is not core or core.name == "body")
+    return is_menu or is_box or holder is not core and holder.name in DIVISIONS
 
 
 def _declared_content(found: list[tuple]) -> _Element | None:

@@ -140,8 +140,8 @@ def _prior(token: Token) -> float:
     """The share of content that is assumed for a kind of token until labelled pages show it."""
     if token.zone != token.layout:
         return 0.999 if token.zone == "inside" else 0.01
-    if token.layout == "core":
-        return 0.95
+    if token.layout in ("core", "apart"):
+        return 0.95 if token.layout == "core" else 0.05
     if token.is_furniture or token.kind in ("a", "<a"):
         return 0.1
     is_prose = token.kind == "<inline" or token.kind.lstrip("<") in TEXT_BLOCKS

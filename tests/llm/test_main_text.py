@@ -32,6 +32,11 @@ LAYOUTS = {
     "wrapped": f"<body class=sidebar><form><div class=ad-frame><main>{BODY}</main><aside>{CHATTER}",
     "teasers": f"<article>Also read</article><article>{BODY}<article>{CHATTER}</article></article>",
     "lone teaser": f"<div class='post comments-open'>{BODY}</div>{MENU}<article>Next</article>",
+    "long replies": f"<div>{BODY}</div><div><div><b>reader</b><p>{CHATTER}</div></div>",
+    "wordy cell": f"<table><tr><td><div><p>{prose(8, 70)}</div><td><div>{BODY}</div></table>",
+    "story header": f"{MENU}<div><header><h1>{TITLE}</h1></header><p>{FIRST}<p>{LAST}</div>",
+    "site header": f"<div><header><h1>Site</h1></header><div>{BODY}</div></div>",
+    "sections": f"<section><h1>{TITLE}</h1><p>{FIRST}</section><section><p>{LAST}</section>",
     "hidden": f"<div class=has-sidebar>{BODY}<p hidden>no<p style='display: none'>no</div>",
 }
 
@@ -47,6 +52,24 @@ def test_the_article_is_found_in_layouts_seen_and_unseen(weights, layout):
     assert main_text(LAYOUTS[layout], weights)[0] == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "ending, words",
+    [
+        ("<ul><li>one<li>two</ul>", " one two"),
+        ("<table><tr><td>1<td>2<tr><td>3<td>4</table>", " 1 2 3 4"),
+        ("<blockquote><p>said</blockquote>", " said"),
+        (MENU, ""),
+    ],
+)
+def test_a_closing_list_or_table_is_part_of_the_article_but_a_menu_is_not(weights, ending, words):
+    assert main_text(f"{MENU}<div>{BODY}{ending}</div>", weights)[0] == ARTICLE + words
+
+
+def test_a_lead_beside_the_headline_does_not_displace_the_story(weights):
+    html = f"<div><div><h1>{TITLE}</h1><p>{LAST}</div><div><p>{FIRST}</div></div>{MENU}"
+    assert main_text(html, weights)[0] == f"{TITLE} {LAST} {FIRST}"
+
+
 def test_words_score_above_zero_and_tags_below(weights):
     tokens = [token for html in LAYOUTS.values() for token in tokenize(html)]
     assert all(weights.score(token) > 0 for token in tokens if token.n_words)
