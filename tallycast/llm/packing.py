@@ -10,7 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.llm.arrays import offsets_of, owners
@@ -21,6 +21,9 @@ from tallycast.llm.tokenizing import CachingTokenizer
 TOKENIZE_BYTES = 4 * 2**20
 # A bucket can hold most of the corpus, so it is numbered in this many independent lanes.
 N_LANES = 2**20
+# Equal rows would share their lanes. Those of the ids that are repeated most often are spread out.
+MAX_UNSPREAD_ROWS = 1000
+MAX_SPREAD_IDS = 1000
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
@@ -36,7 +39,8 @@ def pack_documents(
     how the input was partitioned.
 
     A null or empty text gives one piece with only ``end_id``. Every row is packed, also if its id
-    is null or repeated. An empty table gives no pieces.
+    is null or repeated; only for an id with more than ``MAX_UNSPREAD_ROWS`` rows does the order
+    follow the partitioning. An empty table gives no pieces.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("The longest sequence must be a power of two.")
@@ -63,8 +67,10 @@ def pack_documents(
             )
 
     text = F.make_valid_utf8(text_or_empty()).alias("text")
-    pieces = docs.select(F.col("doc_id").cast("long"), text).mapInArrow(cut, _PIECES)
-    laned = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "start", "ids"), N_LANES))
+    texts = docs.select(F.col("doc_id").cast("long"), text)
+    pieces = texts.mapInArrow(cut, _PIECES)
+    lot = F.xxhash64("doc_id", "start", "ids", _salt(texts))
+    laned = pieces.withColumn("lane", F.pmod(lot, N_LANES))
     in_lane = Window.partitionBy("length", "lane").orderBy("doc_id", "start", "doc_tokens", "ids")
     bucket = F.bit_count(F.col("length") - 1).cast("long")
     sequence_id = F.shiftleft(bucket * N_LANES + F.col("lane"), 31) + F.row_number().over(in_lane)
@@ -83,3 +89,11 @@ def decompose(n_tokens: np.ndarray, max_length: int) -> tuple[np.ndarray, np.nda
     n_pieces[:, 1:] &= 1
     piece_lengths = np.repeat(np.tile(lengths, len(n_tokens)), n_pieces.ravel())
     return owners(n_pieces.sum(axis=1)), piece_lengths
+
+
+def _salt(texts: DataFrame) -> Column:
+    """For the rows of a much repeated id their partition, which a retried task has too."""
+    frequent = texts.groupBy("doc_id").count().where(F.col("count") > MAX_UNSPREAD_ROWS)
+    ids = {row.doc_id for row in frequent.orderBy(F.desc("count"), "doc_id").take(MAX_SPREAD_IDS)}
+    is_spread = F.col("doc_id").isin(ids - {None}) | F.col("doc_id").isNull() & F.lit(None in ids)
+    return F.when(is_spread, F.spark_partition_id())

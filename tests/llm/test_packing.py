@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallycast.llm.packing import decompose, pack_documents, write_buckets
@@ -61,6 +62,12 @@ def test_pieces_give_back_every_id_of_odd_rows(spark, frame, tmp_path):
     assert {"length=1", "length=1024"} <= set(os.listdir(tmp_path / "out"))
 
 
+def test_the_rows_of_a_much_repeated_id_are_numbered_in_many_lanes(spark):
+    docs = spark.range(4000, numPartitions=4).selectExpr("nullif(id % 2, 0) doc_id", "'' text")
+    numbered = pack_documents(docs, default_tokenizer()).groupBy(F.shiftright("sequence_id", 31))
+    assert [n for _, n in numbered.agg(F.count_distinct("sequence_id")).collect()] == [500] * 8
+
+
 def test_an_empty_table_and_an_impossible_length(frame):
     assert pack_documents(frame([], DOCS), default_tokenizer()).collect() == []
     with pytest.raises(ValueError):
