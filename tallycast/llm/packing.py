@@ -34,9 +34,9 @@ def pack_documents(
 
     ``tokenizer_file`` is a ``tokenizers`` JSON file on the submitting machine. Returns a row per
     piece: ``doc_id``, its ``start`` among the document's ``doc_tokens`` ids, its ``length``, the
-    ``ids`` as little-endian unsigned 32-bit integers, and a unique ``sequence_id``. Ordering by
-    that id lists the buckets from short to long, each in a shuffled order that does not depend on
-    how the input was partitioned.
+    ``ids`` as little-endian unsigned 32-bit integers, their checksum ``ids_crc32``, and a unique
+    ``sequence_id``. Ordering by that id lists the buckets from short to long, each in a shuffled
+    order that does not depend on how the input was partitioned.
 
     A null or empty text gives one piece with only ``end_id``. Every row is packed, also if its id
     is null or repeated; only for an id with more than ``MAX_UNSPREAD_ROWS`` rows does the order
@@ -68,10 +68,11 @@ def pack_documents(
 
     text = F.make_valid_utf8(text_or_empty()).alias("text")
     texts = docs.select(F.col("doc_id").cast("long"), text)
-    pieces = texts.mapInArrow(cut, _PIECES)
-    lot = F.xxhash64("doc_id", "start", "ids", _salt(texts))
-    laned = pieces.withColumn("lane", F.pmod(lot, N_LANES))
-    in_lane = Window.partitionBy("length", "lane").orderBy("doc_id", "start", "doc_tokens", "ids")
+    # The checksum stands in for the ids, which are thus shuffled only if the caller keeps them.
+    pieces = texts.mapInArrow(cut, _PIECES).withColumn("ids_crc32", F.crc32("ids"))
+    piece = "doc_id", "start", "doc_tokens", "ids_crc32"
+    laned = pieces.withColumn("lane", F.pmod(F.xxhash64(*piece, _salt(texts)), N_LANES))
+    in_lane = Window.partitionBy("length", "lane").orderBy(*piece)
     bucket = F.bit_count(F.col("length") - 1).cast("long")
     sequence_id = F.shiftleft(bucket * N_LANES + F.col("lane"), 31) + F.row_number().over(in_lane)
     return laned.withColumn("sequence_id", sequence_id).drop("lane")

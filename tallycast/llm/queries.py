@@ -118,12 +118,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_placement(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum and their offset, which is 0 since each fills its sequence."""
+    """Packed pieces with their offset, which is 0 since each fills its sequence."""
     return pieces.select(
         "doc_id",
         "start",
         "length",
-        F.crc32("ids").alias("ids_crc32"),
+        "ids_crc32",
         "doc_tokens",
         "sequence_id",
         F.lit(0).cast("long").alias("offset"),
