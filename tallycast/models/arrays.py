@@ -35,6 +35,20 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.T.ravel())
 
 
+def as_binary(matrix: np.ndarray) -> pa.BinaryArray:
+    """One binary value for each column of a matrix of bytes."""
+    length, n_values = matrix.shape
+    buffers = [None, pa.py_buffer(matrix.T.ravel())]
+    return pa.Array.from_buffers(pa.binary(length), n_values, buffers).cast(pa.binary())
+
+
+def from_binary(values: pa.ChunkedArray, length: int) -> np.ndarray:
+    """The matrix of bytes whose columns are these equally long binary values."""
+    joined = values.cast(pa.binary(length)).combine_chunks()
+    flat = np.frombuffer(joined.buffers()[1], "u1", len(joined) * length, joined.offset * length)
+    return flat.reshape(-1, length).T.copy()
+
+
 def of_features(
     compute: Callable[[np.ndarray], np.ndarray | pa.Array],
     features: Sequence[str],

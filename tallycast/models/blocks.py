@@ -8,7 +8,9 @@ the rows to Arrow again.
 import gc
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import Generic, TypeVar
 
@@ -73,6 +75,21 @@ class Blocks(Generic[Block]):
         self._release(keep=1)
         return result
 
+    @contextmanager
+    def grouped(
+        self, deal: Callable[[Iterable[Block]], Iterable[tuple]], n_tasks: int
+    ) -> Iterator[RDD]:
+        """Shuffle the numbered parts that ``deal`` makes of each task's blocks, and list them.
+
+        Number ``k`` and its parts go to task ``k % n_tasks``, which holds all its parts in memory.
+        The shuffle files are released when the ``with`` statement ends.
+        """
+        parts = self._versions[-1].mapPartitions(deal).partitionBy(n_tasks, int)
+        try:
+            yield parts.mapPartitions(_group)
+        finally:
+            parts.cleanShuffleDependencies(blocking=True)
+
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block by a changed copy, which the next pass computes and keeps."""
         self._versions.append(_cached(self._versions[-1].map(change)))
@@ -90,6 +107,14 @@ def _cached(blocks: RDD) -> RDD:
     return blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _group(parts: Iterable[tuple]) -> Iterator[tuple[int, list]]:
+    groups = defaultdict(list)
+    for number, part in parts:
+        groups[number].append(part)
+    while groups:
+        yield groups.popitem()
+
+
 def _summarize(code: bytes, arguments: tuple, block: Block) -> list[np.ndarray]:
     # After every task a worker searches all its objects for garbage, which takes longer than a
     # short pass. Its imported modules are exempted from that once.

@@ -5,6 +5,7 @@ are ``2n`` and ``2n + 1``, so parts of a tree that were grown apart are joined b
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,8 @@ from tallycast.models.trees import LEAF
 NODE = np.dtype([("node", "<i4"), ("feature", "<i2"), ("gain", "<f4"), ("number", "<f8")])
 _POISSON_ONE = np.cumsum([1 / math.e / math.factorial(count) for count in range(12)])
 _ROW_BITS = 24
+# With fewer rows per node, sorting them is faster than looking through all empty cells.
+_MIN_ROWS_FOR_DENSE = 64
 
 
 @dataclass(frozen=True)
@@ -33,32 +36,43 @@ class SplitRule:
 
     def bootstrap(self, tree: int, row_hashes: np.ndarray) -> np.ndarray:
         """How often the tree's sample holds each row."""
-        return np.searchsorted(_POISSON_ONE, self._lots(tree, row_hashes) / 2**64)
+        lots = self._lots(tree, row_hashes) / 2**64
+        return sum((lots > chance).view(np.uint8) for chance in _POISSON_ONE)
 
     def tried(self, tree: int, nodes: np.ndarray) -> np.ndarray:
         """The features drawn for each node."""
         pairs = nodes[:, None] * self.n_features + np.arange(self.n_features)
         return self._lots(tree, pairs).argsort(axis=1)[:, : self.n_tried]
 
-    def histograms(self, tree: int, node: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The occupied cells of node, tried feature and bin, with rows, weight and label sum."""
-        nodes, place = np.unique(node, return_inverse=True)
-        bins = np.take_along_axis(rows["bins"], self.tried(tree, nodes)[place], axis=1)
-        cells = (node[:, None] * self.n_tried + np.arange(self.n_tried)) << 8 | bins
-        # The row rides along in the low bits, which is much faster than an argsort.
-        keys = np.sort(cells << _ROW_BITS | np.arange(len(rows))[:, None], axis=None)
-        cells, row = keys >> _ROW_BITS, keys & (2**_ROW_BITS - 1)
-        last, weight = np.flatnonzero(np.diff(cells, append=-1)), rows["weight"].astype(np.int64)
-        sums = [values[row].cumsum()[last] for values in (weight, weight * rows["label"])]
-        return cells[last], np.diff([last + 1, *sums], prepend=0)
-
-    def split(self, tree: int, cells: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, ...]:
+    def histograms(
+        self,
+        tried: np.ndarray,
+        bins: np.ndarray,
+        rows: np.ndarray,
+        place: np.ndarray,
+        amounts: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The occupied cells of node, tried feature and bin, with rows, weight and label sum.
+
+        Each of the ``rows`` of ``bins`` has its ``amounts`` and its node's ``place`` in ``tried``.
+        """
+        found = [bins.take(start.take(place) + rows) for start in tried.T * bins.shape[1]]
+        if len(rows) >= _MIN_ROWS_FOR_DENSE * len(tried):
+            cells, sums = _sum_all_cells(found, place, amounts, len(tried))
+        else:
+            cells, sums = _sum_sorted_cells(found, place, amounts)
+        counts, total = np.array(sums, np.int64)
+        return cells, np.array([counts & (2**_ROW_BITS - 1), counts >> _ROW_BITS, total])
+
+    def split(
+        self, tree: int, nodes: np.ndarray, cells: np.ndarray, sums: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         """The nodes of one depth, each with its best split, and the rows of their two sides."""
         starts = np.flatnonzero(np.diff(cells >> 8, prepend=-1))
         running, firsts = sums.cumsum(axis=1), starts[:: self.n_tried]
         earlier = running[:, starts] - sums[:, starts]
         left = (running - earlier.repeat(np.diff(starts, append=len(cells)), axis=1)).astype(float)
-        nodes, n_cells = (cells[firsts] >> 8) // self.n_tried, np.diff(firsts, append=len(cells))
+        n_cells = np.diff(firsts, append=len(cells))
         n_rows, weight, total = left[:, firsts + n_cells - 1]
         n_all, w_all, mean = np.repeat([n_rows, weight, total / weight], n_cells, axis=1)
         gain = (left[2] - left[1] * mean) ** 2 * w_all / np.maximum(left[1] * (w_all - left[1]), 1)
@@ -71,14 +85,25 @@ class SplitRule:
         fields = [nodes, np.where(splits, feature, LEAF), gain[best] * splits, number]
         return np.rec.fromarrays(fields, NODE), np.array([left[0, best], n_rows - left[0, best]])
 
-    def crown(self, tree: int, root: int, rows: np.ndarray) -> np.ndarray:
+    def crown(self, tree: int, root: int, bins: np.ndarray, amounts: np.ndarray) -> np.ndarray:
         """All nodes from ``root`` down, given the rows that reach it."""
-        levels, node = [], np.full(len(rows), root)
-        while len(rows):
-            levels.append(self.split(tree, *self.histograms(tree, node, rows))[0])
-            below = descend(levels[-1], rows["bins"].T, node)
-            rows, node = rows.compress(below != node), below[below != node]
-        return np.concatenate(levels)
+        levels, nodes, rows = [], np.array([root]), np.arange(bins.shape[1])
+        place = np.zeros_like(rows)
+        while len(nodes) and self.limits.allow_split(int(nodes[0]).bit_length() - 1, len(rows)):
+            counted = self.histograms(self.tried(tree, nodes), bins, rows, place, amounts)
+            level, _ = self.split(tree, nodes, *counted)
+            levels.append(level)
+            splits = level["feature"] != LEAF
+            if not splits.all():
+                kept = np.flatnonzero(splits.take(place))
+                rows, place, amounts = rows.take(kept), place.take(kept), amounts.take(kept, axis=1)
+            start = level["feature"].astype(np.intp) * bins.shape[1]
+            goes_right = bins.take(start.take(place) + rows) > level["number"].take(place)
+            place = (2 * splits.cumsum() - 2).take(place) + goes_right
+            nodes = (2 * nodes[splits, None] + [0, 1]).ravel()
+        counts, total = (np.bincount(place, amount) for amount in amounts)
+        fields = [nodes, np.full(len(nodes), LEAF), 0 * nodes, total / (counts // 2**_ROW_BITS)]
+        return np.concatenate([*levels, np.rec.fromarrays(fields, NODE)])
 
     def _lots(self, tree: int, values: np.ndarray) -> np.ndarray:
         offset, *factors = np.random.SeedSequence([self.seed, tree]).generate_state(3, np.uint64)
@@ -86,12 +111,55 @@ class SplitRule:
         return (mixed ^ mixed >> 32) * (factors[1] | 1)
 
 
-def descend(tree: np.ndarray, matrix: np.ndarray, node: np.ndarray | int = 1) -> np.ndarray:
+def row_amounts(weight: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """What each row adds to a cell: its weight with a 1 in the low bits, and its weighted label."""
+    return np.array([weight * 2.0**_ROW_BITS + 1, weight * label])
+
+
+def rows_at(
+    trunk: np.ndarray, nodes: Sequence[int], bins: np.ndarray, rows: np.ndarray
+) -> list[np.ndarray]:
+    """Those of the ``rows`` that reach each of the ``nodes``, whose ancestors ``trunk`` holds."""
+    ancestors = {node >> up for node in nodes for up in range(1, node.bit_length())}
+    reached = {1: rows}
+    for node, feature, _, last_left_bin in trunk.tolist():
+        if node in ancestors:
+            rows = reached.pop(node)
+            right = bins[feature].take(rows) > int(last_left_bin)
+            reached[2 * node], reached[2 * node + 1] = rows.compress(~right), rows.compress(right)
+    return [reached[node] for node in nodes]
+
+
+def descend(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """Where each row ends: in a leaf, or in the first node that ``tree`` does not hold."""
     by_number = np.full(2 * tree["node"].max(initial=0) + 2, LEAF)
     number = np.zeros(len(by_number))
     by_number[tree["node"]], number[tree["node"]] = tree["feature"], tree["number"]
-    rows, node = np.arange(matrix.shape[1]), np.broadcast_to(node, matrix.shape[1:])
+    rows, node = np.arange(matrix.shape[1]), np.ones(matrix.shape[1], np.intp)
     while (moves := (feature := by_number[node]) != LEAF).any():
         node = np.where(moves, 2 * node + (matrix[feature, rows] > number[node]), node)
     return node
+
+
+def _sum_all_cells(
+    found: Sequence[np.ndarray], place: np.ndarray, amounts: np.ndarray, n_nodes: int
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    sums, offsets = np.empty((len(amounts), n_nodes, len(found), 256)), place << 8
+    for position, bins in enumerate(found):
+        cells = offsets + bins
+        for total, amount in zip(sums, amounts):
+            total[:, position] = np.bincount(cells, amount, n_nodes << 8).reshape(n_nodes, 256)
+    occupied = np.flatnonzero(sums[0] > 0)
+    return occupied, [total.take(occupied) for total in sums]
+
+
+def _sum_sorted_cells(
+    found: Sequence[np.ndarray], place: np.ndarray, amounts: np.ndarray
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    cells = (place * len(found) + np.arange(len(found))[:, None]) << 8 | np.array(found)
+    # The row rides along in the low bits, which is much faster than an argsort.
+    keys = np.sort(cells << _ROW_BITS | np.arange(len(place)), axis=None)
+    cells, row = keys >> _ROW_BITS, keys & (2**_ROW_BITS - 1)
+    is_first = np.diff(cells, prepend=-1) > 0
+    rank = is_first.cumsum() - 1
+    return cells.compress(is_first), [np.bincount(rank, amount.take(row)) for amount in amounts]

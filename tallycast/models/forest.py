@@ -5,9 +5,14 @@ histogram for every node, which takes minutes for the millions of small nodes in
 in PLANET (Panda et al. 2009), Spark sums histograms here only for a tree's *trunk*: the root and
 the nodes with too many rows for one task. The rows of each other node are shuffled to a task that
 grows its *crown*. Both follow one rule, so where the trunk ends does not change the forest.
+
+Every tree needs its own copy of the rows for that. Crowns are therefore grown in waves of a few
+trees, and a wave's shuffle files are released before the next one writes its own.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import ClassVar
@@ -17,23 +22,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.models.arrays import as_matrix, of_features, regroup
+from tallycast.models.arrays import of_features
 from tallycast.models.binning import Binning
-from tallycast.models.crowns import NODE, SplitRule, descend
+from tallycast.models.blocks import Blocks
+from tallycast.models.crowns import NODE, SplitRule, descend, row_amounts, rows_at
 from tallycast.models.growth import TreeLimits, gain_shares
-from tallycast.models.histograms import exact_quantum
+from tallycast.models.histograms import BinnedRows, binned_blocks, exact_quantum
 from tallycast.models.trees import LEAF
-from tallycast.partitioning import fixed_partitions
 from tallycast.session import small_frame
 from tallycast.sources.tables import replace_table
-from tallycast.storage.workspace import materialize
+from tallycast.storage.workspace import materialize, scratch_path
 
 MAX_ROWS_PER_CROWN = 200_000
+CROWN_ROWS_PER_TASK = 1_000_000
+# A task holds a histogram for each trunk node of a pass, of 6 KB per tried feature.
+NODES_PER_PASS = 1_500
+# The trees of a wave draw from this many rows together, or else there are just the fewest allowed.
+ROWS_PER_WAVE = 8_000_000
+MIN_TREES_PER_WAVE = 4
 # A forest is broadcast for scoring, at 18 bytes per node. Settings that allow more are refused.
 MAX_FOREST_NODES = 25_000_000
 _TREE_SCHEMA = "tree_id bigint, nodes binary"
-_SUMS = ("n_rows", "weight", "total")
-_CELL_SCHEMA = ", ".join(f"{name} bigint" for name in ("tree", "node", "cell", *_SUMS))
+
+# A tree's number and one of its nodes.
+_Site = tuple[int, int]
 
 
 @dataclass(frozen=True)
@@ -123,116 +135,155 @@ def fit_forest(
     n_rows, volume = train.agg(F.count("*"), F.sum(F.abs(label))).first()
     if not n_rows:
         raise ValueError("There are no training rows.")
-    rule = SplitRule(settings.limits, len(features), settings.seed)
-    grower = _Grower(rule, Binning.fit(train, features, settings.max_bins), exact_quantum(volume))
-    marks = F.col(label).alias("_label"), F.xxhash64(*row_keys).alias("_hash")
-    rows = train.select(*features, *marks)
-    trunks = grower.grow_trunks(rows, settings.n_trees)
-    tops = [(tree, trunk.tobytes()) for tree, trunk in trunks.items()]
-    crowns = grower.grow_crowns(rows, trunks)
-    parts = crowns.union(small_frame(rows.sparkSession, tops, _TREE_SCHEMA))
-    trees = parts.groupBy("tree_id").applyInArrow(lambda tree: grower.join(tree), _TREE_SCHEMA)
+    spark, binning = train.sparkSession, Binning.fit(train, features, settings.max_bins)
+    rule, quantum = SplitRule(settings.limits, len(features), settings.seed), exact_quantum(volume)
+    row_hash, path = F.xxhash64(*row_keys), scratch_path(spark, "crowns")
+    per_wave = max(MIN_TREES_PER_WAVE, ROWS_PER_WAVE // n_rows)
+    with binned_blocks(train, n_rows, binning, label, [], row_hash, F.lit(False)) as blocks:
+        grower = _Grower(spark, blocks, rule, quantum, settings.n_trees)
+        grower.grow_trunks().write.parquet(path)
+        for first in range(0, settings.n_trees, per_wave):
+            grower.append_crowns(range(first, first + per_wave), path)
+    parts = spark.read.schema(_TREE_SCHEMA).parquet(path).groupBy("tree_id")
+    trees = parts.applyInArrow(lambda tree: _join(tree, binning, quantum), _TREE_SCHEMA)
     return Forest(tuple(features), materialize(trees, "forest"), asdict(settings))
 
 
-@dataclass(frozen=True)
 class _Grower:
-    """The jobs of a fit. Thresholds are bin numbers and labels count quanta until ``join``."""
-
-    rule: SplitRule
-    binning: Binning
-    quantum: float
-
-    def grow_trunks(self, rows: DataFrame, n_trees: int) -> dict[int, np.ndarray]:
-        """Split the large nodes of all trees, with one pass per level."""
-        trunks = {tree: np.zeros(0, NODE) for tree in range(n_trees)}
-        large = {tree: [1] for tree in trunks}
+    """The jobs of a fit. Thresholds are bin numbers and labels count quanta until ``_join``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        blocks: Blocks[BinnedRows],
+        rule: SplitRule,
+        quantum: float,
+        n_trees: int,
+    ):
+        self._spark = spark
+        self._blocks = blocks
+        self._rule = rule
+        self._quantum = quantum
+        self._cores = spark.sparkContext.defaultParallelism
+        self._trunks = {tree: np.zeros(0, NODE) for tree in range(n_trees)}
+        self._crown_sizes: dict[_Site, float] = {}
+
+    def grow_trunks(self) -> DataFrame:
+        """Split the large nodes of all trees level by level, and return one row per trunk."""
+        large = [(tree, 1) for tree in self._trunks]
         while large:
-            level = self._split_large_nodes(rows, {tree: trunks[tree] for tree in large}, large)
-            large = {tree: children for tree, _, children in level if children}
-            for tree, nodes, _ in level:
-                trunks[tree] = np.append(trunks[tree], np.frombuffer(b"".join(nodes), NODE))
-        return trunks
-
-    def grow_crowns(self, rows: DataFrame, trunks: Mapping[int, np.ndarray]) -> DataFrame:
-        """One row for each node at which a trunk breaks off, with all that grows from it."""
-
-        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for tree, node, sample in self._samples(batches, trunks):
-                below = np.flatnonzero(~np.isin(node, trunks[tree]["node"]))
-                below = below[np.argsort(node[below])]
-                roots, starts = np.unique(node[below], return_index=True)
-                if len(roots):
-                    parts = [part.tobytes() for part in np.split(sample.take(below), starts[1:])]
-                    yield pa.record_batch({"tree": 0 * roots + tree, "root": roots, "rows": parts})
-
-        def grow(key: tuple, parts: pa.Table) -> pa.Table:
-            tree, root = (value.as_py() for value in key)
-            sample = np.frombuffer(b"".join(parts["rows"].to_pylist()), self._row_type)
-            crown = self.rule.crown(tree, root, sample)
-            return pa.table({"tree_id": [tree], "nodes": [crown.tobytes()]})
-
-        dealt = rows.mapInArrow(deal, "tree bigint, root bigint, rows binary")
-        sites = fixed_partitions(dealt, "tree", "root").groupBy("tree", "root")
-        return sites.applyInArrow(grow, _TREE_SCHEMA)
-
-    def join(self, parts: pa.Table) -> pa.Table:
-        """One tree from its trunk and crowns, in the units of the features and the label."""
-        tree = np.frombuffer(b"".join(parts["nodes"].to_pylist()), NODE)
-        tree = tree.take(np.argsort(tree["node"]))
-        tree["gain"] = tree["gain"].astype(float) * self.quantum**2
-        tree["number"][tree["feature"] == LEAF] *= self.quantum
-        for feature, thresholds in enumerate(self.binning.thresholds):
-            splits = tree["feature"] == feature
-            tree["number"][splits] = thresholds[tree["number"][splits].astype(int)]
-        return pa.table({"tree_id": parts["tree_id"][:1], "nodes": [tree.tobytes()]})
-
-    def _split_large_nodes(
-        self, rows: DataFrame, trunks: Mapping[int, np.ndarray], large: Mapping[int, list[int]]
-    ) -> list:
-        """Per tree: the ``large`` nodes as records, and their children that are large too."""
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for tree, node, sample in self._samples(batches, trunks):
-                asked = np.isin(node, large[tree])
-                cells, sums = self.rule.histograms(tree, node[asked], sample.compress(asked))
-                nodes = (cells >> 8) // self.rule.n_tried
-                columns = {"tree": 0 * cells + tree, "node": nodes, "cell": cells}
-                yield pa.record_batch(columns | dict(zip(_SUMS, sums)))
-
-        def split(key: tuple, cells: pa.Table) -> pa.Table:
-            (tree, node), cells = (value.as_py() for value in key), cells.sort_by("cell")
-            sums = np.array([cells[name].to_numpy() for name in _SUMS])
-            record, sides = self.rule.split(tree, cells["cell"].to_numpy(), sums)
-            is_large = (sides[:, 0] > MAX_ROWS_PER_CROWN) & (record["feature"] != LEAF)
-            children = 2 * node + np.flatnonzero(is_large)
-            return pa.table({"tree": [tree], "record": [record.tobytes()], "large": [children]})
-
-        return (
-            rows.mapInArrow(count, _CELL_SCHEMA)
-            .groupBy("tree", "node", "cell")
-            .agg(*[F.sum(name).alias(name) for name in _SUMS])
-            .groupBy("tree", "node")
-            .applyInArrow(split, "tree bigint, record binary, large array<bigint>")
-            .groupBy("tree")
-            .agg(F.collect_list("record"), F.flatten(F.collect_list("large")))
-            .collect()
-        )
-
-    @property
-    def _row_type(self) -> np.dtype:
-        bins = "bins", "u1", (self.rule.n_features,)
-        return np.dtype([bins, ("weight", "u1"), ("label", "<i8")])
-
-    def _samples(
-        self, batches: Iterator[pa.RecordBatch], trunks: Mapping[int, np.ndarray]
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Block by block, each tree's bootstrap rows and where in its trunk they end."""
-        for table in regroup(batches):
-            block, hashes = np.zeros(len(table), self._row_type), table["_hash"].to_numpy()
-            block["bins"] = self.binning.apply(as_matrix(table, self.binning.features)).T
-            block["label"] = np.rint(table["_label"].to_numpy() / self.quantum)
-            for tree, trunk in trunks.items():
-                block["weight"] = self.rule.bootstrap(tree, hashes)
-                sample = block.compress(block["weight"] > 0)
-                yield tree, descend(trunk, sample["bins"].T), sample
+            work, large = self._work(large[:NODES_PER_PASS]), large[NODES_PER_PASS:]
+            with self._blocks.grouped(work.count, self._cores) as histograms:
+                splits = sorted(histograms.map(work.split).collect())
+            for tree, node, record, sizes in splits:
+                self._trunks[tree] = np.append(self._trunks[tree], np.frombuffer(record, NODE))
+                for child, n_rows in enumerate(sizes, 2 * node):
+                    if n_rows > MAX_ROWS_PER_CROWN:
+                        large.append((tree, child))
+                    else:
+                        self._crown_sizes[tree, child] = n_rows
+        tops = [(tree, trunk.tobytes()) for tree, trunk in self._trunks.items()]
+        return small_frame(self._spark, tops, _TREE_SCHEMA)
+
+    def append_crowns(self, trees: range, path: str) -> None:
+        """Add a row for each node at which these trunks break off, with all that grows from it."""
+        sizes = {site: n_rows for site, n_rows in self._crown_sizes.items() if site[0] in trees}
+        if not sizes:
+            return
+        # Crowns are dealt to the tasks in turn, so taking them by size balances the tasks.
+        work = self._work(sorted(sizes, key=sizes.get))
+        n_tasks = self._cores * math.ceil(sum(sizes.values()) / CROWN_ROWS_PER_TASK / self._cores)
+        with self._blocks.grouped(work.deal, n_tasks) as samples:
+            crowns = self._spark.createDataFrame(samples.map(work.grow), _TREE_SCHEMA)
+            crowns.write.mode("append").parquet(path)
+
+    def _work(self, sites: Sequence[_Site]) -> "_NodeWork":
+        trunks = {tree: self._trunks[tree] for tree, _ in sites}
+        return _NodeWork(self._rule, self._quantum, trunks, sites)
+
+
+class _NodeWork:
+    """What tasks do for some nodes before and after a shuffle, whose keys index ``sites``."""
+
+    def __init__(
+        self,
+        rule: SplitRule,
+        quantum: float,
+        trunks: Mapping[int, np.ndarray],
+        sites: Sequence[_Site],
+    ):
+        self._rule = rule
+        self._quantum = quantum
+        self._trunks = trunks
+        self._sites = sites
+        self._n_cells = rule.n_tried << 8
+        self._keys: dict[int, dict[int, int]] = defaultdict(dict)
+        for key, (tree, node) in enumerate(sites):
+            self._keys[tree][node] = key
+
+    def count(self, blocks: Iterable[BinnedRows]) -> Iterator[tuple[int, tuple]]:
+        """Per node, the occupied cells of its histogram over a task's blocks, and their sums."""
+        tried, totals = {}, {}
+        for tree, keys in self._keys.items():
+            tried[tree] = self._rule.tried(tree, np.array(list(keys)))
+            totals[tree] = np.zeros((3, len(keys) * self._n_cells), np.int64)
+        for block in blocks:
+            label = self._in_quanta(block["label"])
+            for tree, weight, groups in self._samples(block):
+                rows = np.concatenate(groups)
+                place = np.arange(len(groups)).repeat([len(group) for group in groups])
+                sample = block["bins"], rows, place, row_amounts(weight[rows], label[rows])
+                cells, sums = self._rule.histograms(tried[tree], *sample)
+                totals[tree][:, cells] += sums
+        for tree, keys in self._keys.items():
+            for key, sums in zip(keys.values(), np.hsplit(totals.pop(tree), len(keys))):
+                if len(cells := np.flatnonzero(sums[0])):
+                    yield key, (cells.astype(np.int32), sums.take(cells, axis=1))
+
+    def split(self, group: tuple[int, list[tuple]]) -> tuple[int, int, bytes, list[float]]:
+        """From all counts of a node: its tree, number and record, and its children's row counts."""
+        key, parts = group
+        (tree, node), total = self._sites[key], np.zeros((3, self._n_cells), np.int64)
+        for cells, sums in parts:
+            total[:, cells] += sums
+        cells = np.flatnonzero(total[0])
+        record, sides = self._rule.split(tree, np.array([node]), cells, total[:, cells])
+        return tree, node, record.tobytes(), sides[:, record["feature"] != LEAF].ravel().tolist()
+
+    def deal(self, blocks: Iterable[BinnedRows]) -> Iterator[tuple[int, tuple]]:
+        """Per block and node, the bins, weights and labels of the rows that reach it."""
+        for block in blocks:
+            for tree, weight, groups in self._samples(block):
+                columns = block["bins"], weight, block["label"]
+                for key, rows in zip(self._keys[tree].values(), groups):
+                    if len(rows):
+                        yield key, tuple(column.take(rows, axis=-1) for column in columns)
+
+    def grow(self, group: tuple[int, list[tuple]]) -> tuple[int, bytes]:
+        """From all rows of a node: its tree and its crown."""
+        key, parts = group
+        (tree, root), (bins, weight, label) = self._sites[key], map(np.hstack, zip(*parts))
+        amounts = row_amounts(weight, self._in_quanta(label))
+        return tree, self._rule.crown(tree, root, np.ascontiguousarray(bins), amounts).tobytes()
+
+    def _in_quanta(self, label: np.ndarray) -> np.ndarray:
+        return np.rint(label.astype(float) / self._quantum)
+
+    def _samples(self, block: BinnedRows) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+        """Per tree, its bootstrap weights and the drawn rows that reach each of its nodes."""
+        for tree, keys in self._keys.items():
+            weight = self._rule.bootstrap(tree, block["row_hash"])
+            drawn = np.flatnonzero(weight > 0)
+            yield tree, weight, rows_at(self._trunks[tree], list(keys), block["bins"], drawn)
+
+
+def _join(parts: pa.Table, binning: Binning, quantum: float) -> pa.Table:
+    """One tree from its trunk and crowns, in the units of the features and the label."""
+    tree = np.frombuffer(b"".join(parts["nodes"].to_pylist()), NODE)
+    tree = tree.take(np.argsort(tree["node"]))
+    tree["gain"] = tree["gain"].astype(float) * quantum**2
+    tree["number"][tree["feature"] == LEAF] *= quantum
+    for feature, thresholds in enumerate(binning.thresholds):
+        splits = tree["feature"] == feature
+        tree["number"][splits] = thresholds[tree["number"][splits].astype(int)]
+    return pa.table({"tree_id": parts["tree_id"][:1], "nodes": [tree.tobytes()]})

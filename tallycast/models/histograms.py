@@ -1,15 +1,16 @@
 """The executors' side of boosting: what one pass computes from a block of binned rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import TypedDict
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallycast.models.arrays import as_matrix
+from tallycast.models.arrays import as_binary, as_matrix, from_binary
 from tallycast.models.binning import Binning
 from tallycast.models.blocks import Blocks
 from tallycast.models.losses import Loss
@@ -43,19 +44,26 @@ def binned_blocks(
 ) -> Blocks[BinnedRows]:
     """Cache the rows with one byte per feature, each model starting from one of the ``margins``."""
 
+    def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins = binning.apply(as_matrix(batch, binning.features))
+            yield batch.drop_columns(binning.features).append_column("_bins", as_binary(bins))
+
     def convert(table: pa.Table) -> BinnedRows:
         table = table.sort_by("_validates")
-        labels, is_validation = as_matrix(table, [label, "_validates"])
+        labels, is_validation = as_matrix(table, ["_label", "_validates"])
         return {
-            "bins": binning.apply(as_matrix(table, binning.features)),
+            "bins": from_binary(table["_bins"], len(binning.features)),
             "label": labels,
             "margins": np.outer(margins, np.ones(len(labels))),
             "row_hash": table["_hash"].to_numpy().view(np.uint64),
             "n_train": len(labels) - int(is_validation.sum()),
         }
 
-    marks = row_hash.alias("_hash"), validates.alias("_validates")
-    return Blocks(rows.select(*binning.features, label, *marks), n_rows, convert)
+    marks = F.col(label).alias("_label"), validates.alias("_validates"), row_hash.alias("_hash")
+    schema = rows.select(*marks, F.lit(None).cast("binary").alias("_bins")).schema
+    binned = rows.select(*binning.features, *marks).mapInArrow(to_bins, schema)
+    return Blocks(binned, n_rows, convert)
 
 
 def exact_quantum(volume: float) -> float:

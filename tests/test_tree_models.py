@@ -18,6 +18,7 @@ from tallycast.models.histograms import HistogramPass, LeafQuery
 from tallycast.models.losses import LOSSES
 from tallycast.models.store import load_model, save_and_verify
 from tallycast.models.trees import LEAF, TREE_SCHEMA, Tree
+from tests.usage import peak_shuffle_bytes
 
 FEATURES = ["step", "slope", "noise", "constant"]
 
@@ -45,6 +46,12 @@ def held_out(spark):
     return spark.createDataFrame(TEST).cache()
 
 
+def _random_rows(spark, n_rows: int):
+    columns = {name: F.rand(seed) for seed, name in enumerate(FEATURES)}
+    rows = spark.range(0, n_rows, 1, 1).withColumns(columns)
+    return rows.withColumn("y", sum(map(F.col, FEATURES)))
+
+
 def _boost(train, validation=None, **settings):
     return fit_boosted_trees(train, FEATURES, "y", ["id"], BoostingSettings(**settings), validation)
 
@@ -311,6 +318,22 @@ def test_the_rows_that_a_task_may_hold_do_not_change_the_forest(train, monkeypat
         assert all(np.array_equal(*pair) for pair in zip(found, expected, strict=True))
 
 
+def test_the_forest_does_not_keep_a_copy_of_the_rows_for_every_tree(spark):
+    n_rows, settings = 1_000_000, ForestSettings(n_trees=40, max_depth=2)
+    rows = _random_rows(spark, n_rows)
+    peak = peak_shuffle_bytes(spark, lambda: fit_forest(rows, FEATURES, "y", ["id"], settings))
+    assert 0 < peak < 150 * n_rows
+
+
+def test_the_size_of_waves_and_passes_does_not_change_the_forest(train, monkeypatch):
+    settings = ForestSettings(n_trees=9, max_depth=8)
+    expected = fit_forest(train, FEATURES, "y", ["id"], settings).trees
+    for name, size in {"ROWS_PER_WAVE": 0, "NODES_PER_PASS": 7, "MAX_ROWS_PER_CROWN": 700}.items():
+        monkeypatch.setattr(forest, name, size)
+    found = fit_forest(train, FEATURES, "y", ["id"], settings).trees
+    assert all(np.array_equal(*pair) for pair in zip(found, expected, strict=True))
+
+
 def test_rows_that_cannot_be_split_stay_in_one_exact_leaf(train, monkeypatch):
     monkeypatch.setattr(forest, "MAX_ROWS_PER_CROWN", 100)
     settings = ForestSettings(n_trees=1, max_depth=12)
