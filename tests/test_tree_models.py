@@ -18,6 +18,7 @@ from tallycast.models.histograms import HistogramPass, LeafQuery
 from tallycast.models.losses import LOSSES
 from tallycast.models.store import load_model, save_and_verify
 from tallycast.models.trees import LEAF, TREE_SCHEMA, Tree
+from tallycast.session import core_share, map_concurrently
 from tests.usage import peak_shuffle_bytes
 
 FEATURES = ["step", "slope", "noise", "constant"]
@@ -152,6 +153,29 @@ def test_every_training_row_shapes_the_demand_model_at_any_size(train, n_rows):
     assert fit.losses[0] == pytest.approx(deviances[lots < -0.4 * 2**32].mean())
 
 
+@pytest.mark.parametrize("label", ["y", "y / 10"])
+def test_equal_rows_are_held_once_and_all_of_them_count(train, monkeypatch, label):
+    held, total = [], blocks.Blocks.total
+
+    def count_rows_first(self, *request):
+        held.append(int(total(self, lambda block: [np.array(len(block["label"]))])[0]))
+        return total(self, *request)
+
+    monkeypatch.setattr(blocks.Blocks, "total", count_rows_first)
+    rows, settings = train.withColumn("y", F.expr(label)), replace(POISSON, max_trees=1)
+    tree = fit_boosted_trees(rows, ["step"], "y", ["id"], settings).model.trees[1]
+    assert max(held) <= 2 * len(TRAIN.drop_duplicates(["step", "y"])) < len(TRAIN) / 4
+    leaf = tree.route(MATRIX, tree.leaves)
+    best = np.log(np.bincount(leaf, LABEL) / np.bincount(leaf) / LABEL.mean())
+    assert np.take(tree.value, tree.leaves) == pytest.approx(0.08 * best)
+
+
+def test_concurrent_fits_share_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert map_concurrently(lambda _: core_share(spark), range(4)) == [(cores + 1) // 2] * 4
+    assert core_share(spark) == cores
+
+
 def test_bins_do_not_depend_on_a_features_offset_or_on_an_outlier(spark):
     values = np.arange(400.0)
     matrix = np.array([values, values + 1e6, np.append(-1e9, values[1:] + 1e6), values * 1e-12])
