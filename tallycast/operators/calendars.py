@@ -70,6 +70,8 @@ def add_market_calendars(
 
     following = F.add_months("month", 1).alias("month")
     buyers = transactions.groupBy("product_id", "customer", following).count()
+    # Each large lookup table costs a further pass over these, in search of frequent keys.
+    buyers = materialize(buyers, "buyers")
     sales = lookup_join(buyers, accounts.select("customer", "market_id"), "customer")
     sales = sales.select("product_id", "month", "count", _market_month(F.col("month")))
     by_product = (

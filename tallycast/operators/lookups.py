@@ -25,8 +25,12 @@ def lookup_join(
     if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes:
         return facts.join(F.broadcast(table), key, "left")
 
-    frequent = facts.freqItems([key], HOT_KEY_SHARE).first()[0]
-    is_hot = F.col(key).isNull() | F.col(key).isin([item for item in frequent if item is not None])
+    # Frequent keys are named by their hash, since a composite key cannot be written as a literal.
+    # Equal keys of different types must get the same one.
+    key_type = facts.select(key).union(table.select(key)).schema[0].dataType
+    key_hash = F.xxhash64(F.col(key).cast(key_type))
+    frequent = facts.select(key_hash.alias("_hash")).freqItems(["_hash"], HOT_KEY_SHARE).first()[0]
+    is_hot = F.col(key).isNull() | key_hash.isin(frequent)
     n_salts = F.when(is_hot, N_SALTS).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(_row_hash(facts), n_salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))

@@ -72,6 +72,20 @@ def test_a_large_lookup_table_is_not_broadcast_and_hot_keys_spread(spark, as_if_
     assert tuples(salted) == tuples(facts.join(table, "key", "left"))
 
 
+@pytest.mark.parametrize("market_type", ["bigint", "int"])
+def test_a_large_lookup_table_may_have_a_composite_key(spark, as_if_large, market_type):
+    def key(market):
+        return F.struct(market.alias("market"), F.expr("date'2019-01-01' AS month")).alias("key")
+
+    market = F.when(F.col("id") < 20_000, 7).when(F.col("id") < 30_000, F.col("id") % 900)
+    facts = spark.range(40_000).select("id", key(market))
+    table = spark.range(500).select(key(F.col("id").cast(market_type)), F.col("id").alias("found"))
+    salted = lookup_join(facts, table, "key", max_broadcast_bytes=0)
+    assert _largest_share(salted) < 0.2
+    expected = facts.join(table, "key", "left")
+    assert salted.orderBy("id").collect() == expected.orderBy("id").collect()
+
+
 def test_one_huge_sheet_is_shared_by_several_tasks(spark, as_if_large):
     header = F.lit(["item", "name", "shipped", "ordered", "ship_qty"])
     cells = F.when(F.col("id") == 0, header).otherwise(F.lit(["A", "c", "2019-01-01", "1", "1"]))
