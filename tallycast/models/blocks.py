@@ -11,7 +11,7 @@ import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
 from typing import Generic, TypeVar
 
 import numpy as np
@@ -30,6 +30,8 @@ MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 4_000_000
 # No process adds up many more summaries than this; larger jobs merge them in a tree.
 MAX_FAN_IN = 32
+# Up to here a pass is so short that a stage for drawing conclusions would double its time.
+MAX_ROWS_FOR_ONE_STAGE = 100_000
 
 
 class Blocks(Generic[Block]):
@@ -53,12 +55,16 @@ class Blocks(Generic[Block]):
         self._originals = _cached(packed.rdd.map(lambda row: pickle.loads(row[0])))
         self._originals.checkpoint()
         self._versions = [self._originals]
-        self._summarize, self._code = None, b""
+        self._codes: dict[tuple, bytes] = {}
+        self._has_one_stage = n_rows <= MAX_ROWS_FOR_ONE_STAGE and self._n_tasks == 2
+        self._notes = None
+        self._conclusions: list[RDD] = []
 
     def __enter__(self) -> "Blocks[Block]":
         return self
 
     def __exit__(self, *_) -> None:
+        self.forget()
         self._release(keep=0)
 
     def total(self, summarize: Callable[..., list[np.ndarray]], *arguments) -> list[np.ndarray]:
@@ -67,15 +73,36 @@ class Blocks(Generic[Block]):
         Serializing code costs as much as a short pass, so a repeated ``summarize`` is serialized
         once. What changes from pass to pass should come as plain ``arguments``.
         """
-        if summarize != self._summarize:
-            self._summarize, self._code = summarize, cloudpickle.dumps(summarize)
-        summaries = self._versions[-1].map(partial(_summarize, self._code, arguments))
-        if self._n_tasks <= MAX_FAN_IN:
-            result = summaries.reduce(_add)
-        else:
-            result = summaries.treeReduce(_add, math.ceil(math.log(self._n_tasks, MAX_FAN_IN)))
+        _, sums = _merge(self._summaries(summarize, arguments).collect())
         self._release(keep=1)
-        return result
+        return sums
+
+    def conclude(
+        self, summarize: Callable[..., list[np.ndarray]], decide: Callable[..., tuple], *arguments
+    ):
+        """Like ``total``, but the sums go to a task, and only what it makes of them is collected.
+
+        ``decide(notes, sums, *arguments)`` returns new notes and its answer, both as plain data.
+        The notes stay on the executors for the next call; at first and after ``forget`` they are
+        None. For a small table, which has just two summaries, ``decide`` runs in this process.
+        """
+        if self._has_one_stage:
+            self._notes, answer = decide(self._notes, self.total(summarize, *arguments), *arguments)
+            return answer
+        gathered = self._summaries(summarize, arguments).partitionBy(1, int)
+        conclusion = _cached(gathered.mapPartitions(self._task(_decide, decide, arguments)))
+        self._conclusions.append(conclusion)
+        (answer,) = conclusion.values().collect()
+        self._release(keep=1)
+        return answer
+
+    def forget(self) -> None:
+        """Drop the notes of ``conclude``, and the shuffle files from which they can be restored."""
+        for conclusion in self._conclusions:
+            conclusion.unpersist()
+        if self._conclusions:
+            self._conclusions[-1].cleanShuffleDependencies()
+        self._notes, self._conclusions = None, []
 
     @contextmanager
     def grouped(
@@ -100,6 +127,22 @@ class Blocks(Generic[Block]):
         """Like ``update``, but from the original blocks, which keeps the lineage short."""
         self._versions.append(_cached(self._originals.map(change)))
 
+    def _summaries(self, summarize: Callable, arguments: tuple) -> RDD:
+        """A few partial sums. One further task passes the latest notes on, if there are any."""
+        inputs, n_parts = self._versions[-1], self._n_tasks
+        if self._conclusions:
+            inputs = inputs.union(self._conclusions[-1])
+        parts = inputs.mapPartitionsWithIndex(self._task(_summarize, summarize, arguments, n_parts))
+        while n_parts > MAX_FAN_IN:
+            n_parts = math.ceil(n_parts / MAX_FAN_IN)
+            parts = parts.partitionBy(n_parts, int).mapPartitionsWithIndex(_merge_on)
+        return parts
+
+    def _task(self, step: Callable, function: Callable, *arguments) -> Callable:
+        if (step, function) not in self._codes:
+            self._codes[step, function] = cloudpickle.dumps(partial(step, function))
+        return partial(_run, self._codes[step, function], *arguments)
+
     def _release(self, keep: int) -> None:
         while len(self._versions) > keep:
             self._versions.pop(0).unpersist()
@@ -118,13 +161,53 @@ def _group(parts: Iterable[tuple]) -> Iterator[tuple[int, list]]:
         yield groups.popitem()
 
 
-def _summarize(code: bytes, arguments: tuple, block: Block) -> list[np.ndarray]:
+def _run(code: bytes, *arguments):
     # After every task a worker searches all its objects for garbage, which takes longer than a
     # short pass. Its imported modules are exempted from that once.
+    step = pickle.loads(code)
     if not gc.get_freeze_count():
         gc.freeze()
-    return pickle.loads(code)(block, *arguments)
+    return step(*arguments)
+
+
+def _summarize(
+    summarize: Callable, arguments: tuple, n_tasks: int, index: int, items: Iterable
+) -> list[tuple]:
+    if index == n_tasks:
+        return [(index, (notes, [])) for notes, _ in items]
+    sums = reduce(_add, (summarize(block, *arguments) for block in items), [])
+    return [(index, (None, list(map(_without_zeros, sums))))]
+
+
+def _merge_on(index: int, parts: Iterable[tuple]) -> list[tuple]:
+    notes, sums = _merge(parts)
+    return [(index, (notes, list(map(_without_zeros, sums))))]
+
+
+def _decide(decide: Callable, arguments: tuple, parts: Iterable[tuple]) -> list[tuple]:
+    return [decide(*_merge(parts), *arguments)]
+
+
+def _merge(parts: Iterable[tuple]) -> tuple:
+    notes, sums = None, []
+    for _, (passed_on, packed) in parts:
+        notes = notes if passed_on is None else passed_on
+        sums = _add(sums, [_with_zeros(*array) for array in packed])
+    return notes, sums
 
 
 def _add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
+    if not (left and right):
+        return left or right
     return [first + second for first, second in zip(left, right, strict=True)]
+
+
+def _without_zeros(array: np.ndarray) -> tuple:
+    is_set = np.ravel(array) != 0
+    return np.shape(array), np.packbits(is_set), np.compress(is_set, array)
+
+
+def _with_zeros(shape: tuple, bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    array = np.zeros(math.prod(shape), values.dtype)
+    array[np.flatnonzero(np.unpackbits(bits).view(bool))] = values
+    return array.reshape(shape)

@@ -1,9 +1,9 @@
 """Gradient-boosted trees trained on all rows of a DataFrame.
 
 MLlib's ``GBTRegressor`` has no Poisson loss and no leaf limit. Here features are binned once,
-executors sum histograms of their rows, and only those sums, whose size does not depend on the
-number of rows, are merged and collected. Every tree is grown on the residuals that all earlier
-trees leave, in one pass per level.
+executors sum histograms of their rows, and a task merges those sums, whose size does not depend on
+the number of rows, and chooses the splits. Only the splits are collected. Every tree is grown on
+the residuals that all earlier trees leave, in one pass per level.
 """
 
 import logging
@@ -27,7 +27,7 @@ from tallycast.models.histograms import (
     exact_quantum,
     with_trees,
 )
-from tallycast.models.losses import LOSSES
+from tallycast.models.losses import LOSSES, Loss
 from tallycast.models.trees import BoostedTrees, Tree
 
 logger = logging.getLogger(__name__)
@@ -133,6 +133,31 @@ def fit_boosted_trees(
     return BoostingFit(model, booster.losses, importances)
 
 
+@dataclass(frozen=True)
+class _SplitSearch:
+    """Turns the histograms of a pass into the next level of each growing tree."""
+
+    loss: Loss
+    limits: TreeLimits
+    learning_rate: float
+
+    def __call__(
+        self, states: dict | None, sums: list[np.ndarray], queries: Sequence[LeafQuery], *_
+    ) -> tuple[dict, tuple]:
+        """The trees' new states; their nodes, gains and open leaves; and the remaining sums."""
+        new_states, levels = {}, []
+        for query, histograms in zip(queries, sums):
+            tree = GrowingTree(np.array(query["features"]), self.loss, self.limits)
+            if states:
+                tree.resume(states[query["model"]])
+            tree.explore(histograms)
+            if tree.open_leaves:
+                new_states[query["model"]] = tree.state
+            so_far, gains = tree.finish(self.learning_rate)
+            levels.append((vars(so_far), gains, tree.open_leaves))
+        return new_states, (levels, sums[len(queries) :])
+
+
 class _Booster:
     """Grows one tree after the other for each of the models, with bin numbers as thresholds."""
 
@@ -150,6 +175,8 @@ class _Booster:
         self._blocks = blocks
         self._template = template
         self._settings = settings
+        self._search = _SplitSearch(template.loss, settings.limits, settings.learning_rate)
+        self._growing: dict[int, tuple[Tree, np.ndarray]] = {}
         self._n_features = n_features
         self._n_trees = 0
         self._n_cached = 0
@@ -159,46 +186,44 @@ class _Booster:
         settings, best = self._settings, 0
         while True:
             # The pass that counts the roots also tells the loss that the trees before them leave.
-            growing = [self._plant() for _ in self.models]
-            (total_loss,) = self._grow_level(growing, wants_loss=True)
+            queries, (total_loss,) = self._grow_level(self._plant(), wants_loss=True)
             self.losses.append(float(total_loss) / n_watched)
             if self.losses[-1] < self.losses[best] - settings.min_progress:
                 best = self._n_trees
             if self._n_trees == settings.max_trees or self._n_trees - best == settings.patience:
                 return best if settings.keep_best else self._n_trees
-            while any(tree.open_leaves for tree in growing):
-                self._grow_level(growing)
-            self._add(growing)
+            while queries:
+                queries, _ = self._grow_level(queries)
+            self._add_grown()
 
-    def _plant(self) -> GrowingTree:
+    def _plant(self) -> list[LeafQuery]:
         settings = self._settings
         n_drawn = max(1, round(settings.feature_share * self._n_features))
         random = np.random.default_rng([settings.seed, self._n_trees])
-        features = np.sort(random.permutation(self._n_features)[:n_drawn])
-        return GrowingTree(features, self._template.loss, settings.limits)
-
-    def _grow_level(self, growing: list[GrowingTree], wants_loss: bool = False) -> list:
-        """Make one pass for the unfinished trees, and return what else it answered."""
-        queries = [
-            LeafQuery(
-                model=model,
-                shape=vars(tree.shape),
-                leaves=tree.open_leaves,
-                features=tree.features.tolist(),
-                draw=self._n_trees // self._settings.resample_every,
-            )
-            for model, tree in enumerate(growing)
-            if tree.open_leaves
+        features = np.sort(random.permutation(self._n_features)[:n_drawn]).tolist()
+        root, draw = vars(Tree.constant(0.0)), self._n_trees // settings.resample_every
+        return [
+            LeafQuery(model=model, shape=root, leaves=[0], features=features, draw=draw)
+            for model in range(len(self.models))
         ]
-        recent = self._trees_from(self._n_cached)
-        answers = self._blocks.total(self._template, queries, recent, wants_loss)
-        for query, histograms in zip(queries, answers):
-            growing[query["model"]].explore(histograms)
-        return answers[len(queries) :]
-
-    def _add(self, grown: list[GrowingTree]) -> None:
-        for model, tree in zip(self.models, grown):
-            finished, gains = tree.finish(self._settings.learning_rate)
+
+    def _grow_level(
+        self, queries: list[LeafQuery], wants_loss: bool = False
+    ) -> tuple[list[LeafQuery], list]:
+        """Make one pass. Return the unfinished trees' next queries, and what else it answered."""
+        request = queries, self._trees_from(self._n_cached), wants_loss
+        levels, others = self._blocks.conclude(self._template, self._search, *request)
+        following = []
+        for query, (fields, gains, open_leaves) in zip(queries, levels, strict=True):
+            self._growing[query["model"]] = Tree(**fields), gains
+            if open_leaves:
+                following.append(query | {"shape": fields, "leaves": open_leaves})
+        return following, others
+
+    def _add_grown(self) -> None:
+        self._blocks.forget()
+        for number, model in enumerate(self.models):
+            finished, gains = self._growing[number]
             model.append(finished)
         self.gains.append(gains)
         self._n_trees += 1

@@ -44,6 +44,17 @@ class _Node:
     last_left_bin: int = 0
     children: tuple["_Node", ...] = ()
 
+    @classmethod
+    def of(cls, fields: dict) -> "_Node":
+        return cls(**fields | {"children": tuple(map(cls.of, fields["children"]))})
+
+    def fields(self) -> dict:
+        is_needed = any(child.is_unexplored for child in self.children)
+        return vars(self) | {
+            "histogram": self.histogram if is_needed else None,
+            "children": [child.fields() for child in self.children],
+        }
+
 
 class GrowingTree:
     """A tree that gains one level with every pass over the rows.
@@ -61,6 +72,16 @@ class GrowingTree:
         self._parents: list[_Node] = []
         self.shape, self.open_leaves = Tree.constant(0.0), [0]
 
+    @property
+    def state(self) -> dict:
+        """All that the passes so far have shown, as plain data that can move between tasks."""
+        return self._nodes[0].fields()
+
+    def resume(self, state: dict) -> None:
+        """Go on from the ``state`` of a tree with the same features, loss and limits."""
+        self._nodes = [_Node.of(state)]
+        self._select_splits()
+
     def explore(self, histograms: np.ndarray) -> None:
         """Find the next splits, given sums by open leaf, statistic, feature and bin."""
         if len(self._nodes) == 1:

@@ -19,7 +19,7 @@ from tallycast.models.losses import LOSSES
 from tallycast.models.store import load_model, save_and_verify
 from tallycast.models.trees import LEAF, TREE_SCHEMA, Tree
 from tallycast.session import core_share, map_concurrently
-from tests.usage import peak_shuffle_bytes
+from tests.usage import largest_task_result, peak_shuffle_bytes
 
 FEATURES = ["step", "slope", "noise", "constant"]
 
@@ -251,6 +251,31 @@ def test_boosting_survives_the_loss_of_all_cached_blocks(spark, train, monkeypat
     assert _boost(train, **settings).model.trees == undisturbed.trees
 
 
+@pytest.mark.parametrize("settings", [POISSON])
+def test_a_large_fit_collects_splits_and_no_histograms(spark, settings):
+    def fit():
+        rows = _random_rows(spark, 120_000)
+        fit_boosted_trees(rows, FEATURES, "y", ["id"], replace(settings, max_trees=1))
+
+    assert largest_task_result(spark, fit, "blocks.py") < 12_000
+
+
+def test_splits_chosen_in_tasks_are_the_same_and_survive_a_loss_of_the_cache(train, monkeypatch):
+    settings, conclude = replace(POISSON, max_trees=2), blocks.Blocks.conclude
+    expected = fit_boosted_trees(train, FEATURES, "y", ["id"], settings)
+
+    def lose_cache_first(self, *request):
+        for cached in self._versions + self._conclusions:
+            cached.unpersist(blocking=True)
+        return conclude(self, *request)
+
+    monkeypatch.setattr(blocks, "MAX_ROWS_FOR_ONE_STAGE", 0)
+    monkeypatch.setattr(blocks.Blocks, "conclude", lose_cache_first)
+    found = fit_boosted_trees(train, FEATURES, "y", ["id"], settings)
+    assert (found.model, found.importances) == (expected.model, expected.importances)
+    assert found.losses == pytest.approx(expected.losses, rel=1e-12)
+
+
 @pytest.mark.parametrize("label", ["y - 1", "0d"])
 def test_poisson_loss_refuses_labels_that_are_no_counts(train, label):
     with pytest.raises(ValueError, match="Poisson loss needs"):

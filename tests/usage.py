@@ -1,5 +1,6 @@
 """What Spark jobs use up while they run."""
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
@@ -26,3 +27,18 @@ def peak_shuffle_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
             peak = max(peak, sum(size for path, size in sizes().items() if path not in earlier))
         running.result()
     return peak
+
+
+def largest_task_result(spark: SparkSession, job: Callable[[], object], module: str) -> float:
+    """The most bytes per task that were collected from a stage that the named module started."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [store.lastStageAttempt(max(job.stageIds)) for job in jobs]
+    return max(stage.resultSize() / stage.numTasks() for stage in stages if module in stage.name())
