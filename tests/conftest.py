@@ -14,6 +14,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # Some tests look up the stages of their jobs, and skipped ones are the first to be dropped.
+        "spark.ui.retainedStages": "100000",
         # Clocks here skipped midnight on some days, which exposes any reliance on the time zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
