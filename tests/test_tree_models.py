@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallycast.models import blocks, boosting, forest
+from tallycast.models import blocks, boosting, forest, retail
 from tallycast.models.binning import Binning
 from tallycast.models.boosting import BoostingSettings, fit_boosted_trees
 from tallycast.models.crowns import SplitRule, descend
@@ -251,7 +251,7 @@ def test_boosting_survives_the_loss_of_all_cached_blocks(spark, train, monkeypat
     assert _boost(train, **settings).model.trees == undisturbed.trees
 
 
-@pytest.mark.parametrize("settings", [POISSON])
+@pytest.mark.parametrize("settings", [POISSON, retail.LEAF_LIMITED])
 def test_a_large_fit_collects_splits_and_no_histograms(spark, settings):
     def fit():
         rows = _random_rows(spark, 120_000)
