@@ -260,6 +260,15 @@ def test_a_large_fit_collects_splits_and_no_histograms(spark, settings):
     assert largest_task_result(spark, fit, "blocks.py") < 12_000
 
 
+def test_a_large_demand_model_collects_no_histograms(spark):
+    rows = _random_rows(spark, 120_000).selectExpr("*", "date'2019-01-01' AS month")
+
+    def fit():
+        fit_demand_model(rows, FEATURES, "y", ["id"], replace(POISSON, max_trees=1))
+
+    assert largest_task_result(spark, fit, "blocks.py") < 12_000
+
+
 def test_splits_chosen_in_tasks_are_the_same_and_survive_a_loss_of_the_cache(train, monkeypatch):
     settings, conclude = replace(POISSON, max_trees=2), blocks.Blocks.conclude
     expected = fit_boosted_trees(train, FEATURES, "y", ["id"], settings)
