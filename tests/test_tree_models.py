@@ -269,6 +269,16 @@ def test_a_large_demand_model_collects_no_histograms(spark):
     assert largest_task_result(spark, fit, "blocks.py") < 12_000
 
 
+def test_what_a_large_fit_collects_stays_small_from_tree_to_tree(spark, monkeypatch):
+    def fit():
+        rows = _random_rows(spark, 120_000)
+        _boost(rows, loss="poisson", max_trees=3, learning_rate=0.08, max_depth=2)
+
+    monkeypatch.setattr(boosting, "TREES_PER_UPDATE", 1)
+    monkeypatch.setattr(boosting, "TREES_PER_RESTART", 2)
+    assert largest_task_result(spark, fit, "blocks.py") < 12_000
+
+
 def test_splits_chosen_in_tasks_are_the_same_and_survive_a_loss_of_the_cache(train, monkeypatch):
     settings, conclude = replace(POISSON, max_trees=2), blocks.Blocks.conclude
     expected = fit_boosted_trees(train, FEATURES, "y", ["id"], settings)
