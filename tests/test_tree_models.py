@@ -251,7 +251,10 @@ def test_boosting_survives_the_loss_of_all_cached_blocks(spark, train, monkeypat
     assert _boost(train, **settings).model.trees == undisturbed.trees
 
 
-@pytest.mark.parametrize("settings", [POISSON, retail.LEAF_LIMITED, retail.DEPTH_LIMITED, SQUARED])
+@pytest.mark.parametrize(
+    "settings",
+    [POISSON, retail.LEAF_LIMITED, retail.DEPTH_LIMITED, SQUARED, retail.RECIPES["boosting"]],
+)
 def test_a_large_fit_collects_splits_and_no_histograms(spark, settings):
     def fit():
         rows = _random_rows(spark, 120_000)
