@@ -282,6 +282,14 @@ def test_what_a_large_fit_collects_stays_small_from_tree_to_tree(spark, monkeypa
     assert largest_task_result(spark, fit, "blocks.py") < 12_000
 
 
+def test_a_fit_of_few_rows_collects_no_empty_cells(spark, train):
+    def fit():
+        rows = train.where("id < 300")
+        fit_boosted_trees(rows, FEATURES, "y", ["id"], replace(POISSON, max_trees=1))
+
+    assert largest_task_result(spark, fit, "blocks.py") < 25_000
+
+
 def test_splits_chosen_in_tasks_are_the_same_and_survive_a_loss_of_the_cache(train, monkeypatch):
     settings, conclude = replace(POISSON, max_trees=2), blocks.Blocks.conclude
     expected = fit_boosted_trees(train, FEATURES, "y", ["id"], settings)
