@@ -306,6 +306,51 @@ def test_splits_chosen_in_tasks_are_the_same_and_survive_a_loss_of_the_cache(tra
     assert found.losses == pytest.approx(expected.losses, rel=1e-12)
 
 
+def test_a_small_leaf_limited_fit_collects_no_histograms(spark):
+    rows, settings = _random_rows(spark, 5_000), replace(retail.LEAF_LIMITED, max_trees=3)
+
+    def fit():
+        assert fit_boosted_trees(rows, FEATURES, "y", ["id"], settings).model.max_leaves == 31
+
+    assert largest_task_result(spark, fit, "blocks.py") < 12_000
+
+
+@pytest.mark.parametrize("n_passes", [2, 8])
+def test_chained_passes_give_the_same_trees_and_survive_a_loss_of_the_cache(
+    train, monkeypatch, n_passes
+):
+    settings = {"loss": "squared", "max_trees": 4, "learning_rate": 0.5, "max_leaves": 7}
+    conclude = blocks.Blocks.conclude
+
+    def lose_cache_first(self, *request):
+        self._n_expected_passes = n_passes
+        for cached in self._versions:
+            cached.unpersist(blocking=True)
+        return conclude(self, *request)
+
+    with monkeypatch.context() as unchained:
+        unchained.setattr(blocks, "MAX_ROWS_FOR_ONE_STAGE", 0)
+        expected = _boost(train, **settings)
+    monkeypatch.setattr(boosting, "TREES_PER_UPDATE", 1)
+    monkeypatch.setattr(boosting, "TREES_PER_RESTART", 2)
+    monkeypatch.setattr(blocks.Blocks, "conclude", lose_cache_first)
+    found = _boost(train, **settings)
+    assert (found.model, found.importances) == (expected.model, expected.importances)
+    assert found.losses == pytest.approx(expected.losses, rel=1e-12)
+
+
+def test_a_task_without_rows_does_not_hold_up_chained_passes(spark, monkeypatch):
+    def add_up(block, question):
+        return [np.array(block.sum() * question[0])]
+
+    def note(notes, sums, question):
+        return [*(notes or []), int(sums[0])], question[1:]
+
+    with blocks.Blocks(spark.range(7, 8), 1, lambda table: table["id"].to_numpy()) as rows:
+        monkeypatch.setattr(rows, "_n_expected_passes", 3)
+        assert rows.conclude(add_up, note, [1, 2, 3]) == ([], [7, 14, 21])
+
+
 @pytest.mark.parametrize("label", ["y - 1", "0d"])
 def test_poisson_loss_refuses_labels_that_are_no_counts(train, label):
     with pytest.raises(ValueError, match="Poisson loss needs"):
