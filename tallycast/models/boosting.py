@@ -120,7 +120,8 @@ def fit_boosted_trees(
     template = HistogramPass(
         loss, exact_quantum(volume), binning.n_bins, settings.row_share, n_validation > 0
     )
-    with binned_blocks(rows, n_rows, binning, label, starts, row_hash, validates) as blocks:
+    n_held = n_rows if validation is None else n_rows + n_validation
+    with binned_blocks(rows, n_held, binning, label, starts, row_hash, validates) as blocks:
         booster = _Booster(blocks, template, settings, len(features), len(starts))
         n_trees = booster.run(n_validation or n_rows)
     logger.info("Fitted %d %s trees on %d rows", n_trees, settings.loss, n_rows)

@@ -351,6 +351,19 @@ def test_a_task_without_rows_does_not_hold_up_chained_passes(spark, monkeypatch)
         assert rows.conclude(add_up, note, [1, 2, 3]) == ([], [7, 14, 21])
 
 
+@pytest.mark.parametrize("n_validation", [1_000, 210_000])
+def test_a_small_fit_that_watches_validation_rows_collects_no_histograms(spark, n_validation):
+    rows, validation = _random_rows(spark, 5_000), _random_rows(spark, n_validation)
+    settings = replace(retail.DEPTH_LIMITED, max_trees=2)
+
+    def fit():
+        found = fit_boosted_trees(rows, FEATURES, "y", ["id"], settings, validation)
+        curve = found.model.learning_curve(validation, "y").orderBy("n_trees").collect()
+        assert found.losses == pytest.approx([row.loss for row in curve])
+
+    assert largest_task_result(spark, fit, "blocks.py") < 12_000
+
+
 @pytest.mark.parametrize("label", ["y - 1", "0d"])
 def test_poisson_loss_refuses_labels_that_are_no_counts(train, label):
     with pytest.raises(ValueError, match="Poisson loss needs"):
