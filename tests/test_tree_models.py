@@ -364,6 +364,17 @@ def test_a_small_fit_that_watches_validation_rows_collects_no_histograms(spark,
     assert largest_task_result(spark, fit, "blocks.py") < 12_000
 
 
+def test_a_small_fallback_model_collects_no_histograms(spark):
+    rows = _random_rows(spark, 5_000).selectExpr("*", "date'2019-01-01' AS month", "y - 1 AS net")
+
+    def fit():
+        squared = replace(SQUARED, max_trees=3)
+        fitted = fit_demand_model(rows, FEATURES, "net", ["id"], squared=squared)
+        assert (fitted.model.loss, fitted.model.n_trees) == ("squared", 3)
+
+    assert largest_task_result(spark, fit, "blocks.py") < 12_000
+
+
 @pytest.mark.parametrize("label", ["y - 1", "0d"])
 def test_poisson_loss_refuses_labels_that_are_no_counts(train, label):
     with pytest.raises(ValueError, match="Poisson loss needs"):
