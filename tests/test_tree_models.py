@@ -375,6 +375,16 @@ def test_a_small_fallback_model_collects_no_histograms(spark):
     assert largest_task_result(spark, fit, "blocks.py") < 12_000
 
 
+def test_a_small_demand_model_and_its_pilot_collect_no_histograms(spark):
+    rows = _random_rows(spark, 5_000).selectExpr("*", "date'2019-01-01' AS month")
+
+    def fit():
+        fitted = fit_demand_model(rows, FEATURES, "y", ["id"], replace(POISSON, max_trees=2))
+        assert (fitted.model.loss, fitted.model.n_trees) == ("poisson", 2)
+
+    assert largest_task_result(spark, fit, "blocks.py") < 12_000
+
+
 @pytest.mark.parametrize("label", ["y - 1", "0d"])
 def test_poisson_loss_refuses_labels_that_are_no_counts(train, label):
     with pytest.raises(ValueError, match="Poisson loss needs"):
