@@ -385,6 +385,16 @@ def test_a_small_demand_model_and_its_pilot_collect_no_histograms(spark):
     assert largest_task_result(spark, fit, "blocks.py") < 12_000
 
 
+def test_what_a_small_poisson_fit_collects_stays_small_from_tree_to_tree(spark, monkeypatch):
+    def fit():
+        rows = _random_rows(spark, 5_000)
+        _boost(rows, loss="poisson", max_trees=4, learning_rate=0.08, max_depth=3)
+
+    monkeypatch.setattr(boosting, "TREES_PER_UPDATE", 1)
+    monkeypatch.setattr(boosting, "TREES_PER_RESTART", 2)
+    assert largest_task_result(spark, fit, "blocks.py") < 12_000
+
+
 @pytest.mark.parametrize("label", ["y - 1", "0d"])
 def test_poisson_loss_refuses_labels_that_are_no_counts(train, label):
     with pytest.raises(ValueError, match="Poisson loss needs"):
