@@ -395,6 +395,16 @@ def test_what_a_small_poisson_fit_collects_stays_small_from_tree_to_tree(spark,
     assert largest_task_result(spark, fit, "blocks.py") < 12_000
 
 
+def test_the_retail_boosting_candidate_collects_no_histograms_on_a_small_fold(spark):
+    columns = "id AS market_id", "date'2018-01-01' AS date", "y AS retail_sales"
+    fold = _random_rows(spark, 5_000).selectExpr(*FEATURES, *columns)
+
+    def fit():
+        retail.fit_retail_model(replace(retail.RECIPES["boosting"], max_trees=2), fold, FEATURES)
+
+    assert largest_task_result(spark, fit, "blocks.py") < 12_000
+
+
 @pytest.mark.parametrize("label", ["y - 1", "0d"])
 def test_poisson_loss_refuses_labels_that_are_no_counts(train, label):
     with pytest.raises(ValueError, match="Poisson loss needs"):
