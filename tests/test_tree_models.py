@@ -405,6 +405,16 @@ def test_the_retail_boosting_candidate_collects_no_histograms_on_a_small_fold(sp
     assert largest_task_result(spark, fit, "blocks.py") < 12_000
 
 
+def test_a_model_of_a_few_segments_collects_no_histograms(spark):
+    month = "add_months(date'2017-01-01', int(id DIV 25)) AS month"
+    rows = _random_rows(spark, 700).selectExpr("*", "string(id % 25) AS segment", month)
+
+    def fit():
+        fit_demand_model(rows, FEATURES, "y", ["segment"], replace(POISSON, max_trees=2))
+
+    assert largest_task_result(spark, fit, "blocks.py") < 12_000
+
+
 @pytest.mark.parametrize("label", ["y - 1", "0d"])
 def test_poisson_loss_refuses_labels_that_are_no_counts(train, label):
     with pytest.raises(ValueError, match="Poisson loss needs"):
