@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallycast.models.arrays import as_matrix, regroup
@@ -17,6 +17,9 @@ _GRID = 2.0 ** np.linspace(-32, 0, 8193)
 _CROWDED_BINS = 4
 _FINER_CELLS = 1024
 _MAX_COUNTS = 5
+_CUT_SCHEMA = (
+    "feature bigint, thresholds array<double>, zoom_from array<double>, zoom_to array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -32,19 +35,20 @@ class Binning:
 
         Spark counts all values on a grid over each feature's own range, and zooms in where
         outliers have squeezed many of them into one cell. The grid bounds the size of that table,
-        and unlike a quantile sketch it does not depend on row order.
+        and unlike a quantile sketch it does not depend on row order. The counts stay on the
+        executors, which return each feature's thresholds and the ranges to zoom in on.
         """
         if not 2 <= max_bins <= 256:
             raise ValueError(f"There can be 2 to 256 bins, not {max_bins}.")
         extremes = frame.agg(*[F.array(F.min(name), F.max(name)) for name in features]).first()
         edges = [low + (high - low) * _GRID for low, high in extremes]
         for _ in range(_MAX_COUNTS):
-            cells = _count_cells(frame, features, edges)
-            finer = [_finer_edges(*of_feature, max_bins) for of_feature in cells]
+            cuts = _cut_features(_count_cells(frame, features, edges), max_bins)
+            finer = [np.linspace(cut.zoom_from, cut.zoom_to, _FINER_CELLS).ravel() for cut in cuts]
             if not any(map(len, finer)):
                 break
             edges = [np.union1d(*pair) for pair in zip(edges, finer)]
-        return cls(tuple(features), tuple(_cut(*of_feature, max_bins) for of_feature in cells))
+        return cls(tuple(features), tuple(np.array(cut.thresholds, float) for cut in cuts))
 
     @property
     def n_bins(self) -> int:
@@ -67,7 +71,7 @@ class Binning:
 
 def _count_cells(
     frame: DataFrame, features: Sequence[str], edges: Sequence[np.ndarray]
-) -> list[np.ndarray]:
+) -> DataFrame:
     """Per feature, the lowest value, highest value and row count of each occupied cell."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,20 +84,36 @@ def _count_cells(
                 columns = [np.full(len(cell), number), cell, low, high, sizes[cell]]
                 yield pa.record_batch(columns, ["feature", "cell", "low", "high", "n"])
 
-    cells = (
+    return (
         frame.select(*features)
         .mapInArrow(count, "feature bigint, cell bigint, low double, high double, n bigint")
         .groupBy("feature", "cell")
         .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n"))
     )
-    matrix = as_matrix(cells.toArrow().sort_by("cell"), ["feature", "low", "high", "n"])
-    return [matrix[1:, matrix[0] == number] for number in range(len(features))]
 
 
-def _finer_edges(low: np.ndarray, high: np.ndarray, counts: np.ndarray, n_bins: int) -> np.ndarray:
-    is_crowded = counts * n_bins > _CROWDED_BINS * counts.sum()
-    is_crowded &= ~np.isclose(low, high, rtol=1e-13, atol=0)
-    return np.linspace(low[is_crowded], high[is_crowded], _FINER_CELLS).ravel()
+def _cut_features(cells: DataFrame, max_bins: int) -> list[Row]:
+    """For each feature in order, its thresholds and the value ranges of its crowded cells."""
+
+    def cut(table: pa.Table) -> pa.Table:
+        low, high, counts = as_matrix(table.sort_by("cell"), ["low", "high", "n"])
+        is_crowded = _is_crowded(low, high, counts, max_bins)
+        return pa.table(
+            {
+                "feature": table["feature"][:1],
+                "thresholds": [_cut(low, high, counts, max_bins)],
+                "zoom_from": [low[is_crowded]],
+                "zoom_to": [high[is_crowded]],
+            }
+        )
+
+    cuts = cells.groupBy("feature").applyInArrow(cut, _CUT_SCHEMA)
+    return sorted(cuts.collect(), key=lambda row: row.feature)
+
+
+def _is_crowded(low: np.ndarray, high: np.ndarray, counts: np.ndarray, n_bins: int) -> np.ndarray:
+    is_full = counts * n_bins > _CROWDED_BINS * counts.sum()
+    return is_full & ~np.isclose(low, high, rtol=1e-13, atol=0)
 
 
 def _cut(low: np.ndarray, high: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarray:

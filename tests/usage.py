@@ -29,8 +29,8 @@ def peak_shuffle_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     return peak
 
 
-def largest_task_result(spark: SparkSession, job: Callable[[], object], module: str) -> float:
-    """The most bytes per task that were collected from a stage that the named module started."""
+def largest_task_result(spark: SparkSession, job: Callable[[], object], module: str = "") -> float:
+    """The most bytes per task collected from any stage, or from one that ``module`` started."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
