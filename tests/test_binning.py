@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallycast.models.binning import Binning
-from tallycast.models.demand import SQUARED, fit_demand_model
+from tallycast.models.demand import POISSON, SQUARED, fit_demand_model
 from tests.usage import largest_task_result
 
 FEATURES = ["a", "b", "c", "d"]
@@ -39,3 +39,13 @@ def test_the_fallback_model_collects_no_cell_counts(spark):
         assert fitted.model.loss == "squared"
 
     assert largest_task_result(spark, fit) < MAX_RESULT_BYTES
+
+
+def test_task_results_of_the_demand_model_do_not_grow_with_the_panel(spark):
+    def collected(n_rows: int) -> float:
+        rows, settings = _random_rows(spark, n_rows), replace(POISSON, max_trees=1)
+        return largest_task_result(
+            spark, lambda: fit_demand_model(rows, FEATURES, "y", ["id"], settings)
+        )
+
+    assert collected(200_000) < 1.2 * collected(2_000)
