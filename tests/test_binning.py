@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallycast.models.binning import Binning
+from tallycast.models.boosting import fit_boosted_trees
 from tallycast.models.demand import POISSON, SQUARED, fit_demand_model
 from tests.usage import largest_task_result
 
@@ -49,3 +50,13 @@ def test_task_results_of_the_demand_model_do_not_grow_with_the_panel(spark):
         )
 
     assert collected(200_000) < 1.2 * collected(2_000)
+
+
+def test_a_poisson_fit_zooms_in_past_an_outlier_without_collecting_cell_counts(spark):
+    rows = _random_rows(spark, 20_000).withColumn("a", F.expr("IF(id = 0, -1e9, a)"))
+
+    def fit():
+        fitted = fit_boosted_trees(rows, FEATURES, "y", ["id"], replace(POISSON, max_trees=1))
+        assert fitted.importances["a"] > 0.1
+
+    assert largest_task_result(spark, fit) < MAX_RESULT_BYTES
