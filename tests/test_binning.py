@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallycast.models.binning import Binning
 from tallycast.models.boosting import fit_boosted_trees
 from tallycast.models.demand import POISSON, SQUARED, fit_demand_model
+from tallycast.models.retail import RECIPES, fit_retail_model
 from tests.usage import largest_task_result
 
 FEATURES = ["a", "b", "c", "d"]
@@ -60,3 +61,13 @@ def test_a_poisson_fit_zooms_in_past_an_outlier_without_collecting_cell_counts(s
         assert fitted.importances["a"] > 0.1
 
     assert largest_task_result(spark, fit) < MAX_RESULT_BYTES
+
+
+@pytest.mark.parametrize(
+    "recipe", [replace(RECIPES["forest"], n_trees=2), replace(RECIPES["boosting"], max_trees=1)]
+)
+def test_retail_candidates_collect_no_cell_counts(spark, recipe):
+    columns = "id AS market_id", "month AS date", "y AS retail_sales"
+    fold = _random_rows(spark, 20_000).selectExpr(*FEATURES, *columns)
+    collected = largest_task_result(spark, lambda: fit_retail_model(recipe, fold, FEATURES))
+    assert collected < MAX_RESULT_BYTES
