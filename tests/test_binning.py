@@ -71,3 +71,13 @@ def test_retail_candidates_collect_no_cell_counts(spark, recipe):
     fold = _random_rows(spark, 20_000).selectExpr(*FEATURES, *columns)
     collected = largest_task_result(spark, lambda: fit_retail_model(recipe, fold, FEATURES))
     assert collected < MAX_RESULT_BYTES
+
+
+def test_a_model_of_many_segments_collects_no_cell_counts(spark):
+    columns = "string(id % 1000) AS segment", "add_months(month, int(id DIV 1000)) AS month"
+    rows = _random_rows(spark, 28_000).selectExpr(*FEATURES, "y", *columns)
+
+    def fit():
+        fit_demand_model(rows, FEATURES, "y", ["segment"], replace(POISSON, max_trees=1))
+
+    assert largest_task_result(spark, fit) < MAX_RESULT_BYTES
