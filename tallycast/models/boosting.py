@@ -116,11 +116,15 @@ def fit_boosted_trees(
     rows = _mark_validation_rows(train, validation, row_keys, settings)
     validates = F.col("_validates")
     row_hash = F.xxhash64(F.lit(settings.seed), *row_keys) if settings.row_share < 1 else None
-    n_validation, starts = rows.where(validates).count(), [start] * (1 + has_pilot)
+    # Every task reports back in every pass, so tasks are planned only for the rows that are held.
+    # Unless rows are sampled, equal ones are held once.
+    distinct = F.approx_count_distinct(F.xxhash64(*features, label, validates))
+    held = distinct if row_hash is None else F.count("*")
+    n_validation, n_held = rows.agg(F.count_if(validates), held).first()
+    starts = [start] * (1 + has_pilot)
     template = HistogramPass(
         loss, exact_quantum(volume), binning.n_bins, settings.row_share, n_validation > 0
     )
-    n_held = n_rows if validation is None else n_rows + n_validation
     with binned_blocks(rows, n_held, binning, label, starts, row_hash, validates) as blocks:
         booster = _Booster(blocks, template, settings, len(features), len(starts))
         n_trees = booster.run(n_validation or n_rows)

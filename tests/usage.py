@@ -31,6 +31,20 @@ def peak_shuffle_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
 
 def largest_task_result(spark: SparkSession, job: Callable[[], object], module: str = "") -> float:
     """The most bytes per task collected from any stage, or from one that ``module`` started."""
+    store = spark.sparkContext._jsc.sc().statusStore()
+    stages = [store.lastStageAttempt(max(numbers)) for numbers in _stages_by_job(spark, job)]
+    return max(stage.resultSize() / stage.numTasks() for stage in stages if module in stage.name())
+
+
+def all_task_results(spark: SparkSession, job: Callable[[], object]) -> tuple[int, int]:
+    """How many tasks sent a result, and the bytes of all those results."""
+    store = spark.sparkContext._jsc.sc().statusStore()
+    stages = list(map(store.lastStageAttempt, set().union(*_stages_by_job(spark, job))))
+    n_tasks = sum(stage.numCompleteTasks() for stage in stages)
+    return n_tasks, sum(stage.resultSize() for stage in stages)
+
+
+def _stages_by_job(spark: SparkSession, job: Callable[[], object]) -> list[list[int]]:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -38,7 +52,5 @@ def largest_task_result(spark: SparkSession, job: Callable[[], object], module:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = [store.lastStageAttempt(max(job.stageIds)) for job in jobs]
-    return max(stage.resultSize() / stage.numTasks() for stage in stages if module in stage.name())
+    tracker = context.statusTracker()
+    return [list(job.stageIds) for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))]
