@@ -95,13 +95,16 @@ class Blocks(Generic[Block]):
         call makes up to as many passes as it took to get there last time.
         """
         gathered = self._summaries(summarize, (question, *arguments)).partitionBy(1, int)
-        if self._has_one_stage and not self._conclusions:
+        is_chained = self._has_one_stage and not self._conclusions
+        if self._conclusions:
+            gathered = self._conclusions[-1].cartesian(gathered).map(_with_progress)
+        elif is_chained:
             go_on = self._task(_decide_and_summarize, (decide, summarize), question, arguments)
             for _ in range(self._n_expected_passes - 1):
                 pairs = self._versions[-1].cartesian(gathered)
                 gathered = pairs.mapPartitionsWithIndex(go_on).partitionBy(1, int)
         conclusion = gathered.mapPartitions(self._task(_decide, decide, question))
-        self._conclusions.append(conclusion if self._has_one_stage else _cached(conclusion))
+        self._conclusions.append(conclusion if is_chained else _cached(conclusion))
         ((self._n_expected_passes, question, notes),) = conclusion.values().collect()
         self._release(keep=1)
         return question, notes
@@ -139,11 +142,9 @@ class Blocks(Generic[Block]):
         self._versions.append(_cached(self._originals.map(change)))
 
     def _summaries(self, summarize: Callable, arguments: tuple) -> RDD:
-        """A few partial sums. One further task passes the latest notes on, if there are any."""
+        """A few partial sums."""
         inputs, n_parts = self._versions[-1], self._n_tasks
-        if self._conclusions:
-            inputs = inputs.union(self._conclusions[-1])
-        parts = inputs.mapPartitionsWithIndex(self._task(_summarize, summarize, arguments, n_parts))
+        parts = inputs.mapPartitionsWithIndex(self._task(_summarize, summarize, arguments))
         while n_parts > MAX_FAN_IN:
             n_parts = math.ceil(n_parts / MAX_FAN_IN)
             parts = parts.partitionBy(n_parts, int).mapPartitionsWithIndex(_merge_on)
@@ -181,12 +182,8 @@ def _run(code: bytes, *arguments):
     return step(*arguments)
 
 
-def _summarize(
-    summarize: Callable, arguments: tuple, n_tasks: int, index: int, items: Iterable
-) -> list[tuple]:
-    if index == n_tasks:
-        return [(index, (progress, [])) for progress, _ in items]
-    return [(index, (None, _summary(summarize, arguments, items)))]
+def _summarize(summarize: Callable, arguments: tuple, index: int, blocks: Iterable) -> list[tuple]:
+    return [(index, (None, _summary(summarize, arguments, blocks)))]
 
 
 def _summary(summarize: Callable, arguments: tuple, blocks: Iterable) -> list[tuple]:
@@ -199,6 +196,11 @@ def _merge_on(index: int, parts: Iterable[tuple]) -> list[tuple]:
     return [(index, (progress, list(map(_without_zeros, sums))))]
 
 
+def _with_progress(pair: tuple) -> tuple:
+    (progress, _), (sender, (_, sums)) = pair
+    return sender, (progress, sums)
+
+
 def _decide(decide: Callable, first_question: list, parts: Iterable[tuple]) -> list[tuple]:
     n_passes, question, notes = progress = _advance(decide, first_question, parts)
     return [(progress, (n_passes, question, None if question else notes))]

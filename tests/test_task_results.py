@@ -1,7 +1,9 @@
 """What all tasks of a job send back together must not follow the size of its input."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from tallycast.models import blocks
 from tallycast.models.boosting import BoostingSettings, fit_boosted_trees
 from tests.usage import all_task_results
 
@@ -19,3 +21,22 @@ def test_months_without_sales_add_no_tasks_to_a_tree(spark):
 
     few, many = (n_tasks(n_rows, 3) - n_tasks(n_rows, 1) for n_rows in (4_000, 800_000))
     assert 0 < many <= few
+
+
+def test_notes_reach_the_next_pass_without_a_task_of_their_own(spark, monkeypatch):
+    def add_up(block, question):
+        return [np.array(block.sum() * question[0])]
+
+    def note(notes, sums, question):
+        return [*(notes or []), int(sums[0])], question[1:]
+
+    def make_three_passes():
+        question = [1, 2, 3]
+        while question:
+            question, notes = rows.conclude(add_up, note, question)
+        assert notes == [45, 90, 135]
+
+    monkeypatch.setattr(blocks, "MAX_ROWS_FOR_ONE_STAGE", 0)
+    with blocks.Blocks(spark.range(10), 10, lambda table: table["id"].to_numpy()) as rows:
+        rows.total(add_up, [1])
+        assert all_task_results(spark, make_three_passes)[0] == 3 * (2 + 1)
