@@ -11,8 +11,9 @@ trees, and a wave's shuffle files are released before the next one writes its ow
 """
 
 import math
+import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import ClassVar
@@ -88,11 +89,18 @@ class Forest:
     @property
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that all splits remove."""
-        return gain_shares(self.features, [(tree["feature"], tree["gain"]) for tree in self.trees])
+        indexes = np.arange(len(self.features))
+
+        def gains(tree: np.ndarray) -> bytes:
+            totals = np.bincount(np.maximum(tree["feature"], 0), tree["gain"], len(indexes))
+            return totals.astype(float).tobytes()
+
+        by_tree = map(np.frombuffer, self._collect(gains))
+        return gain_shares(self.features, [(indexes, totals) for totals in by_tree])
 
     def predict(self, frame: DataFrame, output: str) -> DataFrame:
         """Add each row's forecast as ``output``. Features are matched by name."""
-        trees = frame.sparkSession.sparkContext.broadcast(self.trees)
+        trees = frame.sparkSession.sparkContext.broadcast(self._scoring_trees)
 
         def forecast(matrix: np.ndarray) -> np.ndarray:
             votes = np.array([leaf_values(tree, matrix) for tree in trees.value])
@@ -115,6 +123,21 @@ class Forest:
         settings = ForestSettings(**card["settings"])
         return cls(tuple(card["features"]), materialize(table, "forest"), asdict(settings))
 
+    @cached_property
+    def _scoring_trees(self) -> tuple[np.ndarray, ...]:
+        return tuple(map(_unpack, self._collect(_pack)))
+
+    def _collect(self, shrink: Callable[[np.ndarray], bytes]) -> list[bytes]:
+        """What tasks make of each tree, in the trees' order."""
+
+        @F.arrow_udf("binary")
+        def shrunk(trees: pa.Array) -> pa.Array:
+            parts = [shrink(np.frombuffer(nodes, NODE)) for nodes in trees.to_pylist()]
+            return pa.array(parts, pa.binary())
+
+        parts = self.table.select("tree_id", shrunk("nodes").alias("part"))
+        return parts.toArrow().sort_by("tree_id")["part"].to_pylist()
+
 
 def leaf_values(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """One tree's forecast of each row."""
@@ -277,6 +300,25 @@ class _NodeWork:
             yield tree, weight, rows_at(self._trunks[tree], list(keys), block["bins"], drawn)
 
 
+def _pack(tree: np.ndarray) -> bytes:
+    """All that scoring needs. Which nodes are leaves tells the numbers of all nodes."""
+    return zlib.compress(tree["number"].tobytes() + tree["feature"].tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    """The tree that ``_pack`` was given, with gains of 0."""
+    columns = zlib.decompress(packed)
+    tree = np.zeros(len(columns) // (NODE["number"].itemsize + NODE["feature"].itemsize), NODE)
+    tree["number"] = np.frombuffer(columns, NODE["number"], len(tree))
+    tree["feature"] = np.frombuffer(columns, NODE["feature"], offset=tree["number"].nbytes)
+    rest, nodes = tree, np.array([1])
+    while len(rest):
+        level, rest = np.split(rest, [len(nodes)])
+        level["node"] = nodes
+        nodes = (2 * nodes[level["feature"] != LEAF, None] + [0, 1]).ravel()
+    return tree
+
+
 def _join(parts: pa.Table, binning: Binning, quantum: float) -> pa.Table:
     """One tree from its trunk and crowns, in the units of the features and the label."""
     tree = np.frombuffer(b"".join(parts["nodes"].to_pylist()), NODE)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tallycast.models import blocks
 from tallycast.models.boosting import BoostingSettings, fit_boosted_trees
+from tallycast.models.forest import ForestSettings, fit_forest, leaf_values
+from tallycast.models.growth import gain_shares
 from tests.usage import all_task_results
 
 
@@ -40,3 +42,21 @@ def test_notes_reach_the_next_pass_without_a_task_of_their_own(spark, monkeypatc
     with blocks.Blocks(spark.range(10), 10, lambda table: table["id"].to_numpy()) as rows:
         rows.total(add_up, [1])
         assert all_task_results(spark, make_three_passes)[0] == 3 * (2 + 1)
+
+
+def test_a_forest_is_not_collected_whole_for_forecasts_and_importances(spark):
+    columns = {"a": F.col("id") % 89, "b": F.col("id") % 211, "y": F.rand(1) + F.col("id") % 89}
+    rows = spark.range(0, 30_000, 1, 1).withColumns(columns)
+    model = fit_forest(rows, ["a", "b"], "y", ["id"], ForestSettings(n_trees=20, max_depth=12))
+    found = {}
+
+    def use():
+        found["rows"] = model.predict(rows.where("id < 200"), "forecast").toPandas()
+        found["importances"] = model.importances
+
+    _, n_bytes = all_task_results(spark, use)
+    assert n_bytes < 0.6 * sum(tree.nbytes for tree in model.trees)
+    votes = [leaf_values(tree, found["rows"][["a", "b"]].to_numpy().T) for tree in model.trees]
+    assert np.array_equal(found["rows"].forecast, np.mean(votes, axis=0))
+    splits = [(tree["feature"], tree["gain"]) for tree in model.trees]
+    assert found["importances"] == gain_shares(["a", "b"], splits)
