@@ -29,13 +29,15 @@ def market_totals(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Monthly totals per ``market_id``, which is null for customers without a market.
 
     Summing per customer and month comes first. The biggest customer then brings no more rows to
-    the join than the smallest, and counting rows afterwards counts distinct customers.
+    the join than the smallest, and counting rows afterwards counts distinct customers. The accounts
+    grow with the sales, so they are shuffled too: Spark would judge them by their compressed size
+    and collect them whole for a broadcast.
     """
     sums = [F.sum(name).alias(name) for name in ("ordered_qty", "ship_qty")]
     return (
         transactions.groupBy("customer", "month")
         .agg(*sums, F.count("*").alias("n_lines"))
-        .join(accounts, "customer", "left")
+        .join(accounts.hint("merge"), "customer", "left")
         .groupBy("market_id", "month")
         .agg(*sums, F.sum("n_lines").alias("n_lines"), F.count("*").alias("n_customers"))
     )

@@ -7,6 +7,7 @@ from tallycast.models import blocks
 from tallycast.models.boosting import BoostingSettings, fit_boosted_trees
 from tallycast.models.forest import ForestSettings, fit_forest, leaf_values
 from tallycast.models.growth import gain_shares
+from tallycast.operators.segments import market_totals
 from tests.usage import all_task_results
 
 
@@ -60,3 +61,17 @@ def test_a_forest_is_not_collected_whole_for_forecasts_and_importances(spark):
     assert np.array_equal(found["rows"].forecast, np.mean(votes, axis=0))
     splits = [(tree["feature"], tree["gain"]) for tree in model.trees]
     assert found["importances"] == gain_shares(["a", "b"], splits)
+
+
+def test_market_totals_do_not_collect_the_accounts(spark, tmp_path):
+    customers = spark.range(0, 50_000, 1, 2).withColumn("customer", F.expr("md5(string(id))"))
+    customers.selectExpr("customer", "id % 2 AS market_id").write.parquet(f"{tmp_path}/accounts")
+    sale = "date'2019-01-01' AS month", "2d AS ordered_qty", "1d AS ship_qty"
+    lines = customers.selectExpr("customer", *sale)
+
+    def add_up():
+        totals = market_totals(lines, spark.read.parquet(f"{tmp_path}/accounts"))
+        found = {row.market_id: (row.ordered_qty, row.n_customers) for row in totals.collect()}
+        assert found == {0: (50_000, 25_000), 1: (50_000, 25_000)}
+
+    assert all_task_results(spark, add_up)[1] < 300_000
